@@ -39,7 +39,8 @@ class LatestRows:
         self.keyless = StoredTable(spark, f"{folder}/keyless", partition=month_of(load_time))
 
     def merge_all(self, rows: DataFrame) -> None:
-        for month in sorted(self.keyless.partitions_of(rows)):
+        """Merge every month of the rows. Without any, an empty month still creates the table."""
+        for month in sorted(self.keyless.partitions_of(rows)) or ["1970-01-01"]:
             self.merge_month(rows, date.fromisoformat(month))
 
     def merge_month(self, rows: DataFrame, month: date) -> None:

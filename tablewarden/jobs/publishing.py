@@ -10,7 +10,6 @@ from tablewarden.operators.reports import (
     unidentified,
     winning_results,
 )
-from tablewarden.operators.skew import join_lookup
 from tablewarden.session import in_parallel
 from tablewarden.sources.report_files import read_report_files
 from tablewarden.sources.scratch import materialize
@@ -26,20 +25,20 @@ class DeliveryLog:
         self.unidentified = StoredTable(spark, f"{folder}/unidentified_entries")
         self.unreadable = StoredTable(spark, f"{folder}/unreadable_reports")
 
-    def record(self, reports: DataFrame, entries: DataFrame) -> None:
-        """Log the reports that aren't logged yet."""
+    def record(self, entries: DataFrame) -> None:
+        """Log those reports behind `report_entries` that aren't logged yet."""
 
         def add(table: StoredTable, rows: DataFrame) -> None:
             if table.version:
-                rows = rows.join(table.read(), "report_id", "left_anti")
+                rows = rows.join(table.read().select("report_id").distinct(), "report_id", "left_anti")
             table.append(rows)
 
-        broken = entries.where(~F.col("readable")).select("report_id")
+        broken = entries.where(~F.col("readable")).select("report_id", "received_at", "body")
         in_parallel(
             self.spark,
             lambda: add(self.accounts, report_accounts(entries)),
             lambda: add(self.unidentified, unidentified(entries)),
-            lambda: add(self.unreadable, join_lookup(reports, broken, ["report_id"], "left_semi")),
+            lambda: add(self.unreadable, broken),
         )
 
 
@@ -52,24 +51,18 @@ def publish(reports: DataFrame, history: StoredTable, log: DeliveryLog) -> None:
     in_parallel(
         history.spark,
         lambda: history.upsert(winning_results(entries), RESULT_KEY),
-        lambda: log.record(reports, entries),
+        lambda: log.record(entries),
     )
 
 
 def load_folder(spark: SparkSession, report_folder: str, output: str) -> DataFrame:
     """Parse a folder of report files into `entries` and `quarantine`; return a row per file."""
-    reports = read_report_files(spark, report_folder)
-    # Opening a file costs more than copying it, so the many small files are opened only once.
-    reports = materialize(reports)
-    entries = materialize(report_entries(reports))
-    broken = entries.where(~F.col("readable")).select("report_id")
+    entries = materialize(report_entries(read_report_files(spark, report_folder)))
+    parsed = entries.where(F.col("check_pos").isNotNull()).drop("body", "readable")
+    broken = entries.where(~F.col("readable")).select("report_id", "file_name", "body")
     in_parallel(
         spark,
-        lambda: StoredTable(spark, f"{output}/entries").replace(
-            entries.where(F.col("check_pos").isNotNull()).drop("readable")
-        ),
-        lambda: StoredTable(spark, f"{output}/quarantine").replace(
-            join_lookup(reports, broken, ["report_id"], "left_semi")
-        ),
+        lambda: StoredTable(spark, f"{output}/entries").replace(parsed),
+        lambda: StoredTable(spark, f"{output}/quarantine").replace(broken),
     )
     return report_accounts(entries)

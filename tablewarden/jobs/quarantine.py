@@ -6,7 +6,6 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablewarden.model import KO, OK
 from tablewarden.operators.evidence import defect_rates
@@ -24,9 +23,9 @@ class RoutedTable(StoredTable):
     every row is on exactly one side.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         side = F.when(F.col(REASONS).isNull(), "accepted").otherwise("quarantined")
-        super().__init__(spark, path, schema, partition=side, rebalance=False)
+        super().__init__(spark, path, partition=side, rebalance=False)
 
     def accepted(self) -> DataFrame:
         return self.read(["accepted"]).drop(REASONS)

@@ -20,6 +20,7 @@ from tablewarden.functions.rules import Rule
 from tablewarden.functions.text import quoted
 from tablewarden.operators.checks import is_complete
 from tablewarden.operators.relational import as_rows
+from tablewarden.sources.stored import empty_table
 
 # A column with fewer values than this suggests nothing.
 MIN_VALUES = 50
@@ -56,7 +57,7 @@ def suggest_rules(table: DataFrame, min_support: float = 0.95) -> DataFrame:
     spark = table.sparkSession
     candidates = list(_candidates(table, min_support))
     if not candidates:
-        return spark.createDataFrame([], SUGGESTION_SCHEMA)
+        return empty_table(spark, T.StructType.fromDDL(SUGGESTION_SCHEMA))
 
     def measure(candidate: _Candidate) -> dict[str, object]:
         rule = Rule("_".join([candidate.kind, *candidate.columns]), candidate.columns[0], candidate.sql)

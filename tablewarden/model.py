@@ -23,6 +23,9 @@ TECHNICAL_KINDS = (COMPLETENESS, UNIQUENESS, TRACEABILITY, INTEGRITY)
 # The tst_type of testcases that were derived from a model rather than written by hand.
 GENERATED = "AUTO_GENERER"
 
+# The table_catalog under which the warehouse lists the tables in use; others list copies.
+LIVE_CATALOG = "LIVE"
+
 LOWER_BOUND = "tst_seuil_borne_inferieure"
 UPPER_BOUND = "tst_seuil_borne_superieure"
 

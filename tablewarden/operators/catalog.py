@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from tablewarden.functions.names import column_list, tidy_dataset
 from tablewarden.functions.outcomes import judge, ratio
 from tablewarden.functions.text import captured, or_empty, quoted, without_spaces
-from tablewarden.model import KO, LOWER_BOUND, OK, OTHER_KIND, TRACEABILITY, UPPER_BOUND
+from tablewarden.model import (
+    KO,
+    LIVE_CATALOG,
+    LOWER_BOUND,
+    OK,
+    OTHER_KIND,
+    TRACEABILITY,
+    UPPER_BOUND,
+)
 from tablewarden.operators.history import OUTCOME, TESTCASE, TIME, VALUE
 from tablewarden.operators.relational import as_rows, first_per_key, union_all
 from tablewarden.operators.skew import join_lookup
-
-# The catalog of the tables in use; others list copies.
-LIVE_CATALOG = "LIVE"
+from tablewarden.sources.scratch import materialize
 
 _COLUMN = ["dataset", "column_name"]
 
@@ -152,22 +158,29 @@ def audit(
             "bad_bounds": F.coalesce(F.col(LOWER_BOUND) > F.col(UPPER_BOUND), F.lit(True)),
         },
     )
-    days = history.groupBy(F.col(TESTCASE).alias("tst_idf"), F.to_date(TIME).alias("day")).agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col(OUTCOME).isin(OK, KO) & F.col(VALUE).isNull()).alias("valueless"),
-    )
+    results = history.withColumnRenamed(TESTCASE, "tst_idf")
     expiry = testcases.select("tst_idf", "tst_valide_jusqua", F.lit(True).alias("is_known"))
-    counts = {
-        "unknown_testcase": F.when(F.col("is_known").isNull(), F.col("rows")),
-        "missing_value": F.col("valueless"),
-        "ran_after_expiry": F.when(F.col("day") >= F.col("tst_valide_jusqua"), F.col("rows")),
-    }
-    per_testcase = (
-        days.join(expiry, "tst_idf", "left")
-        .groupBy("tst_idf")
-        .agg(*(F.sum(rows).alias(name) for name, rows in counts.items()))
-    )
-    return on_testcases.union(_findings(per_testcase, {name: F.col(name) for name in counts}))
+    is_unknown = F.col("is_known").isNull()
+    ran_late = F.to_date(TIME) >= F.col("tst_valide_jusqua")
+    suspects = materialize(
+        results.groupBy("tst_idf")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col(OUTCOME).isin(OK, KO) & F.col(VALUE).isNull()).alias("valueless"),
+            F.max(TIME).alias(TIME),
+        )
+        .join(expiry, "tst_idf", "left")
+        .where(is_unknown | (F.col("valueless") > 0) | ran_late)
+    )
+    on_results = _findings(
+        suspects,
+        {"unknown_testcase": F.when(is_unknown, F.col("rows")), "missing_value": F.col("valueless")},
+    )
+    # Only the few testcases whose last result is late have their results compared one by one.
+    expired = suspects.where(ran_late).select("tst_idf", "tst_valide_jusqua")
+    late = join_lookup(results, expired, ["tst_idf"]).where(ran_late).groupBy("tst_idf").count()
+    on_late = _findings(late, {"ran_after_expiry": F.col("count")})
+    return union_all([on_testcases, on_results, on_late])
 
 
 def _findings(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:

@@ -1,21 +1,30 @@
 """Graph algorithms over edges (`child`, `parent`) and nodes (`node`).
 
-Reference chains can be long, so every loop here doubles the distance it covers, or shrinks the
-graph by a constant share, in each pass. None has a depth limit. Each pass is written to the shared
-folder, which keeps plans short and lets a pass survive the loss of executors.
+Reference chains can be long, so the loops here double the distance they cover, or shrink the graph
+by a constant share, in each pass. None has a depth limit. Each pass is written to the shared
+folder, which keeps plans short and lets the work survive the loss of executors.
 """
 
+import functools
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.operators.checks import both_ends, rows_per_value, total
 from tablewarden.operators.relational import as_rows, union_all
 from tablewarden.operators.skew import join_lookup
+from tablewarden.session import in_parallel
 from tablewarden.sources.scratch import materialize, materialize_measured
 
 EDGE = ["child", "parent"]
 
+# This many edges have at most 25 million paths.
+FEW_EDGES = 5000
+
+# Longest paths may use this many pairs of nodes per edge to skip ahead.
+_STRIDES_PER_EDGE = 20
+
 # Trimming goes on while a pass leaves at most this share of the edges.
 _WORTH_TRIMMING = 0.75
 
@@ -53,9 +62,9 @@ def mutual_paths(paths: DataFrame) -> DataFrame:
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with its `component`: the smallest node linked to it, direction ignored.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the lowest hash, until no edge is left. A fresh hash in each pass makes the
-    number of passes logarithmic whatever the shape of the graph.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge with low-hashed
+    neighbours until no edge is left. A fresh hash in each pass makes the number of passes
+    logarithmic whatever the shape of the graph.
     """
     merges = []
     for step in itertools.count():
@@ -64,60 +73,75 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
         merges.append(_merge_neighbours(edges, step))
         edges = _relabel_edges(edges, merges[-1])
-    labelled = nodes.withColumn("label", F.col("node"))
-    for merge in merges:
-        labelled = _relabel(labelled, "label", merge)
-    labelled = materialize(labelled)
+    # Merges are chained from the last, which is the smallest, so only one join has all nodes.
+    labels = nodes.withColumn("label", F.col("node"))
+    labelled = materialize(
+        functools.reduce(
+            lambda later, earlier: _relabel(earlier, "label", later), reversed([labels, *merges])
+        )
+    )
     names = labelled.groupBy("label").agg(F.min("node").alias("component"))
     return join_lookup(labelled, names, ["label"]).select(*nodes.columns, "component")
 
 
-def cycle_groups(edges: DataFrame) -> DataFrame:
+def cycle_groups(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     """Each `node` on a cycle of several nodes, with the smallest node of its group as `label`.
 
-    Paths are followed only in what is left after trimming away nodes that lack a parent or a
-    child, which in a data model is a small part.
+    Every node learns the lowest-hashed node it reaches and the lowest that reaches it. If they are
+    the same, that pivot marks its group. An edge whose ends learned different things is on no
+    cycle, so it is dropped, and what is left is treated again with a fresh hash. This holds nothing
+    larger than the graph, even if most of it is one group. Once `few_edges` or fewer are left,
+    listing their paths is the quicker way to finish.
     """
-    core, measured = materialize_measured(_proper(edges), size=F.count("*"))
-    while size := measured["size"]:
-        inner = core.select("child").intersect(core.select("parent"))
-        trimmed = core.join(inner, "child", "left_semi").join(inner.toDF("parent"), "parent", "left_semi")
-        core, measured = materialize_measured(trimmed.select(*EDGE), size=F.count("*"))
-        if measured["size"] > size * _WORTH_TRIMMING:
+    settled = []
+    for seed in itertools.count():
+        edges, size = _trimmed(edges, few_edges)
+        if size <= few_edges:
             break
-    return (
-        mutual_paths(shortest_paths(core))
-        .groupBy(F.col("child").alias("node"))
-        .agg(F.min(F.least(*EDGE)).alias("label"))
-    )
-
-
-def depths(edges: DataFrame) -> DataFrame:
+        pivots = materialize(_lowest_reached(edges, seed))
+        is_settled = F.col("above") == F.col("below")
+        members = pivots.where(is_settled)
+        names = members.groupBy("above").agg(F.min("node").alias("label"), F.count("*").alias("size"))
+        settled.append(join_lookup(members, names.where("size > 1"), ["above"]).select("node", "label"))
+        child, parent = (pivots.where(~is_settled).toDF(end, "above", "below") for end in EDGE)
+        edges = edges.join(child, "child").join(parent, parent.columns, "left_semi")
+    rest = mutual_paths(shortest_paths(edges)).groupBy(F.col("child").alias("node"))
+    return union_all([*settled, rest.agg(F.min(F.least(*EDGE)).alias("label"))])
+
+
+def depths(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     """For each `node` of an acyclic graph that has a parent, the `depth` of its longest path.
 
-    A node keeps only its longest path so far and where that path ends. In each pass it tries its
-    parents' paths, which makes the result exact, and the path that starts where its own ends,
-    which doubles the length along chains.
+    `strides` pairs each node with those exactly `span` steps up. Depths that are right up to some
+    `reach` become right up to `reach + span` by one join with it. The span doubles in every pass,
+    except where a dense graph would make the pairs many more than the edges; then it stays.
     """
-    steps = materialize(_proper(edges)).toDF("node", "end").withColumn("depth", F.lit(1))
-    candidates = steps.withColumn("is_longer", F.lit(True))
+    strides, measured = materialize_measured(_proper(edges), size=F.count("*"))
+    affordable = max(few_edges**2, _STRIDES_PER_EDGE * measured["size"])
+    known = strides.select(F.col("child").alias("node"), F.lit(1).alias("depth")).distinct()
+    span = reach = 1
+
+    def deepened() -> tuple[DataFrame, dict]:
+        further = strides.join(known.toDF("parent", "depth"), "parent")
+        offers = known.union(further.select("child", F.col("depth") + span))
+        deepest = offers.groupBy("node").agg(F.max("depth").alias("depth"))
+        return materialize_measured(deepest, deepest=F.max("depth"))
+
+    def doubled() -> DataFrame | None:
+        meetings = rows_per_value(both_ends(strides, "child", strides, "parent"))
+        size = meetings.agg(total(F.col("child_rows") * F.col("parent_rows"))).first()[0]
+        if size > affordable:
+            return None
+        chained = strides.toDF("child", "via").join(strides.toDF("via", "parent"), "via")
+        return materialize(_proper(chained))
+
     while True:
-        # Among equally long paths the one already held wins, so `is_longer` means progress.
-        best = F.max(F.struct("depth", (~F.col("is_longer")).alias("is_held"), "end")).alias("best")
-        longest, measured = materialize_measured(
-            candidates.groupBy("node").agg(best).select("node", "best.*"),
-            grown=F.count_if(~F.col("is_held")),
-        )
-        if not measured["grown"]:
-            return longest.select("node", "depth")
-        held = longest.select(*steps.columns)
-        onward = longest.where(~F.col("is_held")).select(*steps.columns).toDF("end", "far", "more")
-        extended = (
-            steps.union(held)
-            .join(onward, "end")
-            .select("node", "far", F.col("depth") + F.col("more"), F.lit(True))
-        )
-        candidates = held.withColumn("is_longer", F.lit(False)).union(extended)
+        (known, measured), longer = in_parallel(edges.sparkSession, deepened, doubled)
+        reach += span
+        if measured["deepest"] != reach:
+            return known
+        if longer is not None:
+            strides, span = longer, span * 2
 
 
 def waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -143,15 +167,78 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return _proper(edges.select(F.greatest(*EDGE).alias("child"), F.least(*EDGE).alias("parent")))
 
 
+def _ranked(node: str, seed: int) -> Column:
+    """A node with a pseudo-random rank in front, to compare nodes by."""
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("label"))
+
+
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """A `label` for every node: the lowest-hashed neighbour of its lowest-hashed neighbour."""
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("label")) for end in EDGE)
+    """A `label` for every node: its lowest neighbour or that one's lowest, whichever is lower.
+
+    All leaves of a star choose its centre, so a star collapses in one pass wherever its lowest
+    node happens to be.
+    """
+    directions = ({"node": F.col(a), "choice": _ranked(b, seed)} for a, b in (EDGE, EDGE[::-1]))
     choices = materialize(
-        edges.select(F.least(*ranked).alias("choice"), as_rows({"node": F.col(end)} for end in EDGE))
-        .groupBy("node")
-        .agg(F.min("choice").label.alias("label"))
+        edges.select(as_rows(directions)).groupBy("node").agg(F.min("choice").alias("choice"))
+    )
+    onward = choices.toDF("chosen", "next_choice")
+    return materialize(
+        choices.join(onward, F.col("choice.label") == F.col("chosen")).select(
+            "node", F.least("choice", "next_choice").label.alias("label")
+        )
     )
-    return materialize(_relabel(choices, "label", choices))
+
+
+def _trimmed(edges: DataFrame, few_edges: int) -> tuple[DataFrame, int]:
+    """The edges and their number, less the nodes that plainly lack a parent or a child."""
+    edges, measured = materialize_measured(_proper(edges), size=F.count("*"))
+    while (size := measured["size"]) > few_edges:
+        children, parents = (edges.select(end) for end in EDGE)
+        inner = children.intersect(parents)
+        for end in EDGE:
+            edges = edges.join(inner.toDF(end), end, "left_semi")
+        edges, measured = materialize_measured(edges.select(*EDGE), size=F.count("*"))
+        if measured["size"] > size * _WORTH_TRIMMING:
+            break
+    return edges, measured["size"]
+
+
+def _lowest_reached(edges: DataFrame, seed: int) -> DataFrame:
+    """Per `node`, the lowest-hashed node `above` it and `below` it, itself included.
+
+    Besides its neighbours a node asks one node that lies twice as far away in every pass, so a
+    long chain or ring takes logarithmically many passes.
+    """
+    ways = {"above": EDGE, "below": EDGE[::-1]}
+    links = edges.select(
+        as_rows({"way": way, "node": F.col(a), "next": F.col(b)} for way, (a, b) in ways.items())
+    )
+    own, neighbour = _ranked("node", seed), _ranked("next", seed)
+    offers = links.select(
+        "way", "node", F.least(own, neighbour).alias("lowest"), F.col("next").alias("far")
+    ).union(links.select("way", "next", neighbour, F.lit(None)))
+    offers = offers.withColumn("is_held", F.lit(False))
+    while True:
+        held = F.min(F.when(F.col("is_held"), F.col("lowest")))
+        state, measured = materialize_measured(
+            offers.groupBy("way", "node").agg(
+                F.min("lowest").alias("lowest"),
+                F.max("far").alias("far"),
+                held.eqNullSafe(F.min("lowest")).alias("is_held"),
+            ),
+            changed=F.count_if(~F.col("is_held")),
+        )
+        if not measured["changed"]:
+            ends = (F.min(F.when(F.col("way") == way, F.col("lowest.label"))) for way in ways)
+            return state.groupBy("node").agg(*ends).toDF("node", *ways)
+        jumps = state.select("way", "node", F.col("far").alias("next"), F.lit(True).alias("is_jump"))
+        answers = (
+            union_all([links, jumps])
+            .join(state.withColumnRenamed("node", "next"), ["way", "next"])
+            .select("way", "node", "lowest", F.when(F.col("is_jump"), F.col("far")), F.lit(False))
+        )
+        offers = state.withColumn("is_held", F.lit(True)).union(answers)
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ def latest_results(history: DataFrame) -> DataFrame:
     return first_per_key(history, [TESTCASE], [F.desc(TIME)])
 
 
-def final_verdicts(history: DataFrame, *periods: Column) -> DataFrame:
-    """Per `tst_idf` and period: whether its last result `passed`, and whether it `failed`.
+def final_verdicts(history: DataFrame, *groups: Column) -> DataFrame:
+    """Per `tst_idf` and group: whether its last result `passed`, and whether it `failed`.
 
     Comparing latest times needs only a hash aggregation, where picking the row would need a sort.
     """
@@ -36,7 +36,7 @@ def final_verdicts(history: DataFrame, *periods: Column) -> DataFrame:
     def ends_with(outcome: str) -> Column:
         return _last_time(outcome).eqNullSafe(F.max(TIME))
 
-    return history.groupBy(F.col(TESTCASE).alias("tst_idf"), *periods).agg(
+    return history.groupBy(F.col(TESTCASE).alias("tst_idf"), *groups).agg(
         ends_with(OK).alias("passed"), ends_with(KO).alias("failed")
     )
 
@@ -102,9 +102,10 @@ def scorecard(history: DataFrame, testcases: DataFrame) -> DataFrame:
 
 def daily_trend(history: DataFrame, testcases: DataFrame) -> DataFrame:
     """Each day's final outcomes per schema, with the pass rate of the day and of its last week."""
+    schemas = _schemas(testcases).withColumnRenamed("tst_idf", TESTCASE)
+    results = join_lookup(history, schemas, [TESTCASE])
     days = (
-        final_verdicts(history, F.to_date(TIME).alias("run_date"))
-        .join(_schemas(testcases), "tst_idf")
+        final_verdicts(results, F.col("schema_name"), F.to_date(TIME).alias("run_date"))
         .groupBy("schema_name", "run_date")
         .agg(
             F.count_if("passed").alias("ok_count"),

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablewarden.functions.outcomes import ratio
 from tablewarden.functions.text import quoted
@@ -61,38 +60,35 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def key_candidates(table: DataFrame, columns: Sequence[str], min_ratio: float) -> DataFrame:
-    """How nearly unique each column and each pair of columns is. A candidate pair is minimal."""
-    coded = table.select(*_comparable(table, columns))
-    keys = [(name,) for name in columns] + list(itertools.combinations(columns, 2))
-    values = as_rows(
-        {"slot": slot, "first": F.col(quoted(key[0])), "second": F.col(quoted(key[-1]))}
-        for slot, key in enumerate(keys)
-    )
-    distinct = coded.select(values).dropna().distinct().groupBy("slot").count()
-    complete = coded.agg(
-        as_rows(
-            {"slot": slot, "key": list(key), "complete_rows": F.count_if(is_complete(key))}
-            for slot, key in enumerate(keys)
+    """How nearly unique each column and each pair of columns is. A candidate pair is minimal.
+
+    Every combination is counted by a branch of its own that reads only its columns. The branches
+    run side by side, and their hash tables stay far smaller than one for all combinations would.
+    """
+
+    def measure(key: Sequence[str]) -> DataFrame:
+        copies = table.where(is_complete(key)).groupBy(*map(quoted, key))
+        return copies.agg(F.count("*").alias("_rows")).agg(
+            F.lit(list(key)).alias("key"),
+            total("_rows").alias("complete_rows"),
+            F.count("*").alias("distinct_keys"),
+            ratio(F.count("*"), F.sum("_rows")).alias("unique_ratio"),
         )
-    )
+
+    keys = [*itertools.combinations(columns, 1), *itertools.combinations(columns, 2)]
+    is_single = F.size("key") == 1
     nearly_unique = F.coalesce(F.col("unique_ratio") >= min_ratio, F.lit(False))
     # This window sees one row per column combination, however large the table is.
-    unique_alone = F.flatten(
-        F.collect_list(F.when(nearly_unique & (F.size("key") == 1), F.col("key"))).over(
-            Window.partitionBy()
-        )
+    unique_alone = F.collect_list(F.when(nearly_unique & is_single, F.get("key", 0))).over(
+        Window.partitionBy()
     )
-    minimal = (F.size("key") == 1) | ~F.arrays_overlap("key", unique_alone)
-    return (
-        complete.join(F.broadcast(distinct), "slot", "left")
-        .withColumn("unique_ratio", ratio(F.col("count"), F.col("complete_rows")))
-        .select(
-            F.array_join("key", ",").alias("key_columns"),
-            "complete_rows",
-            F.zeroifnull("count").alias("distinct_keys"),
-            "unique_ratio",
-            (nearly_unique & minimal).alias("is_candidate"),
-        )
+    minimal = is_single | ~F.arrays_overlap("key", unique_alone)
+    return union_all(map(measure, keys)).select(
+        F.array_join("key", ",").alias("key_columns"),
+        "complete_rows",
+        "distinct_keys",
+        "unique_ratio",
+        (nearly_unique & minimal).alias("is_candidate"),
     )
 
 
@@ -182,22 +178,3 @@ def monthly_drift(table: DataFrame, columns: Sequence[str], load_time: str) -> D
             F.count_if(F.col("now") == 0).alias("lost_values"),
         )
     )
-
-
-def _comparable(table: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """The columns in one common type, without loss: bigint if all allow it, else text."""
-
-    def as_number(name: str) -> Column | None:
-        value, kind = F.col(quoted(name)), table.schema[name].dataType
-        if isinstance(kind, T.IntegralType):
-            return value.cast("bigint")
-        if isinstance(kind, T.DateType):
-            return F.unix_date(value).cast("bigint")
-        if isinstance(kind, T.DecimalType) and kind.precision <= 18:
-            return (value * 10**kind.scale).cast("bigint")
-        return None
-
-    coded = [as_number(name) for name in columns]
-    if any(value is None for value in coded):
-        coded = [F.col(quoted(name)).cast("string") for name in columns]
-    return [value.alias(name) for value, name in zip(coded, columns)]

@@ -1,5 +1,7 @@
 """Keeping models, warehouse and catalogues in step, and following references between tables."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.jobs import maintenance
@@ -23,11 +25,11 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.drift(_declared_columns(folder), folder["warehouse_columns"])
 
 
-def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_coverage(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How much of each live table is documented, and how much is under an active data check."""
     folder = tables(spark, data_dir)
     names = ("manifests", "schema_versions", "testcases", "metric_catalog")
-    active = selection.active_testcases(*(folder[name] for name in names), TODAY)
+    active = selection.active_testcases(*(folder[name] for name in names), today)
     return catalog.coverage(folder["warehouse_columns"], active)
 
 
@@ -38,11 +40,11 @@ def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retire_superseded_testcases(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """End the validity of generated testcases whose model version has a successor in use."""
     store = seeded_store(tables(spark, data_dir), output, "testcases", "schema_versions")
-    return maintenance.retire_testcases(store, RUN_TIME).select(
+    return maintenance.retire_testcases(store, run_time).select(
         "tst_idf", "tst_valide_jusqua", "tst_date_mise_a_jour", "is_retired"
     )
 

@@ -13,26 +13,35 @@ from tablewarden.learning.related_failures import failure_groups
 from tablewarden.learning.rule_mining import suggest_rules
 from tablewarden.learning.thresholds import learned_bounds
 from tablewarden.operators.skew import join_lookup
-from tablewarden.queries.retail import KEYS, LAST_MONTH, LINES, LOADED_AT, OFFERS, labelled, tables
+from tablewarden.queries.retail import (
+    KEYS,
+    LINES,
+    LOADED_AT,
+    OFFERS,
+    TODAY,
+    labelled,
+    month_before,
+    tables,
+)
 from tablewarden.session import in_parallel
 
-PRICES_LEARNED_BEFORE = date(2025, 5, 1)
 ANOMALY_FACTOR = 3.0
 
 
-def learn_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_thresholds(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Bounds for each check that passed twenty times or more before last month."""
-    return learned_bounds(tables(spark, data_dir)["result_history"], LAST_MONTH, min_values=20)
+    history = tables(spark, data_dir)["result_history"]
+    return learned_bounds(history, month_before(today), min_values=20)
 
 
-def predict_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_check_failures(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """For each of last month's results, the chance of failure as it looked just before."""
     folder = tables(spark, data_dir)
-    return failure_risks(folder["result_history"], folder["testcases"], LAST_MONTH)
+    return failure_risks(folder["result_history"], folder["testcases"], month_before(today))
 
 
-def score_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recent order lines with the amount that earlier lines suggest, flagging those far from it."""
+def score_price_anomalies(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The last two months' lines with the amount that earlier lines suggest, outliers flagged."""
     folder = tables(spark, data_dir)
     amount, quantity = F.col("l_extendedprice"), F.col("l_quantity")
     costs = (
@@ -43,7 +52,7 @@ def score_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     priced = folder[LINES].where((quantity > 0) & (amount > 0))
     lines = join_lookup(priced, costs, ["l_partkey", "l_suppkey"])
-    in_training = F.col(LOADED_AT) < moment(PRICES_LEARNED_BEFORE)
+    in_training = F.col(LOADED_AT) < moment(month_before(month_before(today)))
     model = fit_amounts(lines.where(in_training), "l_extendedprice", "l_quantity", "unit_cost")
     expected = model.expected(quantity, F.col("unit_cost"))
     return lines.where(~in_training).select(

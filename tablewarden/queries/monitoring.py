@@ -1,15 +1,17 @@
 """Reports on the result history, and its upkeep."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.jobs.maintenance import compact_history
 from tablewarden.operators import history, versions
-from tablewarden.queries.retail import LAST_MONTH, TODAY, seeded_store, tables
+from tablewarden.queries.retail import TODAY, month_before, seeded_store, tables
 
 
-def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_status(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Where every testcase stands, including fresh regressions and checks that stopped running."""
-    return history.current_status(*_history_and_testcases(spark, data_dir), TODAY)
+    return history.current_status(*_history_and_testcases(spark, data_dir), today)
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +45,12 @@ def results_on_outdated_versions(spark: SparkSession, data_dir: str) -> DataFram
     return versions.outdated_results(*_history_and_testcases(spark, data_dir), registry)
 
 
-def compact_result_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compact_result_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Archive results from before last month that repeat their predecessor; return the rest."""
     store = seeded_store(tables(spark, data_dir), output, "result_history")
-    compact_history(store.history, store.results_table("result_archive"), LAST_MONTH)
+    compact_history(store.history, store.results_table("result_archive"), month_before(today))
     return store.history.read()
 
 

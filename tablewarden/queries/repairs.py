@@ -14,17 +14,18 @@ from tablewarden.operators.faults import any_fault, fault_list, mark_duplicates,
 from tablewarden.queries.retail import (
     CUSTOMERS,
     KEYS,
-    LAST_MONTH,
     LINES,
     LOADED_AT,
     ORDERS,
+    TODAY,
     line_faults,
+    month_before,
     output_folder,
     tables,
 )
 
 MAX_DEFECT_PERCENT = 5
-BACKFILL_DATES = [date(2025, month, 1) for month in range(2, 8)]
+BACKFILL_MONTHS = 6
 
 LINE_CHECKS = CheckSuite(
     key=KEYS[LINES],
@@ -83,18 +84,25 @@ def daily_load_gate(spark: SparkSession, data_dir: str, output: str | None = Non
     return gate.admit(tables(spark, data_dir)[LINES], any_fault(line_faults(spark)), MAX_DEFECT_PERCENT)
 
 
-def backfill_monthly_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The checks on order lines as they would have come out on the first of each month."""
+def backfill_monthly_checks(
+    spark: SparkSession, data_dir: str, output: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """The checks on order lines as they would have come out on the last six firsts of a month."""
     folder = tables(spark, data_dir)
+    dates = [today.replace(day=1)]
+    while len(dates) < BACKFILL_MONTHS:
+        dates.append(month_before(dates[-1]))
     results = f"{output_folder(spark, output)}/monthly_checks"
-    return backfill(LINE_CHECKS, folder[LINES], folder[ORDERS], LOADED_AT, BACKFILL_DATES, results)
+    return backfill(LINE_CHECKS, folder[LINES], folder[ORDERS], LOADED_AT, dates, results)
 
 
-def incremental_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incremental_scan(
+    spark: SparkSession, data_dir: str, output: str | None = None, today: date = TODAY
+) -> DataFrame:
     """The checks on orders up to last month, then brought up to date from the newer rows alone."""
     folder = tables(spark, data_dir)
     scan = IncrementalScan(spark, output_folder(spark, output), ORDER_CHECKS)
-    is_old = F.col(LOADED_AT) < moment(LAST_MONTH)
+    is_old = F.col(LOADED_AT) < moment(month_before(today))
     for load, belongs in (("base", is_old), ("updated", ~is_old)):
         scan.apply(load, folder[ORDERS].where(belongs), folder[CUSTOMERS].where(belongs))
     return scan.measures().withColumnRenamed("load", "stage")

@@ -2,43 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.jobs import publishing
+from tablewarden.jobs.publishing import DeliveryLog, load_folder, publish
 from tablewarden.model import RESULT_COLUMNS
 from tablewarden.operators import reports
 from tablewarden.queries.retail import output_folder, seeded_store, tables
+from tablewarden.sources.inputs import TableFolder
 from tablewarden.sources.report_files import write_report_files
 from tablewarden.sources.scratch import scratch_path
 
 
 def scan_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all readable reports as typed result rows."""
-    entries = reports.report_entries(tables(spark, data_dir)["scan_reports"])
-    return reports.identified(entries).select("report_id", "check_pos", *RESULT_COLUMNS)
+    results = reports.identified(_entries(tables(spark, data_dir)))
+    return results.select("report_id", "check_pos", *RESULT_COLUMNS)
 
 
 def consolidate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result per report and testcase, showing where a pass hides a failure."""
-    return reports.consolidate(reports.report_entries(tables(spark, data_dir)["scan_reports"]))
+    return reports.consolidate(_entries(tables(spark, data_dir)))
 
 
 def result_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of `publish_results`: the history rows it would insert or change."""
     folder = tables(spark, data_dir)
-    results = reports.winning_results(reports.report_entries(folder["scan_reports"]))
-    return reports.merge_preview(folder["result_history"], results)
+    return reports.merge_preview(folder["result_history"], reports.winning_results(_entries(folder)))
 
 
 def recover_legacy_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries without an id, with the old numeric id that their label suggests."""
     folder = tables(spark, data_dir)
-    return reports.legacy_matches(reports.report_entries(folder["scan_reports"]), folder["testcases"])
+    return reports.legacy_matches(_entries(folder), folder["testcases"])
 
 
 def publish_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the waiting reports into the history and return the whole history."""
     folder = tables(spark, data_dir)
     store = seeded_store(folder, output, "result_history")
-    publishing.publish(folder["scan_reports"], store.history, publishing.DeliveryLog(spark, store.path))
+    publish(folder.spread("scan_reports"), store.history, DeliveryLog(spark, store.path))
     return store.history.read()
 
 
@@ -46,4 +46,8 @@ def load_report_folder(spark: SparkSession, data_dir: str, output: str | None =
     """Export the waiting reports as one file each, load that folder and account for every file."""
     report_folder = scratch_path(spark, "reports")
     write_report_files(tables(spark, data_dir)["scan_reports"], report_folder)
-    return publishing.load_folder(spark, report_folder, output_folder(spark, output))
+    return load_folder(spark, report_folder, output_folder(spark, output))
+
+
+def _entries(folder: TableFolder) -> DataFrame:
+    return reports.report_entries(folder.spread("scan_reports"))

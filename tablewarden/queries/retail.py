@@ -1,7 +1,7 @@
 """The retail warehouse that the ready-made queries check: its tables, keys, references and rules."""
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +16,11 @@ from tablewarden.sources.inputs import TableFolder, Warehouse, folder_warehouse
 from tablewarden.sources.scratch import scratch_path
 
 PROJECT = "retail"
+NEW_PROJECT = "mart"
+
+# The moment for which the queries run unless they are given another.
 RUN_TIME = datetime(2025, 7, 1, 6)
 TODAY = RUN_TIME.date()
-LAST_MONTH = TODAY.replace(month=6)
 
 LOADED_AT = "loaded_at"
 CUSTOMERS, ORDERS, LINES, OFFERS = "raw_customer", "raw_orders", "raw_lineitem", "raw_partsupp"
@@ -53,6 +55,12 @@ KEYS = {
     OFFERS: ["ps_partkey", "ps_suppkey"],
 }
 
+# The tables of the data folder that each project's datasets stand for.
+PROJECT_TABLES = {
+    PROJECT: (*KEYS, "nation"),
+    NEW_PROJECT: ("customer", "orders", "lineitem", "part", "supplier", "nation", "region"),
+}
+
 
 class Reference(NamedTuple):
     child: str
@@ -139,8 +147,13 @@ def tables(spark: SparkSession, data_dir: str) -> TableFolder:
     return TableFolder(spark, data_dir, {**CONTROL_SCHEMAS, **SCHEMAS})
 
 
-def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return folder_warehouse(spark, data_dir, PROJECT, [*KEYS, "nation"])
+def warehouse(folder: TableFolder, project: str) -> Warehouse:
+    return folder_warehouse(folder.spark, folder.path, project, PROJECT_TABLES.get(project, ()))
+
+
+def month_before(day: date) -> date:
+    """The first day of the previous calendar month."""
+    return (day.replace(day=1) - timedelta(days=1)).replace(day=1)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

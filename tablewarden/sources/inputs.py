@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewarden.functions.text import quoted
 from tablewarden.model import CONTROL_SCHEMAS
 from tablewarden.sources import files
+from tablewarden.sources.stored import StoredTable
 
 Warehouse = Callable[[str], DataFrame | None]
 """Gives the table for an upper-cased SCHEMA.TABLE, or None if there is no such table."""
@@ -18,7 +19,12 @@ _SUFFIX = ".parquet"
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder that holds table `x` as the Parquet file or directory `x.parquet`."""
+    """A folder of tables. Table `x` is the first of these that exists:
+
+    * `x/`, a table that a job has stored there;
+    * `x.parquet`, a Parquet file or directory;
+    * `x.json`, a JSON file or directory, which suits manifests and models written by hand.
+    """
 
     spark: SparkSession
     path: str
@@ -26,20 +32,37 @@ class TableFolder:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table, with its declared schema if it has one and that of its files otherwise."""
+        if (stored := self._stored(name)).version:
+            return stored.read()
         reader = self.spark.read
         if name in self.schemas:
             reader = reader.schema(self.schemas[name])
-        return reader.parquet(self._location(name))
+        if files.exists(self.spark, self._location(name)):
+            return reader.parquet(self._location(name))
+        if files.exists(self.spark, self._location(name, ".json")):
+            return reader.json(self._location(name, ".json"), multiLine=True, mode="FAILFAST")
+        raise FileNotFoundError(f"There is no table {name} in {self.path}")
 
     def __contains__(self, name: str) -> bool:
-        return files.exists(self.spark, self._location(name))
+        places = (self._location(name, suffix) for suffix in (_SUFFIX, ".json"))
+        return self._stored(name).version > 0 or any(files.exists(self.spark, p) for p in places)
+
+    def spread(self, name: str) -> DataFrame:
+        """The table over all cores, for rows that cost much more to process than to move.
 
-    def names(self) -> list[str]:
+        A table with enough splits of its own isn't shuffled.
+        """
+        table, cores = self[name], self.spark.sparkContext.defaultParallelism
+        if 2 * table.rdd.getNumPartitions() > cores:
+            return table
+        return table.repartition(cores, table.columns[0])
+
+    def parquet_names(self) -> list[str]:
         children = files.child_names(self.spark, self.path)
         return [child.removesuffix(_SUFFIX) for child in children if child.endswith(_SUFFIX)]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its present and future files."""
+        """A Parquet table as a stream of its present and future files."""
         reader = self.spark.readStream.schema(self.schemas.get(name) or self[name].schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -51,8 +74,11 @@ class TableFolder:
             location = re.sub(r"(.)$", r"[\1]", location)
         return reader.parquet(location)
 
-    def _location(self, name: str) -> str:
-        return f"{str(self.path).rstrip('/')}/{name}{_SUFFIX}"
+    def _location(self, name: str, suffix: str = _SUFFIX) -> str:
+        return f"{str(self.path).rstrip('/')}/{name}{suffix}"
+
+    def _stored(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, self._location(name, ""))
 
 
 def folder_warehouse(
@@ -63,7 +89,7 @@ def folder_warehouse(
     Schemas come from the files, so a declared column that is missing is seen to be missing.
     """
     folder = TableFolder(spark, path, schemas={})
-    present = folder.names() if tables is None else [name for name in tables if name in folder]
+    present = folder.parquet_names() if tables is None else [t for t in tables if t in folder]
     names = {f"{schema}.{name}".upper(): name for name in present}
     return lambda dataset: folder[names[dataset]] if dataset in names else None
 

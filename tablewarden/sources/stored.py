@@ -38,7 +38,8 @@ class StoredTable:
 
     :param schema: the columns; without it they are those of the rows last written.
     :param seed: rows that the table holds until its first change, which copies them in.
-    :param partition: an expression on the columns with a modest number of values, such as a day.
+    :param partition: a never-null expression with a modest number of values, such as a day.
+        Partitions are named by these values as text.
     :param rebalance: shuffle by partition before writing, so that a partition gets few files.
     :param sort_by: columns that order each file, so that filters on them can skip row groups.
     """
@@ -56,11 +57,9 @@ class StoredTable:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._seed = seed
-        self._partition = None
-        if partition is not None:
-            self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
+        self._partition = partition
         self._rebalance = rebalance
         self._sort_by = sort_by
         self._known = _Commit()
@@ -81,7 +80,8 @@ class StoredTable:
         """The partitions in which the given rows belong."""
         if self._partition is None:
             return [_WHOLE_TABLE]
-        return [row[0] for row in rows.select(self._partition).distinct().collect()]
+        names = rows.select(self._partition.alias("name")).distinct()
+        return [row.name for row in names.select(F.col("name").cast("string")).collect()]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now. Later changes don't affect it."""
@@ -89,15 +89,15 @@ class StoredTable:
         if commit.number == 0 and self._seed is not None:
             if partitions is None or self._partition is None:
                 return self._seed
-            return self._seed.where(self._partition.isin(*partitions))
-        if self._schema is None and commit.schema is None:
+            return self._seed.where(self._partition.cast("string").isin(*partitions))
+        if self.schema is None and commit.schema is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         folders = {
             name: paths
             for name, paths in commit.folders.items()
             if partitions is None or name in partitions
         }
-        return self._load(folders, self._schema or StructType.fromJson(commit.schema))
+        return self._load(folders, self.schema or StructType.fromJson(commit.schema))
 
     def create(self) -> None:
         """Store the seed, or an empty table, unless the table exists."""
@@ -124,7 +124,7 @@ class StoredTable:
         written = self._write(rows)
         if written or base.number == 0:
             self._commit(base, rows, _joined(base.folders, written), batch_id)
-        return self._load(written, self._schema or rows.schema)
+        return self._load(written, self.schema or rows.schema)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add those of the rows, which are unique by `key`, that aren't stored; return them."""
@@ -177,7 +177,7 @@ class StoredTable:
     ) -> None:
         commit = _Commit(
             number=base.number + 1,
-            schema=(self._schema or rows.schema).jsonValue(),
+            schema=(self.schema or rows.schema).jsonValue(),
             folders=folders,
             batch_id=base.batch_id if batch_id is None else batch_id,
         )
@@ -191,8 +191,8 @@ class StoredTable:
         """Write rows to a new folder and return the non-empty folders by partition."""
         folder = uuid.uuid4().hex
         location = f"{self.path}/data/{folder}"
-        if self._schema is not None:
-            rows = rows.select(*self._schema.names)
+        if self.schema is not None:
+            rows = rows.select(*self.schema.names)
         if self._partition is None:
             written = Observation()
             rows = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
@@ -212,10 +212,14 @@ class StoredTable:
     def _load(self, folders: Folders, schema: StructType) -> DataFrame:
         locations = [f"{self.path}/data/{path}" for paths in folders.values() for path in paths]
         if not locations:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*locations)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def _joined(first: Folders, second: Folders) -> Folders:
     return {name: first.get(name, []) + second.get(name, []) for name in sorted(first | second)}

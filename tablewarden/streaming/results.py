@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewarden.jobs.publishing import DeliveryLog
 from tablewarden.model import CONTROL_SCHEMAS, KO, RESULT_KEY
 from tablewarden.operators.history import OUTCOME, TESTCASE, TIME, alerts, judged
-from tablewarden.operators.relational import first_per_key
 from tablewarden.operators.reports import report_entries, winning_results
 from tablewarden.operators.skew import join_lookup
 from tablewarden.session import in_parallel
@@ -60,7 +59,7 @@ class ReportPublisher:
             self.spark,
             lambda: self.history.upsert(results, RESULT_KEY),
             lambda: self.winners.upsert(results, RESULT_KEY),
-            lambda: self.log.record(reports, entries),
+            lambda: self.log.record(entries),
         )
 
 
@@ -83,12 +82,15 @@ class FailureAlerts:
         )
 
     def start(self, results: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """`results` are history rows: a batch has at most one per testcase and time."""
         return start_stream(judged(results), self._folder, self._store, interval)
 
     def _store(self, batch: DataFrame, _: int) -> None:
-        batch = materialize(first_per_key(batch, RESULT_KEY, [F.desc(OUTCOME)]), self.spark)
-        self._results.upsert(batch, RESULT_KEY)
-        affected = materialize(self._affected(batch))
+        affected, _ = in_parallel(
+            self.spark,
+            lambda: materialize(self._affected(batch), self.spark),
+            lambda: self._results.upsert(batch, RESULT_KEY),
+        )
         fresh = alerts(join_lookup(self._results.read(), affected, [TESTCASE]), self._streak)
         self.table.replace(self.table.read().join(affected, TESTCASE, "left_anti").unionByName(fresh))
 

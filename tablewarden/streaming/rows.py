@@ -9,15 +9,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tablewarden.functions.outcomes import judge
 from tablewarden.functions.times import month_of
 from tablewarden.jobs.quarantine import RoutedTable
 from tablewarden.operators.checks import both_ends, is_complete
+from tablewarden.operators.faults import REASONS
 from tablewarden.operators.skew import join_lookup
 from tablewarden.sources.scratch import materialize
 from tablewarden.sources.stored import StoredTable
-from tablewarden.streaming.runner import start_stream
+from tablewarden.streaming.runner import start_stream, state_on_disk
 
 
 class HourlyChecks:
@@ -41,6 +43,7 @@ class HourlyChecks:
         def store(changed: DataFrame, _: int) -> None:
             self.table.upsert(changed, ["window_start"])
 
+        self.table.schema = hours.schema
         return start_stream(hours, self._folder, store, interval, "update")
 
 
@@ -77,7 +80,9 @@ class DuplicateWatch:
         def store(changed: DataFrame, _: int) -> None:
             self.table.upsert(changed, self._key)
 
-        return start_stream(duplicates, self._folder, store, interval, "update")
+        self.table.schema = duplicates.schema
+        with state_on_disk(rows.sparkSession):
+            return start_stream(duplicates, self._folder, store, interval, "update")
 
 
 class QuarantineRouter:
@@ -96,6 +101,7 @@ class QuarantineRouter:
             if not self.table.has_batch(batch_id):
                 self.table.append(inspect(batch), batch_id)
 
+        self.table.schema = rows.withColumn(REASONS, F.lit(None).cast("string")).schema
         return start_stream(rows, self._folder, store, interval)
 
 
@@ -126,6 +132,10 @@ class LateParentWatch:
     ) -> StreamingQuery:
         ends = both_ends(children, column, parents, parent_column, [load_time], [load_time])
         events = ends.withColumnRenamed(load_time, "loaded")
+        self.table.schema = StructType.fromDDL(
+            f"value {dict(events.dtypes)['value']}, stranded_rows bigint, "
+            "first_child_at timestamp_ntz, parent_at timestamp_ntz"
+        )
         return start_stream(events, self._folder, self._store, interval)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,12 +1,29 @@
 """Starting a stream whose micro-batches are merged into stored tables."""
 
-from collections.abc import Callable
+import contextlib
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewarden.sources.scratch import scratch_scope
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextlib.contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in RocksDB, unless the session says otherwise.
+
+    Spark's default holds all state on the executors' heaps, which a row per key outgrows.
+    """
+    with contextlib.ExitStack() as undo:
+        if spark.conf.get(_STATE_PROVIDER, None) is None:
+            spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+            undo.callback(spark.conf.unset, _STATE_PROVIDER)
+        yield
+
 
 def start_stream(
     stream: DataFrame,
