@@ -41,12 +41,12 @@ class Rule:
     sql: str
 
     def violation(self, spark: SparkSession) -> Column:
-        return F.expr(rule_condition(spark, self.sql, self.column))
+        return F.expr(rule_condition(spark, self.sql, quoted(self.column)))
 
 
-def rule_condition(spark: SparkSession, rule_sql: str, column: str) -> str:
+def rule_condition(spark: SparkSession, rule_sql: str, column_sql: str) -> str:
     """A rule as Spark SQL: its column filled in and its patterns bound to the whole value."""
-    condition = _PATTERN_TESTS.sub(_anchor, rule_sql).replace(COLUMN_PLACEHOLDER, quoted(column))
+    condition = _PATTERN_TESTS.sub(_anchor, rule_sql).replace(COLUMN_PLACEHOLDER, column_sql)
     if _WHOLE_MATCH in condition:
         with _DEFINING:
             if not spark.catalog.functionExists(_WHOLE_MATCH):

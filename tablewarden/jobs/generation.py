@@ -51,7 +51,7 @@ def generate(
         store.spark,
         lambda: derived_testcases(models, targets, metrics, store.versions.read()),
         lambda: register_metrics(store, targets, run_time),
-        lambda: unmatched.replace(targets.where(F.col("status") != MATCHED)),
+        lambda: unmatched.refresh(targets.where(F.col("status") != MATCHED)),
     )
     rows = catalogue_rows(derived, metrics, as_utc(run_time).date())
     return store.testcases.insert_missing(rows, ["tst_idf"])

@@ -118,6 +118,14 @@ class StoredTable:
             kept = {name: paths for name, paths in base.folders.items() if name not in partitions}
         self._commit(base, rows, _joined(kept, self._write(rows)), batch_id)
 
+    def refresh(self, rows: DataFrame) -> None:
+        """`replace` the whole table, unless it holds exactly these rows already."""
+        if self.version:
+            stored = self.read()
+            if rows.exceptAll(stored).union(stored.exceptAll(rows)).isEmpty():
+                return
+        self.replace(rows)
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add the rows and return them as stored. Adding none leaves an existing table as it is."""
         base = self._with_seed()

@@ -128,6 +128,7 @@ def _data_under_test(draw: random.Random) -> dict[str, list]:
         ),
         "raw_partsupp": _rows(draw, 14, keys(12), keys(12), [None, -1, 5], AMOUNTS, TEXTS, LOAD_TIMES),
     }
+    data["raw_partsupp"] += _rows(draw, 12, [1], keys(12), [5], AMOUNTS[2:], TEXTS, LOAD_TIMES)
     repeated = {name: rows + rows[:5] for name, rows in data.items()}
     return {**repeated, "nation": [(0, "A", 0), (1, "B", 7), (2, "C", None)], "region": [(0, "R")]}
 
