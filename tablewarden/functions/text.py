@@ -1,5 +1,7 @@
 """Text clean-up shared by names, settings and descriptions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def normalize(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """Upper-cased and free of all white space, with null as the empty text."""
-    return F.upper(F.translate(or_empty(text), WHITE_SPACE, ""))
+    return F.upper(F.regexp_replace(or_empty(text), r"\p{IsWhite_Space}+", ""))
 
 
 def without_spaces(text: Column | str) -> Column:
@@ -41,6 +43,11 @@ def captured(text: Column | str, pattern: str, group: int = 1) -> Column:
     return non_empty(F.regexp_extract(text, pattern, group))
 
 
+def translated(word: Column, dictionary: Mapping[str, str]) -> Column:
+    """The dictionary's text for a word, or null if it has none."""
+    return F.create_map(*(F.lit(text) for item in dictionary.items() for text in item))[word]
+
+
 def quoted(name: str) -> str:
     """A name as an SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

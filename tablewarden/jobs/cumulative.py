@@ -1,6 +1,6 @@
 """Whole-table checks over time: rebuilt for past dates, or carried forward load by load."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,6 +15,9 @@ from tablewarden.operators.relational import as_rows, union_all
 from tablewarden.session import in_parallel
 from tablewarden.sources.stored import StoredTable
 
+# The check name under which a table's row count travels along with the counts of its faults.
+_ROWS = "(rows)"
+
 
 @dataclass(frozen=True)
 class CheckSuite:
@@ -57,9 +60,6 @@ class CheckSuite:
         )
 
 
-_ROWS = "(rows)"
-
-
 def backfill(
     suite: CheckSuite,
     rows: DataFrame,
@@ -73,33 +73,39 @@ def backfill(
     Each aggregate carries one counter per date, so all dates together cost one scan's shuffles.
     """
     spark = rows.sparkSession
-    loaded = [F.col(load_time) < moment(day) for day in dates]
-    rows, parents = (table.where(F.col(load_time) < moment(max(dates))) for table in (rows, parents))
-    places = range(len(dates))
+    covered = {day: F.col(load_time) < moment(day) for day in dates}
+    rows, parents = rows.where(covered[max(dates)]), parents.where(covered[max(dates)])
+
+    def counters(name: str, condition: Column) -> list[Column]:
+        return [F.count_if(condition & covered[day]).alias(f"{name} {day}") for day in dates]
 
-    def by_date(table: DataFrame, counts: Sequence[Mapping[str, Column]]) -> DataFrame:
+    def by_date(table: DataFrame, counts_on: Callable[[date], dict[str, Column]]) -> DataFrame:
         return table.agg(
             as_rows(
                 {"as_of": day, "check_name": name, "count": count}
-                for day, of_day in zip(dates, counts)
-                for name, count in of_day.items()
+                for day in dates
+                for name, count in counts_on(day).items()
             )
         )
 
-    def counters(name: str, condition: Column) -> Column:
-        return F.array(*(F.count_if(condition & in_time) for in_time in loaded)).alias(name)
+    def row_counts(day: date) -> dict[str, Column]:
+        return {name: F.count_if(fault & covered[day]) for name, fault in faults.items()}
+
+    def key_counts(day: date) -> dict[str, Column]:
+        return {suite.duplicates_name: F.count_if(F.col(f"copies {day}") > 1)}
+
+    def value_counts(day: date) -> dict[str, Column]:
+        offenders = suite.reference_faults(F.col(f"children {day}"), F.col(f"parents {day}"))
+        return {name: total(count) for name, count in offenders.items()}
 
     faults = {_ROWS: F.lit(True), **suite.row_faults(spark)}
-    keys = rows.where(is_complete(suite.key)).groupBy(*suite.key).agg(counters("copies", F.lit(True)))
+    keyed = rows.where(is_complete(suite.key))
+    keys = keyed.groupBy(*suite.key).agg(*counters("copies", F.lit(True)))
     values = (
         both_ends(rows, suite.column, parents, suite.parent_column, [load_time], [load_time])
         .groupBy("value")
-        .agg(counters("children", F.col("is_child")), counters("parents", ~F.col("is_child")))
+        .agg(*counters("children", F.col("is_child")), *counters("parents", ~F.col("is_child")))
     )
-    row_counts = [{n: F.count_if(fault & loaded[i]) for n, fault in faults.items()} for i in places]
-    key_counts = [{suite.duplicates_name: F.count_if(F.col("copies")[i] > 1)} for i in places]
-    offenders = [suite.reference_faults(F.col("children")[i], F.col("parents")[i]) for i in places]
-    value_counts = [{name: total(count) for name, count in each.items()} for each in offenders]
     counts = union_all(
         [by_date(rows, row_counts), by_date(keys, key_counts), by_date(values, value_counts)]
     )

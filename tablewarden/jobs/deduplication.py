@@ -18,7 +18,8 @@ class LatestRows:
     """The latest row per key, merged one month of loads at a time.
 
     Each stored row remembers how many input rows every month brought for its key. Merging a month
-    overwrites that month's count, so months can come in any order and more than once.
+    overwrites that month's count, so months can come in any order and more than once. The table
+    is split by load month, and a merge rewrites only the months that hold one of its keys.
 
     :param tie_breakers: columns whose highest values win among rows loaded at the same time.
     """
@@ -35,8 +36,9 @@ class LatestRows:
         self._key = list(key)
         self._load_time = load_time
         self._order = [load_time, *tie_breakers]
-        self._table = StoredTable(spark, f"{folder}/latest")
-        self.keyless = StoredTable(spark, f"{folder}/keyless", partition=month_of(load_time))
+        by_month = {"partition": month_of(load_time), "rebalance": False}
+        self._table = StoredTable(spark, f"{folder}/latest", **by_month)
+        self.keyless = StoredTable(spark, f"{folder}/keyless", **by_month)
 
     def merge_all(self, rows: DataFrame) -> None:
         """Merge every month of the rows. Without any, an empty month still creates the table."""
@@ -52,7 +54,7 @@ class LatestRows:
         keyed = is_complete(self._key)
         in_parallel(
             self.spark,
-            lambda: self._table.replace(self._merged(rows.where(keyed), month)),
+            lambda: self._upsert(rows.where(keyed), month),
             lambda: self.keyless.replace(rows.where(~keyed), [month.isoformat()]),
         )
 
@@ -61,15 +63,19 @@ class LatestRows:
         seen = F.aggregate(F.map_values(_TALLY), F.lit(0).cast("bigint"), lambda a, b: a + b)
         return self._table.read().withColumn("dropped_rows", seen - 1).drop(_TALLY)
 
-    def _merged(self, rows: DataFrame, month: date) -> DataFrame:
+    def _upsert(self, rows: DataFrame, month: date) -> None:
         # Structs compare field by field, nulls lowest, so the greatest one is the row to keep.
         rest = [name for name in rows.columns if name not in self._order + self._key]
         whole_row = F.struct(*self._order, *rest)
         merged = rows.groupBy(*self._key).agg(
             F.max(whole_row).alias("_row"), F.create_map(F.lit(month), F.count("*")).alias(_TALLY)
         )
+        touched = {month.isoformat()}
         if self._table.version:
-            stored = self._table.read().select(
+            keys = rows.select(*self._key).distinct()
+            rivals = self._table.read().join(keys, self._key, "left_semi")
+            touched.update(self._table.partitions_of(rivals))
+            stored = self._table.read(touched).select(
                 *self._key, whole_row.alias("_old_row"), F.col(_TALLY).alias("_old_tally")
             )
             updated = F.map_zip_with("_old_tally", _TALLY, lambda _, old, new: F.coalesce(new, old))
@@ -79,4 +85,5 @@ class LatestRows:
                     _TALLY: F.coalesce(updated, _TALLY, "_old_tally"),
                 }
             )
-        return merged.select(*self._key, "_row.*", _TALLY).select(*rows.columns, _TALLY)
+        survivors = merged.select(*self._key, "_row.*", _TALLY).select(*rows.columns, _TALLY)
+        self._table.replace(survivors, touched)

@@ -18,7 +18,7 @@ from tablewarden.sources.stored import StoredTable
 
 def register_versions(store: ControlStore, manifests: DataFrame, run_time: datetime) -> DataFrame:
     """Register the missing versions; return each project's version and whether it is new."""
-    added = store.versions.append(missing_versions(manifests, store.versions.read(), run_time))
+    added = _add_versions(store, manifests, run_time)
     current = with_stored_version(manifests, store.versions.read())
     return _flag_added(current, added, "dbv_idf").select(
         "project_name", "dbv_idf", "dbv_date_creation", "is_new"
@@ -27,8 +27,7 @@ def register_versions(store: ControlStore, manifests: DataFrame, run_time: datet
 
 def register_metrics(store: ControlStore, rule_targets: DataFrame, run_time: datetime) -> DataFrame:
     """Add a metric for each rule in use that has none; return the catalogue with `is_new`."""
-    needed = rule_metrics(rule_targets.where(F.col("status") == MATCHED), run_time)
-    added = store.metrics.insert_missing(needed, ["met_idf"])
+    added = _add_metrics(store, rule_targets, run_time)
     return _flag_added(store.metrics.read(), added, "met_idf")
 
 
@@ -44,19 +43,28 @@ def generate(
     targets, _, _ = in_parallel(
         store.spark,
         lambda: materialize(models.rule_targets()),
-        lambda: register_versions(store, models.manifests, run_time),
+        lambda: _add_versions(store, models.manifests, run_time),
         store.testcases.create,
     )
     derived, _, _ = in_parallel(
         store.spark,
         lambda: derived_testcases(models, targets, metrics, store.versions.read()),
-        lambda: register_metrics(store, targets, run_time),
+        lambda: _add_metrics(store, targets, run_time),
         lambda: unmatched.refresh(targets.where(F.col("status") != MATCHED)),
     )
     rows = catalogue_rows(derived, metrics, as_utc(run_time).date())
     return store.testcases.insert_missing(rows, ["tst_idf"])
 
 
+def _add_versions(store: ControlStore, manifests: DataFrame, run_time: datetime) -> DataFrame:
+    return store.versions.append(missing_versions(manifests, store.versions.read(), run_time))
+
+
+def _add_metrics(store: ControlStore, rule_targets: DataFrame, run_time: datetime) -> DataFrame:
+    needed = rule_metrics(rule_targets.where(F.col("status") == MATCHED), run_time)
+    return store.metrics.insert_missing(needed, ["met_idf"])
+
+
 def _flag_added(rows: DataFrame, added: DataFrame, key: str) -> DataFrame:
     flags = added.select(key, F.lit(True).alias("is_new"))
     return rows.join(flags, key, "left").fillna({"is_new": False})

@@ -10,7 +10,7 @@ from tablewarden.operators.catalog import with_new_comments
 from tablewarden.operators.history import mark_redundant
 from tablewarden.operators.versions import retire
 from tablewarden.sources.control import ControlStore
-from tablewarden.sources.scratch import materialize
+from tablewarden.sources.scratch import materialize, scratch_scope
 from tablewarden.sources.stored import StoredTable
 
 
@@ -20,16 +20,17 @@ def compact_history(history: StoredTable, archive: StoredTable, before: date) ->
     The archive is written first. A stop in between leaves those rows in both tables, and the
     next run finishes the move without archiving them twice.
     """
-    marked = materialize(mark_redundant(history.read(), before))
-    redundant = marked.where("is_redundant").drop("is_redundant")
-    archive.upsert(redundant, RESULT_KEY)
-    _store_update(history, marked.where(~F.col("is_redundant")).drop("is_redundant"), redundant)
+    with scratch_scope(history.spark):
+        marked = materialize(mark_redundant(history.read(), before))
+        redundant = marked.where("is_redundant").drop("is_redundant")
+        archive.upsert(redundant, RESULT_KEY)
+        history.update(marked.where(~F.col("is_redundant")).drop("is_redundant"), redundant)
 
 
 def retire_testcases(store: ControlStore, run_time: datetime) -> DataFrame:
-    """End the generated testcases of superseded versions; return the catalogue with `is_retired`."""
+    """End the generated testcases of superseded versions; return all with `is_retired`."""
     updated = retire(store.testcases.read(), store.versions.read(), run_time)
-    _store_update(store.testcases, updated.drop("is_retired"), updated.where("is_retired"))
+    store.testcases.update(updated.drop("is_retired"), updated.where("is_retired"))
     return updated
 
 
@@ -38,12 +39,7 @@ def fill_comments(warehouse_columns: StoredTable, declared_columns: DataFrame) -
     proposed = materialize(with_new_comments(warehouse_columns.read(), declared_columns))
     filled = proposed.where(F.col("new_comment").isNotNull())
     updated = proposed.withColumn("column_comment", F.coalesce("new_comment", "column_comment"))
-    _store_update(warehouse_columns, updated.drop("new_comment"), filled)
+    warehouse_columns.update(updated.drop("new_comment"), filled)
     return filled.groupBy(
         "table_catalog", "table_schema", "table_name", "column_name", "new_comment"
     ).agg(F.count("*").alias("filled_rows"))
-
-
-def _store_update(table: StoredTable, rows: DataFrame, changes: DataFrame) -> None:
-    if table.version == 0 or not changes.isEmpty():
-        table.replace(rows)

@@ -12,7 +12,7 @@ from tablewarden.operators.reports import (
 )
 from tablewarden.session import in_parallel
 from tablewarden.sources.report_files import read_report_files
-from tablewarden.sources.scratch import materialize
+from tablewarden.sources.scratch import materialize, scratch_scope
 from tablewarden.sources.stored import StoredTable
 
 
@@ -30,7 +30,8 @@ class DeliveryLog:
 
         def add(table: StoredTable, rows: DataFrame) -> None:
             if table.version:
-                rows = rows.join(table.read().select("report_id").distinct(), "report_id", "left_anti")
+                logged = table.read().select("report_id").distinct()
+                rows = rows.join(logged, "report_id", "left_anti")
             table.append(rows)
 
         broken = entries.where(~F.col("readable")).select("report_id", "received_at", "body")
@@ -47,12 +48,13 @@ def publish(reports: DataFrame, history: StoredTable, log: DeliveryLog) -> None:
 
     The history changes in one step, and not at all if it holds these results already.
     """
-    entries = materialize(report_entries(reports))
-    in_parallel(
-        history.spark,
-        lambda: history.upsert(winning_results(entries), RESULT_KEY),
-        lambda: log.record(entries),
-    )
+    with scratch_scope(history.spark):
+        entries = materialize(report_entries(reports))
+        in_parallel(
+            history.spark,
+            lambda: history.upsert(winning_results(entries), RESULT_KEY),
+            lambda: log.record(entries),
+        )
 
 
 def load_folder(spark: SparkSession, report_folder: str, output: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tablewarden.session import in_parallel
 from tablewarden.sources import files
 from tablewarden.sources.control import ControlStore
 from tablewarden.sources.inputs import Warehouse
+from tablewarden.sources.scratch import scratch_scope
 from tablewarden.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -79,12 +80,12 @@ class QualityRun:
         attempt = f"{len(attempts) + 1:06d}" if redo or not attempts else attempts[-1]
         markers = f"{self.folder}/attempts/{attempt}"
         files.make_folder(spark, markers)
-        work = {Stage.GENERATE: self._generate, Stage.SCAN: self._scan, Stage.PUBLISH: self._publish}
-        for stage in Stage:
+        for stage, work in zip(Stage, (self._generate, self._scan, self._publish)):
             marker = f"{markers}/{stage.value}.done"
             if not files.exists(spark, marker):
                 log.info("Project %s: %s", self.project, stage.value)
-                work[stage]()
+                with scratch_scope(spark):
+                    work()
                 files.create_text(spark, marker, "")
             if stage is stop_after:
                 break

@@ -51,17 +51,16 @@ def cascade(root: DataFrame, chain: Sequence[ChainLink], output: str) -> DataFra
     All rows of `root` count as accepted. Returns the rows per table and status.
     """
     parent = root.withColumn(REASONS, F.lit(None).cast("string"))
-    counts = []
+    statuses = []
     for link in chain:
         table = RoutedTable(root.sparkSession, f"{output}/{link.name}")
-        table.replace(inherit_rejections(link.rows, link.key, link.column, parent, link.parent_column))
-        parent = table.read()
-        counts.append(
-            parent.groupBy(
-                F.lit(link.name).alias("table_name"), F.coalesce(REASONS, F.lit("kept")).alias("status")
-            ).agg(F.count("*").alias("row_count"))
+        table.replace(
+            inherit_rejections(link.rows, link.key, link.column, parent, link.parent_column)
         )
-    return union_all(counts)
+        parent = table.read()
+        statuses.append(parent.select(F.lit(link.name).alias("table_name"), REASONS))
+    status = F.coalesce(REASONS, F.lit("kept")).alias("status")
+    return union_all(statuses).groupBy("table_name", status).agg(F.count("*").alias("row_count"))
 
 
 class LoadGate:
@@ -95,5 +94,6 @@ class LoadGate:
             lambda: self.held.replace(rows.where(~passes), judged_days),
         )
         self.verdicts.upsert(verdicts, ["load_date"])
-        stored = self.published.read(judged_days).groupBy(day).agg(F.count("*").alias("published_rows"))
+        published = self.published.read(judged_days)
+        stored = published.groupBy(day).agg(F.count("*").alias("published_rows"))
         return verdicts.join(stored, "load_date", "left").fillna({"published_rows": 0})

@@ -29,7 +29,9 @@ class AmountModel:
         def clipped_log(value: Column, limits: tuple[float, float]) -> Column:
             return F.greatest(F.lit(limits[0]), F.least(F.lit(limits[1]), F.log(value)))
 
-        terms = _terms(clipped_log(quantity, self.quantity_range), clipped_log(unit_cost, self.cost_range))
+        terms = _terms(
+            clipped_log(quantity, self.quantity_range), clipped_log(unit_cost, self.cost_range)
+        )
         markup = F.exp(sum(weight * term for weight, term in zip(self.weights, terms)))
         return markup * quantity * unit_cost
 
@@ -52,8 +54,9 @@ def fit_amounts(lines: DataFrame, amount: str, quantity: str, unit_cost: str) ->
     ).agg(F.count("*").alias("size"), F.sum(steps(x)).alias("x"), F.sum(steps(z)).alias("z"))
     rising = Window.partitionBy("row", "column").orderBy("markup")
     everything = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    past_half = F.sum("size").over(rising) * 2 >= F.sum("size").over(everything)
     cells = (
-        histogram.withColumn("past_half", F.sum("size").over(rising) * 2 >= F.sum("size").over(everything))
+        histogram.withColumn("past_half", past_half)
         .groupBy("row", "column")
         .agg(
             F.sum("size").alias("size"),

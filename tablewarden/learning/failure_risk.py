@@ -1,20 +1,30 @@
 """The chance that a check fails at its next run."""
 
+import itertools
+from collections import Counter
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.times import moment
 from tablewarden.model import KO, LOWER_BOUND, RESULT_KEY, UPPER_BOUND
 from tablewarden.operators.history import OUTCOME, TESTCASE, TIME, judged
 from tablewarden.operators.skew import join_lookup
-from tablewarden.operators.timeline import highest_before, total_before, with_running
+from tablewarden.operators.timeline import previous_row, total_before, with_running
 from tablewarden.sources.scratch import materialize
 
-# What describes the situation before a run, most telling first. With 3, 11, 4 and 4 values they
-# make at most 528 situations.
-FEATURES = ("last_outcome", "failure_decile", "pause", "bounds")
+UNKNOWN = -1
+
+# What describes the situation before a run, most telling first, with the values it can take.
+# Together they make 528 situations.
+FEATURES = {
+    "last_outcome": range(UNKNOWN, 2),
+    "failure_decile": range(UNKNOWN, 10),
+    "pause": range(UNKNOWN, 3),
+    "bounds": range(UNKNOWN, 3),
+}
 
 # How many runs' worth of evidence the estimate for a coarser situation counts as.
 SMOOTHING = 20.0
@@ -22,64 +32,64 @@ SMOOTHING = 20.0
 
 def situations(history: DataFrame, testcases: DataFrame) -> DataFrame:
     """Each judged result with `failed`, `prior_count` and `FEATURES`, all from before its time."""
-    low, high = F.col(LOWER_BOUND), F.col(UPPER_BOUND)
-    bounds = F.when(low > high, 1).when(low == high, 2).when(low < high, 3)
-    results = join_lookup(
-        judged(history).select(*RESULT_KEY, (F.col(OUTCOME) == KO).alias("failed")),
-        testcases.select(F.col("tst_idf").alias(TESTCASE), bounds.alias("bounds")),
-        [TESTCASE],
-        "left",
-    )
     past = with_running(
-        results,
+        judged(history).select(*RESULT_KEY, (F.col(OUTCOME) == KO).alias("failed")),
         [TESTCASE],
         [TIME],
         runs=total_before(F.lit(1)),
         failures=total_before(F.col("failed").cast("int")),
-        previous=highest_before(F.struct(TIME, "failed")),
+        previous=previous_row(TIME, "failed"),
     )
     days = F.datediff(F.to_date(TIME), F.to_date(f"previous.{TIME}"))
-    return past.select(
+    described = past.select(
         *RESULT_KEY,
         "failed",
         F.zeroifnull("runs").alias("prior_count"),
         F.col("previous.failed").cast("int").alias("last_outcome"),
         F.ceil(F.col("failures") * 9 / F.col("runs")).cast("int").alias("failure_decile"),
         F.when(days <= 2, 0).when(days <= 14, 1).when(days > 14, 2).alias("pause"),
-        "bounds",
-    ).fillna(-1, FEATURES)
+    )
+    low, high = F.col(LOWER_BOUND), F.col(UPPER_BOUND)
+    bounds = F.when(low > high, 0).when(low == high, 1).when(low < high, 2)
+    definitions = testcases.select(F.col("tst_idf").alias(TESTCASE), bounds.alias("bounds"))
+    return join_lookup(described, definitions, [TESTCASE], "left").fillna(UNKNOWN, list(FEATURES))
 
 
 def failure_risks(history: DataFrame, testcases: DataFrame, train_before: date) -> DataFrame:
-    """Learn from the results before `train_before`, and score each later one from its own past.
-
-    The model is the failure rate per situation, each pulled towards the rate of the situation
-    that has one feature less. It needs one aggregation of whole numbers, so it is the same on
-    every run, and a situation never seen in training gets its nearest coarser estimate.
-    """
+    """Learn from the results before `train_before`, and score each later one from its own past."""
     rows = materialize(situations(history, testcases))
     in_training = F.col(TIME) < moment(train_before)
-    model = materialize(_smoothed_rates(rows.where(in_training)))
-    scored = rows.where(~in_training)
-    for depth in range(1, len(FEATURES) + 1):
-        known = list(FEATURES[:depth])
-        rates = model.select(*known, f"rate_{depth}").distinct()
-        scored = scored.join(F.broadcast(rates), known, "left")
-    overall = model.agg(F.max("rate_0")).scalar()
-    finest_first = (f"rate_{depth}" for depth in range(len(FEATURES), 0, -1))
-    probability = F.coalesce(*finest_first, overall, F.lit(0.5))
-    return scored.select(*RESULT_KEY, "failed", "prior_count", probability.alias("failure_probability"))
-
-
-def _smoothed_rates(training: DataFrame) -> DataFrame:
-    """One row per situation, with `rate_n` for the situation's first n features."""
-    rates = training.groupBy(*FEATURES).agg(
-        F.count("*").alias("runs"), F.count_if("failed").alias("failures")
+    return (
+        rows.where(~in_training)
+        .join(F.broadcast(fit_risks(rows.where(in_training))), list(FEATURES))
+        .select(*RESULT_KEY, "failed", "prior_count", "failure_probability")
     )
-    prior: Column = F.lit(0.5)
-    for depth in range(len(FEATURES) + 1):
-        alike = Window.partitionBy(*FEATURES[:depth])
-        failures, runs = F.sum("failures").over(alike), F.sum("runs").over(alike)
-        rates = rates.withColumn(f"rate_{depth}", (failures + SMOOTHING * prior) / (runs + SMOOTHING))
-        prior = F.col(f"rate_{depth}")
-    return rates
+
+
+def fit_risks(training: DataFrame) -> DataFrame:
+    """The model: one row for every possible situation, with its `failure_probability`.
+
+    That is the situation's failure rate, pulled towards the rate of the situation that has one
+    feature less. It takes one aggregation of whole numbers, so it is the same on every run, and a
+    situation never seen in training gets its nearest coarser estimate.
+    """
+    runs, failures = Counter(), Counter()
+    counts = training.groupBy(*FEATURES).agg(F.count("*"), F.count_if("failed"))
+    for *situation, run_count, failure_count in counts.collect():
+        for coarser in _prefixes(tuple(situation)):
+            runs[coarser] += run_count
+            failures[coarser] += failure_count
+
+    def probability(situation: tuple) -> float:
+        estimate = 0.5
+        for known in _prefixes(situation):
+            estimate = (failures[known] + SMOOTHING * estimate) / (runs[known] + SMOOTHING)
+        return estimate
+
+    model = [(*each, probability(each)) for each in itertools.product(*FEATURES.values())]
+    table = pa.table(list(zip(*model)), names=[*FEATURES, "failure_probability"])
+    return training.sparkSession.createDataFrame(table)
+
+
+def _prefixes(situation: tuple) -> list[tuple]:
+    return [situation[:length] for length in range(len(situation) + 1)]

@@ -45,7 +45,9 @@ def failure_groups(history: DataFrame, testcases: DataFrame) -> DataFrame:
     the groups. The work is linear, even if a third of all checks fail together.
     """
     checks = materialize(state_changes(history, testcases))
-    nodes = checks.select(F.col("tst_idf").alias("node"), "dataset", F.size("changes").alias("change_count"))
+    nodes = checks.select(
+        F.col("tst_idf").alias("node"), "dataset", F.size("changes").alias("change_count")
+    )
     members = graph.components(nodes, _links(checks)).withColumnsRenamed(
         {"node": "tst_idf", "component": "group_id"}
     )

@@ -1,13 +1,13 @@
 """Business rules suggested by data that is mostly right.
 
-One pass reduces a table to fixed-size sketches, from which candidates are drawn. A second pass
-runs the candidates exactly as a scan would, and keeps those that nearly all rows obey.
+The table is reduced to fixed-size sketches, from which candidates are drawn. A last pass runs the
+candidates exactly as a scan would, and keeps those that nearly all rows obey.
 """
 
 import itertools
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -31,6 +31,7 @@ MAX_PATTERNS = 4
 MIN_ITEM_SHARE = 0.02
 
 _TAILS = (0.02, 0.98)
+_TAIL_ACCURACY = 1000
 _TRACKED_ITEMS = 1000
 
 # Runs of these characters become one marker each in a text's shape.
@@ -60,7 +61,8 @@ def suggest_rules(table: DataFrame, min_support: float = 0.95) -> DataFrame:
         return empty_table(spark, T.StructType.fromDDL(SUGGESTION_SCHEMA))
 
     def measure(candidate: _Candidate) -> dict[str, object]:
-        rule = Rule("_".join([candidate.kind, *candidate.columns]), candidate.columns[0], candidate.sql)
+        rule_id = "_".join([candidate.kind, *candidate.columns])
+        rule = Rule(rule_id, candidate.columns[0], candidate.sql)
         checked = F.count_if(is_complete(candidate.columns))
         invalid = F.count_if(rule.violation(spark))
         return {
@@ -77,46 +79,65 @@ def suggest_rules(table: DataFrame, min_support: float = 0.95) -> DataFrame:
 
 
 def _candidates(table: DataFrame, min_support: float) -> Iterator[_Candidate]:
+    """Per column a list of values if one fits, else a pattern or a range; and date orderings."""
+
     def of_type(kind: type) -> list[str]:
         return [column.name for column in table.schema if isinstance(column.dataType, kind)]
 
-    def col(name: str) -> Column:
-        return F.col(quoted(name))
-
+    col = {name: F.col(quoted(name)) for name in table.columns}
     texts, numbers, dates = of_type(T.StringType), of_type(T.NumericType), of_type(T.DateType)
     codes = texts + of_type(T.IntegralType)
     date_pairs = list(itertools.permutations(dates, 2))
-    sketches = {
-        **{("count", name): F.count(col(name)) for name in table.columns},
-        **{("values", name): _frequent(col(name)) for name in codes},
-        **{("shapes", name): _frequent(_shape(col(name))) for name in texts},
-        **{("tails", n): F.percentile_approx(col(n).cast("double"), _TAILS, 1000) for n in numbers},
-        **{("tails", n): F.percentile_approx(F.unix_date(col(n)), _TAILS, 1000) for n in dates},
-        **{("both", pair): F.count_if(is_complete(pair)) for pair in date_pairs},
-        **{("ordered", (a, b)): F.count_if(col(a) <= col(b)) for a, b in date_pairs},
-    }
-    found = dict(zip(sketches, table.agg(*sketches.values()).collect()[0]))
-
+    found = _aggregated(
+        table,
+        {
+            **{("count", name): F.count(col[name]) for name in table.columns},
+            **{("values", name): _frequent(col[name]) for name in codes},
+            **{("tails", name): _tails(col[name].cast("double")) for name in numbers},
+            **{("tails", name): _tails(F.unix_date(col[name])) for name in dates},
+            **{("both", pair): F.count_if(is_complete(pair)) for pair in date_pairs},
+            **{("ordered", (a, b)): F.count_if(col[a] <= col[b]) for a, b in date_pairs},
+        },
+    )
+
+    free_texts = []
     for name in table.columns:
         count = found["count", name]
         if count < MIN_VALUES:
             continue
-        values = _covering(found.get(("values", name)), count, MAX_ALLOWED_VALUES, min_support)
-        shapes = _covering(found.get(("shapes", name)), count, MAX_PATTERNS, min_support)
-        if values:
+        if values := _covering(found.get(("values", name)), count, MAX_ALLOWED_VALUES, min_support):
             listed = ", ".join(map(_literal, sorted(values)))
             yield _Candidate("allowed_values", (name,), f"{{column}} NOT IN ({listed})")
-        elif shapes:
-            pattern = _literal("|".join(map(_shape_pattern, sorted(shapes))))
-            yield _Candidate("pattern", (name,), f"NOT REGEXP_LIKE({{column}}, {pattern})")
+        elif name in texts:
+            free_texts.append(name)
         elif ("tails", name) in found and all(map(math.isfinite, found["tails", name])):
             outside = _outside_dates if name in dates else _outside_numbers
             yield _Candidate("range", (name,), outside(*found["tails", name]))
+
+    # Shapes are the dearest sketch, so they are only taken where no list of values fits.
+    shapes = _aggregated(table, {name: _frequent(_shape(col[name])) for name in free_texts})
+    for name in free_texts:
+        if common := _covering(shapes[name], found["count", name], MAX_PATTERNS, min_support):
+            pattern = _literal("|".join(map(_shape_pattern, sorted(common))))
+            yield _Candidate("pattern", (name,), f"NOT REGEXP_LIKE({{column}}, {pattern})")
+
     for pair in date_pairs:
         if found["ordered", pair] >= max(MIN_VALUES, found["both", pair]) * min_support:
             yield _Candidate("ordering", pair, f"{{column}} > {quoted(pair[1])}")
 
 
+def _aggregated(table: DataFrame, aggregates: Mapping[Hashable, Column]) -> dict:
+    """The values of whole-table aggregates, from one pass."""
+    if not aggregates:
+        return {}
+    [values] = table.agg(*aggregates.values()).collect()
+    return dict(zip(aggregates, values))
+
+
+def _tails(value: Column) -> Column:
+    return F.percentile_approx(value, _TAILS, _TAIL_ACCURACY)
+
+
 def _frequent(value: Column) -> Column:
     wanted = F.lit(math.ceil(1 / MIN_ITEM_SHARE) + 1)
     return F.call_function("approx_top_k", value, wanted, F.lit(_TRACKED_ITEMS))
@@ -134,7 +155,7 @@ def _covering(top: Sequence[Row] | None, count: int, limit: int, min_support: fl
 
 
 def _shape(text: Column) -> Column:
-    """ "DESK-0042" becomes "A-9"."""
+    """A text's runs of digits, capitals and small letters as markers: DESK-0042 becomes A-9."""
     for marker, characters in _CHARACTER_CLASSES.items():
         text = F.regexp_replace(text, f"{characters}+", marker)
     return text
@@ -153,7 +174,8 @@ def _outside_numbers(low: float, high: float) -> str:
     """Far outside the bulk of the values, or on the other side of zero from it."""
     margin = 3 * (high - low) or abs(high) or 1
     unit = 10.0 ** math.floor(math.log10(margin))
-    lower, upper = math.floor((low - margin) / unit) * unit, math.ceil((high + margin) / unit) * unit
+    lower = math.floor((low - margin) / unit) * unit
+    upper = math.ceil((high + margin) / unit) * unit
     if low >= 0 >= lower:
         too_low = "{column} <= 0" if low > 0 else "{column} < 0"
     else:

@@ -36,8 +36,10 @@ def drift(declared_columns: DataFrame, warehouse_columns: DataFrame) -> DataFram
             F.lit(name == "declared").alias("is_declared"),
         )
 
-    both = union_all([side(declared_columns, "declared"), side(_live(warehouse_columns), "physical")])
-    only = F.when(F.bool_and("is_declared"), "missing").when(~F.bool_or("is_declared"), "undeclared")
+    physical_columns = _live(warehouse_columns)
+    both = union_all([side(declared_columns, "declared"), side(physical_columns, "physical")])
+    all_declared, none_declared = F.bool_and("is_declared"), ~F.bool_or("is_declared")
+    only = F.when(all_declared, "missing").when(none_declared, "undeclared")
     one_sided_tables = both.groupBy("dataset").agg(only.alias("table")).dropna()
     differing = (
         both.groupBy(*_COLUMN)
@@ -49,7 +51,9 @@ def drift(declared_columns: DataFrame, warehouse_columns: DataFrame) -> DataFram
         .where(F.col("column").isNotNull() | (F.col("declared_type") != F.col("physical_type")))
     )
     kind = F.coalesce(
-        F.concat(F.lit("table_"), "table"), F.concat(F.lit("column_"), "column"), F.lit("type_changed")
+        F.concat(F.lit("table_"), "table"),
+        F.concat(F.lit("column_"), "column"),
+        F.lit("type_changed"),
     )
     return join_lookup(differing, one_sided_tables, ["dataset"], "left").select(
         *_COLUMN, kind.alias("drift"), "declared_type", "physical_type"
@@ -148,7 +152,8 @@ def audit(
     history: DataFrame, testcases: DataFrame, metrics: DataFrame, versions: DataFrame
 ) -> DataFrame:
     """Broken links and contradictions in the control tables, counted per finding and testcase."""
-    linked = testcases.join(metrics, F.col("tst_idf_metrique") == F.col("met_idf"), "left")
+    catalogued = metrics.select(F.col("met_idf").alias("tst_idf_metrique"), "met_idf")
+    linked = join_lookup(testcases, catalogued, ["tst_idf_metrique"], "left")
     registered = versions.select(F.col("dbv_idf").alias("tst_id_dbml_version"), "dbv_idf")
     on_testcases = _findings(
         join_lookup(linked, registered, ["tst_id_dbml_version"], "left"),
@@ -172,9 +177,9 @@ def audit(
         .join(expiry, "tst_idf", "left")
         .where(is_unknown | (F.col("valueless") > 0) | ran_late)
     )
+    unknown_rows = F.when(is_unknown, F.col("rows"))
     on_results = _findings(
-        suspects,
-        {"unknown_testcase": F.when(is_unknown, F.col("rows")), "missing_value": F.col("valueless")},
+        suspects, {"unknown_testcase": unknown_rows, "missing_value": F.col("valueless")}
     )
     # Only the few testcases whose last result is late have their results compared one by one.
     expired = suspects.where(ran_late).select("tst_idf", "tst_valide_jusqua")

@@ -31,16 +31,18 @@ def missing_percent(column: str) -> Column:
 
 def completeness(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Missing values per column, from one pass. Empty text and placeholders aren't missing."""
-    measures = (
-        {
-            "column_name": name,
-            "row_count": F.count("*"),
-            "missing_count": F.count("*") - F.count(quoted(name)),
-            "missing_percent": missing_percent(name),
-        }
-        for name in columns or table.columns
+    filled = as_rows(
+        {"column_name": name, "filled": F.count(quoted(name))} for name in columns or table.columns
+    )
+    missing = F.col("row_count") - F.col("filled")
+    share = percent(missing, F.col("row_count"))
+    return table.agg(F.count("*").alias("row_count"), filled).select(
+        "column_name",
+        "row_count",
+        missing.alias("missing_count"),
+        share.alias("missing_percent"),
+        judge(share).alias("outcome"),
     )
-    return table.agg(as_rows(measures)).withColumn("outcome", judge(F.col("missing_percent")))
 
 
 def uniqueness(table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -80,9 +82,8 @@ def both_ends(
             value.alias("value"), F.lit(is_child).alias("is_child"), *extras
         )
 
-    return union_all(
-        [end(child, child_column, True, child_extras), end(parent, parent_column, False, parent_extras)]
-    )
+    children = end(child, child_column, True, child_extras)
+    return union_all([children, end(parent, parent_column, False, parent_extras)])
 
 
 def rows_per_value(ends: DataFrame, *more: Column) -> DataFrame:
@@ -109,18 +110,18 @@ def integrity(
 
 def rule_violations(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Violating rows per rule, from one pass. A rule that comes out null isn't violated."""
-    rows = F.count("*")
-    counts = {rule.rule_id: F.count_if(rule.violation(table.sparkSession)) for rule in rules}
-    measures = (
-        {
-            "rule_id": rule_id,
-            "row_count": rows,
-            "invalid_count": invalid,
-            "valid_ratio": ratio(rows - invalid, rows),
-        }
-        for rule_id, invalid in counts.items()
+    counts = as_rows(
+        {"rule_id": rule.rule_id, "invalid_count": F.count_if(rule.violation(table.sparkSession))}
+        for rule in rules
+    )
+    rows, invalid = F.col("row_count"), F.col("invalid_count")
+    return table.agg(F.count("*").alias("row_count"), counts).select(
+        "rule_id",
+        rows,
+        invalid,
+        ratio(rows - invalid, rows).alias("valid_ratio"),
+        judge(invalid).alias("outcome"),
     )
-    return table.agg(as_rows(measures)).withColumn("outcome", judge(F.col("invalid_count")))
 
 
 def traceability(checks: DataFrame, warehouse_columns: DataFrame) -> DataFrame:

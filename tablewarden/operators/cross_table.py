@@ -31,7 +31,7 @@ def composite_integrity(
     pairs = materialize(
         children.union(parents)
         .groupBy(*pair)
-        .agg(F.count_if("is_child").alias("rows"), F.bool_or(~F.col("is_child")).alias("has_parent"))
+        .agg(F.count_if("is_child").alias("rows"), (~F.bool_and("is_child")).alias("has_parent"))
         .where(F.col("rows") > 0)
         .groupBy(
             settled.alias("settled"),

@@ -1,5 +1,7 @@
 """The keys, rows and sources behind a failed check, for whoever has to repair it."""
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +12,7 @@ from tablewarden.functions.rules import Rule
 from tablewarden.operators.checks import both_ends, is_complete, rows_per_value
 from tablewarden.operators.relational import top_per_key
 from tablewarden.operators.skew import join_lookup
+from tablewarden.sources.scratch import materialize
 
 
 def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -62,9 +65,12 @@ def violation_samples(
     table: DataFrame, rules: Sequence[Rule], key: Sequence[str], load_time: str, limit: int
 ) -> DataFrame:
     """The `limit` most recently loaded violating rows of each rule, and how many there are."""
-    broken = F.array(*(F.when(rule.violation(table.sparkSession), rule.rule_id) for rule in rules))
-    violations = table.select(F.explode(broken).alias("rule_id"), *key, load_time).where(
-        F.col("rule_id").isNotNull()
+    breaks = {rule.rule_id: rule.violation(table.sparkSession) for rule in rules}
+    broken = F.array(*(F.when(condition, rule_id) for rule_id, condition in breaks.items()))
+    violations = (
+        table.where(functools.reduce(operator.or_, breaks.values()))
+        .select(F.explode(broken).alias("rule_id"), *key, load_time)
+        .where(F.col("rule_id").isNotNull())
     )
     counts = violations.groupBy("rule_id").agg(F.count("*").alias("invalid_count"))
     order = [F.desc(load_time), *map(F.asc_nulls_last, key)]
@@ -90,7 +96,7 @@ def defect_ranking(table: DataFrame, source: str, is_defect: Column) -> DataFram
     The ranking runs over the distinct defect counts, not over the sources: n defects allow at
     most 1 + sqrt(2n) different counts, which is 1.5 million for a trillion defects.
     """
-    sources = defect_rates(table, source, is_defect)
+    sources = materialize(defect_rates(table, source, is_defect))
     worst_first = Window.orderBy(F.desc("defect_count"))
     everything = worst_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     defects = F.sum(F.col("defect_count") * F.col("count"))

@@ -61,4 +61,5 @@ def inherit_rejections(
         .select(F.col("value").alias(column), cause.alias("_cause"))
     )
     reasons = F.when(is_complete(key), F.col("_cause")).otherwise("missing_key")
-    return join_lookup(rows, unusable, [column], "left").select(*rows.columns, reasons.alias(REASONS))
+    marked = join_lookup(rows, unusable, [column], "left")
+    return marked.select(*rows.columns, reasons.alias(REASONS))

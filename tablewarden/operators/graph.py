@@ -100,9 +100,7 @@ def cycle_groups(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
             break
         pivots = materialize(_lowest_reached(edges, seed))
         is_settled = F.col("above") == F.col("below")
-        members = pivots.where(is_settled)
-        names = members.groupBy("above").agg(F.min("node").alias("label"), F.count("*").alias("size"))
-        settled.append(join_lookup(members, names.where("size > 1"), ["above"]).select("node", "label"))
+        settled.append(_named_groups(pivots.where(is_settled), "above"))
         child, parent = (pivots.where(~is_settled).toDF(end, "above", "below") for end in EDGE)
         edges = edges.join(child, "child").join(parent, parent.columns, "left_semi")
     rest = mutual_paths(shortest_paths(edges)).groupBy(F.col("child").alias("node"))
@@ -148,12 +146,12 @@ def waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with its cycle `group_id`, `in_cycle`, and the `wave` after all its parents."""
     groups = materialize(cycle_groups(edges))
     self_referring = edges.where(F.col("child") == F.col("parent")).select("child")
-    cyclic = groups.select("node").union(self_referring).distinct().withColumn("in_cycle", F.lit(True))
+    cyclic = groups.select("node").union(self_referring).distinct()
     levels = depths(_relabel_edges(edges, groups)).toDF("group_id", "wave")
     grouped = _relabel(nodes.withColumn("group_id", F.col("node")), "group_id", groups)
     return (
-        grouped.join(cyclic, "node", "left")
-        .join(levels, "group_id", "left")
+        join_lookup(grouped, levels, ["group_id"], "left")
+        .join(cyclic.withColumn("in_cycle", F.lit(True)), "node", "left")
         .select("node", "group_id", "in_cycle", "wave")
         .fillna({"in_cycle": False, "wave": 0})
     )
@@ -182,12 +180,15 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     choices = materialize(
         edges.select(as_rows(directions)).groupBy("node").agg(F.min("choice").alias("choice"))
     )
-    onward = choices.toDF("chosen", "next_choice")
-    return materialize(
-        choices.join(onward, F.col("choice.label") == F.col("chosen")).select(
-            "node", F.least("choice", "next_choice").label.alias("label")
-        )
-    )
+    chosen = choices.withColumn("chosen", F.col("choice.label"))
+    onward = join_lookup(chosen, choices.toDF("chosen", "next_choice"), ["chosen"])
+    return materialize(onward.select("node", F.least("choice", "next_choice").label.alias("label")))
+
+
+def _named_groups(members: DataFrame, pivot: str) -> DataFrame:
+    """The nodes that share their pivot with others, each with the smallest of them as `label`."""
+    groups = members.groupBy(pivot).agg(F.min("node").alias("label"), F.count("*").alias("size"))
+    return join_lookup(members, groups.where("size > 1"), [pivot]).select("node", "label")
 
 
 def _trimmed(edges: DataFrame, few_edges: int) -> tuple[DataFrame, int]:
@@ -232,9 +233,9 @@ def _lowest_reached(edges: DataFrame, seed: int) -> DataFrame:
         if not measured["changed"]:
             ends = (F.min(F.when(F.col("way") == way, F.col("lowest.label"))) for way in ways)
             return state.groupBy("node").agg(*ends).toDF("node", *ways)
-        jumps = state.select("way", "node", F.col("far").alias("next"), F.lit(True).alias("is_jump"))
+        jumps = state.select("way", "node", F.col("far").alias("next"))
         answers = (
-            union_all([links, jumps])
+            union_all([links, jumps.withColumn("is_jump", F.lit(True))])
             .join(state.withColumnRenamed("node", "next"), ["way", "next"])
             .select("way", "node", "lowest", F.when(F.col("is_jump"), F.col("far")), F.lit(False))
         )
@@ -243,8 +244,9 @@ def _lowest_reached(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
+    renamed = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
     return (
-        rows.join(labels.select(F.col("node").alias(column), F.col("label").alias("_new")), column, "left")
+        join_lookup(rows, renamed, [column], "left")
         .withColumn(column, F.coalesce("_new", column))
         .select(*rows.columns)
     )

@@ -13,7 +13,7 @@ from tablewarden.model import KO, LOWER_BOUND, OK, RESULT_COLUMNS, RESULT_KEY, U
 from tablewarden.operators.checks import total
 from tablewarden.operators.relational import first_per_key, top_per_key, union_all
 from tablewarden.operators.skew import join_lookup
-from tablewarden.operators.timeline import highest_before, lowest_after, with_running
+from tablewarden.operators.timeline import lowest_after, next_row, previous_row, with_running
 
 TESTCASE, TIME, VALUE, OUTCOME = RESULT_COLUMNS
 
@@ -147,27 +147,28 @@ def incidents(history: DataFrame) -> DataFrame:
     )
 
 
-def alerts(history: DataFrame, streak: int) -> DataFrame:
-    """One alert per incident that reaches `streak` failures, raised at the one that does."""
+def leading_failures(history: DataFrame, limit: int) -> DataFrame:
+    """The first `limit` failures of each incident, with their `position` and its `resolved_at`."""
     failures = _failures_with_recovery(history)
-    return (
-        top_per_key(failures, [TESTCASE, "resolved_at"], [TIME], streak, "position")
-        .where(F.col("position") == streak)
-        .select(
-            TESTCASE,
-            F.col(TIME).alias("raised_at"),
-            F.col(VALUE).alias("raised_value"),
-            F.col("resolved_at").alias("cleared_at"),
-        )
+    return top_per_key(failures, [TESTCASE, "resolved_at"], [TIME], limit, "position")
+
+
+def alerts(failures: DataFrame, streak: int) -> DataFrame:
+    """From `leading_failures`, one alert per incident that reaches `streak` failures."""
+    return failures.where(F.col("position") == streak).select(
+        TESTCASE,
+        F.col(TIME).alias("raised_at"),
+        F.col(VALUE).alias("raised_value"),
+        F.col("resolved_at").alias("cleared_at"),
     )
 
 
 def with_flips(history: DataFrame) -> DataFrame:
     """Judged results with `failed`, and `flipped` (null for a testcase's first result)."""
     results = judged(history).select(TESTCASE, TIME, (F.col(OUTCOME) == KO).alias("failed"))
-    return with_running(
-        results, [TESTCASE], [TIME], previous=highest_before(F.struct(TIME, "failed"))
-    ).select(*results.columns, (F.col("failed") != F.col("previous.failed")).alias("flipped"))
+    paired = with_running(results, [TESTCASE], [TIME], previous=previous_row(TIME, "failed"))
+    flipped = F.col("failed") != F.col("previous.failed")
+    return paired.select(*results.columns, flipped.alias("flipped"))
 
 
 def flakiest(history: DataFrame, testcases: DataFrame, min_results: int, limit: int) -> DataFrame:
@@ -196,7 +197,8 @@ def rejudged(history: DataFrame, testcases: DataFrame) -> DataFrame:
     outcome = judge(F.col(VALUE), F.col(LOWER_BOUND), F.col(UPPER_BOUND))
     return (
         join_lookup(judged(history), bounds, [TESTCASE])
-        .select(*RESULT_KEY, VALUE, F.col(OUTCOME).alias("old_outcome"), outcome.alias("new_outcome"))
+        .withColumnRenamed(OUTCOME, "old_outcome")
+        .select(*RESULT_KEY, VALUE, "old_outcome", outcome.alias("new_outcome"))
         .where(F.col("old_outcome") != F.col("new_outcome"))
     )
 
@@ -207,12 +209,12 @@ def mark_redundant(history: DataFrame, before: date) -> DataFrame:
         history,
         [TESTCASE],
         [TIME],
-        previous=highest_before(F.struct(TIME, VALUE, OUTCOME)),
-        next_time=lowest_after(F.col(TIME)),
+        previous=previous_row(TIME, VALUE, OUTCOME),
+        following=next_row(TIME),
     )
     redundant = (
         (F.col(TIME) < moment(before))
-        & F.col("next_time").isNotNull()
+        & F.col("following").isNotNull()
         & F.equal_null(OUTCOME, f"previous.{OUTCOME}")
         & F.equal_null(VALUE, f"previous.{VALUE}")
     )

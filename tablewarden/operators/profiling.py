@@ -12,6 +12,7 @@ from tablewarden.functions.text import quoted
 from tablewarden.functions.times import month_of
 from tablewarden.operators.checks import is_complete, total
 from tablewarden.operators.relational import as_rows, union_all
+from tablewarden.sources.scratch import materialize
 
 _MASK_BITS = 63
 
@@ -45,6 +46,7 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
 
+    # One row per column that has values; the others get theirs from the list of names.
     summaries = union_all(map(summarize, by_type.values()))
     names = as_rows(
         {"slot": slot, "table_name": name, "column_name": column.name}
@@ -105,7 +107,8 @@ def reference_candidates(tables: Mapping[str, DataFrame], min_containment: float
     for slot, (name, column) in enumerate(columns):
         mask, bit = masks[slot // _MASK_BITS], F.lit(1 << slot % _MASK_BITS).cast("bigint")
         blank = dict.fromkeys(masks, F.lit(0).cast("bigint"))
-        sightings[name].append({"value": F.col(quoted(column)).try_cast("bigint"), **blank, mask: bit})
+        value = F.col(quoted(column)).try_cast("bigint")
+        sightings[name].append({"value": value, **blank, mask: bit})
         member = F.struct(F.lit(name).alias("table"), F.lit(f"{name}.{column}").alias("column"))
         members.append(F.when(F.col(mask).bitwiseAND(bit) != 0, member))
     overlaps = (
@@ -161,16 +164,18 @@ def monthly_drift(table: DataFrame, columns: Sequence[str], load_time: str) -> D
             .agg(total("now").alias("now"), total("before").alias("before"))
         )
 
-    counts = table.select(month, values).groupBy("month", "column_name", "value").count()
+    cells = table.select(month, values)
+    counts = materialize(cells.groupBy("month", "column_name", "value").count())
+    # One row per column and month, however large the table is.
     months = (
-        beside_previous(table.groupBy(month).count())
+        beside_previous(counts, "column_name")
         .where((F.col("now") > 0) & (F.col("before") > 0))
-        .toDF("load_month", "rows_now", "rows_before")
+        .toDF("column_name", "load_month", "rows_now", "rows_before")
     )
     shift = F.col("now") / F.col("rows_now") - F.col("before") / F.col("rows_before")
     return (
         beside_previous(counts, "column_name", "value")
-        .join(F.broadcast(months), "load_month")
+        .join(F.broadcast(months), ["column_name", "load_month"])
         .groupBy("column_name", "load_month")
         .agg(
             (F.sum(F.abs(shift)) / 2).alias("distance"),

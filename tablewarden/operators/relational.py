@@ -1,12 +1,14 @@
 """General building blocks that keep large groups and global orders out of single tasks."""
 
 import functools
+import itertools
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.sources.scratch import materialize
+from tablewarden.sources.sizes import is_small
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,11 +18,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator with one output row per record of columns or literals: wide to long."""
-    structs = (
-        F.struct(*(F.lit(value).alias(name) for name, value in record.items()))
-        for record in records
-    )
-    return F.inline(F.array(*structs))
+    field_name = functools.cache(F.lit)
+
+    def as_struct(record: Mapping[str, object]) -> Column:
+        fields = ((field_name(name), F.lit(value)) for name, value in record.items())
+        return F.named_struct(*itertools.chain(*fields))
+
+    return F.inline(F.array(*map(as_struct, records)))
 
 
 def top_per_key(
@@ -43,6 +47,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
     The rows are sorted into ranges; only one size per range goes through a common task.
     """
+    if is_small(rows):
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     ranged = materialize(
         rows.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}

@@ -98,7 +98,8 @@ def sampled_rates(
     A row's lot is drawn from its place in its file. Copies of a row are thus drawn independently,
     and the sample is the same however the files are split into tasks or retried.
     """
-    place = [table.metadataColumn("_metadata")[name] for name in ("file_name", "file_size", "row_index")]
+    source = table.metadataColumn("_metadata")
+    place = (source.file_name, source.file_size, source.row_index)
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *place), 11) / float(2**53)
     sample_rows = F.count("*")
     counts = {rule.rule_id: F.count_if(rule.violation(table.sparkSession)) for rule in rules}

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tablewarden.functions.text import quoted
 from tablewarden.session import BROADCAST_BYTES, HOT_KEY_ROWS, tuning
 from tablewarden.sources.scratch import materialize_measured
+from tablewarden.sources.sizes import is_small
 
 # A key that isn't among this many largest ones holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
@@ -24,8 +25,11 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     It decides how work is spread, never what comes out, so a sample is enough to find them.
     """
+    if is_small(rows):
+        return None
     limit = tuning(rows.sparkSession, HOT_KEY_ROWS)
     fraction = min(1.0, _SIGHTINGS / limit)
+    # Hashes depend on the type, and the condition may be applied to the other side of a join.
     digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot = (
         rows.select(digest.alias("digest"))
@@ -46,10 +50,13 @@ def join_lookup(
 
     The lookup is computed and weighed first. If it is small it is broadcast and the rows aren't
     shuffled at all. Otherwise the rows of hot keys are salted, and only those keys' lookup rows
-    are repeated. `how` is inner, left, left_semi or left_anti.
+    are repeated. Rows from small tables need none of this. `how` is inner, left, left_semi or
+    left_anti.
     """
     spark = rows.sparkSession
     keys = list(keys)
+    if is_small(rows):
+        return rows.join(lookup, keys, how)
     lookup, measured = materialize_measured(lookup, size=F.sum(_row_bytes(lookup.schema)))
     if (measured["size"] or 0) <= tuning(spark, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), keys, how)
@@ -64,6 +71,17 @@ def join_lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of the table whose keys occur in `wanted`.
+
+    A small load that meets a large table this way spares that table a shuffle. For a large load
+    the filter would cost more than it saves, so the table stays whole.
+    """
+    if is_small(table) or not is_small(wanted):
+        return table
+    return join_lookup(table, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 def _row_bytes(schema: T.StructType) -> Column:
     """About what one row takes in a hash table."""
     size = F.lit(16 + 8 * len(schema)).cast("bigint")

@@ -1,8 +1,8 @@
-"""Running aggregates along each key's timeline, also for keys too large for one task.
+"""Window functions along each key's timeline, also for keys too large for one task.
 
 A plain window sends all rows of a key to one task. Here the timeline of a hot key is cut into
-minutes, each minute is summarised, and a row combines what it sees within its own minute with
-the running summary of the other minutes. A key has at most 527,040 such summaries a year.
+minutes, which are processed apart. Each minute is framed by two extra rows that sum up the
+minutes before and after it. Only those summaries, at most 527,040 a year, meet in one task.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions.times import epoch_seconds
+from tablewarden.operators.relational import union_all
 from tablewarden.operators.skew import hot_key_test
 
 _SLICE_SECONDS = 60
@@ -19,38 +20,54 @@ _SLICE_SECONDS = 60
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of `value` over the rows before a row, or after it if `ahead`."""
+    """An aggregate of `value` over the rows before a row, or after it if `ahead`.
+
+    `adjacent` promises that this aggregate is simply the value of the neighbouring row.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
     ahead: bool = False
+    adjacent: bool = False
 
     def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        direction = F.desc if self.ahead else F.asc
-        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        timeline = Window.partitionBy(*keys)
+        if self.adjacent:
+            neighbour = F.lead if self.ahead else F.lag
+            return neighbour(value).over(timeline.orderBy(*order))
+        # Spark computes a frame that ends at the last row anew for every row, so looking ahead
+        # is done by looking back in reverse order.
+        ordered = timeline.orderBy(*map(F.desc if self.ahead else F.asc, order))
+        return self.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def previous_row(*columns: str) -> Running:
+    """The row before, as a struct of `columns`. These must start with the timeline's order."""
+    return Running(F.struct(*columns), F.max, adjacent=True)
+
+
+def next_row(*columns: str) -> Running:
+    """The row after, as a struct of `columns`. These must start with the timeline's order."""
+    return Running(F.struct(*columns), F.min, ahead=True, adjacent=True)
 
 
 def highest_before(value: Column) -> Running:
-    """The largest earlier value. For a struct that starts with the time: the previous row."""
-    return Running(value, F.max, F.greatest)
+    return Running(value, F.max)
 
 
 def lowest_after(value: Column) -> Running:
-    """The smallest later value. For a struct that starts with the time: the next row."""
-    return Running(value, F.min, F.least, ahead=True)
+    return Running(value, F.min, ahead=True)
 
 
 def total_before(value: Column) -> Running:
     """The sum of the earlier values, null if there are none."""
-    return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    return Running(value, F.sum)
 
 
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
-    """Add running aggregates per non-null key. `order` starts with a timestamp column."""
+    """Add the named running values per key. `order` starts with a never-null timestamp column."""
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows.withColumns(
@@ -58,23 +75,26 @@ def with_running(
         )
 
     slice_keys = [*keys, "_slice"]
-    minute = F.floor(epoch_seconds(F.col(order[0])) / _SLICE_SECONDS).cast("bigint")
-    sliced = rows.withColumn("_slice", F.when(is_hot, minute).otherwise(0))
-    summaries = (
+    minute = F.floor(epoch_seconds(F.col(order[0])).cast("bigint") / _SLICE_SECONDS)
+    sliced = rows.withColumns({"_slice": F.when(is_hot, minute).otherwise(0), "_side": F.lit(0)})
+    frames = (
         sliced.where(is_hot)
         .groupBy(*slice_keys)
-        .agg(*(each.aggregate(each.value).alias(f"_{name}") for name, each in columns.items()))
-    )
-    carried = summaries.withColumns(
-        {
-            f"_{name}": each.over(F.col(f"_{name}"), keys, ["_slice"])
-            for name, each in columns.items()
-        }
+        .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
+        .withColumns(
+            {name: running.over(F.col(name), keys, ["_slice"]) for name, running in columns.items()}
+        )
+        .withColumn("_side", F.explode(F.lit([-1, 1])))
     )
-    return sliced.join(carried, slice_keys, "left").select(
-        *rows.columns,
-        *(
-            each.combine(each.over(each.value, slice_keys, order), F.col(f"_{name}")).alias(name)
-            for name, each in columns.items()
-        ),
+    is_real = F.col("_side") == 0
+
+    def within_slice(name: str, running: Running) -> Column:
+        value = F.when(is_real, running.value).otherwise(F.col(name))
+        return running.over(value, slice_keys, ["_side", *order])
+
+    return (
+        union_all([sliced, frames])
+        .withColumns({name: within_slice(name, running) for name, running in columns.items()})
+        .where(is_real)
+        .select(*rows.columns, *columns)
     )

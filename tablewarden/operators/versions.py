@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.text import or_empty, squeeze
@@ -11,11 +11,12 @@ from tablewarden.model import GENERATED, KO, LOWER_BOUND, UPPER_BOUND
 from tablewarden.operators.history import OUTCOME, TESTCASE, TIME
 from tablewarden.operators.relational import as_rows, union_all
 from tablewarden.operators.skew import join_lookup
-from tablewarden.operators.timeline import highest_before, lowest_after, with_running
+from tablewarden.operators.timeline import highest_before, next_row, with_running
 from tablewarden.sources.scratch import materialize
 
 _SERIES = ["project", "schema"]
 _VERSION = "tst_id_dbml_version"
+_ORDER = ["created", _VERSION]
 
 
 def outdated_results(history: DataFrame, testcases: DataFrame, versions: DataFrame) -> DataFrame:
@@ -119,13 +120,9 @@ def _series_in_use(versions: DataFrame, testcases: DataFrame) -> DataFrame:
     return _series(versions).join(testcases.select(_VERSION).distinct(), _VERSION)
 
 
-def _place() -> Column:
-    return F.struct("created", _VERSION)
-
-
 def _with_successor(series: DataFrame) -> DataFrame:
     """The versions that aren't the last of their series, each with the one that follows it."""
-    ordered = with_running(series, _SERIES, ["created", _VERSION], successor=lowest_after(_place()))
+    ordered = with_running(series, _SERIES, _ORDER, successor=next_row(*_ORDER))
     return ordered.where(F.col("successor").isNotNull())
 
 
@@ -137,7 +134,7 @@ def _version_in_force(moments: DataFrame, series: DataFrame) -> DataFrame:
             moments.select(*_SERIES, F.col(TIME).alias("created"), F.lit(True).alias("is_moment")),
         ]
     )
-    last_version = highest_before(F.when(~F.col("is_moment"), _place()))
+    last_version = highest_before(F.when(~F.col("is_moment"), F.struct(*_ORDER)))
     return (
         with_running(timeline, _SERIES, ["created", "is_moment"], current=last_version)
         .where("is_moment")

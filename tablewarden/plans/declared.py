@@ -11,6 +11,7 @@ from tablewarden.operators.relational import as_rows, first_per_key
 from tablewarden.operators.skew import join_lookup
 from tablewarden.plans.metrics import rule_metric_id
 from tablewarden.plans.projects import setting
+from tablewarden.sources.sizes import spread
 
 FORWARD = "forward"
 REVERSE = "reverse"
@@ -19,6 +20,9 @@ MATCHED = "matched"
 # Stands for the other side of a reference that lists no column.
 UNKNOWN_COLUMN = "UNKNOWN"
 
+_TABLE_NAMES = ["schema_name", "table_name"]
+_COLUMN_NAMES = [*_TABLE_NAMES, "column_name"]
+
 
 def declared_references(declared_tables: DataFrame) -> DataFrame:
     """One row per declared reference, from its `child` dataset to its `parent` dataset."""
@@ -48,11 +52,17 @@ class DeclaredModels:
 
     A model may hold stubs of other projects' tables so that it can refer to them; those are
     checked by their owners.
+
+    :param both_directions: check references from the parent's side too, so that a parent row
+        without children is a violation.
     """
 
-    def __init__(self, manifests: DataFrame, declared_tables: DataFrame):
+    def __init__(
+        self, manifests: DataFrame, declared_tables: DataFrame, both_directions: bool = True
+    ):
         self.manifests = manifests
-        self.declared_tables = declared_tables
+        self.declared_tables = spread(declared_tables, "table_no")
+        self.both_directions = both_directions
 
     @cached_property
     def tables(self) -> DataFrame:
@@ -98,15 +108,12 @@ class DeclaredModels:
         parent_only = F.when(
             F.col("child") == F.col("parent"), F.array_except("parent_cols", "child_cols")
         ).otherwise(F.col("parent_cols"))
-        sides = as_rows(
-            [
-                _side(FORWARD, "child", F.col("child_cols"), other="parent"),
-                _side(REVERSE, "parent", parent_only, other="child"),
-            ]
-        )
+        sides = [_side(FORWARD, "child", F.col("child_cols"), other="parent")]
+        if self.both_directions:
+            sides.append(_side(REVERSE, "parent", parent_only, other="child"))
         ends = (
             declared_references(self.declared_tables)
-            .select("project_name", "declared_in", "ref_pos", sides)
+            .select("project_name", "declared_in", "ref_pos", as_rows(sides))
             .withColumn("column_name", F.explode("own_cols"))
             .select("*", F.posexplode("ref_cols").alias("ref_column_pos", "ref_column"))
         )
@@ -141,7 +148,7 @@ class DeclaredModels:
                 "project_name",
                 (F.col("rule_index") + 1).alias("rule_pos"),
                 (F.col("target_index") + 1).alias("target_pos"),
-                *_upper_cased("target."),
+                *_upper_cased(_COLUMN_NAMES, "target."),
                 rule_metric_id("rule.validation_id").alias("met_idf"),
                 _bound("min", "low"),
                 _bound("max", "high"),
@@ -152,21 +159,26 @@ class DeclaredModels:
                 "target.rule_sql",
             )
         )
-        table_key = ["project_name", "schema_name", "table_name"]
-        columns = self.columns.groupBy("project_name", *_upper_cased()).agg(
+        table_key = ["project_name", *_TABLE_NAMES]
+        columns = self.columns.groupBy("project_name", *_upper_cased(_COLUMN_NAMES)).agg(
             F.min("table_no").alias("table_no")
         )
-        tables = columns.groupBy(*table_key).agg(F.min("table_no").alias("first_table_no"))
+        tables = (
+            self.tables.where(F.array_max("cols.column_name").isNotNull())
+            .select("project_name", *_upper_cased(_TABLE_NAMES), F.lit(True).alias("has_table"))
+            .distinct()
+        )
         status = (
-            F.when(F.col("first_table_no").isNull(), "no_table")
+            F.when(F.col("has_table").isNull(), "no_table")
             .when(F.col("table_no").isNull(), "no_column")
             .otherwise(MATCHED)
         )
         return (
             targets.join(columns, [*table_key, "column_name"], "left")
             .join(tables, table_key, "left")
-            .withColumns({"dataset": F.concat_ws(".", "schema_name", "table_name"), "status": status})
-            .drop("first_table_no")
+            .withColumn("dataset", F.concat_ws(".", "schema_name", "table_name"))
+            .withColumn("status", status)
+            .drop("has_table")
         )
 
 
@@ -185,8 +197,7 @@ def _side(direction: str, own: str, own_cols: Column, other: str) -> dict[str, o
     }
 
 
-def _upper_cased(prefix: str = "") -> list[Column]:
-    names = ("schema_name", "table_name", "column_name")
+def _upper_cased(names: list[str], prefix: str = "") -> list[Column]:
     return [F.upper(or_empty(prefix + name)).alias(name) for name in names]
 
 

@@ -99,7 +99,7 @@ def catalogue_rows(derived: DataFrame, metrics: DataFrame, today: date) -> DataF
         rule_name=F.col("validation_name"),
         rule_sql=F.col("rule_sql"),
     )
-    return derived.join(criteria, "tst_idf_metrique", "left").select(
+    return join_lookup(derived, criteria, ["tst_idf_metrique"], "left").select(
         "tst_idf",
         name.alias("tst_nom_test"),
         F.col("source_id").alias("tst_source_cible_id"),

@@ -17,6 +17,7 @@ from tablewarden.model import (
     UNIQUENESS,
 )
 from tablewarden.operators.relational import first_per_key
+from tablewarden.operators.skew import join_lookup
 
 # Per kind, in order of precedence: fragments of a metric's name, and its criterion codes.
 KIND_MARKERS = (
@@ -64,7 +65,7 @@ def classified_metrics(metrics: DataFrame) -> DataFrame:
 def with_kind(testcases: DataFrame, metrics: DataFrame, how: str = "inner") -> DataFrame:
     """Add each testcase's `kind`. With a left join it is null where the metric is unknown."""
     kinds = metrics.select(F.col("met_idf").alias("tst_idf_metrique"), metric_kind().alias("kind"))
-    return testcases.join(kinds, "tst_idf_metrique", how)
+    return join_lookup(testcases, kinds, ["tst_idf_metrique"], how)
 
 
 def rule_metric_id(validation_id: Column | str) -> Column:

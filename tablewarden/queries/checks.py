@@ -96,14 +96,15 @@ def business_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def composite_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each line's article and supplier occur together in an offer."""
     folder = tables(spark, data_dir)
+    pair = ["l_partkey", "l_suppkey"]
     statuses = cross_table.composite_integrity(
-        folder[LINES], ["l_partkey", "l_suppkey"], folder[OFFERS], KEYS[OFFERS], ["part", "supplier"]
+        folder[LINES], pair, folder[OFFERS], KEYS[OFFERS], labels=["part", "supplier"]
     )
     return statuses.withColumnRenamed("row_count", "line_count")
 
 
 def cross_table_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines shipped before their order was placed, and orders whose total isn't their lines' sum."""
+    """Lines shipped before they were ordered, and orders whose total isn't their lines' sum."""
     folder = tables(spark, data_dir)
     lines, orders = folder[LINES], folder[ORDERS]
     charged = F.col("l_extendedprice") * (1 - F.col("l_discount")) * (1 + F.col("l_tax"))

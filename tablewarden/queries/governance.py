@@ -49,7 +49,9 @@ def retire_superseded_testcases(
     )
 
 
-def fill_column_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fill_column_comments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fill empty warehouse comments from the models' notes; return the columns that got one."""
     folder = tables(spark, data_dir)
     listing = seeded_store(folder, output, "warehouse_columns").table("warehouse_columns")

@@ -53,7 +53,7 @@ def quarantine_lines(spark: SparkSession, data_dir: str, output: str | None = No
     lines = folder[LINES]
     marked = mark_duplicates(lines, KEYS[LINES], "is_duplicate")
     marked = mark_orphans(marked, "l_orderkey", folder[ORDERS], "o_orderkey", "is_orphan")
-    faults = line_faults(spark, duplicate_key=F.col("is_duplicate"), orphan_order=F.col("is_orphan"))
+    faults = line_faults(spark, duplicate_key=marked.is_duplicate, orphan_order=marked.is_orphan)
     routed = RoutedTable(spark, f"{output_folder(spark, output)}/{LINES}")
     routed.replace(marked.select(*lines.columns, fault_list(faults)))
     return routed.quarantined().select(*KEYS[LINES], LOADED_AT, "reasons")
@@ -71,9 +71,12 @@ def cascade_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     return cascade(folder["nation"], chain, output_folder(spark, output))
 
 
-def resolve_duplicate_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def resolve_duplicate_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the orders, month by month, into a table with the latest row of each key."""
-    latest = LatestRows(spark, output_folder(spark, output), KEYS[ORDERS], LOADED_AT, ["o_totalprice"])
+    output = output_folder(spark, output)
+    latest = LatestRows(spark, output, KEYS[ORDERS], LOADED_AT, tie_breakers=["o_totalprice"])
     latest.merge_all(tables(spark, data_dir)[ORDERS])
     return latest.read().select("o_orderkey", LOADED_AT, "o_totalprice", "dropped_rows")
 
@@ -81,7 +84,8 @@ def resolve_duplicate_orders(spark: SparkSession, data_dir: str, output: str | N
 def daily_load_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the days of order lines with at most five percent defects, and hold the others."""
     gate = LoadGate(spark, output_folder(spark, output), LOADED_AT)
-    return gate.admit(tables(spark, data_dir)[LINES], any_fault(line_faults(spark)), MAX_DEFECT_PERCENT)
+    is_defect = any_fault(line_faults(spark))
+    return gate.admit(tables(spark, data_dir)[LINES], is_defect, MAX_DEFECT_PERCENT)
 
 
 def backfill_monthly_checks(

@@ -9,6 +9,7 @@ from tablewarden.queries.retail import output_folder, seeded_store, tables
 from tablewarden.sources.inputs import TableFolder
 from tablewarden.sources.report_files import write_report_files
 from tablewarden.sources.scratch import scratch_path
+from tablewarden.sources.sizes import spread
 
 
 def scan_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,8 @@ def consolidate_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of `publish_results`: the history rows it would insert or change."""
     folder = tables(spark, data_dir)
-    return reports.merge_preview(folder["result_history"], reports.winning_results(_entries(folder)))
+    results = reports.winning_results(_entries(folder))
+    return reports.merge_preview(folder["result_history"], results)
 
 
 def recover_legacy_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def publish_results(spark: SparkSession, data_dir: str, output: str | None = Non
     """Merge the waiting reports into the history and return the whole history."""
     folder = tables(spark, data_dir)
     store = seeded_store(folder, output, "result_history")
-    publish(folder.spread("scan_reports"), store.history, DeliveryLog(spark, store.path))
+    publish(_waiting(folder), store.history, DeliveryLog(spark, store.path))
     return store.history.read()
 
 
@@ -49,5 +51,9 @@ def load_report_folder(spark: SparkSession, data_dir: str, output: str | None =
     return load_folder(spark, report_folder, output_folder(spark, output))
 
 
+def _waiting(folder: TableFolder) -> DataFrame:
+    return spread(folder["scan_reports"], "report_id")
+
+
 def _entries(folder: TableFolder) -> DataFrame:
-    return reports.report_entries(folder.spread("scan_reports"))
+    return reports.report_entries(_waiting(folder))

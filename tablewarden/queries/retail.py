@@ -1,4 +1,4 @@
-"""The retail warehouse that the ready-made queries check: its tables, keys, references and rules."""
+"""The retail warehouse that the ready-made queries check: tables, keys, references and rules."""
 
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.operators.faults import fault_list, mark_orphans
+from tablewarden.operators.skew import narrowed_to
 from tablewarden.queries.retail import (
     CUSTOMERS,
     KEYS,
@@ -33,7 +34,9 @@ ORDER_PATIENCE = timedelta(hours=24)
 FAILURES_PER_ALERT = 3
 
 
-def stream_publish_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_publish_results(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish reports as they arrive; return the results they supplied, with the winning report."""
     folder = tables(spark, data_dir)
     store = seeded_store(folder, output, "result_history")
@@ -50,19 +53,26 @@ def stream_row_checks(spark: SparkSession, data_dir: str, output: str | None = N
     return checks.table.read()
 
 
-def stream_duplicate_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_duplicate_keys(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Order keys that have arrived more than once, and whether their totals conflict."""
     watch = DuplicateWatch(spark, output_folder(spark, output), KEYS[ORDERS])
-    watch.start(tables(spark, data_dir).stream(ORDERS), LOADED_AT, "o_totalprice").awaitTermination()
+    orders = tables(spark, data_dir).stream(ORDERS)
+    watch.start(orders, LOADED_AT, "o_totalprice").awaitTermination()
     return watch.table.read().withColumnRenamed("has_conflict", "price_conflict")
 
 
-def stream_quarantine_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_quarantine_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Accept or quarantine each arriving order; return the quarantined ones with reasons."""
     folder = tables(spark, data_dir)
+    customers = folder[CUSTOMERS].select(F.col("c_custkey").alias("o_custkey"))
 
     def inspect(orders: DataFrame) -> DataFrame:
-        marked = mark_orphans(orders, "o_custkey", folder[CUSTOMERS], "c_custkey", "is_orphan")
+        parents = narrowed_to(customers, orders, ["o_custkey"])
+        marked = mark_orphans(orders, "o_custkey", parents, "o_custkey", "is_orphan")
         faults = order_faults(spark, orphan_customer=F.col("is_orphan"))
         return marked.select(*orders.columns, fault_list(faults))
 
@@ -77,10 +87,13 @@ def stream_late_parents(spark: SparkSession, data_dir: str, output: str | None =
     watch = LateParentWatch(spark, output_folder(spark, output), ORDER_PATIENCE)
     lines, orders = folder.stream(LINES), folder.stream(ORDERS)
     watch.start(lines, "l_orderkey", orders, "o_orderkey", LOADED_AT).awaitTermination()
-    return watch.table.read().toDF("l_orderkey", "stranded_lines", "first_line_at", "order_loaded_at")
+    names = ("l_orderkey", "stranded_lines", "first_line_at", "order_loaded_at")
+    return watch.table.read().toDF(*names)
 
 
-def stream_failure_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_failure_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """One alert for each run of three or more failures, cleared by the next pass."""
     alerts = FailureAlerts(spark, output_folder(spark, output), FAILURES_PER_ALERT)
     alerts.start(tables(spark, data_dir).stream("result_history")).awaitTermination()

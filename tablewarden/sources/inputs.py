@@ -47,16 +47,6 @@ class TableFolder:
         places = (self._location(name, suffix) for suffix in (_SUFFIX, ".json"))
         return self._stored(name).version > 0 or any(files.exists(self.spark, p) for p in places)
 
-    def spread(self, name: str) -> DataFrame:
-        """The table over all cores, for rows that cost much more to process than to move.
-
-        A table with enough splits of its own isn't shuffled.
-        """
-        table, cores = self[name], self.spark.sparkContext.defaultParallelism
-        if 2 * table.rdd.getNumPartitions() > cores:
-            return table
-        return table.repartition(cores, table.columns[0])
-
     def parquet_names(self) -> list[str]:
         children = files.child_names(self.spark, self.path)
         return [child.removesuffix(_SUFFIX) for child in children if child.endswith(_SUFFIX)]

@@ -49,10 +49,7 @@ def declare_tables(
         if table is None:
             raise LookupError(f"There is no table {dataset}")
         key = {name.upper() for name in constraints.key}
-        columns = [
-            (c.name.upper(), _type(c), c.name.upper() in key, not c.nullable, c.metadata.get("comment"))
-            for c in table.schema
-        ]
+        columns = [_declared_column(column, key) for column in table.schema]
         references = []
         for column, target in constraints.references.items():
             schema, parent, parent_column = target.upper().rsplit(".", 2)
@@ -61,5 +58,10 @@ def declare_tables(
     return spark.createDataFrame(rows, CONTROL_SCHEMAS["declared_tables"])
 
 
+def _declared_column(column: StructField, key: set[str]) -> tuple:
+    name = column.name.upper()
+    return name, _type(column), name in key, not column.nullable, column.metadata.get("comment")
+
+
 def _type(column: StructField) -> str:
     return column.metadata.get(_DECLARED_TYPE, column.dataType.simpleString())

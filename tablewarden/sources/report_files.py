@@ -14,6 +14,7 @@ from tablewarden.functions.times import from_epoch
 from tablewarden.sources import files
 
 _SUFFIX = ".json"
+_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def write_report_files(reports: DataFrame, folder: str) -> None:
@@ -47,18 +48,22 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not files.is_folder(spark, folder):
         raise FileNotFoundError(f"The scan report folder {folder} doesn't exist")
+    empty, filled_bytes = _listing(spark, folder)
+    # Spark plans a task for every 32 files or fewer, which is far too many for small reports.
+    tasks = max(spark.sparkContext.defaultParallelism, filled_bytes // _BYTES_PER_TASK)
     filled = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", f"*{_SUFFIX}")
         .load(folder)
         .where(F.col("length") > 0)
+        .coalesce(tasks)
         .select(
             F.substring_index("path", "/", -1).alias("file_name"),
             F.unix_millis("modificationTime").alias("modified"),
             F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
         )
     )
-    return filled.union(_empty_files(spark, folder, filled)).select(
+    return filled.unionByName(empty.withColumn("body", F.lit(""))).select(
         _report_id(F.col("file_name")).alias("report_id"),
         from_epoch(F.col("modified").cast("decimal(18,0)") / 1000).alias("received_at"),
         "body",
@@ -66,20 +71,20 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _empty_files(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
-    """Spark's file sources pass over empty files, so those are taken from a listing."""
+def _listing(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """The empty report files, which Spark's file sources pass over, and the size of the others."""
     system, root = fs.FileSystem.from_uri(_arrow_uri(spark, folder))
-    empty = [
+    reports = [
         info
         for info in system.get_file_info(fs.FileSelector(root))
-        if info.size == 0 and info.base_name.endswith(_SUFFIX) and info.base_name[0] not in "._"
+        if info.is_file and info.base_name.endswith(_SUFFIX) and info.base_name[0] not in "._"
     ]
+    empty = [info for info in reports if info.size == 0]
     columns = {
         "file_name": pa.array([info.base_name for info in empty], pa.string()),
         "modified": pa.array([info.mtime_ns // 1_000_000 for info in empty], pa.int64()),
-        "body": pa.array([""] * len(empty), pa.string()),
     }
-    return spark.createDataFrame(pa.table(columns), like.schema)
+    return spark.createDataFrame(pa.table(columns)), sum(info.size for info in reports)
 
 
 def _report_id(file_name: Column) -> Column:

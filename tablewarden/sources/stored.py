@@ -8,7 +8,7 @@ deleted, and a table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewarden.sources import files
-from tablewarden.sources.scratch import materialize
+from tablewarden.sources.scratch import materialize_measured, scratch_scope
 
 _PARTITION = "_partition"
 _WHOLE_TABLE = "all"
@@ -78,18 +78,13 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the given rows belong."""
-        if self._partition is None:
-            return [_WHOLE_TABLE]
-        names = rows.select(self._partition.alias("name")).distinct()
-        return [row.name for row in names.select(F.col("name").cast("string")).collect()]
+        return [name for (name,) in rows.select(self._partition_name()).distinct().collect()]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now. Later changes don't affect it."""
         commit = self._current()
         if commit.number == 0 and self._seed is not None:
-            if partitions is None or self._partition is None:
-                return self._seed
-            return self._seed.where(self._partition.cast("string").isin(*partitions))
+            return self._seed if partitions is None else self._within(self._seed, partitions)
         if self.schema is None and commit.schema is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         folders = {
@@ -126,8 +121,20 @@ class StoredTable:
                 return
         self.replace(rows)
 
+    def update(self, rows: DataFrame, changes: DataFrame) -> None:
+        """Make `rows` the whole table, writing only the partitions that `changes` belong in."""
+        if self.version == 0:
+            self.replace(rows)
+        elif touched := self.partitions_of(changes):
+            self.replace(self._within(rows, touched), touched)
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add the rows and return them as stored. Adding none leaves an existing table as it is."""
+        """Add the rows and return those added, as stored.
+
+        A micro-batch that is stored already adds none, and adding none doesn't change the table.
+        """
+        if batch_id is not None and self.has_batch(batch_id):
+            return self.read([])
         base = self._with_seed()
         written = self._write(rows)
         if written or base.number == 0:
@@ -138,11 +145,6 @@ class StoredTable:
         """Add those of the rows, which are unique by `key`, that aren't stored; return them."""
         return self.append(rows.join(self.read(), list(key), "left_anti"))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that the rows belong in by `combine(stored, rows)`."""
-        touched = self.partitions_of(rows) if self.version else None
-        self.replace(combine(self.read(touched), rows), touched)
-
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store the rows, which are unique by `key`, in place of any with the same key.
 
@@ -151,14 +153,25 @@ class StoredTable:
         if self.version == 0 and self._seed is None:
             self.replace(rows)
             return
-        rows = materialize(rows.select(*self.read().columns))
-        if self.version:
-            stored = self.read(self.partitions_of(rows))
-            same = [rows[name].eqNullSafe(stored[name]) for name in rows.columns]
-            rows = materialize(rows.join(stored, same, "left_anti"))
-            if rows.isEmpty():
-                return
-        self.merge(rows, lambda old, new: old.join(new, list(key), "left_anti").unionByName(new))
+        with scratch_scope(self.spark):
+            rows, touched = self._staged(rows.select(*self.read([]).columns))
+            if self.version:
+                stored = self.read(touched)
+                same = [rows[name].eqNullSafe(stored[name]) for name in rows.columns]
+                rows, touched = self._staged(rows.join(stored, same, "left_anti"))
+                if not touched:
+                    return
+            else:
+                # The seed isn't stored yet, so all of it is written along with the rows.
+                touched = None
+            others = self.read(touched).join(rows, list(key), "left_anti")
+            self.replace(others.unionByName(rows), touched)
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have scattered over more than `max_folders`."""
+        folders = self._current().folders
+        if scattered := [name for name in folders if len(folders[name]) > max_folders]:
+            self.replace(self.read(scattered), scattered)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to remove between runs."""
@@ -166,15 +179,30 @@ class StoredTable:
         names = files.child_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in live]
 
+    def _partition_name(self) -> Column:
+        return F.lit(_WHOLE_TABLE) if self._partition is None else self._partition.cast("string")
+
+    def _within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        return rows.where(self._partition_name().isin(*partitions))
+
+    def _staged(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows computed once, and the partitions in which they belong."""
+        rows, measured = materialize_measured(rows, names=F.collect_set(self._partition_name()))
+        return rows, measured["names"]
+
     def _with_seed(self) -> _Commit:
         if self._seed is not None:
             self.create()
         return self._current()
 
     def _current(self) -> _Commit:
-        number = self._known.number
-        while files.exists(self.spark, self._commit_file(number + 1)):
-            number += 1
+        """The last commit. Commits are numbered without gaps, so strides can double to find it."""
+        number, stride = self._known.number, 1
+        while stride:
+            if files.exists(self.spark, self._commit_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
         if number != self._known.number:
             text = files.read_text(self.spark, self._commit_file(number))
             self._known = _Commit(**json.loads(text))

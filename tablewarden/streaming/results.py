@@ -5,16 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewarden.jobs.publishing import DeliveryLog
-from tablewarden.model import CONTROL_SCHEMAS, KO, RESULT_KEY
-from tablewarden.operators.history import OUTCOME, TESTCASE, TIME, alerts, judged
+from tablewarden.model import CONTROL_SCHEMAS, RESULT_COLUMNS, RESULT_KEY
+from tablewarden.operators.history import TESTCASE, TIME, alerts, judged, leading_failures
+from tablewarden.operators.relational import first_per_key
 from tablewarden.operators.reports import report_entries, winning_results
 from tablewarden.operators.skew import join_lookup
 from tablewarden.session import in_parallel
-from tablewarden.sources.scratch import materialize
+from tablewarden.sources.scratch import materialize, materialize_measured
+from tablewarden.sources.sizes import spread
 from tablewarden.sources.stored import StoredTable
 from tablewarden.streaming.runner import start_stream
 
 _RESULTS = CONTROL_SCHEMAS["result_history"]
+_ALERTS = f"""
+    {TESTCASE} string, raised_at timestamp_ntz, raised_value double, cleared_at timestamp_ntz
+"""
 
 
 class ReportPublisher:
@@ -45,16 +50,10 @@ class ReportPublisher:
         return self.history.read(self.winners.partitions()).join(sources, RESULT_KEY)
 
     def _store(self, reports: DataFrame, _: int) -> None:
-        entries = materialize(report_entries(reports), self.spark)
+        entries = materialize(report_entries(spread(reports, "report_id")))
         results = materialize(winning_results(entries))
         if self.winners.version:
-            arrival = F.struct("received_at", "report_id")
-            holders = self.winners.read(self.winners.partitions_of(results))
-            results = materialize(
-                results.join(holders.select(*RESULT_KEY, arrival.alias("held")), RESULT_KEY, "left")
-                .where(F.col("held").isNull() | (arrival >= F.col("held")))
-                .drop("held")
-            )
+            results = materialize(self._not_overtaken(results))
         in_parallel(
             self.spark,
             lambda: self.history.upsert(results, RESULT_KEY),
@@ -62,53 +61,74 @@ class ReportPublisher:
             lambda: self.log.record(entries),
         )
 
+    def _not_overtaken(self, results: DataFrame) -> DataFrame:
+        arrival = F.struct("received_at", "report_id")
+        holders = self.winners.read(self.winners.partitions_of(results))
+        return (
+            results.join(holders.select(*RESULT_KEY, arrival.alias("held")), RESULT_KEY, "left")
+            .where(F.col("held").isNull() | (arrival >= F.col("held")))
+            .drop("held")
+        )
+
 
 class FailureAlerts:
     """Alerts for checks that fail `streak` times in a row, in `table`.
 
-    A late result can add, move or withdraw an alert, so results are kept, and the alerts of the
-    testcases that a batch can affect are worked out again from them.
+    Results that arrive in order continue from the first few failures of their testcase's open
+    incident, so no history is read for them. A late result can add, move or withdraw any alert
+    of its testcase; only then are that testcase's earlier results fetched from a log.
     """
 
     def __init__(self, spark: SparkSession, folder: str, streak: int):
         self.spark = spark
         self._folder = folder
         self._streak = streak
-        self._results = StoredTable(spark, f"{folder}/results", _RESULTS, partition=F.to_date(TIME))
-        self.table = StoredTable(
-            spark,
-            f"{folder}/alerts",
-            f"{TESTCASE} string, raised_at timestamp_ntz, raised_value double, cleared_at timestamp_ntz",
+        self._log = StoredTable(spark, f"{folder}/result_log", f"{_RESULTS}, batch_id bigint")
+        self._latest = StoredTable(
+            spark, f"{folder}/latest_times", f"{TESTCASE} string, latest timestamp_ntz"
+        )
+        self._failures = StoredTable(
+            spark, f"{folder}/failures", f"{_RESULTS}, resolved_at timestamp_ntz, position int"
         )
+        self.table = StoredTable(spark, f"{folder}/alerts", _ALERTS)
 
     def start(self, results: DataFrame, interval: str | None = None) -> StreamingQuery:
         """`results` are history rows: a batch has at most one per testcase and time."""
         return start_stream(judged(results), self._folder, self._store, interval)
 
-    def _store(self, batch: DataFrame, _: int) -> None:
-        affected, _ = in_parallel(
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        if self._latest.has_batch(batch_id):
+            return
+        (times, measured), _ = in_parallel(
             self.spark,
-            lambda: materialize(self._affected(batch), self.spark),
-            lambda: self._results.upsert(batch, RESULT_KEY),
+            lambda: materialize_measured(self._times(batch), late=F.count_if("is_late")),
+            lambda: self._log.append(
+                batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id
+            ),
         )
-        fresh = alerts(join_lookup(self._results.read(), affected, [TESTCASE]), self._streak)
-        self.table.replace(self.table.read().join(affected, TESTCASE, "left_anti").unionByName(fresh))
-
-    def _affected(self, batch: DataFrame) -> DataFrame:
-        """Passes alone, the usual case, matter only to an alert that was open at their time."""
-        arrivals = batch.groupBy(TESTCASE).agg(
-            F.bool_or(F.col(OUTCOME) == KO).alias("has_failure"), F.min(TIME).alias("earliest")
-        )
-        alerted = (
-            self.table.read()
-            .groupBy(TESTCASE)
-            .agg(
-                F.bool_or(F.col("cleared_at").isNull()).alias("is_open"),
-                F.max("cleared_at").alias("last_cleared"),
-            )
-        )
-        return (
-            arrivals.join(alerted, TESTCASE, "left")
-            .where(F.col("has_failure") | F.col("is_open") | (F.col("earliest") < F.col("last_cleared")))
-            .select(TESTCASE)
+        if not self._failures.has_batch(batch_id):
+            late = times.where("is_late").select(TESTCASE) if measured["late"] else None
+            self._failures.replace(self._continued(batch, late), batch_id=batch_id)
+        self.table.replace(alerts(self._failures.read(), self._streak))
+        self._latest.replace(times, batch_id=batch_id)
+
+    def _times(self, batch: DataFrame) -> DataFrame:
+        """Per testcase its `latest` result, and whether the batch goes back in time for it."""
+        spans = batch.groupBy(TESTCASE).agg(F.min(TIME).alias("first"), F.max(TIME).alias("last"))
+        return spans.join(self._latest.read(), TESTCASE, "full").select(
+            TESTCASE,
+            F.greatest("latest", "last").alias("latest"),
+            (F.col("first") <= F.col("latest")).alias("is_late"),
         )
+
+    def _continued(self, batch: DataFrame, late: DataFrame | None) -> DataFrame:
+        """The leading failures of all incidents, once the batch is taken into account."""
+        known, results = self._failures.read(), batch.select(*RESULT_COLUMNS)
+        if late is not None:
+            logged = join_lookup(self._log.read(), late, [TESTCASE], "left_semi")
+            newest = first_per_key(logged, RESULT_KEY, [F.desc("batch_id")]).drop("batch_id")
+            results = join_lookup(results, late, [TESTCASE], "left_anti").unionByName(newest)
+            known = join_lookup(known, late, [TESTCASE], "left_anti")
+        is_open = F.col("resolved_at").isNull()
+        results = results.unionByName(known.where(is_open).select(*RESULT_COLUMNS))
+        return known.where(~is_open).unionByName(leading_failures(results, self._streak))

@@ -16,7 +16,9 @@ from tablewarden.functions.times import month_of
 from tablewarden.jobs.quarantine import RoutedTable
 from tablewarden.operators.checks import both_ends, is_complete
 from tablewarden.operators.faults import REASONS
-from tablewarden.operators.skew import join_lookup
+from tablewarden.operators.relational import union_all
+from tablewarden.operators.skew import join_lookup, narrowed_to
+from tablewarden.session import in_parallel
 from tablewarden.sources.scratch import materialize
 from tablewarden.sources.stored import StoredTable
 from tablewarden.streaming.runner import start_stream, state_on_disk
@@ -30,7 +32,11 @@ class HourlyChecks:
         self.table = StoredTable(spark, f"{folder}/hours", partition=month_of("window_start"))
 
     def start(
-        self, rows: DataFrame, load_time: str, faults: Mapping[str, Column], interval: str | None = None
+        self,
+        rows: DataFrame,
+        load_time: str,
+        faults: Mapping[str, Column],
+        interval: str | None = None,
     ) -> StreamingQuery:
         counts = {f"{name}_count": F.count_if(fault) for name, fault in faults.items()}
         hours = (
@@ -93,13 +99,15 @@ class QuarantineRouter:
         self.table = RoutedTable(spark, f"{folder}/rows")
 
     def start(
-        self, rows: DataFrame, inspect: Callable[[DataFrame], DataFrame], interval: str | None = None
+        self,
+        rows: DataFrame,
+        inspect: Callable[[DataFrame], DataFrame],
+        interval: str | None = None,
     ) -> StreamingQuery:
         """`inspect` adds `reasons` to a batch of rows."""
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            if not self.table.has_batch(batch_id):
-                self.table.append(inspect(batch), batch_id)
+            self.table.append(inspect(batch), batch_id)
 
         self.table.schema = rows.withColumn(REASONS, F.lit(None).cast("string")).schema
         return start_stream(rows, self._folder, store, interval)
@@ -140,17 +148,18 @@ class LateParentWatch:
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         if not self._waiting.has_batch(batch_id):
-            child_time = F.when(F.col("is_child"), F.col("loaded")).alias("child_at")
-            events = materialize(
-                batch.groupBy("value", "is_child", child_time).agg(
-                    F.count("*").alias("rows"), F.min("loaded").alias("parent_at")
-                ),
+            parents = batch.where(~F.col("is_child")).withColumnRenamed("loaded", "parent_at")
+            children = batch.where("is_child").select(
+                "value", F.col("loaded").alias("child_at"), F.lit(1).alias("rows")
+            )
+            if self._waiting.version:
+                children = children.unionByName(self._waiting.read().drop("parent_at"))
+            first_children, _ = in_parallel(
                 self.spark,
+                lambda: materialize(_earliest(children, "child_at")),
+                lambda: self._arrivals.append(_earliest(parents, "parent_at"), batch_id),
             )
-            if not self._arrivals.has_batch(batch_id):
-                arrived = events.where(~F.col("is_child")).select("value", "parent_at")
-                self._arrivals.append(arrived, batch_id)
-            self._waiting.replace(self._stranded(events.where("is_child")), batch_id=batch_id)
+            self._waiting.replace(self._stranded(children, first_children), batch_id=batch_id)
         self.table.replace(
             self._waiting.read()
             .groupBy("value")
@@ -161,20 +170,19 @@ class LateParentWatch:
             )
         )
 
-    def _stranded(self, children: DataFrame) -> DataFrame:
-        columns = ["value", "child_at", "rows"]
-        children = children.select(*columns)
-        if self._waiting.version:
-            children = children.union(self._waiting.read().select(*columns))
-        first_arrivals = (
-            self._arrivals.read()
-            .join(children.select("value").distinct(), "value")
-            .groupBy("value")
-            .agg(F.min("parent_at").alias("parent_at"))
-        )
-        served = F.col("parent_at") <= F.col("child_at") + F.make_dt_interval(
-            secs=F.lit(self._patience.total_seconds())
-        )
-        return join_lookup(children, first_arrivals, ["value"], "left").where(
-            ~served.eqNullSafe(True)
+    def _stranded(self, children: DataFrame, first_children: DataFrame) -> DataFrame:
+        """Only the few keys whose first child waited too long have their children looked at."""
+        patience = F.make_dt_interval(secs=F.lit(self._patience.total_seconds()))
+        is_stranded = F.coalesce(F.col("parent_at") > F.col("child_at") + patience, F.lit(True))
+        arrivals = narrowed_to(self._arrivals.read(), first_children, ["value"])
+        suspects = _earliest(union_all([first_children, arrivals]), "child_at", "parent_at")
+        return (
+            join_lookup(children, suspects.where(is_stranded).drop("child_at"), ["value"])
+            .where(is_stranded)
+            .groupBy("value", "child_at", "parent_at")
+            .agg(F.sum("rows").alias("rows"))
         )
+
+
+def _earliest(rows: DataFrame, *times: str) -> DataFrame:
+    return rows.groupBy("value").agg(*(F.min(time).alias(time) for time in times))
