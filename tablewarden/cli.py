@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.names import logical_schema
 from tablewarden.functions.times import as_utc
+from tablewarden.jobs.importing import import_projects
 from tablewarden.jobs.publishing import DeliveryLog, publish
 from tablewarden.jobs.quality_run import LegacyFallbackRefused, QualityRun, Stage
 from tablewarden.model import ERROR, KO, OUTCOMES
@@ -43,6 +44,16 @@ def main(argv: Sequence[str] | None = None) -> int:
         return arguments.action(spark, arguments)
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    try:
+        projects = import_projects(spark, arguments.manifest, arguments.into)
+    except (FileNotFoundError, ValueError) as refusal:
+        print(refusal)
+        return CANNOT_RUN
+    print(f"Imported {', '.join(projects)} into {arguments.into}")
+    return DONE
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     inputs = TableFolder(spark, arguments.inputs)
     is_own = F.col("project_name") == arguments.project
@@ -65,6 +76,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         warehouse=warehouse,
         warehouse_columns=_column_list(inputs, model, warehouse),
         allow_legacy=arguments.legacy,
+        both_directions=not arguments.children_only,
     )
     print(f"Run of {run.project} at {run.run_time.isoformat()}, kept in {run.folder}")
     try:
@@ -131,6 +143,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
 
+    importing = commands.add_parser("import", help="take in a YAML manifest and its DBML models")
+    importing.set_defaults(action=_import)
+    importing.add_argument("manifest")
+    importing.add_argument("--into", required=True, help="folder for manifests, models and metrics")
+
     run = commands.add_parser("run", help="derive, plan, run and publish one project's checks")
     run.set_defaults(action=_run)
     run.add_argument("project")
@@ -141,6 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stop-after", choices=[s.value for s in Stage], default=Stage.PUBLISH.value)
     run.add_argument("--redo", action="store_true", help="repeat stages that are done already")
     run.add_argument("--strict", action="store_true", help="exit with 3 on any KO or ERROR")
+    run.add_argument(
+        "--children-only", action="store_true", help="derive no checks for childless parents"
+    )
     run.add_argument(
         "--no-legacy", dest="legacy", action="store_false", help="refuse unversioned testcases"
     )

@@ -54,6 +54,7 @@ class QualityRun:
     warehouse: Warehouse
     warehouse_columns: DataFrame
     allow_legacy: bool = True
+    both_directions: bool = True
 
     @property
     def folder(self) -> str:
@@ -101,7 +102,9 @@ class QualityRun:
 
     def _generate(self) -> None:
         store = self.store
-        models = DeclaredModels(self._own(self.manifests), self._own(self.declared_tables))
+        models = DeclaredModels(
+            self._own(self.manifests), self._own(self.declared_tables), self.both_directions
+        )
         unmatched = StoredTable(store.spark, f"{self.folder}/unmatched_rule_targets")
         in_parallel(
             store.spark,

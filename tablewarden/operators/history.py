@@ -14,6 +14,7 @@ from tablewarden.operators.checks import total
 from tablewarden.operators.relational import first_per_key, top_per_key, union_all
 from tablewarden.operators.skew import join_lookup
 from tablewarden.operators.timeline import lowest_after, next_row, previous_row, with_running
+from tablewarden.sources.scratch import materialize
 
 TESTCASE, TIME, VALUE, OUTCOME = RESULT_COLUMNS
 
@@ -75,6 +76,24 @@ def current_status(history: DataFrame, testcases: DataFrame, today: date) -> Dat
     )
 
 
+def unreported(plan: DataFrame, history: DataFrame) -> DataFrame:
+    """Planned checks without a result from their project's latest scan, if it has had one.
+
+    A check that is lost on the way to the history neither passes nor fails, so no score shows it.
+    """
+    last_runs = history.groupBy(F.col(TESTCASE).alias("tst_idf")).agg(
+        F.max(TIME).alias("last_run_at")
+    )
+    described = ["project_name", "tst_idf", "dataset", "kind"]
+    checks = materialize(plan.select(*described).join(last_runs, "tst_idf", "left"))
+    scans = checks.groupBy("project_name").agg(F.max("last_run_at").alias("last_scan_at"))
+    return (
+        join_lookup(checks, scans, ["project_name"])
+        .where(~F.equal_null("last_run_at", "last_scan_at"))
+        .select(*described, "last_scan_at", "last_run_at")
+    )
+
+
 def scorecard(history: DataFrame, testcases: DataFrame) -> DataFrame:
     """The weighted share of passing testcases per dataset, per schema and overall."""
     weight = F.coalesce("tst_poids", F.lit(1.0))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.names import dataset_name
-from tablewarden.functions.testcase_text import describe, display_name, stable_id
-from tablewarden.functions.text import or_empty
+from tablewarden.functions.testcase_text import describe, display_name, embedded_rule, stable_id
+from tablewarden.functions.text import non_empty, or_empty, strip
 from tablewarden.model import (
     BUSINESS_RULE,
     COMPLETENESS,
@@ -26,6 +26,16 @@ from tablewarden.plans.projects import SETTINGS, setting, with_stored_version
 
 _TABLE = ["project_name", "table_no", "schema_name", "table_name"]
 
+# The settings that a testcase's id doesn't depend on, with the columns in which they are stored.
+_STORED_SETTINGS = {
+    "low": LOWER_BOUND,
+    "high": UPPER_BOUND,
+    "weight": "tst_poids",
+    "freq": "tst_freq",
+    "valid_from": "tst_valide_de",
+    "valid_until": "tst_valide_jusqua",
+}
+
 
 def derived_testcases(
     models: DeclaredModels, rule_targets: DataFrame, metrics: DataFrame, versions: DataFrame
@@ -79,6 +89,23 @@ def mark_new(derived: DataFrame, testcases: DataFrame) -> DataFrame:
     return derived.join(stored, "tst_idf", "left").fillna({"is_new": True})
 
 
+def stale_definitions(derived: DataFrame, testcases: DataFrame) -> DataFrame:
+    """Stored testcases that differ from what would be derived now, with their `differences`.
+
+    Generation never updates a stored testcase, so an edit to a manifest's bounds, defaults or
+    rules has no effect until the model's version is raised.
+    """
+    differs = {name: ~F.equal_null(name, stored) for name, stored in _STORED_SETTINGS.items()}
+    same_rule = F.equal_null(non_empty(strip("rule_sql")), embedded_rule("tst_description"))
+    differs["rule_sql"] = (F.col("kind") == BUSINESS_RULE) & ~same_rule
+    names = F.concat_ws(",", *(F.when(condition, name) for name, condition in differs.items()))
+    return (
+        derived.join(testcases, "tst_idf")
+        .select("project_name", "tst_idf", "kind", names.alias("differences"))
+        .where(F.col("differences") != "")
+    )
+
+
 def catalogue_rows(derived: DataFrame, metrics: DataFrame, today: date) -> DataFrame:
     """Derived testcases with their names and descriptions, in the layout of the catalogue."""
     criteria = metrics.select(

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.text import non_empty, normalize, or_empty
@@ -10,6 +10,7 @@ from tablewarden.functions.times import moment
 from tablewarden.model import (
     BUSINESS_RULE,
     COMPLETENESS,
+    CONTROL_SCHEMAS,
     INTEGRITY,
     OTHER_KIND,
     TECHNICAL_KINDS,
@@ -33,6 +34,19 @@ RULE_METRIC_ID = "MET_VAL_"
 RULE_METRIC_NAME = "Validation Métier - "
 RULE_METRIC_TYPE = "VAL_METIER"
 
+# The metrics with which a new catalogue starts: id, name and criterion code.
+STANDARD_METRICS = (
+    ("MET_EXH", "Complétude", "EXH"),
+    ("MET_UNI", "Unicité", "UNI"),
+    ("MET_TRA", "Traçabilité", "TRA"),
+    ("MET_INT", "Intégrité", "INT"),
+)
+
+
+def standard_metrics(spark: SparkSession) -> DataFrame:
+    rows = [(*metric, None, None, None) for metric in STANDARD_METRICS]
+    return spark.createDataFrame(rows, CONTROL_SCHEMAS["metric_catalog"]).coalesce(1)
+
 
 def metric_kind() -> Column:
     """The kind of check, as a column over a row of the metric catalogue."""

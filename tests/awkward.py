@@ -3,6 +3,7 @@
 Everything here, including the damaged descriptions and report bodies, is made up for the tests.
 """
 
+import hashlib
 import json
 import random
 from datetime import date, datetime, timedelta
@@ -90,7 +91,7 @@ def tables(seed: int) -> dict[str, list]:
         "warehouse_columns": _warehouse_columns(draw),
         "metric_catalog": METRICS,
         "schema_versions": _versions(draw),
-        "testcases": testcases,
+        "testcases": testcases + _edited_testcases(),
         "result_history": _history(draw, ids),
         "scan_reports": _reports(draw, ids),
     }
@@ -113,9 +114,10 @@ def _data_under_test(draw: random.Random) -> dict[str, list]:
 
     phones = [None, "", "12 (3)+-", "123", "123\n", "１２", "x", "12x"]
     codes = [None, "", "O", "F", "o", "1-URGENT", "BUILDING"]
+    nations, stock = [None, 0, 1, 9], [None, -1, 5]
     data = {
         "raw_customer": _rows(
-            draw, 25, keys(20), TEXTS, [None], [None, 0, 1, 9], phones, AMOUNTS, codes, TEXTS, LOAD_TIMES
+            draw, 25, keys(20), TEXTS, [None], nations, phones, AMOUNTS, codes, TEXTS, LOAD_TIMES
         ),
         "raw_orders": _rows(
             draw, 70, keys(50), keys(24), codes, AMOUNTS, DAYS, codes, TEXTS, [0], TEXTS, LOAD_TIMES
@@ -126,7 +128,7 @@ def _data_under_test(draw: random.Random) -> dict[str, list]:
             *(keys(60), keys(12), keys(12), [None, 1, 2, 3, 4], AMOUNTS, AMOUNTS, RATES, RATES),
             *(codes, ["O"], DAYS, DAYS, DAYS, [None], codes, TEXTS, LOAD_TIMES),
         ),
-        "raw_partsupp": _rows(draw, 14, keys(12), keys(12), [None, -1, 5], AMOUNTS, TEXTS, LOAD_TIMES),
+        "raw_partsupp": _rows(draw, 14, keys(12), keys(12), stock, AMOUNTS, TEXTS, LOAD_TIMES),
     }
     data["raw_partsupp"] += _rows(draw, 12, [1], keys(12), [5], AMOUNTS[2:], TEXTS, LOAD_TIMES)
     repeated = {name: rows + rows[:5] for name, rows in data.items()}
@@ -172,9 +174,12 @@ def _declared_tables(draw: random.Random) -> list[tuple]:
     for name, (key, others) in RETAIL_MODEL.items():
         columns = [(c, draw.choice(types[2:4]), c in key, True, None) for c in key + others]
         child, parent, parent_column = RETAIL_REFERENCES[name]
-        rows.append(("retail", "RETAIL", name, columns, [([child], "RETAIL", parent, [parent_column])]))
-    for place in _rows(draw, 70, [*list(PROJECTS)[1:], "shop", "shop", "unlisted"], SCHEMAS, TABLES):
-        rows.append((*place, _some(draw, column, 7), _some(draw, reference, draw.choice([1, 1, 4]))))
+        references = [([child], "RETAIL", parent, [parent_column])]
+        rows.append(("retail", "RETAIL", name, columns, references))
+    owners = [*list(PROJECTS)[1:], "shop", "shop", "unlisted"]
+    for place in _rows(draw, 70, owners, SCHEMAS, TABLES):
+        columns = _some(draw, column, 7)
+        rows.append((*place, columns, _some(draw, reference, draw.choice([1, 1, 4]))))
     return [(number, *row) for number, row in zip(draw.sample(range(999), len(rows)), rows)]
 
 
@@ -190,8 +195,9 @@ def _warehouse_columns(draw: random.Random) -> list[tuple]:
 def _versions(draw: random.Random) -> list[tuple]:
     names = ["shop", "shop", "shop", "twin", "deep", "void", "", None]
     rows = []
-    for number, (name, version, created) in enumerate(_rows(draw, 18, names, "0111", RUN_TIMES[::5])):
-        rows.append((number, name, version, None, None, PROJECTS.get(name) or draw.choice(["", None]), created))
+    for name, version, created in _rows(draw, 18, names, "0111", RUN_TIMES[::5]):
+        schema = PROJECTS.get(name) or draw.choice(["", None])
+        rows.append((len(rows), name, version, None, None, schema, created))
     return rows
 
 
@@ -220,7 +226,8 @@ def _testcases(draw: random.Random) -> list[tuple]:
             *([None, 0.0, 0.5, 2.0], bounds, bounds, ["J"], [None], DAYS, DAYS, ends, versions),
         )
 
-    odd_targets = ["SHOP.A", "SHOP.B", "SHOP. a ", "shop.A", "SHOP.", "SHOP", "DB.DEEP.A", ".A", " ", None]
+    odd_targets = ["SHOP.A", "SHOP.B", "SHOP. a ", "shop.A", "SHOP.", "SHOP"]
+    odd_targets += ["DB.DEEP.A", ".A", " ", None]
     odd_columns = [*COLUMNS, "", "\xa0", " id ,, code\n", " , "]
     retail_targets = ["RETAIL.RAW_ORDERS", "RETAIL. raw_orders", "RETAIL.REGION"]
     rows = (
@@ -232,6 +239,18 @@ def _testcases(draw: random.Random) -> list[tuple]:
     return [(str(n) if n % 3 == 0 else f"TC_{n}", *row) for n, row in enumerate(rows)]
 
 
+def _edited_testcases() -> list[tuple]:
+    """Hand-edited testcases under the ids that two rules get when all projects are registered."""
+    rows = []
+    for version in range(19, 18 + len(PROJECTS)):
+        for number, description in ((1, f"RULE_SQL: {RETAIL_RULES[1][2]}\n"), (2, "RULE_SQL: 1")):
+            table, column, _ = RETAIL_RULES[number]
+            place = f"VALIDATION_METIER|RETAIL.{table}|{column}|MET_VAL_RULE_{number}"
+            digest = hashlib.sha256(f"{place}|1|{version}|RULE_{number}".encode()).hexdigest()
+            rows.append((f"TC_{digest[:32]}", None, 1, None, None, "M6", None, description, 1.0))
+    return rows
+
+
 def _history(draw: random.Random, ids: list[str]) -> list[tuple]:
     rows = []
     for tst_idf in [*ids[:90], "deleted", "tc_1"]:
@@ -247,7 +266,8 @@ def _reports(draw: random.Random, ids: list[str]) -> list[tuple]:
         *(1748736000, 1748736020000, 1748736000.25, "2025-06-01", "2025-03-09T02:30:00"),
         *("2025-06-01T00:00:00Z", "2025-06-01T05:30:20+05:30", "2025-05-31 19:00:00.5-05:00"),
     ]
-    labels = [None, "", "003", "A-6-0", "TST_ID=9 x 12", "x12\n", "٣", "9" * 20, "TST_ID=x TST_ID=15"]
+    labels = [None, "", "003", "A-6-0", "TST_ID=9 x 12", "x12\n", "٣", "9" * 20]
+    labels.append("TST_ID=x TST_ID=15")
 
     def sparse(**fields) -> dict:
         return {name: draw.choice(pool) for name, pool in fields.items() if draw.random() < 0.75}
@@ -257,18 +277,20 @@ def _reports(draw: random.Random, ids: list[str]) -> list[tuple]:
         attributes = ["stray", None, 4, sparse(name=["tst_idf"], value=known)]
         attributes += [sparse(name=["TST_IDF"], value=known) for _ in range(2)]
         metrics = [None, {}, {"z": "5", "t": True, "m": 7.5, "a": 1}, {"n": {"deep": 1}}, [2]]
+        values = [None, 0, 0.5, "1"]
         return sparse(
             name=labels,
             identity=labels,
             outcome=[None, "pass", "pass", "Ok", "FAIL", "warn", "pass ", "skipped", "x"],
             definition=[None, "TST_IDF: TC_1", 'TST_IDF: "" TST_IDF:\n "TC_2"'],
-            resourceAttributes=[None, "text", draw.sample(attributes, 3), draw.sample(attributes, 2)],
+            resourceAttributes=[None, "text", *(draw.sample(attributes, size) for size in (3, 2))],
             attributes=[None, [], sparse(TST_IDF=known)],
-            diagnostics=[None, 5, *(sparse(value=[None, 0, 0.5, "1"], metrics=metrics) for _ in range(4))],
+            diagnostics=[None, 5, *(sparse(value=values, metrics=metrics) for _ in range(4))],
         )
 
-    bodies = [None, "", " ", "null", "[]", "7", '[{"checks": []}]', "{}", "{} x", "{}{}", "{'a': 1}"]
-    bodies += ['{"checks": "none"}', '{"checks": {"a": 1}}', '{"checks": [{"outcome": "pass"}, {"na']
+    bodies = [None, "", " ", "null", "[]", "7", '[{"checks": []}]', "{}", "{} x", "{}{}"]
+    bodies += ["{'a': 1}", '{"checks": "none"}', '{"checks": {"a": 1}}']
+    bodies += ['{"checks": [{"outcome": "pass"}, {"na']
     for _ in range(30):
         document = sparse(scanEndTimestamp=times, scanStartTimestamp=times, dataTimestamp=times)
         document["checks"] = _some(draw, entry, 16)

@@ -67,9 +67,11 @@ def _query(check: dict, tables: dict[str, str]) -> str:
     if check["kind"] == "unicite":
         complete = " AND ".join(f"{name} IS NOT NULL" for name in column.split(","))
         repeated = f"SELECT 1 FROM {table} WHERE {complete} GROUP BY {column} HAVING count(*) > 1"
-        return f"SELECT 100 * (SELECT count(*) FROM ({repeated})) / nullif(count(*), 0) FROM {table}"
+        duplicates = f"SELECT count(*) FROM ({repeated})"
+        return f"SELECT 100 * ({duplicates}) / nullif(count(*), 0) FROM {table}"
     if check["kind"] == "integrite":
-        parents = f"FROM {tables[check['ref_dataset']]} p WHERE p.{check['ref_column']} = c.{column}"
+        parent = tables[check["ref_dataset"]]
+        parents = f"FROM {parent} p WHERE p.{check['ref_column']} = c.{column}"
         return f"SELECT count(c.{column}) FROM {table} c WHERE NOT EXISTS ({parents})"
     rule = check["rule_sql"].replace("{column}", column).replace("REGEXP_LIKE", "regexp_full_match")
     return f"SELECT count(*), count({column}) FROM {table} WHERE {rule}"

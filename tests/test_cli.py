@@ -6,7 +6,9 @@ from tablewarden import cli
 from tablewarden.sources.inputs import TableFolder
 from tests.support import frame
 
-RULE = {"schema_name": "SHOP", "table_name": "ITEMS", "column_name": "ID", "rule_sql": "{column} < 0"}
+TABLE = {"schema_name": "SHOP", "table_name": "ITEMS"}
+RULE = {**TABLE, "column_name": "ID", "rule_sql": "{column} < 0"}
+METRICS = [{"met_idf": code, "met_type": code} for code in ("EXH", "UNI", "TRA")]
 
 
 @pytest.fixture
@@ -19,8 +21,8 @@ def project(spark, tmp_path):
         columns = [{"column_name": "ID", "is_pk": True}]
         definitions = {
             "manifests": [{**owner, "validations": [{"validation_id": "sign", "targets": [rule]}]}],
-            "declared_tables": [{**owner, **RULE, "table_no": 1, "cols": columns}],
-            "metric_catalog": [{"met_idf": code, "met_type": code} for code in ("EXH", "UNI", "TRA")],
+            "declared_tables": [{**owner, **TABLE, "table_no": 1, "cols": columns}],
+            "metric_catalog": METRICS,
         }
         for table, rows in definitions.items():
             (tmp_path / f"{table}.json").write_text(json.dumps(rows, indent=2))

@@ -14,7 +14,7 @@ def assert_gives(spark, function, cases: dict, kind: str = "string") -> None:
 
 
 def test_trimming_knows_all_white_space(spark):
-    cases = {"\t a b\xa0　\n": "A B", None: "", "​é": "​É", "straße": "STRASSE"}
+    cases = {"\t a b\xa0\u3000\n": "A B", None: "", "\u200bé": "\u200bÉ", "straße": "STRASSE"}
     assert_gives(spark, text.normalize, cases)
 
 
@@ -31,17 +31,32 @@ def test_identifiers_are_ascii(spark):
 
 
 @pytest.mark.parametrize(
-    ("kind", "table", "columns", "metric", "qualifier", "digits"),
+    ("check", "qualifier", "digits"),
     [
-        ("completude", "CUSTOMER", " c_custkey", "MET_1", None, "12f2e90374a6583e263384e88e1494bf"),
-        ("unicite", "LINEITEM", "L_LINENUMBER, L_ORDERKEY", "MET_2", "", "b2c5ac9f2bf7dd03fce706cdad570f7d"),
-        ("integrite", "CUSTOMER", "C_NATIONKEY", "MET_3", "CUSTOMER_SCHEMA.NATION.n_nationkey", "82702918d20737310a9d825c61fd77a6"),
-        ("validation_metier", "CUSTOMER", "C_ACCTBAL", "MET_VAL_POSITIVE_BALANCE", "positive_balance", "edd58239284090a063543b2d321d746b"),
+        (
+            ("completude", "CUSTOMER", " c_custkey", "MET_1"),
+            None,
+            "12f2e90374a6583e263384e88e1494bf",
+        ),
+        (
+            ("unicite", "LINEITEM", "L_LINENUMBER, L_ORDERKEY", "MET_2"),
+            "",
+            "b2c5ac9f2bf7dd03fce706cdad570f7d",
+        ),
+        (
+            ("integrite", "CUSTOMER", "C_NATIONKEY", "MET_3"),
+            "CUSTOMER_SCHEMA.NATION.n_nationkey",
+            "82702918d20737310a9d825c61fd77a6",
+        ),
+        (
+            ("validation_metier", "CUSTOMER", "C_ACCTBAL", "MET_VAL_POSITIVE_BALANCE"),
+            "positive_balance",
+            "edd58239284090a063543b2d321d746b",
+        ),
     ],
 )
-def test_ids_equal_those_in_existing_catalogues(
-    spark, kind, table, columns, metric, qualifier, digits
-):
+def test_ids_equal_those_in_existing_catalogues(spark, check, qualifier, digits):
+    kind, table, columns, metric = check
     tst_idf = testcase_text.stable_id(
         kind=F.lit(kind),
         dataset=F.lit(f"CUSTOMER_SCHEMA.{table}"),

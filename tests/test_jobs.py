@@ -11,6 +11,7 @@ from tablewarden.jobs.cumulative import IncrementalScan
 from tablewarden.jobs.deduplication import LatestRows
 from tablewarden.jobs.planning import StoredPlan
 from tablewarden.jobs.quarantine import LoadGate, RoutedTable
+from tablewarden.plans.declared import DeclaredModels
 from tablewarden.queries import definitions, governance, monitoring, repairs, reports, retail, runs
 from tablewarden.sources import files
 from tablewarden.sources.stored import StoredTable
@@ -88,11 +89,13 @@ def test_a_second_run_replaces_the_first(spark, awkward_dir, tmp_path, job):
 
 def test_generation_completes_all_three_catalogues(spark, awkward_dir, inputs, tmp_path):
     added = definitions.generate_testcases(spark, awkward_dir, tmp_path)
-    assert rows_of(stored(spark, tmp_path, "testcases")) == rows_of(inputs["testcases"].union(added))
+    catalogue = stored(spark, tmp_path, "testcases")
+    assert rows_of(catalogue) == rows_of(inputs["testcases"].union(added))
     metrics = stated("register_rule_metrics", awkward_dir).drop_columns("is_new")
     assert rows_of(stored(spark, tmp_path, "metric_catalog")) == rows_of(metrics)
     new_versions = stored(spark, tmp_path, "schema_versions").exceptAll(inputs["schema_versions"])
-    expected = [row[:2] for row in rows_of(stated("register_schema_versions", awkward_dir)) if row[3]]
+    versions = rows_of(stated("register_schema_versions", awkward_dir))
+    expected = [(project, number) for project, number, _, is_new in versions if is_new]
     assert rows_of(new_versions.select("dbv_projet_name", "dbv_idf")) == expected
     targets = stated("match_rule_targets", awkward_dir)
     unmatched = stored(spark, tmp_path, "unmatched_rule_targets").select(targets.column_names)
@@ -104,12 +107,13 @@ def test_a_model_gives_the_expected_number_of_each_kind(spark, tmp_path):
         return [(name, "int", name.endswith("ID"), False, None) for name in names]
 
     target = ("s", "lines", "amount", "{column} < 0", None, None, False, False)
+    to_orders = (["ORDER_ID"], "S", "ORDERS", ["ID"])
     model = {
         "manifests": [("p", "1", "S", None, None, None, [("sign", "Sign", None, None, [target])])],
         "metric_catalog": [(code, None, code) for code in ("EXH", "UNI", "INT", "TRA")],
         "declared_tables": [
             (1, "p", "S", "ORDERS", columns("ID", "DAY"), []),
-            (2, "p", "S", "LINES", columns("ORDER_ID", "ID", "AMOUNT"), [(["ORDER_ID"], "S", "ORDERS", ["ID"])]),
+            (2, "p", "S", "LINES", columns("ORDER_ID", "ID", "AMOUNT"), [to_orders]),
             (3, "p", "S", "NOTES", columns("TEXT"), []),
             (4, "p", "ELSEWHERE", "STUB", columns("ID"), []),
         ],
@@ -124,6 +128,13 @@ def test_a_model_gives_the_expected_number_of_each_kind(spark, tmp_path):
     }
 
 
+def test_references_can_be_checked_from_the_child_alone(awkward_dir, inputs):
+    models = DeclaredModels(inputs["manifests"], inputs["declared_tables"], both_directions=False)
+    both = stated("reference_pairs", awkward_dir)
+    forward = [row for row in rows_of(both) if row[-1] == "forward"]
+    assert rows_of(models.reference_pairs().select(both.column_names)) == forward
+
+
 def test_a_plan_can_be_read_per_dataset_and_explains_its_gaps(spark, small_dir, tmp_path):
     whole = runs.build_check_plan(spark, small_dir, tmp_path)
     plan = StoredPlan(spark, str(tmp_path))
@@ -131,7 +142,8 @@ def test_a_plan_can_be_read_per_dataset_and_explains_its_gaps(spark, small_dir,
     assert orders.count() == whole.where("dataset = 'RETAIL.RAW_ORDERS'").count() > 0
     assert len(orders.inputFiles()) == 1 < len(whole.inputFiles())
     assert orders.first().tst_nom_test and "tst_description" in orders.columns
-    left_out = [row for row in rows_of(stated("screen_testcases", small_dir)) if row[2:] != ("ok", False)]
+    screened = rows_of(stated("screen_testcases", small_dir))
+    left_out = [row for row in screened if row[2:] != ("ok", False)]
     assert rows_of(plan.skipped.read().drop("tst_nom_test")) == left_out
 
 
@@ -139,7 +151,8 @@ def test_publishing_accounts_for_every_report_and_entry(spark, awkward_dir, inpu
     reports.publish_results(spark, awkward_dir, tmp_path)
     accounts = rows_of(stated("load_report_folder", awkward_dir))
     assert rows_of(stored(spark, tmp_path, "report_accounts")) == accounts
-    broken = inputs["scan_reports"].where(F.col("report_id").isin([r[0] for r in accounts if not r[1]]))
+    unreadable = [report_id for report_id, readable, *_ in accounts if not readable]
+    broken = inputs["scan_reports"].where(F.col("report_id").isin(unreadable))
     assert rows_of(stored(spark, tmp_path, "unreadable_reports")) == rows_of(broken)
     nameless = stated("recover_legacy_results", awkward_dir).select([0, 1, 2])
     assert rows_of(stored(spark, tmp_path, "unidentified_entries")) == rows_of(nameless)
@@ -162,7 +175,8 @@ def test_clean_and_quarantined_lines_are_exactly_the_input(spark, awkward_dir, i
 def test_a_cascade_leaves_no_orphan_among_the_accepted(spark, small_dir, tmp_path):
     repairs.cascade_quarantine(spark, small_dir, tmp_path)
     for child, column, parent, parent_column in (retail.REFERENCES[0], retail.REFERENCES[2]):
-        children, parents = (RoutedTable(spark, f"{tmp_path}/{t}").accepted() for t in (child, parent))
+        children = RoutedTable(spark, f"{tmp_path}/{child}").accepted()
+        parents = RoutedTable(spark, f"{tmp_path}/{parent}").accepted()
         assert not children.isEmpty()
         assert children.select(column).dropna().subtract(parents.select(parent_column)).isEmpty()
 
@@ -178,6 +192,18 @@ def test_months_can_be_merged_in_any_order_and_twice(spark, awkward_dir, inputs,
     assert rows_of(latest.keyless.read()) == rows_of(orders.where("o_orderkey IS NULL"))
 
 
+def test_a_merge_leaves_months_without_its_keys_alone(spark, tmp_path):
+    loads = [(1, 1), (2, 2), (2, 3), (3, 3)]
+    rows = [(key, datetime(2025, month, 9)) for key, month in loads]
+    orders = frame(spark, "id int, loaded_at timestamp_ntz", rows)
+    latest = LatestRows(spark, str(tmp_path), ["id"], "loaded_at")
+    latest.merge_month(orders, date(2025, 1, 1))
+    january = set(latest.read().inputFiles())
+    latest.merge_all(orders.where("id > 1"))
+    assert rows_of(latest.read()) == [(*rows[0], 0), (*rows[2], 1), (*rows[3], 0)]
+    assert january and january < set(latest.read().inputFiles())
+
+
 def test_a_day_moves_when_its_verdict_changes(spark, tmp_path):
     def load(day: int, bad: int, good: int):
         rows = [(datetime(2025, 6, day), n < bad) for n in range(bad + good)]
@@ -194,7 +220,8 @@ def test_a_day_moves_when_its_verdict_changes(spark, tmp_path):
 
 def test_many_small_loads_equal_one_full_scan(spark, awkward_dir, inputs, tmp_path, crash_at):
     def apply(month: int) -> None:
-        new = (inputs[t].where(F.month("loaded_at") == month) for t in ("raw_orders", "raw_customer"))
+        in_month = F.month("loaded_at") == month
+        new = (inputs[name].where(in_month) for name in ("raw_orders", "raw_customer"))
         IncrementalScan(spark, str(tmp_path), repairs.ORDER_CHECKS).apply(str(month), *new)
 
     apply(3)
@@ -204,7 +231,8 @@ def test_many_small_loads_equal_one_full_scan(spark, awkward_dir, inputs, tmp_pa
     for month in (1, 2, 3, 5, 6, 7):
         apply(month)
     measures = IncrementalScan(spark, str(tmp_path), repairs.ORDER_CHECKS).measures()
-    full = [row[1:] for row in rows_of(stated("incremental_scan", awkward_dir)) if row[0] == "updated"]
+    stages = rows_of(stated("incremental_scan", awkward_dir))
+    full = [row[1:] for row in stages if row[0] == "updated"]
     assert rows_of(measures.where("load = '7'").drop("load")) == full
 
 

@@ -49,7 +49,8 @@ def test_bounds_separate_later_passes_from_later_failures(spark, small_dir):
 def test_bounds_ignore_flukes_non_numbers_and_later_rows(spark):
     values = [*range(10, 40), 5000, float("nan"), float("inf"), None]
     rows = [("steady", day(n), value, "OK") for n, value in enumerate(values)]
-    rows += [("steady", day(70), -99, "OK"), ("steady", day(50), -99, "KO"), ("rare", day(0), 1, "OK")]
+    rows += [("steady", day(70), -99, "OK"), ("steady", day(50), -99, "KO")]
+    rows += [("rare", day(0), 1, "OK")]
     rows += [("vast", day(n), (-1) ** n * 1.7e308, "OK") for n in range(20)]
     steady, vast = rows_of(learned_bounds(frame(spark, "result_history", rows), JUNE, 20))
     assert steady[:3] == ("steady", 31, 10.0) and 39 <= steady[3] < 100
@@ -65,7 +66,8 @@ def test_failure_risks_cover_every_later_result_and_rank_failures_first(spark, r
                row_number() OVER (PARTITION BY res_id_testcase ORDER BY res_date_execution) - 1
         FROM result_history WHERE res_resultat IN ('OK', 'KO')
         QUALIFY res_date_execution >= '2025-06-01'"""
-    assert rows_of(risks.drop("failure_probability")) == rows_of(database(folder).sql(expected).fetchall())
+    later_results = database(folder).sql(expected).fetchall()
+    assert rows_of(risks.drop("failure_probability")) == rows_of(later_results)
     scored = risks.toArrow().to_pandas()
     assert scored.failure_probability.between(0, 1).all()
     if data == "small_dir":
@@ -84,8 +86,9 @@ def test_a_risk_doesnt_depend_on_its_own_or_later_outcomes(spark, awkward_dir, a
         "res_resultat",
         F.expr(f"if(res_date_execution >= {cut}, reverse(res_resultat), res_resultat)"),
     )
+    up_to_cut = f"res_date_execution <= {cut}"
     original, changed = (
-        rows_of(failure_risks(rows, inputs["testcases"], JUNE).where(f"res_date_execution <= {cut}").drop("failed"))
+        rows_of(failure_risks(rows, inputs["testcases"], JUNE).where(up_to_cut).drop("failed"))
         for rows in (history, rewritten)
     )
     assert original and original == changed
@@ -120,7 +123,9 @@ def test_the_amount_model_isnt_misled_by_unit_errors(spark):
 
 
 def test_suggested_rules_catch_planted_faults_in_new_rows(spark):
-    schema = "state string, code string, price double, sent date, received date, remark string, void int"
+    schema = """
+        state string, code string, price double, sent date, received date, remark string, void int
+    """
 
     def sound(count: int, seed: int) -> list[tuple]:
         draw = random.Random(seed)
@@ -137,17 +142,22 @@ def test_suggested_rules_catch_planted_faults_in_new_rows(spark):
 
     faulty = [("OPEN", "ABx(12)", -3.0, date(9999, 12, 31), date(1900, 1, 1), "")]
     suggested = suggest_rules(frame(spark, schema, sound(1000, 1) + faulty * 10)).collect()
-    assert {row.validation_id: row.invalid_count for row in suggested} == dict.fromkeys(
-        ["allowed_values_state", "pattern_code", "range_price", "range_sent", "range_received", "ordering_sent_received"],
-        10,
-    )
+    assert {row.validation_id: row.invalid_count for row in suggested} == {
+        "allowed_values_state": 10,
+        "pattern_code": 10,
+        "range_price": 10,
+        "range_sent": 10,
+        "range_received": 10,
+        "ordering_sent_received": 10,
+    }
     rules = [Rule(row.validation_id, row.column_name, row.rule_sql) for row in suggested]
     later = rule_violations(frame(spark, schema, sound(1000, 2) + faulty * 3), rules)
     assert {row.invalid_count for row in later.collect()} == {3}
 
 
 def test_suggestions_rediscover_the_standard_rules(spark, small_dir):
-    found = {r.validation_id: r.rule_sql for r in learned.suggest_business_rules(spark, small_dir).collect()}
+    suggested = learned.suggest_business_rules(spark, small_dir)
+    found = dict(suggested.select("validation_id", "rule_sql").collect())
     assert found["allowed_values_o_orderstatus"] == "{column} NOT IN ('F', 'O', 'P')"
     assert found["ordering_l_shipdate_l_receiptdate"] == "{column} > `l_receiptdate`"
     assert found["range_l_quantity"].startswith("{column} <= 0 OR")
@@ -189,12 +199,14 @@ def test_checks_with_a_common_cause_are_grouped(spark, as_if_huge):
 def test_groups_agree_with_comparing_all_pairs(spark, small_dir):
     inputs = retail.tables(spark, small_dir)
     checks = related_failures.state_changes(inputs["result_history"], inputs["testcases"]).collect()
-    group = dict(learned.group_related_failures(spark, small_dir).select("tst_idf", "group_id").collect())
+    grouped = learned.group_related_failures(spark, small_dir)
+    group = dict(grouped.select("tst_idf", "group_id").collect())
     partners = defaultdict(set)
     for a, b in itertools.permutations(checks, 2):
         shared, either = set(a.changes) & set(b.changes), set(a.changes + b.changes)
         same_schema = a.dataset.split(".")[0] == b.dataset.split(".")[0]
-        if same_schema and len(shared) >= max(0.4 * len(either), 2 if a.dataset == b.dataset else 4):
+        needed = max(0.4 * len(either), 2 if a.dataset == b.dataset else 4)
+        if same_schema and len(shared) >= needed:
             partners[a.tst_idf].add(b.tst_idf)
     together = [group[a] == group[b] for a in partners for b in partners[a]]
     assert len(together) > 20 and statistics.mean(together) >= 0.95

@@ -22,7 +22,8 @@ def test_distinct_keys(spark, folder):
     exact = f"""
         SELECT table_name, unnest([strftime(loaded_at, '%Y-%m'), 'all']) AS period, key_text
         FROM ({statement("raw_keys")}) WHERE key_text IS NOT NULL"""
-    counts = f"SELECT table_name, period, count(*), count(DISTINCT key_text) FROM ({exact}) GROUP BY ALL"
+    counts = f"""
+        SELECT table_name, period, count(*), count(DISTINCT key_text) FROM ({exact}) GROUP BY ALL"""
     expected = rows_of(database(folder).sql(counts).fetchall())
     found = rows_of(profiles.approx_uniqueness(spark, folder))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
@@ -73,8 +74,8 @@ def test_quantiles(spark, folder):
     assert len(found) == len(table_of) * len(profiles.PERCENTILES)
     db = database(folder)
     for column, percentile, count, estimate in found:
-        present = f"SELECT {column}::DOUBLE AS v FROM {table_of[column]} WHERE v NOT NULL ORDER BY v"
-        values = [value for (value,) in db.sql(present).fetchall()]
+        present = f"SELECT {column}::DOUBLE AS v FROM {table_of[column]} WHERE v NOT NULL"
+        values = sorted(value for (value,) in db.sql(present).fetchall())
         assert count == len(values) and estimate in values
         assert bisect.bisect_left(values, estimate) <= (percentile / 100 + 0.001) * count + 1
         assert bisect.bisect_right(values, estimate) >= (percentile / 100 - 0.001) * count - 1

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.times import moment
 from tablewarden.operators.relational import number_rows
-from tablewarden.operators.skew import hot_key_test, join_lookup
-from tablewarden.operators.timeline import highest_before, lowest_after, total_before, with_running
+from tablewarden.operators.skew import hot_key_test, join_lookup, narrowed_to
+from tablewarden.operators.timeline import (
+    highest_before,
+    lowest_after,
+    next_row,
+    previous_row,
+    total_before,
+    with_running,
+)
 from tablewarden.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.support import rows_of
 
@@ -42,7 +49,7 @@ def copies(spark):
 
 @pytest.fixture
 def lookup(spark):
-    return spark.range(ROWS // 2).select(F.col("id").cast("int").alias("key"), F.hex("id").alias("name"))
+    return spark.range(ROWS // 2).select(F.col("id").cast("int"), F.hex("id")).toDF("key", "name")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -61,10 +68,26 @@ def test_a_small_lookup_spares_the_rows_any_shuffle(copies, lookup, capsys):
 
 def test_a_lookup_is_weighed_by_its_bytes(settings, copies, spark, capsys):
     settings({BROADCAST_BYTES: 10_000})
-    join_lookup(copies, spark.range(1).select("id", F.lit("x" * 20_000)).toDF("key", "text"), ["key"]).explain()
+    one_wide_row = spark.range(1).select("id", F.lit("x" * 20_000)).toDF("key", "text")
+    join_lookup(copies, one_wide_row, ["key"]).explain()
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_only_rows_from_small_tables_skip_the_precautions(settings, copies, lookup):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    assert hot_key_test(copies, ["key"]) is None
+    assert join_lookup(copies, lookup, ["key"]).inputFiles() == []
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    assert hot_key_test(copies, ["key"]) is not None
+
+
+def test_a_small_load_narrows_a_large_table(settings, spark):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    table = spark.range(ROWS)
+    assert rows_of(narrowed_to(table, spark.range(-2, 2), ["id"])) == [(0,), (1,)]
+    assert narrowed_to(table, spark.range(ROWS // 2), ["id"]) is table
+
+
 def test_even_keys_arent_hot(spark):
     assert hot_key_test(spark.range(ROWS), ["id"]) is None
 
@@ -77,13 +100,28 @@ def test_a_hot_timeline_is_sliced(spark):
     )
     value = F.col("value")
     sliced = with_running(
-        rows, ["key"], ["time"], a=highest_before(value), b=total_before(value), c=lowest_after(value)
+        rows,
+        ["key"],
+        ["time"],
+        highest=highest_before(value),
+        total=total_before(value),
+        lowest=lowest_after(value),
+        previous=previous_row("time", "value"),
+        following=next_row("time", "value"),
     )
     before, after = (
         Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         for order in (F.asc("time"), F.desc("time"))
     )
-    plain = rows.select("*", F.max(value).over(before), F.sum(value).over(before), F.min(value).over(after))
+    row, timeline = F.struct("time", "value"), Window.partitionBy("key").orderBy("time")
+    plain = rows.select(
+        "*",
+        F.max(value).over(before),
+        F.sum(value).over(before),
+        F.min(value).over(after),
+        F.lag(row).over(timeline),
+        F.lead(row).over(timeline),
+    )
     assert rows_of(sliced) == rows_of(plain)
     assert largest_share(sliced) < 0.2 < largest_share(plain)
 

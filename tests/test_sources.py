@@ -32,12 +32,32 @@ def test_a_table_is_its_seed_until_it_changes(table, tmp_path):
 def test_an_upsert_rewrites_only_partitions_that_change(spark, table):
     table.create()
     before, tuesday_files = table.read(), table.read([str(TUESDAY)]).inputFiles()
-    table.upsert(frame(spark, SCHEMA, [(1, MONDAY, None), (3, MONDAY, "c"), SEED[1]]), ["id", "day"])
+    changes = frame(spark, SCHEMA, [(1, MONDAY, None), (3, MONDAY, "c"), SEED[1]])
+    table.upsert(changes, ["id", "day"])
     assert rows_of(table.read()) == [(1, MONDAY, None), SEED[1], (3, MONDAY, "c")]
     assert table.read([str(TUESDAY)]).inputFiles() == tuesday_files
     assert rows_of(before) == SEED
 
 
+def test_an_update_writes_only_the_partitions_of_its_changes(spark, table):
+    table.create()
+    tuesday_files, edited = table.read([str(TUESDAY)]).inputFiles(), (1, MONDAY, "b")
+    table.update(frame(spark, SCHEMA, [edited, SEED[1]]), frame(spark, SCHEMA, [edited]))
+    assert rows_of(table.read()) == [edited, SEED[1]]
+    assert table.read([str(TUESDAY)]).inputFiles() == tuesday_files
+
+
+def test_batches_are_appended_once_also_after_compacting(spark, table):
+    batch = frame(spark, SCHEMA, SEED[:1])
+    for batch_id in (0, 0, 1, 2, 3, 4, 4):
+        table.append(batch, batch_id)
+        assert StoredTable(spark, table.path).version == batch_id + 2
+    table.compact()
+    assert table.append(batch, 4).isEmpty()
+    assert rows_of(table.read()) == SEED[:1] * 5 + SEED
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_changes_without_effect_leave_no_commit(spark, table):
     table.create()
     table.upsert(frame(spark, SCHEMA, SEED), ["id", "day"])
@@ -103,7 +123,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_report_files_hold_their_bodies_unchanged(spark, tmp_path):
     folder = tmp_path / "with space"
-    bodies = {-1: '{"é": 1}\r\n', 2: None, 3: "﻿{}"}
+    bodies = {-1: '{"é": 1}\r\n', 2: None, 3: "\ufeff{}"}
     rows = [(number, datetime(2025, 6, 1), body) for number, body in bodies.items()]
     write_report_files(frame(spark, "scan_reports", rows), str(folder))
     written = {path.name: path.read_bytes().decode() for path in folder.iterdir()}
@@ -123,7 +143,8 @@ def test_a_missing_report_folder_is_named(spark, tmp_path):
 
 
 def test_schemas_become_column_lists_and_models(spark):
-    orders = spark.range(1).select("id", F.lit(None).cast("int").alias("owner", metadata={"comment": "Who"}))
+    owner = F.lit(None).cast("int").alias("owner", metadata={"comment": "Who"})
+    orders = spark.range(1).select("id", owner)
     warehouse = {"S.ORDERS": orders}.get
     assert rows_of(list_columns(spark, warehouse, ["s.orders", "s.nowhere"])) == [
         ("LIVE", "S", "ORDERS", "ID", 1, "bigint", "NO", None),

@@ -1,4 +1,4 @@
-"""Streams fed in shuffled pieces, stopped, and made to crash end up like one pass over everything."""
+"""Streams fed in shuffled pieces, stopped, and made to crash end up like a single pass."""
 
 import random
 import shutil
@@ -79,6 +79,24 @@ def test_pieces_crashes_and_restarts_dont_matter(spark, awkward_dir, tmp_path, m
         assert rows_of(routed) == rows_of(tables(spark, awkward_dir)["raw_orders"])
 
 
+def test_results_in_order_need_no_earlier_ones(spark, awkward_dir, tmp_path, monkeypatch):
+    landing = landing_folder(awkward_dir, tmp_path / "landing", ["result_history"])
+    history = pq.read_table(f"{awkward_dir}/result_history.parquet").sort_by("res_date_execution")
+    read, tables_read = StoredTable.read, set()
+
+    def noted_read(table, *partitions):
+        tables_read.add(Path(table.path).name)
+        return read(table, *partitions)
+
+    monkeypatch.setattr(StoredTable, "read", noted_read)
+    size = len(history) // 5
+    for start in range(0, len(history), size):
+        pq.write_table(history.slice(start, size), f"{landing}/result_history.parquet/{start}")
+        alerts = streams.stream_failure_alerts(spark, landing, tmp_path / "output")
+    assert rows_of(alerts) == rows_of(stated("stream_failure_alerts", awkward_dir))
+    assert (tmp_path / "output" / "result_log").exists() and "result_log" not in tables_read
+
+
 def test_late_results_add_move_clear_and_withdraw_an_alert(spark, tmp_path):
     (tmp_path / "result_history.parquet").mkdir()
     alerts = FailureAlerts(spark, str(tmp_path / "alerts"), streak=3)
