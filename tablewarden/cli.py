@@ -69,7 +69,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     model = inputs["declared_tables"].where(is_own)
     run = QualityRun(
         project=arguments.project,
-        run_time=arguments.run_time or as_utc(datetime.now(UTC)).replace(microsecond=0),
+        run_time=arguments.run_time or _now(),
         store=ControlStore(spark, arguments.store or arguments.inputs, seeds),
         manifests=inputs["manifests"],
         declared_tables=model,
@@ -80,19 +80,29 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     )
     print(f"Run of {run.project} at {run.run_time.isoformat()}, kept in {run.folder}")
     try:
-        results = run.execute(Stage(arguments.stop_after), arguments.redo)
+        run.execute(Stage(arguments.stop_after), arguments.redo)
     except LegacyFallbackRefused as refusal:
         print(refusal)
         return CANNOT_RUN
-    if Stage(arguments.stop_after) is not Stage.GENERATE:
-        blockers = run.plan.skipped.read().where(F.col("verdict").isin(*BLOCKING_VERDICTS))
-        if not blockers.isEmpty():
-            print("Nothing was checked, because these testcases block the project:")
-            blockers.select("tst_idf", "tst_nom_test", "verdict").show(truncate=False)
-            return CANNOT_RUN
-    counts = dict(results.groupBy("res_resultat").count().collect())
+    if unmatched := run.unmatched.read().count():
+        print(f"{unmatched} rule targets match no declared column; see {run.unmatched.path}")
+    if Stage(arguments.stop_after) is Stage.GENERATE:
+        return DONE
+    return _sum_up(run, arguments.strict)
+
+
+def _sum_up(run: QualityRun, strict: bool) -> int:
+    skipped = run.plan.skipped.read()
+    blockers = skipped.where(F.col("verdict").isin(*BLOCKING_VERDICTS))
+    if not blockers.isEmpty():
+        print("Nothing was checked, because these testcases block the project:")
+        blockers.select("tst_idf", "tst_nom_test", "verdict").show(truncate=False)
+        return CANNOT_RUN
+    if count := skipped.count():
+        print(f"{count} testcases were skipped; see {run.plan.skipped.path}")
+    counts = dict(run.checked().groupBy("res_resultat").count().collect())
     print(", ".join(f"{counts.get(outcome, 0)} {outcome}" for outcome in OUTCOMES))
-    return CHECKS_FAILED if arguments.strict and counts.keys() & {KO, ERROR} else DONE
+    return CHECKS_FAILED if strict and counts.keys() & {KO, ERROR} else DONE
 
 
 def _column_list(inputs: TableFolder, model: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -115,13 +125,13 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     query = all_queries()[arguments.name]
     accepted = inspect.signature(query).parameters
-    given = {name: getattr(arguments, name) for name in ("output", "project", "run_time")}
-    options = {name: value for name, value in given.items() if value is not None}
-    if "run_time" in options and "today" in accepted:
-        options["today"] = options.pop("run_time").date()
+    run_time = arguments.run_time or _now()
+    times = {"run_time": run_time, "today": run_time.date()}
+    options = {name: value for name in ("output", "project") if (value := getattr(arguments, name))}
     if surplus := options.keys() - accepted:
         print(f"{arguments.name} doesn't take {', '.join(sorted(surplus))}")
         return CANNOT_RUN
+    options |= {name: value for name, value in times.items() if name in accepted}
     result = query(spark, arguments.data, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -130,6 +140,10 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return DONE
 
 
+def _now() -> datetime:
+    return as_utc(datetime.now(UTC)).replace(microsecond=0)
+
+
 def _parser() -> argparse.ArgumentParser:
     def utc_time(text: str) -> datetime:
         return as_utc(datetime.fromisoformat(text))
@@ -176,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder with the input tables")
     query.add_argument("--output", help="folder for what a job stores; else it is discarded")
     query.add_argument("--project")
-    query.add_argument("--run-time", type=utc_time)
+    query.add_argument("--run-time", type=utc_time, help="the moment to run for; by default now")
     query.add_argument("--save", help="write the result to this new Parquet folder")
     query.add_argument("--show", type=int, default=20, help="rows to print if it isn't saved")
 

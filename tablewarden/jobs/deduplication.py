@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.times import moment, month_of
 from tablewarden.operators.checks import is_complete
+from tablewarden.operators.relational import union_all
+from tablewarden.operators.skew import join_lookup
 from tablewarden.session import in_parallel
+from tablewarden.sources.scratch import materialize_measured
 from tablewarden.sources.stored import StoredTable
 
 _TALLY = "rows_by_month"
@@ -64,26 +67,42 @@ class LatestRows:
         return self._table.read().withColumn("dropped_rows", seen - 1).drop(_TALLY)
 
     def _upsert(self, rows: DataFrame, month: date) -> None:
-        # Structs compare field by field, nulls lowest, so the greatest one is the row to keep.
-        rest = [name for name in rows.columns if name not in self._order + self._key]
-        whole_row = F.struct(*self._order, *rest)
-        merged = rows.groupBy(*self._key).agg(
-            F.max(whole_row).alias("_row"), F.create_map(F.lit(month), F.count("*")).alias(_TALLY)
+        """Most keys have one row, which is only copied; whole rows are shuffled for the others."""
+        new = rows.withColumn(_TALLY, F.lit(None).cast("map<date, bigint>"))
+        if self._table.version == 0:
+            self._table.schema = new.schema
+        contested = self._contested_keys(new.unionByName(self._table.read()))
+        contested, measured = materialize_measured(contested, months=F.collect_set("_stored_in"))
+        touched = {each.isoformat() for each in (month, *measured["months"])}
+        candidates = new.unionByName(self._table.read(touched))
+        candidates = join_lookup(candidates, contested.drop("_stored_in"), self._key, "left")
+        alone = candidates.where(F.col("_is_contested").isNull()).withColumn(
+            _TALLY, F.coalesce(_TALLY, F.create_map(F.lit(month), F.lit(1)))
         )
-        touched = {month.isoformat()}
-        if self._table.version:
-            keys = rows.select(*self._key).distinct()
-            rivals = self._table.read().join(keys, self._key, "left_semi")
-            touched.update(self._table.partitions_of(rivals))
-            stored = self._table.read(touched).select(
-                *self._key, whole_row.alias("_old_row"), F.col(_TALLY).alias("_old_tally")
-            )
-            updated = F.map_zip_with("_old_tally", _TALLY, lambda _, old, new: F.coalesce(new, old))
-            merged = merged.join(stored, self._key, "full").withColumns(
-                {
-                    "_row": F.greatest("_row", "_old_row"),
-                    _TALLY: F.coalesce(updated, _TALLY, "_old_tally"),
-                }
+        winners = self._winners(candidates.where("_is_contested"), month)
+        self._table.replace(union_all([alone, winners]).select(*new.columns), touched)
+
+    def _contested_keys(self, candidates: DataFrame) -> DataFrame:
+        """The keys that a new row shares with another, and the month that each is stored in."""
+        is_new = F.col(_TALLY).isNull()
+        return (
+            candidates.groupBy(*self._key)
+            .agg(
+                (F.bool_or(is_new) & (F.count("*") > 1)).alias("_is_contested"),
+                F.max(F.when(~is_new, month_of(self._load_time))).alias("_stored_in"),
             )
-        survivors = merged.select(*self._key, "_row.*", _TALLY).select(*rows.columns, _TALLY)
-        self._table.replace(survivors, touched)
+            .where("_is_contested")
+        )
+
+    def _winners(self, candidates: DataFrame, month: date) -> DataFrame:
+        # Structs compare field by field, nulls lowest, so the greatest one is the row to keep.
+        rest = candidates.drop(*self._key, *self._order, _TALLY).columns
+        latest = F.max(F.struct(*self._order, *rest))
+        stored = F.first(_TALLY, ignorenulls=True)
+        counted = F.create_map(F.lit(month), F.count_if(F.col(_TALLY).isNull()))
+        tally = F.map_zip_with(stored, counted, lambda _, old, new: F.coalesce(new, old))
+        return (
+            candidates.groupBy(*self._key)
+            .agg(latest.alias("_row"), F.coalesce(tally, counted).alias(_TALLY))
+            .select(*self._key, "_row.*", _TALLY)
+        )

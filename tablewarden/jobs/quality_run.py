@@ -61,6 +61,11 @@ class QualityRun:
         project = quote(self.project, safe="")
         return f"{self.store.path}/runs/{as_utc(self.run_time):%Y%m%dT%H%M%S.%f}-{project}"
 
+    @property
+    def unmatched(self) -> StoredTable:
+        """The rule targets that match no declared column."""
+        return StoredTable(self.store.spark, f"{self.folder}/unmatched_rule_targets")
+
     @property
     def plan(self) -> StoredPlan:
         return StoredPlan(self.store.spark, self.folder)
@@ -93,10 +98,14 @@ class QualityRun:
         return self.results()
 
     def results(self) -> DataFrame:
-        """The stored history rows with this run's execution time."""
+        """The stored history rows with this run's execution time, whatever their project."""
         day = self.store.history.read([as_utc(self.run_time).date().isoformat()])
         return day.where(F.col("res_date_execution") == moment(self.run_time))
 
+    def checked(self) -> DataFrame:
+        """This run's planned checks, each with its stored result."""
+        return self.plan.checks().join(self.results(), F.col("tst_idf") == F.col("res_id_testcase"))
+
     def _own(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("project_name") == self.project)
 
@@ -105,10 +114,9 @@ class QualityRun:
         models = DeclaredModels(
             self._own(self.manifests), self._own(self.declared_tables), self.both_directions
         )
-        unmatched = StoredTable(store.spark, f"{self.folder}/unmatched_rule_targets")
         in_parallel(
             store.spark,
-            lambda: generate(store, models, self.run_time, unmatched),
+            lambda: generate(store, models, self.run_time, self.unmatched),
             store.history.create,
         )
 

@@ -69,7 +69,7 @@ def total_mismatch(children: DataFrame, parents: DataFrame, tolerance: Decimal)
 
     Each side is reduced on its own first, so repeated parents never multiply children.
     """
-    sums = children.toDF("key", "amount").dropna().groupBy("key").agg(F.sum("amount").alias("sum"))
+    sums = children.toDF("key", "amount").groupBy("key").agg(F.sum("amount").alias("sum")).dropna()
     stated = parents.toDF("key", "amount").dropna().groupBy("key", "amount").count()
     differs = F.abs(F.col("amount") - F.col("sum")) > F.lit(tolerance)
     return join_lookup(stated, sums, ["key"]).agg(

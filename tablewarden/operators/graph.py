@@ -1,13 +1,16 @@
-"""Graph algorithms over edges (`child`, `parent`) and nodes (`node`).
+"""Graph algorithms over edges (`child`, `parent`) and nodes (`node`), which are named by text.
 
 Reference chains can be long, so the loops here double the distance they cover, or shrink the graph
 by a constant share, in each pass. None has a depth limit. Each pass is written to the shared
-folder, which keeps plans short and lets the work survive the loss of executors.
+folder, which keeps plans short and lets the work survive the loss of executors. It also means
+that joins run between plain scans, where adaptive execution can split the rows of a hub node.
 """
 
 import functools
 import itertools
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +56,6 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         )
 
 
-def mutual_paths(paths: DataFrame) -> DataFrame:
-    """The paths whose parent also reaches their child."""
-    back = paths.select(F.col("parent").alias("child"), F.col("child").alias("parent"))
-    return paths.join(back, EDGE, "left_semi")
-
-
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with its `component`: the smallest node linked to it, direction ignored.
 
@@ -68,8 +65,8 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     merges = []
     for step in itertools.count():
-        edges, measured = materialize_measured(_undirected(edges), size=F.count("*"))
-        if not measured["size"]:
+        edges, size = _counted(_undirected(edges))
+        if not size:
             break
         merges.append(_merge_neighbours(edges, step))
         edges = _relabel_edges(edges, merges[-1])
@@ -103,7 +100,7 @@ def cycle_groups(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
         settled.append(_named_groups(pivots.where(is_settled), "above"))
         child, parent = (pivots.where(~is_settled).toDF(end, "above", "below") for end in EDGE)
         edges = edges.join(child, "child").join(parent, parent.columns, "left_semi")
-    rest = mutual_paths(shortest_paths(edges)).groupBy(F.col("child").alias("node"))
+    rest = _mutual_paths(shortest_paths(edges)).groupBy(F.col("child").alias("node"))
     return union_all([*settled, rest.agg(F.min(F.least(*EDGE)).alias("label"))])
 
 
@@ -114,8 +111,8 @@ def depths(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     `reach` become right up to `reach + span` by one join with it. The span doubles in every pass,
     except where a dense graph would make the pairs many more than the edges; then it stays.
     """
-    strides, measured = materialize_measured(_proper(edges), size=F.count("*"))
-    affordable = max(few_edges**2, _STRIDES_PER_EDGE * measured["size"])
+    strides, size = _counted(_proper(edges))
+    affordable = max(few_edges**2, _STRIDES_PER_EDGE * size)
     known = strides.select(F.col("child").alias("node"), F.lit(1).alias("depth")).distinct()
     span = reach = 1
 
@@ -125,13 +122,15 @@ def depths(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
         deepest = offers.groupBy("node").agg(F.max("depth").alias("depth"))
         return materialize_measured(deepest, deepest=F.max("depth"))
 
-    def doubled() -> DataFrame | None:
+    def chained_pairs() -> int:
         meetings = rows_per_value(both_ends(strides, "child", strides, "parent"))
-        size = meetings.agg(total(F.col("child_rows") * F.col("parent_rows"))).first()[0]
-        if size > affordable:
+        return meetings.agg(total(F.col("child_rows") * F.col("parent_rows"))).first()[0]
+
+    def doubled() -> tuple[DataFrame, int] | None:
+        if size**2 > affordable and chained_pairs() > affordable:
             return None
         chained = strides.toDF("child", "via").join(strides.toDF("via", "parent"), "via")
-        return materialize(_proper(chained))
+        return _counted(_proper(chained))
 
     while True:
         (known, measured), longer = in_parallel(edges.sparkSession, deepened, doubled)
@@ -139,24 +138,60 @@ def depths(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
         if measured["deepest"] != reach:
             return known
         if longer is not None:
-            strides, span = longer, span * 2
+            (strides, size), span = longer, span * 2
 
 
 def waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with its cycle `group_id`, `in_cycle`, and the `wave` after all its parents."""
-    groups = materialize(cycle_groups(edges))
-    self_referring = edges.where(F.col("child") == F.col("parent")).select("child")
-    cyclic = groups.select("node").union(self_referring).distinct()
-    levels = depths(_relabel_edges(edges, groups)).toDF("group_id", "wave")
-    grouped = _relabel(nodes.withColumn("group_id", F.col("node")), "group_id", groups)
+    members, links = _condensed(nodes, edges)
+    levels = depths(links).toDF("group_id", "wave")
+    cyclic = links.where(F.col("child") == F.col("parent")).select(
+        F.col("child").alias("group_id"), F.lit(True).alias("in_cycle")
+    )
+    groups = (
+        union_all([levels, cyclic])
+        .groupBy("group_id")
+        .agg(F.max("in_cycle").alias("in_cycle"), F.max("wave").alias("wave"))
+    )
     return (
-        join_lookup(grouped, levels, ["group_id"], "left")
-        .join(cyclic.withColumn("in_cycle", F.lit(True)), "node", "left")
-        .select("node", "group_id", "in_cycle", "wave")
+        join_lookup(members, groups, ["group_id"], "left")
+        .select("node", *groups.columns)
         .fillna({"in_cycle": False, "wave": 0})
     )
 
 
+def relatives(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `node` with its numbers of `ancestors` and `descendants`, and whether it `is_top`.
+
+    A top node has no ancestor outside its own cycle. Paths are listed between cycle groups and
+    weighted by their sizes, so the members of a large cycle are never paired with each other.
+    """
+    members, links = _condensed(nodes, edges)
+    paths = shortest_paths(links)
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("size"))
+
+    def reached(own: str, other: str, name: str) -> DataFrame:
+        weighted = join_lookup(paths, sizes.toDF(other, name), [other])
+        return weighted.select(F.col(own).alias("group_id"), name)
+
+    fellows = total("size") - 1
+    groups = (
+        union_all([sizes, reached("child", "parent", "above"), reached("parent", "child", "below")])
+        .groupBy("group_id")
+        .agg(
+            (total("above") + fellows).alias("ancestors"),
+            (total("below") + fellows).alias("descendants"),
+            (total("above") == 0).alias("is_top"),
+        )
+    )
+    return join_lookup(members, groups, ["group_id"]).drop("group_id")
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    rows, measured = materialize_measured(rows, size=F.count("*"))
+    return rows, measured["size"]
+
+
 def _proper(edges: DataFrame) -> DataFrame:
     return edges.select(*EDGE).where(F.col("child") != F.col("parent")).distinct()
 
@@ -165,24 +200,51 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return _proper(edges.select(F.greatest(*EDGE).alias("child"), F.least(*EDGE).alias("parent")))
 
 
+def _mutual_paths(paths: DataFrame) -> DataFrame:
+    """The paths whose parent also reaches their child."""
+    back = paths.select(F.col("parent").alias("child"), F.col("child").alias("parent"))
+    return paths.join(back, EDGE, "left_semi")
+
+
+def _condensed(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `node` with its `group_id`, and the edges between the groups, which form no cycle."""
+    groups = materialize(cycle_groups(edges))
+    members = _relabel(nodes.withColumn("group_id", F.col("node")), "group_id", groups)
+    return materialize(members), _relabel_edges(edges, groups)
+
+
 def _ranked(node: str, seed: int) -> Column:
     """A node with a pseudo-random rank in front, to compare nodes by."""
     return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("label"))
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """A `label` for every node: its lowest neighbour or that one's lowest, whichever is lower.
+    """A `label` for every node: the lowest-hashed node that any one batch of edges links it to.
 
-    All leaves of a star choose its centre, so a star collapses in one pass wherever its lowest
-    node happens to be.
+    Edges are sorted first, because linked nodes tend to have similar names. A task never holds
+    more than one Arrow batch, however large a component is.
     """
-    directions = ({"node": F.col(a), "choice": _ranked(b, seed)} for a, b in (EDGE, EDGE[::-1]))
-    choices = materialize(
-        edges.select(as_rows(directions)).groupBy("node").agg(F.min("choice").alias("choice"))
-    )
-    chosen = choices.withColumn("chosen", F.col("choice.label"))
-    onward = join_lookup(chosen, choices.toDF("chosen", "next_choice"), ["chosen"])
-    return materialize(onward.select("node", F.least("choice", "next_choice").label.alias("label")))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def root(node: tuple) -> tuple:
+            while leaders.setdefault(node, node) != node:
+                leaders[node] = leaders[leaders[node]]
+                node = leaders[node]
+            return node
+
+        for batch in batches:
+            leaders = {}
+            for edge in batch.to_pylist():
+                low, high = sorted(root((end["rank"], end["label"])) for end in edge.values())
+                leaders[high] = low
+            labels = [{"node": node[1], "choice": root(node)} for node in leaders]
+            ranked = batch.schema.types[0]
+            layout = pa.schema({"node": ranked["label"].type, "choice": ranked})
+            yield pa.RecordBatch.from_pylist(labels, layout)
+
+    ends = edges.orderBy("child").select(*(_ranked(end, seed).alias(end) for end in EDGE))
+    choices = ends.mapInArrow(contract, "node string, choice struct<rank: bigint, label: string>")
+    return materialize(choices.groupBy("node").agg(F.min("choice").label.alias("label")))
 
 
 def _named_groups(members: DataFrame, pivot: str) -> DataFrame:
@@ -193,16 +255,16 @@ def _named_groups(members: DataFrame, pivot: str) -> DataFrame:
 
 def _trimmed(edges: DataFrame, few_edges: int) -> tuple[DataFrame, int]:
     """The edges and their number, less the nodes that plainly lack a parent or a child."""
-    edges, measured = materialize_measured(_proper(edges), size=F.count("*"))
-    while (size := measured["size"]) > few_edges:
-        children, parents = (edges.select(end) for end in EDGE)
+    edges, size = _counted(_proper(edges))
+    while (size_before := size) > few_edges:
+        children, parents = (edges.select(end).distinct() for end in EDGE)
         inner = children.intersect(parents)
         for end in EDGE:
-            edges = edges.join(inner.toDF(end), end, "left_semi")
-        edges, measured = materialize_measured(edges.select(*EDGE), size=F.count("*"))
-        if measured["size"] > size * _WORTH_TRIMMING:
+            edges = join_lookup(edges, inner.toDF(end), [end], "left_semi")
+        edges, size = _counted(edges.select(*EDGE))
+        if size > size_before * _WORTH_TRIMMING:
             break
-    return edges, measured["size"]
+    return edges, size
 
 
 def _lowest_reached(edges: DataFrame, seed: int) -> DataFrame:

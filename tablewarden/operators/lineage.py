@@ -48,21 +48,11 @@ def root_causes(references: DataFrame, history: DataFrame, testcases: DataFrame)
         final_verdicts(history)
         .where("failed")
         .join(testcases, "tst_idf")
-        .groupBy(squeeze("tst_table_cible").alias("dataset"))
+        .groupBy(squeeze("tst_table_cible").alias("node"))
         .agg(F.count("*").alias("failing_checks"))
     )
     for end in graph.EDGE:
-        references = references.join(failing.select(F.col("dataset").alias(end)), end, "left_semi")
-    paths = graph.shortest_paths(references)
-    counts = {
-        "upstream_count": paths.groupBy("child"),
-        "downstream_count": paths.groupBy("parent"),
-        "cycle_count": graph.mutual_paths(paths).groupBy("child"),
-    }
-    for name, grouped in counts.items():
-        failing = failing.join(grouped.count().toDF("dataset", name), "dataset", "left")
-    return (
-        failing.fillna(0, list(counts))
-        .withColumn("is_root", F.col("upstream_count") == F.col("cycle_count"))
-        .drop("cycle_count")
+        references = join_lookup(references, failing.select("node").toDF(end), [end], "left_semi")
+    return graph.relatives(failing, references).toDF(
+        "dataset", "failing_checks", "upstream_count", "downstream_count", "is_root"
     )

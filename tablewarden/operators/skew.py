@@ -58,17 +58,20 @@ def join_lookup(
     if is_small(rows):
         return rows.join(lookup, keys, how)
     lookup, measured = materialize_measured(lookup, size=F.sum(_row_bytes(lookup.schema)))
-    if (measured["size"] or 0) <= tuning(spark, BROADCAST_BYTES):
+    size, limit = measured["size"] or 0, tuning(spark, BROADCAST_BYTES)
+    if size <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
+    # If each task's share of the lookup is within the limit, hashing it spares the rows a sort.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if size <= limit * tasks else "merge"
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
-        return rows.join(lookup, keys, how)
+        return rows.join(lookup.hint(strategy), keys, how)
     # Salting by input partition also parts exact copies, and is the same when a task is retried.
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(every_salt))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -117,7 +117,10 @@ class DeclaredModels:
             .withColumn("column_name", F.explode("own_cols"))
             .select("*", F.posexplode("ref_cols").alias("ref_column_pos", "ref_column"))
         )
-        pairs = ends.join(self.columns, ["project_name", "dataset", "column_name"]).select(
+        # A much-used parent column is a hot key among the ends.
+        key = ["project_name", "dataset", "column_name"]
+        columns = self.columns.select(*key, *_TABLE_NAMES, "table_no", "ordinal")
+        pairs = join_lookup(ends, columns, key).select(
             "table_no",
             "column_name",
             "ref_dataset",

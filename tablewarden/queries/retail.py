@@ -148,7 +148,8 @@ def tables(spark: SparkSession, data_dir: str) -> TableFolder:
 
 
 def warehouse(folder: TableFolder, project: str) -> Warehouse:
-    return folder_warehouse(folder.spark, folder.path, project, PROJECT_TABLES.get(project, ()))
+    """The folder's tables, as the schema that is named after the project."""
+    return folder_warehouse(folder.spark, folder.path, project, PROJECT_TABLES.get(project))
 
 
 def month_before(day: date) -> date:

@@ -44,7 +44,8 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per report file: `report_id`, `received_at`, `body` and `file_name`.
 
     A file counts as received when it was last modified. If its name isn't a number, its id is a
-    hash of the name. A file that isn't UTF-8 has a null body.
+    hash of the name and that time, so a scanner may use one name for all its reports. A file that
+    isn't UTF-8 has a null body.
     """
     if not files.is_folder(spark, folder):
         raise FileNotFoundError(f"The scan report folder {folder} doesn't exist")
@@ -64,7 +65,7 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     return filled.unionByName(empty.withColumn("body", F.lit(""))).select(
-        _report_id(F.col("file_name")).alias("report_id"),
+        _report_id(F.col("file_name"), F.col("modified")).alias("report_id"),
         from_epoch(F.col("modified").cast("decimal(18,0)") / 1000).alias("received_at"),
         "body",
         "file_name",
@@ -87,9 +88,9 @@ def _listing(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     return spark.createDataFrame(pa.table(columns)), sum(info.size for info in reports)
 
 
-def _report_id(file_name: Column) -> Column:
+def _report_id(file_name: Column, modified: Column) -> Column:
     number = captured(file_name, r"\A(0|-?[1-9][0-9]*)\.json\z").try_cast("bigint")
-    return F.coalesce(number, F.xxhash64(file_name))
+    return F.coalesce(number, F.xxhash64(file_name, modified))
 
 
 def _arrow_uri(spark: SparkSession, path: str) -> str:

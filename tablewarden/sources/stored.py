@@ -169,9 +169,15 @@ class StoredTable:
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that appends have scattered over more than `max_folders`."""
-        folders = self._current().folders
-        if scattered := [name for name in folders if len(folders[name]) > max_folders]:
-            self.replace(self.read(scattered), scattered)
+        base = self._current()
+        gathered = {}
+        for name, paths in base.folders.items():
+            if len(paths) > max_folders:
+                folder = uuid.uuid4().hex
+                self.read([name]).hint("rebalance").write.parquet(f"{self.path}/data/{folder}")
+                gathered[name] = [folder]
+        if gathered:
+            self._commit(base, self.read([]), base.folders | gathered, batch_id=None)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to remove between runs."""

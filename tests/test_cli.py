@@ -1,4 +1,5 @@
 import json
+import os
 
 import pytest
 
@@ -46,6 +47,15 @@ def test_a_run_feeds_the_reports(spark, project, tmp_path, capsys):
     assert cli.main([*status, "--project", "shop"]) == cli.CANNOT_RUN
 
 
+def test_results_of_other_projects_at_the_same_time_dont_count(project, tmp_path, capsys):
+    other = {"res_id_testcase": "x", "res_date_execution": "2026-01-05T08:00:00"}
+    (tmp_path / "result_history.json").write_text(json.dumps({**other, "res_resultat": "ERROR"}))
+    assert project(rule={**RULE, "column_name": "GONE"}) == cli.DONE
+    printed = capsys.readouterr().out
+    assert "1 rule targets match no declared column" in printed
+    assert "1 OK, 2 KO, 0 NOT_EVALUATED, 0 ERROR" in printed
+
+
 def test_a_null_bound_stops_the_run(project, capsys):
     assert project(rule={**RULE, "has_max": True}) == cli.CANNOT_RUN
     assert "null_bound" in capsys.readouterr().out
@@ -63,6 +73,15 @@ def test_report_files_are_published(spark, tmp_path):
     assert (row.res_id_testcase, row.res_valeur_mesuree, row.res_resultat) == ("TC_1", 4.0, "KO")
 
 
+def test_a_reused_file_name_is_a_new_delivery(spark, tmp_path):
+    report, store = tmp_path / "results.json", str(tmp_path / "store")
+    for modified in (1_750_000_000, 1_750_086_400):
+        report.write_text('{"checks": []}')
+        os.utime(report, (modified, modified))
+        cli.main(["publish", str(tmp_path), "--store", store])
+    assert TableFolder(spark, store)["report_accounts"].count() == 2
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == cli.DONE
     assert "quality_scorecard" in capsys.readouterr().out

@@ -69,7 +69,9 @@ def test_shortest_paths(spark, edges):
     assert rows_of(graph.shortest_paths(frames(spark, edges)[1])) == rows_of(expected)
 
 
-def test_components(spark, edges):
+@pytest.mark.parametrize("edges_per_batch", [4, 10_000])
+def test_components(spark, settings, edges, edges_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     linked = distances(edges + [edge[::-1] for edge in edges])
     expected = [(node, min(others)) for node, others in linked.items()]
     assert rows_of(graph.components(*frames(spark, edges))) == rows_of(expected)
@@ -85,6 +87,20 @@ def test_waves(spark, edges):
     assert rows_of(graph.waves(*frames(spark, edges))) == rows_of(expected)
 
 
+def test_relatives(spark, edges):
+    reach, members = distances(edges), groups(edges)
+    expected = [
+        (
+            node,
+            len(above) - 1,
+            sum(node in other for other in reach.values()) - 1,
+            above.keys() == members[node],
+        )
+        for node, above in reach.items()
+    ]
+    assert rows_of(graph.relatives(*frames(spark, edges))) == rows_of(expected)
+
+
 def test_cycle_groups_without_listing_paths(spark, edges):
     expected = [(node, min(group)) for node, group in groups(edges).items() if len(group) > 1]
     assert rows_of(graph.cycle_groups(frames(spark, edges)[1], few_edges=0)) == rows_of(expected)

@@ -53,9 +53,12 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_large_lookup_is_joined_with_salt(settings, copies, lookup, how):
-    settings({BROADCAST_BYTES: 1000})
+@pytest.mark.parametrize(("limit", "join"), [(1000, "SortMergeJoin"), (50_000, "ShuffledHashJoin")])
+def test_a_large_lookup_is_joined_with_salt(settings, copies, lookup, capsys, how, limit, join):
+    settings({BROADCAST_BYTES: limit})
     joined = join_lookup(copies, lookup, ["key"], how)
+    joined.explain()
+    assert join in capsys.readouterr().out
     assert rows_of(joined) == rows_of(copies.join(lookup, "key", how))
     assert largest_share(joined) < 0.2 < largest_share(copies.join(lookup, "key", how))
 

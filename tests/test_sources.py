@@ -52,7 +52,8 @@ def test_batches_are_appended_once_also_after_compacting(spark, table):
     for batch_id in (0, 0, 1, 2, 3, 4, 4):
         table.append(batch, batch_id)
         assert StoredTable(spark, table.path).version == batch_id + 2
-    table.compact()
+    StoredTable(spark, table.path).compact()
+    assert table.partitions() == [str(MONDAY), str(TUESDAY)]
     assert table.append(batch, 4).isEmpty()
     assert rows_of(table.read()) == SEED[:1] * 5 + SEED
     assert len(table.read().inputFiles()) == 2
