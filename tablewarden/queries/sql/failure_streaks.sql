@@ -1,5 +1,5 @@
 WITH numbered AS (
-    SELECT *, count(*) FILTER (res_resultat = 'OK') OVER timeline AS passes_so_far,
+    SELECT *, sum((res_resultat = 'OK')::INT) OVER timeline AS passes_so_far,
            lead(res_date_execution) OVER timeline AS next_run_at
     FROM result_history
     WHERE res_resultat IN ('OK', 'KO')
