@@ -85,6 +85,7 @@ class LoadGate:
                 "outcome", F.when(within_bounds, OK).otherwise(KO)
             )
         )
+        # One row per calendar day.
         outcomes = dict(verdicts.select("load_date", "outcome").collect())
         judged_days = {load_date.isoformat() for load_date in outcomes}
         passes = self._day.isin([load_date for load_date in outcomes if outcomes[load_date] == OK])

@@ -1,9 +1,11 @@
 """Holding the declared models, the warehouse's column list and the control tables to each other."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewarden.functions.names import column_list, tidy_dataset
 from tablewarden.functions.outcomes import judge, ratio
@@ -21,8 +23,12 @@ from tablewarden.operators.history import OUTCOME, TESTCASE, TIME, VALUE
 from tablewarden.operators.relational import as_rows, first_per_key, union_all
 from tablewarden.operators.skew import join_lookup
 from tablewarden.sources.scratch import materialize
+from tablewarden.sources.stored import empty_table
 
 _COLUMN = ["dataset", "column_name"]
+_LENGTHS = """
+    table_name string, column_name string, declared_length int, max_length int, invalid_count bigint
+"""
 
 
 def drift(declared_columns: DataFrame, warehouse_columns: DataFrame) -> DataFrame:
@@ -105,47 +111,26 @@ def overlong_values(declared_tables: DataFrame, tables: Mapping[str, DataFrame])
     """Per text column declared as varchar(n): its longest value and the rows longer than n.
 
     Names are matched without regard to case, and of several declarations the strictest counts.
-    The tables are reduced to counts per length first, which then meet the declared lengths.
     """
     text_columns = {
-        name: [column for column, kind in table.dtypes if kind == "string"]
+        (name.lower(), column.lower()): column
         for name, table in tables.items()
+        for column, kind in table.dtypes
+        if kind == "string"
     }
-    places = [(name, column) for name, columns in text_columns.items() for column in columns]
-    lengths = union_all(
-        tables[name].select(
-            as_rows(
-                {"place": places.index((name, column)) + 1, "length": F.length(quoted(column))}
-                for column in columns
-            )
-        )
-        for name, columns in text_columns.items()
-        if columns
-    )
-    names = [F.lower("table_name").alias("table_name"), F.lower("column_name").alias("column_name")]
-    known = F.lit([[name.lower(), column.lower()] for name, column in places])
-    varchar = captured(F.lower(without_spaces("data_type")), r"\Avarchar\((\d+)\)\z")
-    # At most one row per text column of the tables, however large the model is.
-    limits = (
-        declared_tables.select("table_name", F.inline("cols"))
-        .groupBy(*names)
-        .agg(F.min(varchar.try_cast("int")).alias("declared_length"))
-        .withColumn("place", F.array_position(known, F.array("table_name", "column_name")))
-        .where((F.col("place") > 0) & F.col("declared_length").isNotNull())
-    )
-    too_long = F.when(F.col("length") > F.col("declared_length"), F.col("count"))
-    sizes = lengths.groupBy("place", "length").count()
-    measured = (
-        sizes.join(F.broadcast(limits), "place")
-        .groupBy("place")
-        .agg(F.max("length").alias("max_length"), F.sum(too_long).alias("invalid_count"))
-    )
-    return (
-        limits.join(F.broadcast(measured), "place", "left")
-        .drop("place")
-        .fillna({"invalid_count": 0})
-        .withColumn("outcome", judge(F.col("invalid_count")))
-    )
+    layout = StructType.fromDDL(_LENGTHS)
+    measures = defaultdict(list)
+    for name, column, limit in _declared_lengths(declared_tables, text_columns):
+        length = F.length(quoted(text_columns[name, column]))
+        values = (name, column, limit, F.max(length), F.count_if(length > limit))
+        measures[name].append(dict(zip(layout.names, values)))
+    results = [
+        table.agg(as_rows(measures[name.lower()]))
+        for name, table in tables.items()
+        if name.lower() in measures
+    ]
+    rows = union_all([empty_table(declared_tables.sparkSession, layout), *results])
+    return rows.withColumn("outcome", judge(F.col("invalid_count")))
 
 
 def audit(
@@ -188,6 +173,21 @@ def audit(
     return union_all([on_testcases, on_results, on_late])
 
 
+def _declared_lengths(declared_tables: DataFrame, places: Iterable[tuple[str, str]]) -> list[Row]:
+    """(table, column, length) for those of the lower-cased places that are declared varchar(n)."""
+    names = [F.lower("table_name"), F.lower("column_name")]
+    varchar = captured(F.lower(without_spaces("data_type")), r"\Avarchar\((\d+)\)\z")
+    wanted = F.lit([list(place) for place in places]).cast("array<array<string>>")
+    return (
+        declared_tables.select("table_name", F.inline("cols"))
+        .where(F.array_contains(wanted, F.array(*names)))
+        .groupBy(*names)
+        .agg(F.min(varchar.try_cast("int")).alias("length"))
+        .where(F.col("length").isNotNull())
+        .collect()
+    )
+
+
 def _findings(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     records = (
         {"finding": name, "testcase_id": F.col("tst_idf"), "row_count": count.cast("bigint")}

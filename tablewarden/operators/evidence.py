@@ -72,6 +72,7 @@ def violation_samples(
         .select(F.explode(broken).alias("rule_id"), *key, load_time)
         .where(F.col("rule_id").isNotNull())
     )
+    # One row per rule.
     counts = violations.groupBy("rule_id").agg(F.count("*").alias("invalid_count"))
     order = [F.desc(load_time), *map(F.asc_nulls_last, key)]
     return (

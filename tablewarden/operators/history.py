@@ -12,7 +12,7 @@ from tablewarden.functions.times import moment, seconds_between
 from tablewarden.model import KO, LOWER_BOUND, OK, RESULT_COLUMNS, RESULT_KEY, UPPER_BOUND
 from tablewarden.operators.checks import total
 from tablewarden.operators.relational import first_per_key, top_per_key, union_all
-from tablewarden.operators.skew import join_lookup
+from tablewarden.operators.skew import join_lookup, narrowed_to
 from tablewarden.operators.timeline import lowest_after, next_row, previous_row, with_running
 from tablewarden.sources.scratch import materialize
 
@@ -183,8 +183,12 @@ def alerts(failures: DataFrame, streak: int) -> DataFrame:
 
 
 def with_flips(history: DataFrame) -> DataFrame:
-    """Judged results with `failed`, and `flipped` (null for a testcase's first result)."""
-    results = judged(history).select(TESTCASE, TIME, (F.col(OUTCOME) == KO).alias("failed"))
+    """Judged results with `failed`, and `flipped` (null for a testcase's first result).
+
+    Testcases that never failed have no flips and may be left out.
+    """
+    failed = (F.col(OUTCOME) == KO).alias("failed")
+    results = _troubled(history).select(TESTCASE, TIME, failed)
     paired = with_running(results, [TESTCASE], [TIME], previous=previous_row(TIME, "failed"))
     flipped = F.col("failed") != F.col("previous.failed")
     return paired.select(*results.columns, flipped.alias("flipped"))
@@ -248,8 +252,13 @@ def _schemas(testcases: DataFrame) -> DataFrame:
     return testcases.select("tst_idf", schema_of("tst_table_cible").alias("schema_name"))
 
 
+def _troubled(history: DataFrame) -> DataFrame:
+    """The judged results of at least those testcases that have ever failed; most never do."""
+    return narrowed_to(judged(history), history.where(F.col(OUTCOME) == KO), [TESTCASE])
+
+
 def _failures_with_recovery(history: DataFrame) -> DataFrame:
     """Failures with the time of the next pass, which all failures of one incident share."""
     next_pass = lowest_after(F.when(F.col(OUTCOME) == OK, F.col(TIME)))
-    results = with_running(judged(history), [TESTCASE], [TIME], resolved_at=next_pass)
+    results = with_running(_troubled(history), [TESTCASE], [TIME], resolved_at=next_pass)
     return results.where(F.col(OUTCOME) == KO)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tablewarden.functions.text import quoted
 from tablewarden.session import BROADCAST_BYTES, HOT_KEY_ROWS, tuning
 from tablewarden.sources.scratch import materialize_measured
-from tablewarden.sources.sizes import is_small
+from tablewarden.sources.sizes import input_bytes, is_small
 
 # A key that isn't among this many largest ones holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
@@ -29,8 +29,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     limit = tuning(rows.sparkSession, HOT_KEY_ROWS)
     fraction = min(1.0, _SIGHTINGS / limit)
-    # Hashes depend on the type, and the condition may be applied to the other side of a join.
-    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    digest = _digest(rows, keys)
     hot = (
         rows.select(digest.alias("digest"))
         .sample(fraction, seed=0)
@@ -57,8 +56,8 @@ def join_lookup(
     keys = list(keys)
     if is_small(rows):
         return rows.join(lookup, keys, how)
-    lookup, measured = materialize_measured(lookup, size=F.sum(_row_bytes(lookup.schema)))
-    size, limit = measured["size"] or 0, tuning(spark, BROADCAST_BYTES)
+    lookup, size = _weighed(lookup)
+    limit = tuning(spark, BROADCAST_BYTES)
     if size <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
     # If each task's share of the lookup is within the limit, hashing it spares the rows a sort.
@@ -75,14 +74,29 @@ def join_lookup(
 
 
 def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least those rows of the table whose keys occur in `wanted`.
+    """At least those rows of the table whose keys occur in `wanted`, found without a shuffle.
 
-    A small load that meets a large table this way spares that table a shuffle. For a large load
-    the filter would cost more than it saves, so the table stays whole.
+    This thins out a large table ahead of a shuffle. It is left whole where that can't pay: if the
+    wanted rows come from a still larger table, or their keys' hashes are too many to broadcast.
     """
-    if is_small(table) or not is_small(wanted):
+    if is_small(table) or input_bytes(wanted) > input_bytes(table):
         return table
-    return join_lookup(table, wanted.select(*keys).distinct(), keys, "left_semi")
+    digest = _digest(table, keys)
+    digests, size = _weighed(wanted.select(digest.alias("_digest")).distinct())
+    if size > tuning(table.sparkSession, BROADCAST_BYTES):
+        return table
+    return table.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+
+
+def _digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that is the same for another table, even if its types are wider."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
+def _weighed(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows computed once, and the bytes that broadcasting them would take."""
+    rows, measured = materialize_measured(rows, size=F.sum(_row_bytes(rows.schema)))
+    return rows, measured["size"] or 0
 
 
 def _row_bytes(schema: T.StructType) -> Column:

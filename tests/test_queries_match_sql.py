@@ -27,6 +27,21 @@ def test_on_awkward_tables_by_the_paths_for_huge_data(spark, awkward_dir, as_if_
     assert assert_matches(spark, name, awkward_dir) > 0
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "failure_incidents",
+        "flaky_testcases",
+        "quarantine_lines",
+        "stream_failure_alerts",
+        "stream_late_parents",
+    ],
+)
+def test_on_awkward_tables_as_if_large_with_lookups_that_fit(spark, awkward_dir, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert assert_matches(spark, name, awkward_dir) > 0
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches(spark, name, empty_dir)

@@ -85,9 +85,11 @@ def test_only_rows_from_small_tables_skip_the_precautions(settings, copies, look
 
 
 def test_a_small_load_narrows_a_large_table(settings, spark):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
-    table = spark.range(ROWS)
-    assert rows_of(narrowed_to(table, spark.range(-2, 2), ["id"])) == [(0,), (1,)]
+    table, load = spark.range(ROWS), spark.range(-2, 2).select(F.col("id").cast("int"))
+    assert rows_of(narrowed_to(table, load, ["id"])) == [(0,), (1,)]
+    assert narrowed_to(table, spark.range(ROWS // 2), ["id"]).count() == ROWS // 2
+    assert narrowed_to(table, spark.range(ROWS * 2), ["id"]) is table
+    settings({BROADCAST_BYTES: 1000})
     assert narrowed_to(table, spark.range(ROWS // 2), ["id"]) is table
 
 
