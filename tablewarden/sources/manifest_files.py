@@ -44,14 +44,12 @@ TARGET_KEYS = {
 
 
 class ManifestFile:
+    """The manifest at `path`. One that is no YAML mapping or lists no model is refused at once."""
+
     def __init__(self, spark: SparkSession, path: str):
-        if yaml is None:
-            raise ImportError("Reading a manifest file needs PyYAML: install tablewarden[yaml]")
-        if not files.exists(spark, path):
-            raise FileNotFoundError(f"There is no manifest file {path}")
         self.spark = spark
         self.path = path
-        self._content = yaml.safe_load(files.read_text(spark, path)) or {}
+        self._content = _sections(spark, path)
         self._models = self._content.get(MODELS) or []
         names = {model.get("name") for model in self._models if model.get("file_path")} - {None}
         if not names or len(names) < len(self._models):
@@ -77,6 +75,18 @@ class ManifestFile:
         return table.drop("project_version")
 
 
+def _sections(spark: SparkSession, path: str) -> Mapping:
+    if yaml is None:
+        raise ImportError("Reading a manifest file needs PyYAML: install tablewarden[yaml]")
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no manifest file {path}")
+    try:
+        content = yaml.safe_load(files.read_text(spark, path))
+    except yaml.YAMLError as problem:
+        raise ValueError(f"{path} isn't valid YAML: {problem}") from problem
+    return content if isinstance(content, Mapping) else {}
+
+
 def _texts(section: Mapping, keys: Mapping[str, str]) -> dict[str, str]:
     return {field: str(section[key]) for field, key in keys.items() if section.get(key) is not None}
 

@@ -21,7 +21,7 @@ from tablewarden.operators.skew import join_lookup, narrowed_to
 from tablewarden.session import in_parallel
 from tablewarden.sources.scratch import materialize
 from tablewarden.sources.stored import StoredTable
-from tablewarden.streaming.runner import start_stream, state_on_disk
+from tablewarden.streaming.runner import little_state, start_stream, state_on_disk
 
 
 class HourlyChecks:
@@ -50,7 +50,8 @@ class HourlyChecks:
             self.table.upsert(changed, ["window_start"])
 
         self.table.schema = hours.schema
-        return start_stream(hours, self._folder, store, interval, "update")
+        with little_state(rows.sparkSession):
+            return start_stream(hours, self._folder, store, interval, "update")
 
 
 class DuplicateWatch:

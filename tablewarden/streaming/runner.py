@@ -1,7 +1,7 @@
 """Starting a stream whose micro-batches are merged into stored tables."""
 
-import contextlib
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,19 +10,23 @@ from tablewarden.sources.scratch import scratch_scope
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_FEW_STATE_STORES = 4
 
 
-@contextlib.contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Streams started in the block keep their state in RocksDB, unless the session says otherwise.
 
     Spark's default holds all state on the executors' heaps, which a row per key outgrows.
     """
-    with contextlib.ExitStack() as undo:
-        if spark.conf.get(_STATE_PROVIDER, None) is None:
-            spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-            undo.callback(spark.conf.unset, _STATE_PROVIDER)
-        yield
+    return _setting(spark, _STATE_PROVIDER, spark.conf.get(_STATE_PROVIDER, None) or _ROCKSDB)
+
+
+def little_state(spark: SparkSession) -> AbstractContextManager:
+    """Streams started in the block get only a few state stores.
+
+    Spark's default is one per shuffle partition, and each one writes files in every batch.
+    """
+    return _setting(spark, "spark.sql.shuffle.partitions", str(_FEW_STATE_STORES))
 
 
 def start_stream(
@@ -52,3 +56,17 @@ def start_stream(
         .foreachBatch(handle)
         .start()
     )
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they can be put back at once."""
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)

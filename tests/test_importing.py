@@ -145,6 +145,14 @@ def test_an_import_replaces_only_its_own_projects(spark, write_project, tmp_path
     ]
 
 
+# Made up for the test: manifests that are cut off, empty or incomplete.
+@pytest.mark.parametrize("manifest", ["dbml: [", "", "just text", "dbml: [{name: shop}]"])
+def test_an_unusable_manifest_is_refused_by_name(spark, write_project, tmp_path, manifest):
+    with pytest.raises(ValueError, match="manifest.yml"):
+        import_projects(spark, write_project(manifest=manifest), str(tmp_path / "control"))
+    assert not commits(tmp_path)
+
+
 def test_from_files_to_results(spark, write_project, tmp_path, capsys):
     model = """
         Project shop { version: "1" }

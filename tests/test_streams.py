@@ -79,6 +79,18 @@ def test_pieces_crashes_and_restarts_dont_matter(spark, awkward_dir, tmp_path, m
         assert rows_of(routed) == rows_of(tables(spark, awkward_dir)["raw_orders"])
 
 
+def test_state_stores_suit_their_state_and_the_session_keeps_its_settings(
+    spark, awkward_dir, tmp_path
+):
+    before = spark.conf.getAll
+    streams.stream_row_checks(spark, awkward_dir, tmp_path / "hours")
+    streams.stream_duplicate_keys(spark, awkward_dir, tmp_path / "keys")
+    hours, keys = (tmp_path / name / "checkpoint/state/0" for name in ("hours", "keys"))
+    assert [len(list(state.glob("[0-9]*"))) for state in (hours, keys)] == [4, 8]
+    assert list(keys.rglob("*.sst"))
+    assert spark.conf.getAll == before
+
+
 def test_results_in_order_need_no_earlier_ones(spark, awkward_dir, tmp_path, monkeypatch):
     landing = landing_folder(awkward_dir, tmp_path / "landing", ["result_history"])
     history = pq.read_table(f"{awkward_dir}/result_history.parquet").sort_by("res_date_execution")
