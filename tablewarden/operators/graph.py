@@ -8,9 +8,7 @@ that joins run between plain scans, where adaptive execution can split the rows
 
 import functools
 import itertools
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -219,31 +217,9 @@ def _ranked(node: str, seed: int) -> Column:
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """A `label` for every node: the lowest-hashed node that any one batch of edges links it to.
-
-    Edges are sorted first, because linked nodes tend to have similar names. A task never holds
-    more than one Arrow batch, however large a component is.
-    """
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(node: tuple) -> tuple:
-            while leaders.setdefault(node, node) != node:
-                leaders[node] = leaders[leaders[node]]
-                node = leaders[node]
-            return node
-
-        for batch in batches:
-            leaders = {}
-            for edge in batch.to_pylist():
-                low, high = sorted(root((end["rank"], end["label"])) for end in edge.values())
-                leaders[high] = low
-            labels = [{"node": node[1], "choice": root(node)} for node in leaders]
-            ranked = batch.schema.types[0]
-            layout = pa.schema({"node": ranked["label"].type, "choice": ranked})
-            yield pa.RecordBatch.from_pylist(labels, layout)
-
-    ends = edges.orderBy("child").select(*(_ranked(end, seed).alias(end) for end in EDGE))
-    choices = ends.mapInArrow(contract, "node string, choice struct<rank: bigint, label: string>")
+    """A `label` for every node with an edge: the lowest-hashed among it and its neighbours."""
+    lower = F.least(*(_ranked(end, seed) for end in EDGE))
+    choices = edges.select(F.explode(F.array(*EDGE)).alias("node"), lower.alias("choice"))
     return materialize(choices.groupBy("node").agg(F.min("choice").label.alias("label")))
 
 
