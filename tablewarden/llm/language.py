@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.llm import corpus
-from tablewarden.llm.arrays import edges_of, mixed, owners_of, ranges, run_edges
+from tablewarden.llm.arrays import mixed, owners_of, ranges, run_edges
 from tablewarden.llm.chain import Chains
 from tablewarden.llm.execution import Columns, map_batches, settle
 from tablewarden.llm.linear import minimise

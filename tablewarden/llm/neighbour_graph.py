@@ -86,9 +86,10 @@ def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 def _improved(nodes: DataFrame, graph: DataFrame, layout: Layout) -> DataFrame:
     circles = graph.select(layout.block, "node", "links", "is_new")
-    wanted = circles.select("block", F.explode(F.array_append("links", F.col("node"))).alias("node"))
+    linked = F.explode(F.array_append("links", F.col("node")))
+    wanted = circles.select("block", linked.alias("node")).distinct()
     radii = graph.select("node", F.get("distances", layout.degree - 1).alias("radius"))
-    members = wanted.distinct().join(nodes.join(radii, "node"), "node")
+    members = wanted.join(nodes.join(radii, "node"), "node")
     introduce, choose = (functools.partial(step, layout) for step in (_introduce, _choose))
     offers = map_cogroups(circles, members, ["block"], introduce, "block long, edges binary")
     held = graph.select(layout.block, "node", "nearest", "distances")

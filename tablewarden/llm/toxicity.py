@@ -25,9 +25,9 @@ from tablewarden.llm.words import Words
 _STEM_LENGTHS = (4, 5, 7)
 
 # A term is a cue if the log-likelihood ratio for its being commoner in toxic texts reaches this.
-_LEAST_EVIDENCE = 6.0
+_LEAST_EVIDENCE = 4.5
 
-_WEIGHT_DECAY = 0.02
+_WEIGHT_DECAY = 0.01
 _STEPS = 400
 
 
@@ -97,18 +97,19 @@ def train(
 def risk_gradient(
     weights: np.ndarray, positives: SparseRows, unlabelled: SparseRows, prior: float
 ) -> np.ndarray:
-    """The gradient of the prior-corrected logistic risk, or what lifts its clean part back to 0."""
-    on_positives, on_unlabelled = positives.times(weights), unlabelled.times(weights)
+    """The gradient of the prior-corrected sigmoid risk, or what lifts its clean part back to 0."""
 
-    def mean_gradient(rows: SparseRows, slopes: np.ndarray) -> np.ndarray:
-        return rows.transposed_times(slopes / rows.height, len(weights))
+    def mean_score(rows: SparseRows) -> tuple[float, np.ndarray]:
+        scores = sigmoid(rows.times(weights))
+        slopes = scores * (1 - scores) / rows.height
+        return scores.mean(), rows.transposed_times(slopes, len(weights))
 
-    clean_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positives).mean()
-    clean_gradient = mean_gradient(unlabelled, sigmoid(on_unlabelled))
-    clean_gradient -= prior * mean_gradient(positives, sigmoid(on_positives))
-    if clean_risk < 0:
+    toxic_score, toxic_gradient = mean_score(positives)
+    mixed_score, mixed_gradient = mean_score(unlabelled)
+    clean_gradient = mixed_gradient - prior * toxic_gradient
+    if mixed_score - prior * toxic_score < 0:
         return -clean_gradient
-    return clean_gradient - prior * mean_gradient(positives, sigmoid(-on_positives))
+    return clean_gradient - prior * toxic_gradient
 
 
 def _cues(
