@@ -1,5 +1,6 @@
 """Array idioms for task functions: ragged rows, hashing, and parcels of records."""
 
+import functools
 from collections.abc import Iterable
 
 import numpy as np
@@ -8,7 +9,13 @@ import pyarrow.compute as pc
 
 # The multipliers of the SplitMix64 finaliser, and its odd increment.
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
-GOLDEN = 0x9E3779B97F4A7C15
+_INCREMENT = 0x9E3779B97F4A7C15
+
+# Any large odd number can be the base of polynomial hashes.
+_BASE = 0xD1342543DE82EF95
+
+KEY_BYTES = 23
+_KEY_MASKS = (np.tri(KEY_BYTES + 1, k=-1, dtype=np.uint8) * 0xFF).view("<u8")
 
 
 def edges_of(lengths: np.ndarray) -> np.ndarray:
@@ -27,6 +34,14 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(edges[-1]) + np.repeat(starts - edges[:-1], lengths)
 
 
+def row_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each row, for rows of these lengths."""
+    sums = np.zeros((len(lengths), *values.shape[1:]), np.result_type(values, np.int64))
+    filled = np.flatnonzero(lengths)
+    sums[filled] = np.add.reduceat(values, edges_of(lengths)[filled], dtype=sums.dtype)
+    return sums
+
+
 def run_edges(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal rows begins, and where the last one ends."""
     is_edge = np.ones(len(columns[0]) + 1, bool)
@@ -60,28 +75,46 @@ def as_binary(values: np.ndarray, edges: np.ndarray) -> pa.LargeBinaryArray:
 
 def mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
     """A 64-bit hash of each integer; every salt gives another."""
-    bits = values.astype(np.uint64) + np.uint64(GOLDEN * (salt + 1) % 2**64)
+    bits = values.astype(np.uint64, copy=False) + np.uint64(_INCREMENT * (salt + 1) % 2**64)
     for shift, multiplier in zip((30, 27), _MIXERS):
         bits ^= bits >> shift
         bits *= multiplier
     return bits ^ (bits >> 31)
 
 
-class SpanHasher:
-    """Polynomial hashes of any stretches of a sequence of hashes, each in constant time."""
+def short_keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Stretches of bytes as rows of three words: their first `KEY_BYTES`, and their length."""
+    padded = np.concatenate([data, np.zeros(KEY_BYTES + 1, np.uint8)])
+    windows = np.ndarray(len(data), f"V{KEY_BYTES + 1}", padded, strides=(1,))
+    lengths = np.minimum(lengths, KEY_BYTES + 1)
+    keys = windows[starts].view("<u8").reshape(-1, 3)
+    keys &= _KEY_MASKS.take(lengths, axis=0, mode="clip")
+    keys[:, 2] |= lengths.astype(np.uint64) << 56
+    return keys
+
 
-    def __init__(self, hashes: np.ndarray, base: int = GOLDEN):
-        def powers(of: int, count: int) -> np.ndarray:
-            return np.cumprod(np.full(count, of, np.uint64))
+def key_hashes(keys: np.ndarray) -> np.ndarray:
+    return mixed(mixed(mixed(keys[:, 0]) + keys[:, 1]) + keys[:, 2])
 
-        self._inverses = powers(pow(base, -1, 2**64), len(hashes) + 1)
-        self._sums = np.zeros(len(hashes) + 1, np.uint64)
-        np.cumsum(hashes * powers(base, len(hashes)), out=self._sums[1:])
+
+class SpanHasher:
+    """Polynomial hashes of any stretches of a sequence of integers, each in constant time."""
+
+    def __init__(self, values: np.ndarray):
+        powers, self._inverses = _powers(max(19, len(values).bit_length()))
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers[: len(values)], out=self._sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray, salt: int = 0) -> np.ndarray:
         return mixed((self._sums[ends] - self._sums[starts]) * self._inverses[starts], salt)
 
 
+@functools.lru_cache(maxsize=1)
+def _powers(bits: int) -> list[np.ndarray]:
+    """The first 2 ** `bits` powers of the hashes' base, and of its inverse."""
+    return [np.cumprod(np.full(2**bits, of, np.uint64)) for of in (_BASE, pow(_BASE, -1, 2**64))]
+
+
 def records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
     result = np.empty(len(fields[layout.names[0]]), layout)
     for name in layout.names:

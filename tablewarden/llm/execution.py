@@ -19,7 +19,8 @@ from tablewarden.sources.scratch import materialize_measured, scratch_path
 Columns = Mapping[str, Any]
 """What a task function returns: an array or a list for each column of the result."""
 
-BATCH_BYTES = 3 * 1024 * 1024
+# The arrays made from this much text stay in a core's cache.
+BATCH_BYTES = 768 * 1024
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

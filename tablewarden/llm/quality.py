@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.llm import corpus
-from tablewarden.llm.arrays import SpanHasher, as_lists, edges_of, flattened, mixed
+from tablewarden.llm.arrays import SpanHasher, as_lists, edges_of, flattened, mixed, owners_of
 from tablewarden.llm.execution import Columns, map_batches
 from tablewarden.llm.linear import SPARSE_COLUMNS, SparseRows, minimise, sigmoid
 from tablewarden.llm.words import Kind, Words
@@ -50,8 +50,7 @@ class Signals:
 
     def characters(self, *kinds: Kind) -> np.ndarray:
         """Per word, its characters of these kinds."""
-        is_wanted = np.isin(list(Kind), kinds)
-        return self.words.per_spelling(is_wanted[self.words.kinds])[self.words.codes]
+        return self._census[list(kinds)].sum(axis=0).take(self.words.codes)
 
     def mean(self, word_values: np.ndarray) -> np.ndarray:
         return self.words.per_text(word_values) / np.maximum(self.words.counts, 1)
@@ -61,6 +60,13 @@ class Signals:
         part, whole = (self.words.per_text(self.characters(*of)) for of in (kinds, among))
         return part / np.maximum(whole, 1)
 
+    @functools.cached_property
+    def _census(self) -> np.ndarray:
+        """The number of characters per kind and spelling."""
+        size = len(self.words.lengths)
+        cells = self.words.kinds * np.int64(size) + owners_of(self.words.lengths)
+        return np.bincount(cells, minlength=len(Kind) * size).reshape(len(Kind), size)
+
     @functools.cached_property
     def echoes(self) -> np.ndarray:
         """Per word, whether it equals the one before."""

@@ -22,12 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from xxhash import xxh3_64_intdigest
 
 from tablewarden.functions.text import quoted
-from tablewarden.llm import corpus, words
+from tablewarden.llm import corpus
 from tablewarden.llm.arrays import (
-    GOLDEN,
     SpanHasher,
     edges_of,
     mixed,
@@ -38,10 +36,14 @@ from tablewarden.llm.arrays import (
     unpacked,
 )
 from tablewarden.llm.execution import Columns, map_batches, map_cogroups, map_groups, settle
+from tablewarden.llm.words import Split
 from tablewarden.operators.skew import join_lookup
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
+_AS_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_WORDS_AS_X = re.sub(rb"\S", b"x", bytes(range(256)))
+
 _WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
 _LINK = np.dtype([("doc_id", "<i8"), ("shift", "<i4"), ("source", "<i8"), ("start", "<i4")])
 
@@ -112,11 +114,10 @@ def _send_windows(window: int, buckets: int, batch: pa.RecordBatch) -> Columns:
     A window that a third of all documents share thus reaches its bucket once per batch. A second
     hash chooses the bucket, so that 64 bits only have to tell one bucket's windows apart.
     """
-    spellings, codes, counts = words.split(batch["text"])
-    spellings = spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[codes]
-    per_text = np.maximum(counts - window + 1, 0)
-    places = ranges(edges_of(counts)[:-1], per_text)
+    words = Split(batch["text"])
+    hashes = words.hashes()
+    per_text = np.maximum(words.counts - window + 1, 0)
+    places = ranges(edges_of(words.counts)[:-1], per_text)
     windows = records(
         _WINDOW,
         hash=SpanHasher(hashes)(places, places + window),
@@ -125,7 +126,7 @@ def _send_windows(window: int, buckets: int, batch: pa.RecordBatch) -> Columns:
     )
     firsts, links = _first_occurrences(windows)
     places = places[firsts]
-    second_hash = SpanHasher(mixed(hashes), GOLDEN + 6)(places, places + window)
+    second_hash = SpanHasher(mixed(hashes))(places, places + window)
     windows = parcels(windows.take(firsts), second_hash % buckets)
     links = _by_document(links, buckets)
     targets = list(windows.keys() | links.keys())
@@ -230,13 +231,17 @@ def _automata(passages: pa.Table) -> Iterator[ahocorasick.Automaton]:
 
 def _as_stream(text: bytes) -> str:
     """The words, with one space before and after each, and one character for each byte."""
-    parts = text.split()
-    if max(map(len, parts), default=0) > _WORD_BYTES:
-        parts = [
-            part if len(part) <= _WORD_BYTES else b"\t" + hashlib.sha256(part).hexdigest().encode()
-            for part in parts
-        ]
-    return b" ".join([b"", *parts, b""]).decode("latin-1")
+    if b"x" * (_WORD_BYTES + 1) in text.translate(_WORDS_AS_X):
+        text = re.sub(rb"\S+", lambda word: _shortened(word[0]), text)
+    stream = b" %b " % text.translate(_AS_SPACES)
+    while b"  " in stream:
+        stream = stream.replace(b"  ", b" ")
+    return stream.decode("latin-1")
+
+
+def _shortened(word: bytes) -> bytes:
+    """A digest is marked by a byte that UTF-8 never has."""
+    return word if len(word) <= _WORD_BYTES else b"\xff" + hashlib.sha256(word).hexdigest().encode()
 
 
 def _false_spans(flags: np.ndarray) -> list[tuple[int, int]]:

@@ -7,10 +7,23 @@ from dataclasses import dataclass
 from enum import IntEnum
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-
-from tablewarden.llm.arrays import SpanHasher, edges_of, mixed, owners_of, ranges
+from xxhash import xxh3_64_intdigest
+
+from tablewarden.llm.arrays import (
+    KEY_BYTES,
+    SpanHasher,
+    as_binary,
+    edges_of,
+    key_hashes,
+    owners_of,
+    ranges,
+    raw_bytes,
+    row_sums,
+    short_keys,
+)
 
 # Characters that end a sentence, and other punctuation of ordinary prose.
 SENTENCE_ENDS = ".!?…。！？।؟"
@@ -29,15 +42,25 @@ class Kind(IntEnum):
     SYMBOL = 6
 
 
-def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Split at ASCII white space: the distinct words, each word's index there, words per text."""
-    lists = pc.ascii_split_whitespace(texts)
-    encoded = pc.list_flatten(lists).dictionary_encode()
-    codes = np.asarray(encoded.indices)
-    is_word = np.asarray(pc.binary_length(encoded.dictionary)) > 0
-    kept = is_word[codes]
-    counts = np.bincount(np.asarray(pc.list_parent_indices(lists))[kept], minlength=len(texts))
-    return encoded.dictionary.filter(is_word), (np.cumsum(is_word) - 1)[codes[kept]], counts
+class Split:
+    """The words of a batch of texts as stretches of its bytes. They end at ASCII white space."""
+
+    def __init__(self, texts: pa.Array):
+        self.data, text_edges = raw_bytes(texts)
+        inside = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
+        joined = np.zeros(len(inside) + 1, bool)
+        joined[1:-1] = inside[:-1] & inside[1:]
+        joined[text_edges] = False
+        self.starts = np.flatnonzero(inside & ~joined[:-1])
+        self.lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - self.starts
+        self.counts = np.diff(np.searchsorted(self.starts, text_edges))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole word."""
+        hashes = key_hashes(short_keys(self.data, self.starts, self.lengths))
+        for word in np.flatnonzero(self.lengths > KEY_BYTES):
+            hashes[word] = xxh3_64_intdigest(self.data[self.starts[word] :][: self.lengths[word]])
+        return hashes
 
 
 @dataclass(frozen=True)
@@ -55,29 +78,36 @@ class Words:
 
     @classmethod
     def between_spaces(cls, texts: pa.Array) -> "Words":
-        spellings, codes, counts = split(texts)
-        joined = "".join(spellings.to_numpy(zero_copy_only=False))
-        chars = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-        return cls(chars, np.asarray(pc.utf8_length(spellings), np.int64), codes, counts)
+        split = Split(texts)
+        codes, distinct = pd.factorize(split.hashes())
+        examples = np.empty(len(distinct), np.int64)
+        examples[codes] = np.arange(len(codes))
+        sizes = split.lengths[examples]
+        data = split.data[ranges(split.starts[examples], sizes)]
+        lengths = pc.utf8_length(as_binary(data, edges_of(sizes)).view(pa.large_string()))
+        chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        return cls(chars, np.asarray(lengths), codes, split.counts)
 
     @classmethod
     def of_letters(cls, texts: pa.Array) -> "Words":
         """Runs of letters with their marks, in lower case. A spelling may be listed twice."""
         spaced = cls.between_spaces(texts)
         inside = spaced.kinds <= Kind.MARK
-        continues = np.roll(inside, 1)
-        continues[spaced.edges[:-1]] = False
-        firsts = inside & ~continues
-        runs = np.cumsum(firsts)[inside] - 1
-        has_letter = np.bincount(runs, spaced.kinds[inside] <= Kind.UPPER) > 0
-        parts = np.bincount(
-            owners_of(spaced.lengths)[firsts][has_letter], minlength=len(spaced.lengths)
-        )
+        joined = np.zeros(len(inside) + 1, bool)
+        joined[1:-1] = inside[:-1] & inside[1:]
+        joined[spaced.edges] = False
+        starts = np.flatnonzero(inside & ~joined[:-1])
+        ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        marks = np.flatnonzero(spaced.kinds == Kind.MARK)
+        has_letter = np.searchsorted(marks, ends) - np.searchsorted(marks, starts) < ends - starts
+        inside[ranges(starts[~has_letter], (ends - starts)[~has_letter])] = False
+        firsts = np.searchsorted(starts[has_letter], spaced.edges)
+        parts = np.diff(firsts)[spaced.codes]
         return cls(
-            _character_tables()[1][spaced.chars[inside][has_letter[runs]]],
-            np.bincount(runs)[has_letter],
-            ranges(edges_of(parts)[spaced.codes], parts[spaced.codes]),
-            spaced.per_text(parts[spaced.codes]).astype(np.int64),
+            _character_tables()[1].take(spaced.chars[inside]),
+            (ends - starts)[has_letter],
+            ranges(firsts[spaced.codes], parts),
+            spaced.per_text(parts),
         )
 
     @functools.cached_property
@@ -92,23 +122,20 @@ class Words:
     @functools.cached_property
     def kinds(self) -> np.ndarray:
         """The `Kind` of each of the `chars`."""
-        return _character_tables()[0][self.chars]
+        return _character_tables()[0].take(self.chars)
 
     @functools.cached_property
     def hasher(self) -> SpanHasher:
         """Hashes of stretches of the `chars`."""
-        return SpanHasher(mixed(self.chars))
+        return SpanHasher(self.chars)
 
     @functools.cached_property
     def hashes(self) -> np.ndarray:
         """A hash of each spelling, the same in every batch."""
         return self.hasher(self.edges[:-1], self.edges[1:])
 
-    def per_spelling(self, char_values: np.ndarray) -> np.ndarray:
-        return np.diff(edges_of(char_values)[self.edges])
-
     def per_text(self, word_values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owners, word_values, len(self.counts))
+        return row_sums(word_values, self.counts)
 
 
 @functools.cache
