@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tablewarden.llm import corpus
 from tablewarden.llm.addressable_codes import WORD, AddressableCodes
 from tablewarden.llm.arrays import as_binary, run_edges
-from tablewarden.llm.execution import BATCH_BYTES, Columns, map_partitions, settle
+from tablewarden.llm.execution import Columns, map_partitions, settle
 from tablewarden.llm.tokens import TextEncoder
 from tablewarden.operators.skew import join_lookup
 from tablewarden.sources import files
@@ -67,9 +67,7 @@ class TokenStore:
     spark: SparkSession
     path: str
 
-    def write(
-        self, docs: DataFrame, encoder: TextEncoder, segment_bytes: int = BATCH_BYTES
-    ) -> None:
+    def write(self, docs: DataFrame, encoder: TextEncoder, segment_bytes: int = 2**20) -> None:
         """Tokenize the documents into a new store; a path that exists is refused.
 
         Texts are shuffled once, into ranges of ids. A segment takes up to `segment_bytes` of text,

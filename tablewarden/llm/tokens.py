@@ -9,17 +9,27 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tablewarden.llm.arrays import as_binary, edges_of, raw_bytes
+from tablewarden.llm.arrays import (
+    KEY_BYTES,
+    as_binary,
+    edges_of,
+    key_hashes,
+    ranges,
+    raw_bytes,
+    short_keys,
+)
 from tablewarden.llm.words import SENTENCE_ENDS
 
 ID_TYPE = np.dtype("<u4")
 """The type of the ids in every binary `ids` column."""
 
-# A Python worker remembers the ids of this many pieces of text, in about 120 MB.
-_REMEMBERED_PIECES = 650_000
+# A Python worker remembers so many pieces of text and so many of their ids, in 96 MiB.
+_SLOTS = 2**21
+_POOL_IDS = 2**23
 
-# The library keeps several copies of what it encodes, so it is given this many pieces at a time.
-_PIECES_PER_CALL = 8192
+# Unknown pieces are encoded this many at a time, as one text with a special token between them.
+_PIECES_PER_CALL = 256
+_SEPARATOR = "\x1f"
 
 # Made-up text with every kind of place where `_pieces` cuts.
 _PROBE = "It's one, (two).\n\nA  b \n c?! 12. d.e:f; é ü\n"
@@ -64,22 +74,24 @@ class _Vocabulary:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._tokenizer, self._separating = (_unpadded(definition) for _ in range(2))
+        self._separating.add_special_tokens([_SEPARATOR])
         self._by_pieces = self._splits_at_words()
+        # A slot holds a piece's key, and the start and count of its ids in the pool.
+        self._slots = np.zeros((_SLOTS, 4), np.uint64)
+        self._pool, self._used = np.empty(_POOL_IDS, ID_TYPE), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_pieces:
             return self._encode_each(texts.to_pylist())
+        if self._used > _POOL_IDS * 7 // 8:
+            self._slots[:] = self._used = 0
         data, text_edges = raw_bytes(texts)
         cuts = _cuts(data, text_edges)
-        pieces = as_binary(data, cuts).dictionary_encode()
-        table = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, piece_edges = raw_bytes(table.take(pieces.indices))
-        edges = piece_edges[np.searchsorted(cuts, text_edges)] // ID_TYPE.itemsize
-        return id_bytes.view(ID_TYPE), edges
+        found = self._look_up(data, cuts).view(np.int64)
+        starts, counts = found >> 32, found & 0xFFFFFFFF
+        edges = edges_of(counts)[np.searchsorted(cuts, text_edges)]
+        return self._pool.take(ranges(starts, counts)), edges
 
     @functools.cached_property
     def token_classes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,19 +107,33 @@ class _Vocabulary:
             np.array([bool(word_end) or text[:1].isspace() for text in texts]),
         )
 
-    def _look_up(self, pieces: list[bytes]) -> pa.Array:
-        found = list(map(self._known.get, pieces))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(unknown) > _REMEMBERED_PIECES:
-            # Common pieces turn up early, so the older half is the one worth keeping.
-            self._known = dict(itertools.islice(self._known.items(), _REMEMBERED_PIECES // 2))
-        for places in itertools.batched(unknown, _PIECES_PER_CALL):
-            encoded = as_binary(*self._encode_each([pieces[place].decode() for place in places]))
-            for place, ids in zip(places, encoded.to_numpy(zero_copy_only=False)):
-                found[place] = ids
-                if len(pieces[place]) <= 32:
-                    self._known[pieces[place]] = ids
-        return pa.array(found, pa.large_binary())
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Where the pool has each piece's ids. A new piece takes over the slot of its hash."""
+        lengths = np.diff(cuts)
+        keys = short_keys(data, cuts[:-1], lengths)
+        slots = (key_hashes(keys) & (_SLOTS - 1)).view(np.int64)
+        *held, found = self._slots.take(slots, axis=0).T.copy()
+        unknown = np.flatnonzero(np.any([a != b for a, b in zip(held, keys.T)], axis=0))
+        pieces = as_binary(data, cuts).take(unknown).dictionary_encode()
+        ids, edges = self._encode_pieces(pieces.dictionary.view(pa.large_string()))
+        if self._used + len(ids) > len(self._pool):
+            self._pool = np.resize(self._pool, self._used + len(ids))
+        self._pool[self._used : self._used + len(ids)] = ids
+        found[unknown] = ((self._used + edges[:-1]) << 32 | np.diff(edges))[pieces.indices]
+        self._used += len(ids)
+        short = unknown[lengths[unknown] <= KEY_BYTES]
+        self._slots[slots[short]] = np.column_stack([keys[short], found[short]])
+        return found
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = pieces.to_numpy(zero_copy_only=False).tolist()
+        lots = [_SEPARATOR.join([*lot, ""]) for lot in itertools.batched(texts, _PIECES_PER_CALL)]
+        encode = functools.partial(self._separating.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(itertools.chain(*(encode([lot])[0].ids for lot in lots)), ID_TYPE)
+        ends = np.flatnonzero(ids == self._separating.token_to_id(_SEPARATOR))
+        if len(ends) != len(texts):
+            return self._encode_each(texts)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -136,6 +162,13 @@ def _loaded(definition: str) -> _Vocabulary:
     return _Vocabulary(definition)
 
 
+def _unpadded(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _cuts(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
     """Places in UTF-8 bytes: before the white space after a word, and between letter and stop."""
     is_cut = np.zeros(len(data) + 1, bool)
