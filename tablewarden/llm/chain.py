@@ -1,58 +1,65 @@
 """The forward-backward algorithm for many linear chains of different lengths at once."""
 
+import functools
+
 import numpy as np
 
 from tablewarden.llm.arrays import edges_of, owners_of, ranges
 
+# Weights can't leave the range of a double within this many steps.
+_STEPS_PER_RESCALING = 8
+
 
 class Chains:
     """Sequences of the given lengths, whose elements lie one after the other.
 
-    Elements are rearranged by step, longest sequence first. One step of all sequences is then one
-    slice, and the recursions take as many array operations as the longest sequence has steps.
+    Elements are rearranged by step, longest sequence first, so that one step of all sequences is
+    one slice. The backward recursion is the forward one of the mirrored sequences, and runs beside
+    it.
     """
 
     def __init__(self, lengths: np.ndarray):
-        longest_first = np.argsort(-lengths, kind="stable")
+        longest_first, edges = np.argsort(-lengths, kind="stable"), edges_of(lengths)
         running = len(lengths) - np.cumsum(np.bincount(lengths, minlength=1))[:-1]
-        self._steps, self._lanes = owners_of(running), ranges(0, running)
-        self._places = edges_of(lengths)[longest_first][self._lanes] + self._steps
-        self._edges = edges_of(running)
+        steps, sequences = owners_of(running), longest_first[ranges(0, running)]
+        self._places = edges[sequences] + steps, edges[sequences + 1] - 1 - steps
+        self._step_edges = edges_of(running).tolist()
+        self.followers = self._places[0][steps > 0]
+        """The elements that aren't the first of their sequence."""
 
     def marginals(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         """Each element's probability of each label, from log-scores of labels and label pairs."""
-        _, forward, backward = self._sweep(scores, np.exp(transitions))
-        return self._in_order(forward * backward)
+        factors, from_before, from_after = self._messages(scores, np.exp(transitions))
+        return _normalised(from_before * factors * from_after)
 
     def expectations(
         self, scores: np.ndarray, transitions: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The `marginals`, and how often each label is expected to be followed by each."""
         moves = np.exp(transitions)
-        factors, forward, backward = self._sweep(scores, moves)
-        later = self._steps > 0
-        before = forward[self._edges[self._steps[later] - 1] + self._lanes[later]]
-        after = (factors * backward)[later]
-        after /= (before @ moves * after).sum(axis=1, keepdims=True)
-        return self._in_order(forward * backward), before.T @ after * moves
-
-    def _sweep(self, scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Both recursions, rescaled in every step so that no length makes them underflow."""
-        factors = np.exp(scores - scores.max(axis=1, keepdims=True)).take(self._places, axis=0)
-        forward, backward = factors.copy(), np.ones_like(factors)
-        moves, ones = moves.astype(factors.dtype), np.ones(moves.shape, factors.dtype)
-        edges = self._edges.tolist()
-        for step in range(1, len(edges) - 1):
-            previous, start, end = edges[step - 1 : step + 2]
-            arriving = forward[previous : previous + end - start].dot(moves)
-            forward[start:end] *= arriving / arriving.dot(ones)
-        for step in reversed(range(1, len(edges) - 1)):
-            previous, start, end = edges[step - 1 : step + 2]
-            leaving = (factors[start:end] * backward[start:end]).dot(moves.T)
-            backward[previous : previous + end - start] = leaving / leaving.dot(ones)
-        return factors, forward, backward
-
-    def _in_order(self, weights: np.ndarray) -> np.ndarray:
-        result = np.empty_like(weights)
-        result[self._places] = weights / weights.sum(axis=1, keepdims=True)
-        return result
+        factors, from_before, from_after = self._messages(scores, moves)
+        first = (from_before * factors)[self.followers - 1]
+        second = (factors * from_after)[self.followers]
+        second /= (first @ moves * second).sum(axis=1, keepdims=True)
+        return _normalised(from_before * factors * from_after), first.T @ second * moves
+
+    def _messages(self, scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per element and label, up to a factor: its weight, and that of all before and after."""
+        factors = np.exp(scores - functools.reduce(np.maximum, scores.T)[:, None], dtype=np.float64)
+        own = np.hstack([factors.take(places, axis=0) for places in self._places])
+        both_ways = np.block([[moves, 0 * moves], [0 * moves, moves.T]])
+        side_sums = np.kron(np.eye(2), np.ones_like(moves))
+        messages, edges = np.ones_like(own), self._step_edges
+        for step, (previous, start, end) in enumerate(zip(edges, edges[1:], edges[2:])):
+            senders = slice(previous, previous + end - start)
+            received = (messages[senders] * own[senders]).dot(both_ways, messages[start:end])
+            if step % _STEPS_PER_RESCALING == 0:
+                received /= received.dot(side_sums)
+        rows = np.empty((2, len(own)), np.int64)
+        for side, places in enumerate(self._places):
+            rows[side, places] = 2 * np.arange(len(own)) + side
+        return factors, *messages.reshape(-1, len(moves)).take(rows, axis=0)
+
+
+def _normalised(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.dot(np.ones((weights.shape[1], 1)))

@@ -4,6 +4,7 @@ A word's features are its affixes, its character n-grams and its frequency in ea
 lexicon. Learned transitions let neighbours settle the words that could belong to several languages.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.llm import corpus
-from tablewarden.llm.arrays import mixed, owners_of, ranges, run_edges
+from tablewarden.llm.arrays import mixed, owners_of, ranges, row_sums, run_edges
 from tablewarden.llm.chain import Chains
 from tablewarden.llm.execution import Columns, map_batches, settle
 from tablewarden.llm.linear import minimise
@@ -67,7 +68,7 @@ class LanguageModel:
 
         def predictions(batch: pa.RecordBatch) -> Columns:
             words, chances = self._label(batch["text"])
-            expected = np.column_stack([words.per_text(column) for column in chances.T])
+            expected = words.per_text(chances)
             names = np.array(self.languages, object)[expected.argmax(axis=1)]
             names[words.counts == 0] = UNDETERMINED
             share = expected.max(axis=1) / np.maximum(words.counts, 1) * (names != UNDETERMINED)
@@ -97,8 +98,8 @@ class LanguageModel:
 
     def _label(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         words = Words.of_letters(texts)
-        scores = _Features(words, self.lexicon).scores(self.weights).astype(np.float32)
-        return words, Chains(words.counts).marginals(scores[words.codes], self.transitions)
+        scores = _Features(words, self.lexicon).scores(self.weights).take(words.codes, axis=0)
+        return words, Chains(words.counts).marginals(scores, self.transitions)
 
 
 def train(
@@ -111,7 +112,7 @@ def train(
     each language, spliced into mixed sentences. With nothing to learn from, all texts are `und`.
     """
     labelled = corpus.texts(docs, F.col("lang").cast("string").alias("lang"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("lang").isNotNull())
     spans = _sample_spans(labelled, spans_per_language)
     if not len(spans):
         no_words = Lexicon(np.empty(0, np.int64), np.zeros((1, 1), np.uint8))
@@ -125,37 +126,43 @@ def train(
 
 
 class _Features:
-    """The hashed features of each spelling, as pairs of spelling and bucket."""
+    """The hashed features of all spellings: some per spelling, and n-grams per character."""
 
     def __init__(self, words: Words, lexicon: Lexicon):
-        self._height = len(words.lengths)
-        each, starts, ends = np.arange(self._height), words.edges[:-1], words.edges[1:]
-        found = []
+        starts, ends, salts = words.edges[:-1], words.edges[1:], itertools.count()
+        whole = [mixed(bands, next(salts)) for bands in lexicon.look_up(words.hashes).T]
         for size in _AFFIX_LENGTHS:
-            length = words.lengths.clip(max=size)
-            found.append((each, words.hasher(starts, starts + length, salt=len(found))))
-            found.append((each, words.hasher(ends - length, ends, salt=len(found))))
-        for size in _GRAM_LENGTHS:
-            grams = np.maximum(words.lengths - size + 1, 0)
-            places = ranges(starts, grams)
-            found.append((owners_of(grams), words.hasher(places, places + size, salt=len(found))))
-        for bands in lexicon.look_up(words.hashes).T:
-            found.append((each, mixed(bands, salt=len(found))))
-        self._spellings = np.concatenate([spellings for spellings, _ in found])
-        self._buckets = np.concatenate([hashes % _BUCKETS for _, hashes in found]).view(np.int64)
+            length = np.minimum(words.lengths, size)
+            whole.append(words.hasher(starts, starts + length, next(salts)))
+            whole.append(words.hasher(ends - length, ends, next(salts)))
+        places, limits = np.arange(len(words.chars)), np.repeat(ends, words.lengths)
+        grams = [
+            words.hasher(places, np.minimum(places + size, limits), next(salts))
+            for size in _GRAM_LENGTHS
+        ]
+        self._lengths = words.lengths
+        self._whole, self._grams = (
+            [(hashes & (_BUCKETS - 1)).view(np.int64) for hashes in kind] for kind in (whole, grams)
+        )
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        return _sum_rows(weights, self._buckets, self._spellings, self._height)
+        """Per spelling and language."""
+        whole, grams = (
+            sum(weights.take(buckets, axis=0) for buckets in kind)
+            for kind in (self._whole, self._grams)
+        )
+        return whole + row_sums(grams, self._lengths)
 
     def gradient(self, errors: np.ndarray) -> np.ndarray:
-        return _sum_rows(errors, self._spellings, self._buckets, _BUCKETS)
+        """Per bucket and language, from the errors of the spellings."""
+        per_char = np.repeat(errors, self._lengths, axis=0)
+        rows = np.concatenate([errors] * len(self._whole) + [per_char] * len(self._grams))
+        return _summed(rows, np.concatenate(self._whole + self._grams), _BUCKETS)
 
 
-def _sum_rows(
-    matrix: np.ndarray, sources: np.ndarray, targets: np.ndarray, height: int
-) -> np.ndarray:
-    """Add each source row of the matrix to its target row of a new one."""
-    return np.column_stack([np.bincount(targets, c.take(sources), height) for c in matrix.T])
+def _summed(rows: np.ndarray, targets: np.ndarray, height: int) -> np.ndarray:
+    """A matrix to which each row has been added at its target."""
+    return np.column_stack([np.bincount(targets, column, height) for column in rows.T])
 
 
 def _fit(
@@ -164,13 +171,12 @@ def _fit(
     """Maximise the penalised conditional likelihood: its gradient is expected less seen counts."""
     features, chains = _Features(words, lexicon), Chains(sentences)
     truth = np.eye(lexicon.bands.shape[1])[labels]
-    follows = np.flatnonzero(ranges(0, sentences) > 0)
-    seen_pairs = truth[follows - 1].T @ truth[follows]
+    seen_pairs = truth[chains.followers - 1].T @ truth[chains.followers]
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, transitions = np.split(parameters, [_BUCKETS])
         chances, pairs = chains.expectations(features.scores(weights)[words.codes], transitions)
-        errors = _sum_rows(chances - truth, np.arange(len(truth)), words.codes, len(words.lengths))
+        errors = _summed(chances - truth, words.codes, len(words.lengths))
         slopes = np.concatenate([features.gradient(errors), pairs - seen_pairs])
         return slopes + _WEIGHT_DECAY * parameters
 
@@ -198,7 +204,7 @@ def _count_lexicon(labelled: DataFrame, languages: pd.Index, size: int) -> Lexic
     def count_words(batch: pa.RecordBatch) -> Columns:
         words = Words.of_letters(batch["text"])
         labels = languages.get_indexer(batch["lang"].to_pandas())[words.owners]
-        cells, counts = np.unique(labels << 32 | words.codes, return_counts=True)
+        cells, counts = np.unique((labels << 32 | words.codes)[labels >= 0], return_counts=True)
         hashes = words.hashes[cells & 0xFFFFFFFF].view(np.int64)
         return {"label": cells >> 32, "word": hashes, "count": counts}
 
