@@ -19,7 +19,7 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in the shared folder, below a folder named for this application."""
-    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextlib.contextmanager
@@ -56,7 +56,8 @@ def materialize_measured(
     return materialize(rows.observe(observation, *aggregates)), observation.get
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
