@@ -1,10 +1,6 @@
 """Running array code inside Spark tasks, on batches and groups of bounded size."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -13,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewarden.sources import files
-from tablewarden.sources.scratch import materialize_measured, scratch_path
+from tablewarden.sources.scratch import materialize_measured
+from tablewarden.sources.shipping import supply_library
 
 Columns = Mapping[str, Any]
 """What a task function returns: an array or a list for each column of the result."""
@@ -24,8 +20,6 @@ BATCH_BYTES = 768 * 1024
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_supplied = weakref.WeakSet()
-
 
 def map_partitions(
     rows: DataFrame,
@@ -103,26 +97,5 @@ def _bounded(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
 
 def _prepare(spark: SparkSession, schema: str | StructType) -> pa.Schema:
     """Get the executors ready for a task function, and return its result's Arrow schema."""
-    if spark.sparkContext not in _supplied:
-        _supply_library(spark)
-        _supplied.add(spark.sparkContext)
+    supply_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-
-
-def _supply_library(spark: SparkSession) -> None:
-    """Send this library's modules to the executors, where it may not be installed."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    path = files.qualified(spark, f"{scratch_path(spark, package.name)}.zip")
-    system, location = files.locate(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(path)

@@ -4,6 +4,8 @@ The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, toxic), `be
 text) and `embeddings` (vec_id, embedding). Results carry digests in place of texts and token ids.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ SHARDS = 16
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
 
+# The result of `repeated_passages` in DuckDB's SQL, independently of the Spark code.
+REPEATED_PASSAGES_SQL = (resources.files(__package__) / "sql/repeated_passages.sql").read_text()
+
 
 def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents' token ids as directly addressable codes, and read them back."""
