@@ -1,35 +1,37 @@
-"""Business rules: SQL conditions that are true for a bad row."""
+"""Business rules: conditions in warehouse SQL that are true for a bad row.
+
+That SQL differs from Spark's in two ways. Double quotes name a column and never make text, and a
+pattern must match the whole value instead of being searched for.
+"""
 
 import re
-import threading
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.functions.patterns import UnusableRule, computed_match, whole_match
 from tablewarden.functions.text import quoted
 
 COLUMN_PLACEHOLDER = "{column}"
 
-# In a rule a pattern must match the whole value, whereas Spark's REGEXP_LIKE searches inside it.
-# Calls are redirected to this SQL function, which Catalyst inlines.
-_WHOLE_MATCH = "tablewarden_whole_match"
-_WHOLE_MATCH_DEFINITION = rf"""
-    CREATE TEMPORARY FUNCTION {_WHOLE_MATCH}(
-        subject STRING, pattern STRING, flags STRING DEFAULT ''
-    ) RETURNS BOOLEAN
-    RETURN regexp_like(
-        subject, concat('\\A(?', regexp_replace(flags, 'i(?=.*c)|[ce]', ''), ':', pattern, ')\\z')
-    )
-"""
-_DEFINING = threading.Lock()
+_TEXT = r"\b[rR]'[^']*'|'(?:[^'\\]|\\.|'')*'"
+_NAME = r'\w+|`(?:[^`]|``)*`|"(?:[^"]|"")*"'
+_TOKEN = re.compile(rf"(?s)--[^\n]*|/\*.*?\*/|{_TEXT}|(?:{_NAME})(?:\.(?:{_NAME}))*|->|\s+|.")
 
-_TEXT = r"'(?:[^'\\]|\\.|'')*'"
-_PATTERN_TESTS = re.compile(
-    rf"(?P<operator>\b(?:RLIKE|REGEXP)\s*)(?P<pattern>{_TEXT})"
-    rf"|(?P<call>\bREGEXP_LIKE(?=\s*\())|{_TEXT}|`[^`]*`",
-    re.IGNORECASE | re.DOTALL,
-)
+_PATTERN_OPERATORS = ("RLIKE", "REGEXP")
+_PATTERN_FUNCTIONS = (*_PATTERN_OPERATORS, "REGEXP_LIKE")
+_BRACKETS = {"(": ")", "CASE": "END"}
+
+# What may follow the name of a table that has no alias.
+_AFTER_TABLE = {*") , WHERE ON USING JOIN INNER LEFT RIGHT FULL GROUP ORDER LIMIT UNION".split()}
+
+# What ends the operands of a comparison.
+_BETWEEN_PREDICATES = {
+    *"AND OR WHEN THEN ELSE SELECT DISTINCT FROM WHERE ON HAVING JOIN".split(),
+    *", -> AS BY GROUP ORDER LIMIT UNION".split(),
+}
 
 
 @dataclass(frozen=True)
@@ -44,19 +46,104 @@ class Rule:
         return F.expr(rule_condition(spark, self.sql, quoted(self.column)))
 
 
-def rule_condition(spark: SparkSession, rule_sql: str, column_sql: str) -> str:
-    """A rule as Spark SQL: its column filled in and its patterns bound to the whole value."""
-    condition = _PATTERN_TESTS.sub(_anchor, rule_sql).replace(COLUMN_PLACEHOLDER, column_sql)
-    if _WHOLE_MATCH in condition:
-        with _DEFINING:
-            if not spark.catalog.functionExists(_WHOLE_MATCH):
-                spark.sql(_WHOLE_MATCH_DEFINITION)
-    return condition
+def rule_condition(
+    spark: SparkSession,
+    rule_sql: str,
+    column_sql: str,
+    view_of: Callable[[str], str | None] = lambda dataset: None,
+) -> str:
+    """A rule as Spark SQL. `view_of` may name the view behind a SCHEMA.TABLE in a subquery."""
+    tokens = _TOKEN.findall(rule_sql.replace(COLUMN_PLACEHOLDER, column_sql))
+    tokens = _with_views(list(map(_in_spark_spelling, tokens)), view_of)
+    return "".join(_with_whole_matches(spark, iter(tokens)))
+
+
+def has_subquery(rule_sql: str) -> bool:
+    return "SELECT" in _TOKEN.findall(rule_sql.upper())
+
+
+def _in_spark_spelling(token: str) -> str:
+    if token.startswith(("--", "/*")):
+        return " "
+    if re.fullmatch(_TEXT, token, re.DOTALL) or '"' not in token:
+        return token
+    return re.sub(_NAME, lambda name: quoted(_unquoted(name[0])), token)
+
+
+def _unquoted(name: str) -> str:
+    return name[1:-1].replace(name[0] * 2, name[0]) if name[0] in '"`' else name
+
+
+def _with_views(tokens: list[str], view_of: Callable[[str], str | None]) -> list[str]:
+    places = [place for place, token in enumerate(tokens) if not token.isspace()]
+    tokens, in_table_list = list(tokens), False
+    for before, place, after in zip(places, places[1:], places[2:]):
+        word = tokens[before].upper()
+        in_table_list = word == "FROM" or in_table_list and word not in ("(", ")", "WHERE", "BY")
+        names = [_unquoted(name).upper() for name in re.findall(_NAME, tokens[place])]
+        if len(names) == 2 and (word in ("FROM", "JOIN") or word == "," and in_table_list):
+            if view := view_of(".".join(names)):
+                alias = quoted(names[1]) if tokens[after].upper() in _AFTER_TABLE else ""
+                tokens[place] = f"{view} {alias}"
+    return tokens
+
+
+def _with_whole_matches(
+    spark: SparkSession, tokens: Iterator[str], closing: str | None = None
+) -> list[str]:
+    """Up to the closing bracket: rewritten predicates, and between them what separates them."""
+    parts, operands = [], []
+    for token in tokens:
+        word = token.upper()
+        if word == closing or word in _BETWEEN_PREDICATES:
+            parts += [_predicate(spark, operands), token]
+            operands = []
+            if word == closing:
+                return parts
+        elif word in _BRACKETS:
+            inner = _with_whole_matches(spark, tokens, _BRACKETS[word])
+            called = _last_word(operands)
+            if "," in inner and "".join(operands[called:]).strip().upper() in _PATTERN_FUNCTIONS:
+                arguments = "".join("\0" if part == "," else part for part in inner[:-1])
+                operands[called:] = [_match(spark, *arguments.split("\0", 2))]
+            else:
+                operands.append(token + "".join(inner))
+        else:
+            operands.append(token)
+    if closing:
+        raise UnusableRule(f"The rule lacks a closing {closing}")
+    return [*parts, _predicate(spark, operands)]
+
+
+def _predicate(spark: SparkSession, operands: list[str]) -> str:
+    """The operands as they are, unless they are `subject [NOT] RLIKE pattern`."""
+    places = [place for place, operand in enumerate(operands) if not operand.isspace()]
+    values = [place for place in places if operands[place].upper() not in ("NOT", "!")]
+    for last, place in zip(values, values[1:-1]):
+        if operands[place].upper() in _PATTERN_OPERATORS:
+            subject, pattern = operands[values[0] : last + 1], operands[place + 1 :]
+            negations = operands[: values[0]] + operands[last + 1 : place]
+            return f"{''.join(negations)} {_match(spark, ''.join(subject), ''.join(pattern))} "
+    return "".join(operands)
+
+
+def _last_word(operands: list[str]) -> int:
+    return max((place for place, text in enumerate(operands) if not text.isspace()), default=0)
+
+
+def _match(spark: SparkSession, subject: str, pattern_sql: str, flags_sql: str = "''") -> str:
+    pattern, flags = _constant(spark, pattern_sql), _constant(spark, flags_sql)
+    if flags is None:
+        raise UnusableRule("The flags of a pattern must be plain text")
+    if pattern is None:
+        return computed_match(spark, subject, pattern_sql, flags)
+    return whole_match(spark, subject, pattern, flags)
 
 
-def _anchor(found: re.Match) -> str:
-    if found["call"]:
-        return _WHOLE_MATCH
-    if found["operator"]:
-        return rf"{found['operator']}'\\A(?:{found['pattern'][1:-1]})\\z'"
-    return found[0]
+def _constant(spark: SparkSession, sql: str) -> str | None:
+    """The value of an expression that consists of texts alone, or else None."""
+    if plain := re.fullmatch(r"\s*'([^'\\]*)'\s*", sql):
+        return plain[1]
+    if re.fullmatch(rf"(?:{_TEXT}|[\s()|])++", sql, re.DOTALL):
+        return spark.sql(f"VALUES (string({sql}))").first()[0]
+    return None

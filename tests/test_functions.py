@@ -150,6 +150,16 @@ def test_legacy_ids(spark):
         ("REGEXP_LIKE({column}, 'a.b', 'is')", {"A\nB": True}),
         ("REGEXP_LIKE({column}, 'a', 'ic')", {"A": False, "a": True}),
         ("{column} NOT RLIKE 'a|b'", {"a": False, "ab": True}),
+        ("RLIKE({column}, '[0-9]+')", {"12": True, "x12": False}),
+        ("NOT regexp ({column}, '[0-9]+')", {"12": False, "x12": True}),
+        ("{column} RLIKE ('[0-9]' || '+')", {"12": True, "x12": False}),
+        (r"{column} RLIKE r'\d+' -- it's digits", {"12": True, "x12": False}),
+        ("false OR 'x' || {column} RLIKE 'x.' AND true", {"1": True, "12": False}),
+        ("CASE WHEN true THEN {column} END RLIKE 'a'", {"a": True, "ab": False}),
+        ("'ab' RLIKE {column}", {"a": False, "a.": True, None: None}),
+        (r"{column} RLIKE '(\\w|\\s|[.,-])*'", {"a b," * 20_000: True, "a" * 80_000 + "!": False}),
+        ("{column} RLIKE '(ab|c)+'", {"abc" * 30_000: True, "abc" * 30_000 + "\n": False}),
+        ("""{column} = "Value" AND {column} LIKE '"%"'""", {'"a"': True, "Value": False}),
         ("{column} = 'REGEXP_LIKE('", {"REGEXP_LIKE(": True}),
         ("{column} NOT IN ('L''AUTRE')", {"L'AUTRE": False, "LAUTRE": True}),
     ],
