@@ -11,7 +11,7 @@ from tablewarden.functions.outcomes import ratio
 from tablewarden.functions.rules import Rule
 from tablewarden.functions.text import quoted
 from tablewarden.functions.times import month_of
-from tablewarden.operators.checks import both_ends, is_complete, rows_per_value
+from tablewarden.operators.checks import both_ends, is_complete
 from tablewarden.operators.relational import as_rows
 
 # 2**17 registers: a standard error of 0.3 percent, in 64 KiB per sketch.
@@ -23,8 +23,7 @@ _QUANTILE_ACCURACY = 5000
 # Each key sets 7 bits within one 64-bit word; at 2.5 keys per word 0.1 percent of misses pass.
 _BLOOM_BITS_PER_KEY = 7
 _BLOOM_KEYS_PER_WORD = 2.5
-_BLOOM_WORDS_PER_ROW = 512
-MAX_BLOOM_BYTES = 256 * 1024 * 1024
+_BLOOM_LEAST_WORDS = 512
 
 
 def distinct_keys_by_month(table: DataFrame, key: Sequence[str], load_time: str) -> DataFrame:
@@ -46,47 +45,25 @@ def distinct_keys_by_month(table: DataFrame, key: Sequence[str], load_time: str)
 
 
 def certain_orphans(
-    child: DataFrame,
-    child_column: str,
-    parent: DataFrame,
-    parent_column: str,
-    max_filter_bytes: int = MAX_BLOOM_BYTES,
+    child: DataFrame, child_column: str, parent: DataFrame, parent_column: str
 ) -> DataFrame:
     """Child values that a Bloom filter of the parents rules out, with their exact row counts.
 
-    The filter never rules out a real parent and lets about one orphan in a thousand pass. Only
-    the orphans' rows are shuffled. If the filter would be too large to broadcast, the exact
-    comparison is made instead.
+    The filter never rules out a real parent and lets about one orphan in a thousand pass. It is a
+    table of 64-bit words, 16 bytes for every two or three parents however wide their keys are, and
+    is joined to one count per child value.
     """
     ends = both_ends(child, child_column, parent, parent_column)
-    rows = max(1, math.ceil(parent.count() / _BLOOM_KEYS_PER_WORD / _BLOOM_WORDS_PER_ROW))
-    words = rows * _BLOOM_WORDS_PER_ROW
-    if words * 8 > max_filter_bytes:
-        missing = rows_per_value(ends).where(F.col("parent_rows") == 0)
-        return missing.select("value", "child_rows").toDF("orphan_value", "row_count")
-
-    row = F.floor(F.col("word") / _BLOOM_WORDS_PER_ROW).alias("row")
-    hashed = ends.withColumns(
-        {"word": F.pmod(F.xxhash64("value"), F.lit(words)), "bits": _bloom_bits(F.col("value"))}
-    )
-    blank = child.sparkSession.range(words).select("id", F.lit(0))
-    bloom = (
-        hashed.where(~F.col("is_child"))
-        .select("word", "bits")
-        .union(blank)
-        .groupBy("word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .groupBy(row)
-        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words"))
-    )
-    word = F.get("words", (F.col("word") % _BLOOM_WORDS_PER_ROW).cast("int"))
+    words = max(_BLOOM_LEAST_WORDS, math.ceil(parent.count() / _BLOOM_KEYS_PER_WORD))
+    word = F.pmod(F.xxhash64("value"), F.lit(words)).alias("word")
+    bits = _bloom_bits(F.col("value"))
+    bloom = ends.where(~F.col("is_child")).groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
+    counts = ends.where("is_child").groupBy("value").agg(F.count("*").alias("row_count"))
     return (
-        hashed.where("is_child")
-        .select("*", row)
-        .join(F.broadcast(bloom), "row")
-        .where(word.bitwiseAND(F.col("bits")) != F.col("bits"))
-        .groupBy(F.col("value").alias("orphan_value"))
-        .agg(F.count("*").alias("row_count"))
+        counts.select("*", word)
+        .join(bloom, "word", "left")
+        .where(F.zeroifnull("set_bits").bitwiseAND(bits) != bits)
+        .select(F.col("value").alias("orphan_value"), "row_count")
     )
 
 

@@ -40,13 +40,16 @@ def test_orphans_are_real_and_nearly_complete(spark, folder):
         assert len(orphans - found) <= max(3, 0.05 * len(orphans))
 
 
-def test_the_bloom_filter_misses_few_and_gives_way_when_too_large(spark):
+def test_the_bloom_filter_misses_the_same_few_with_or_without_a_broadcast(spark, settings):
     parents = spark.range(128_000).select(F.col("id").cast("int"))
     children = spark.range(100_000, 178_000)
     screened = certain_orphans(children, "id", parents, "id")
     assert screened.where("orphan_value < 128000").isEmpty()
     assert 49_850 < screened.count() < 50_000
-    assert certain_orphans(children, "id", parents, "id", max_filter_bytes=0).count() == 50_000
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    shuffled = certain_orphans(children, "id", parents, "id")
+    assert "Broadcast" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(shuffled) == rows_of(screened)
 
 
 def test_sampled_rates(spark, folder, settings):
