@@ -1,13 +1,14 @@
-"""Graph algorithms over edges (`child`, `parent`) and nodes (`node`), which are named by text.
+"""Graph algorithms over edges (`child`, `parent`) and nodes (`node`) of any sortable type.
 
 Reference chains can be long, so the loops here double the distance they cover, or shrink the graph
 by a constant share, in each pass. None has a depth limit. Each pass is written to the shared
-folder, which keeps plans short and lets the work survive the loss of executors. It also means
-that joins run between plain scans, where adaptive execution can split the rows of a hub node.
+folder, which keeps plans short and lets the work survive the loss of executors. Joins on a node
+split the rows of hubs.
 """
 
 import functools
 import itertools
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,9 @@ from tablewarden.sources.scratch import materialize, materialize_measured
 
 EDGE = ["child", "parent"]
 
-# This many edges have at most 25 million paths.
-FEW_EDGES = 5000
-
-# Longest paths may use this many pairs of nodes per edge to skip ahead.
+# Longest paths may use this many pairs of nodes per edge to skip ahead, and so many in any case.
 _STRIDES_PER_EDGE = 20
+_STRIDES_ANYWAY = 25_000_000
 
 # Trimming goes on while a pass leaves at most this share of the edges.
 _WORTH_TRIMMING = 0.75
@@ -46,7 +45,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             return known
         heads = layer.where(F.col("hops") == span).select("child", F.col("parent").alias("via"))
         found = (
-            heads.join(known.withColumnRenamed("child", "via"), "via")
+            join_lookup(heads, known.withColumnRenamed("child", "via"), ["via"])
             .where(F.col("child") != F.col("parent"))
             .groupBy(*EDGE)
             .agg((F.min("hops") + span).alias("hops"))
@@ -55,54 +54,36 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each `node` with its `component`: the smallest node linked to it, direction ignored.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge with low-hashed
-    neighbours until no edge is left. A fresh hash in each pass makes the number of passes
-    logarithmic whatever the shape of the graph.
-    """
-    merges = []
-    for step in itertools.count():
-        edges, size = _counted(_undirected(edges))
-        if not size:
-            break
-        merges.append(_merge_neighbours(edges, step))
-        edges = _relabel_edges(edges, merges[-1])
-    # Merges are chained from the last, which is the smallest, so only one join has all nodes.
-    labels = nodes.withColumn("label", F.col("node"))
-    labelled = materialize(
-        functools.reduce(
-            lambda later, earlier: _relabel(earlier, "label", later), reversed([labels, *merges])
-        )
-    )
-    names = labelled.groupBy("label").agg(F.min("node").alias("component"))
-    return join_lookup(labelled, names, ["label"]).select(*nodes.columns, "component")
+    """Each `node` with its `component`: the smallest node linked to it, direction ignored."""
+    return _named(nodes, [_contraction(edges)], "component")
 
 
-def cycle_groups(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
-    """Each `node` on a cycle of several nodes, with the smallest node of its group as `label`.
+def cycle_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `node` with its `group_id`: the smallest node that it both reaches and is reached by.
 
-    Every node learns the lowest-hashed node it reaches and the lowest that reaches it. If they are
-    the same, that pivot marks its group. An edge whose ends learned different things is on no
-    cycle, so it is dropped, and what is left is treated again with a fresh hash. This holds nothing
-    larger than the graph, even if most of it is one group. Once `few_edges` or fewer are left,
-    listing their paths is the quicker way to finish.
+    Nodes that refer to each other are merged first. Then every node learns the lowest-hashed node
+    it reaches and the lowest that reaches it. If they are the same, that pivot marks its group. An
+    edge whose ends learned different things is on no cycle, so it is dropped, and what is left is
+    treated again with a fresh hash. This holds nothing larger than the graph, even if most of it is
+    one group.
     """
-    settled = []
-    for seed in itertools.count():
-        edges, size = _trimmed(edges, few_edges)
-        if size <= few_edges:
-            break
-        pivots = materialize(_lowest_reached(edges, seed))
+    edges, size = _trimmed(edges)
+    mutual = edges.join(edges.toDF(*reversed(EDGE)), EDGE, "left_semi")
+    merges = []
+    if size and (labels := _contraction(mutual)):
+        merges.append(materialize(labels))
+        edges, size = _trimmed(_relabel_edges(edges, merges[0]))
+    while size:
+        pivots = materialize(_lowest_reached(edges, seed=len(merges)))
         is_settled = F.col("above") == F.col("below")
-        settled.append(_named_groups(pivots.where(is_settled), "above"))
+        merges.append(pivots.where(is_settled).select("node", F.col("above").alias("label")))
         child, parent = (pivots.where(~is_settled).toDF(end, "above", "below") for end in EDGE)
-        edges = edges.join(child, "child").join(parent, parent.columns, "left_semi")
-    rest = _mutual_paths(shortest_paths(edges)).groupBy(F.col("child").alias("node"))
-    return union_all([*settled, rest.agg(F.min(F.least(*EDGE)).alias("label"))])
+        edges = join_lookup(edges, child, ["child"])
+        edges, size = _trimmed(join_lookup(edges, parent, parent.columns, "left_semi"))
+    return _named(nodes, merges, "group_id")
 
 
-def depths(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
+def depths(edges: DataFrame) -> DataFrame:
     """For each `node` of an acyclic graph that has a parent, the `depth` of its longest path.
 
     `strides` pairs each node with those exactly `span` steps up. Depths that are right up to some
@@ -110,12 +91,12 @@ def depths(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     except where a dense graph would make the pairs many more than the edges; then it stays.
     """
     strides, size = _counted(_proper(edges))
-    affordable = max(few_edges**2, _STRIDES_PER_EDGE * size)
+    affordable = max(_STRIDES_ANYWAY, _STRIDES_PER_EDGE * size)
     known = strides.select(F.col("child").alias("node"), F.lit(1).alias("depth")).distinct()
     span = reach = 1
 
     def deepened() -> tuple[DataFrame, dict]:
-        further = strides.join(known.toDF("parent", "depth"), "parent")
+        further = join_lookup(strides, known.toDF("parent", "depth"), ["parent"])
         offers = known.union(further.select("child", F.col("depth") + span))
         deepest = offers.groupBy("node").agg(F.max("depth").alias("depth"))
         return materialize_measured(deepest, deepest=F.max("depth"))
@@ -127,7 +108,7 @@ def depths(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     def doubled() -> tuple[DataFrame, int] | None:
         if size**2 > affordable and chained_pairs() > affordable:
             return None
-        chained = strides.toDF("child", "via").join(strides.toDF("via", "parent"), "via")
+        chained = join_lookup(strides.toDF("child", "via"), strides.toDF("via", "parent"), ["via"])
         return _counted(_proper(chained))
 
     while True:
@@ -161,28 +142,75 @@ def waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def relatives(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with its numbers of `ancestors` and `descendants`, and whether it `is_top`.
 
-    A top node has no ancestor outside its own cycle. Paths are listed between cycle groups and
-    weighted by their sizes, so the members of a large cycle are never paired with each other.
+    A top node has no ancestor outside its own cycle. Cycles count as one node of their size. A node
+    with one parent hangs in that parent's tree, where relatives are summed up without being listed.
+    Only a node with several parents is paired with its ancestors, which may be shared among them.
     """
     members, links = _condensed(nodes, edges)
-    paths = shortest_paths(links)
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("size"))
+    sizes = members.groupBy(F.col("group_id").alias("node")).agg(F.count("*").alias("size"))
+    trees, merging = _tree_sums(sizes, materialize(_proper(links)))
+    paths = shortest_paths(merging)
+
+    def beyond(own: str, other: str, weight: str) -> DataFrame:
+        weights = trees.select(F.col("node").alias(other), weight)
+        return join_lookup(paths, weights, [other]).groupBy(own).agg(F.sum(weight))
+
+    higher = beyond("child", "parent", "size").toDF("root", "higher")
+    lower = beyond("parent", "child", "below").toDF("node", "lower")
+    above, below = F.col("above") + F.zeroifnull("higher"), F.col("below") + F.zeroifnull("lower")
+    groups = join_lookup(trees.join(lower, "node", "left"), higher, ["root"], "left").select(
+        F.col("node").alias("group_id"),
+        (above - 1).alias("ancestors"),
+        (below - 1).alias("descendants"),
+        (above == F.col("size")).alias("is_top"),
+    )
+    return join_lookup(members, groups, ["group_id"]).drop("group_id")
 
-    def reached(own: str, other: str, name: str) -> DataFrame:
-        weighted = join_lookup(paths, sizes.toDF(other, name), [other])
-        return weighted.select(F.col(own).alias("group_id"), name)
 
-    fellows = total("size") - 1
-    groups = (
-        union_all([sizes, reached("child", "parent", "above"), reached("parent", "child", "below")])
-        .groupBy("group_id")
-        .agg(
-            (total("above") + fellows).alias("ancestors"),
-            (total("below") + fellows).alias("descendants"),
-            (total("above") == 0).alias("is_top"),
-        )
+def _tree_sums(sizes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sums over the trees that the edges of single-parent nodes form, and the other edges.
+
+    Per `node`: its tree's `root`, the `size` summed from there down to itself as `above`, and over
+    its subtree as `below`. In every pass `up` lies twice as far away, and both sums reach that far.
+    Each of the other edges is extended to all tree ancestors of its parent.
+    """
+    parents = edges.groupBy(F.col("child").alias("node")).agg(
+        F.when(F.count("*") == 1, F.min("parent")).alias("up")
     )
-    return join_lookup(members, groups, ["group_id"]).drop("group_id")
+    forks = parents.where(F.col("up").isNull()).select(F.col("node").alias("child"))
+    merging = join_lookup(edges, forks, ["child"], "left_semi")
+    trees = sizes.join(parents, "node", "left").withColumns(
+        {"root": F.col("node"), "above": F.col("size"), "below": F.col("size")}
+    )
+    while True:
+        (trees, measured), merging = in_parallel(
+            edges.sparkSession,
+            functools.partial(materialize_measured, trees, unfinished=F.count("up")),
+            functools.partial(materialize, merging),
+        )
+        if not measured["unfinished"]:
+            return trees, merging
+        climbing = trees.where(F.col("up").isNotNull())
+        steps = climbing.select(F.col("node").alias("parent"), "up")
+        merging = merging.union(join_lookup(merging, steps, ["parent"]).select("child", "up"))
+        upper = trees.select(F.col("node").alias("up"), F.struct("*").alias("upper"))
+        inherited = join_lookup(climbing, upper, ["up"]).select(
+            "node",
+            "size",
+            "upper.up",
+            "upper.root",
+            (F.col("above") + F.col("upper.above")).alias("above"),
+            "below",
+        )
+        passed_up = climbing.select(F.col("up").alias("node"), "below")
+        trees = (
+            union_all([trees.where(F.col("up").isNull()), inherited, passed_up])
+            .groupBy("node")
+            .agg(
+                *(F.max(name).alias(name) for name in ("size", "up", "root", "above")),
+                F.sum("below").alias("below"),
+            )
+        )
 
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -198,17 +226,38 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return _proper(edges.select(F.greatest(*EDGE).alias("child"), F.least(*EDGE).alias("parent")))
 
 
-def _mutual_paths(paths: DataFrame) -> DataFrame:
-    """The paths whose parent also reaches their child."""
-    back = paths.select(F.col("parent").alias("child"), F.col("child").alias("parent"))
-    return paths.join(back, EDGE, "left_semi")
-
-
 def _condensed(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each `node` with its `group_id`, and the edges between the groups, which form no cycle."""
-    groups = materialize(cycle_groups(edges))
-    members = _relabel(nodes.withColumn("group_id", F.col("node")), "group_id", groups)
-    return materialize(members), _relabel_edges(edges, groups)
+    members = materialize(cycle_groups(nodes, edges))
+    renamed = members.where(F.col("node") != F.col("group_id")).select("node", "group_id")
+    return members, _relabel_edges(edges, renamed.toDF("node", "label"))
+
+
+def _contraction(edges: DataFrame) -> DataFrame | None:
+    """A `label` per `node` with an edge, equal for linked nodes; None if there is no edge.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge with low-hashed
+    neighbours until no edge is left. A fresh hash in each pass makes the number of passes
+    logarithmic whatever the shape of the graph.
+    """
+    merges = []
+    edges, size = _counted(_undirected(edges))
+    while size:
+        merges.append(_merge_neighbours(edges, seed=len(merges)))
+        edges, size = _counted(_undirected(_relabel_edges(edges, merges[-1])))
+    if not merges:
+        return None
+    # Merges are chained from the last, which is the smallest, so only one join has all nodes.
+    return functools.reduce(lambda later, first: _relabel(first, "label", later), reversed(merges))
+
+
+def _named(nodes: DataFrame, merges: Iterable[DataFrame | None], name: str) -> DataFrame:
+    """The nodes, each with the smallest one that has its label after all the merges."""
+    labelled = nodes.withColumn("label", F.col("node"))
+    for labels in filter(None, merges):
+        labelled = materialize(_relabel(labelled, "label", labels))
+    names = labelled.groupBy("label").agg(F.min("node").alias(name))
+    return join_lookup(labelled, names, ["label"]).select(*nodes.columns, name)
 
 
 def _ranked(node: str, seed: int) -> Column:
@@ -223,20 +272,13 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(choices.groupBy("node").agg(F.min("choice").label.alias("label")))
 
 
-def _named_groups(members: DataFrame, pivot: str) -> DataFrame:
-    """The nodes that share their pivot with others, each with the smallest of them as `label`."""
-    groups = members.groupBy(pivot).agg(F.min("node").alias("label"), F.count("*").alias("size"))
-    return join_lookup(members, groups.where("size > 1"), [pivot]).select("node", "label")
-
-
-def _trimmed(edges: DataFrame, few_edges: int) -> tuple[DataFrame, int]:
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
     """The edges and their number, less the nodes that plainly lack a parent or a child."""
     edges, size = _counted(_proper(edges))
-    while (size_before := size) > few_edges:
+    while size_before := size:
         children, parents = (edges.select(end).distinct() for end in EDGE)
-        inner = children.intersect(parents)
-        for end in EDGE:
-            edges = join_lookup(edges, inner.toDF(end), [end], "left_semi")
+        edges = join_lookup(edges, parents.toDF("child"), ["child"], "left_semi")
+        edges = join_lookup(edges, children.toDF("parent"), ["parent"], "left_semi")
         edges, size = _counted(edges.select(*EDGE))
         if size > size_before * _WORTH_TRIMMING:
             break
@@ -272,12 +314,16 @@ def _lowest_reached(edges: DataFrame, seed: int) -> DataFrame:
             ends = (F.min(F.when(F.col("way") == way, F.col("lowest.label"))) for way in ways)
             return state.groupBy("node").agg(*ends).toDF("node", *ways)
         jumps = state.select("way", "node", F.col("far").alias("next"))
-        answers = (
-            union_all([links, jumps.withColumn("is_jump", F.lit(True))])
-            .join(state.withColumnRenamed("node", "next"), ["way", "next"])
-            .select("way", "node", "lowest", F.when(F.col("is_jump"), F.col("far")), F.lit(False))
-        )
-        offers = state.withColumn("is_held", F.lit(True)).union(answers)
+        questions = union_all([links, jumps.dropna().withColumn("is_jump", F.lit(True))])
+        answers = join_lookup(questions, state.withColumnRenamed("node", "next"), ["way", "next"])
+        # Only the answer to a jump may give a node its next `far`, or the jumps would stop growing.
+        offers = answers.select(
+            "way",
+            "node",
+            "lowest",
+            F.when(F.col("is_jump"), F.col("far")).alias("far"),
+            F.lit(False).alias("is_held"),
+        ).union(state.select("way", "node", "lowest", F.lit(None), F.lit(True)))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

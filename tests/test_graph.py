@@ -7,6 +7,8 @@ import random
 import pytest
 
 from tablewarden.operators import graph
+from tablewarden.operators.relational import union_all
+from tablewarden.sources import scratch
 from tests.support import frame, rows_of
 
 
@@ -69,9 +71,7 @@ def test_shortest_paths(spark, edges):
     assert rows_of(graph.shortest_paths(frames(spark, edges)[1])) == rows_of(expected)
 
 
-@pytest.mark.parametrize("edges_per_batch", [4, 10_000])
-def test_components(spark, settings, edges, edges_per_batch):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
+def test_components(spark, edges):
     linked = distances(edges + [edge[::-1] for edge in edges])
     expected = [(node, min(others)) for node, others in linked.items()]
     assert rows_of(graph.components(*frames(spark, edges))) == rows_of(expected)
@@ -101,14 +101,45 @@ def test_relatives(spark, edges):
     assert rows_of(graph.relatives(*frames(spark, edges))) == rows_of(expected)
 
 
-def test_cycle_groups_without_listing_paths(spark, edges):
-    expected = [(node, min(group)) for node, group in groups(edges).items() if len(group) > 1]
-    assert rows_of(graph.cycle_groups(frames(spark, edges)[1], few_edges=0)) == rows_of(expected)
+@pytest.fixture
+def written(monkeypatch):
+    """The tables that the graph algorithms write."""
+    tables, write = [], scratch.materialize
+
+    def noted(rows):
+        tables.append(table := write(rows))
+        return table
+
+    for module in (graph, scratch):
+        monkeypatch.setattr(module, "materialize", noted)
+    return tables
+
+
+@pytest.mark.parametrize("order", ["rising", "falling", "shuffled"])
+@pytest.mark.parametrize("shape", ["ring", "mutual chain"])
+def test_long_cycles_take_logarithmically_many_passes(spark, written, shape, order):
+    names = [f"n{number:03d}" for number in range(256)]
+    if order != "rising":
+        names = names[::-1] if order == "falling" else random.Random(1).sample(names, len(names))
+    chain = list(itertools.pairwise(names))
+    back = [(names[-1], names[0])] if shape == "ring" else [edge[::-1] for edge in chain]
+    found = dict(graph.cycle_groups(*frames(spark, chain + back)).collect())
+    assert found == {"alone": "alone"} | dict.fromkeys(names, "n000")
+    assert len(written) <= (14 if shape == "ring" else 40)
+
+
+def test_relatives_in_a_deep_tree_arent_listed_in_pairs(spark, written):
+    spine = list(itertools.pairwise(range(500)))
+    edges = [(f"n{a}", f"n{b}") for a, b in spine + [(1000 + n, n) for n in range(500)]]
+    found = {row[0]: row[1:] for row in graph.relatives(*frames(spark, edges)).collect()}
+    assert (found["n0"], found["n499"]) == ((499, 1, False), (0, 999, True))
+    assert union_all(table.select() for table in written).count() < 60 * len(edges)
 
 
 def test_depths_where_doubling_is_too_dear(spark, monkeypatch):
     monkeypatch.setattr(graph, "_STRIDES_PER_EDGE", 2)
+    monkeypatch.setattr(graph, "_STRIDES_ANYWAY", 0)
     edges = [(f"n{child}", f"n{parent}") for child, parent in GRAPHS["layered"] if child != parent]
     depth = longest_paths(edges)
     expected = {(child, depth(child)) for child, _ in edges}
-    assert rows_of(graph.depths(frames(spark, edges)[1], few_edges=0)) == rows_of(expected)
+    assert rows_of(graph.depths(frames(spark, edges)[1])) == rows_of(expected)
