@@ -51,8 +51,8 @@ class TableFolder:
         children = files.child_names(self.spark, self.path)
         return [child.removesuffix(_SUFFIX) for child in children if child.endswith(_SUFFIX)]
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A Parquet table as a stream of its present and future files."""
+    def stream(self, name: str, files_per_batch: int | None = 1000) -> DataFrame:
+        """A Parquet table as a stream of its present and future files. A backlog comes in parts."""
         reader = self.spark.readStream.schema(self.schemas.get(name) or self[name].schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -6,8 +6,10 @@ live folders appears. Only the partitions that a change touches are rewritten, n
 deleted, and a table takes one writer at a time.
 """
 
+import itertools
 import json
 import uuid
+import weakref
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -22,8 +24,14 @@ from tablewarden.sources.scratch import materialize_measured, scratch_scope
 _PARTITION = "_partition"
 _WHOLE_TABLE = "all"
 
+# So many appended folders are merged into one, so many of those into one again, and so on.
+_FOLDERS_PER_TIER = 32
+
 Folders = dict[str, list[str]]
 
+# Per session, the path of the table that each SQL name stands for.
+_exposed: weakref.WeakKeyDictionary[SparkSession, dict[str, str]] = weakref.WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -94,6 +102,11 @@ class StoredTable:
         }
         return self._load(folders, self.schema or StructType.fromJson(commit.schema))
 
+    def expose(self, name: str) -> None:
+        """Let the session's SQL read the table by this name, which follows its every change."""
+        _exposed.setdefault(self.spark, {})[name.lower()] = files.qualified(self.spark, self.path)
+        self.read().createOrReplaceTempView(name)
+
     def create(self) -> None:
         """Store the seed, or an empty table, unless the table exists."""
         if self.version == 0:
@@ -138,7 +151,7 @@ class StoredTable:
         base = self._with_seed()
         written = self._write(rows)
         if written or base.number == 0:
-            self._commit(base, rows, _joined(base.folders, written), batch_id)
+            self._commit(base, rows, self._tiered(_joined(base.folders, written), rows), batch_id)
         return self._load(written, self.schema or rows.schema)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -158,9 +171,10 @@ class StoredTable:
             if self.version:
                 stored = self.read(touched)
                 same = [rows[name].eqNullSafe(stored[name]) for name in rows.columns]
-                rows, touched = self._staged(rows.join(stored, same, "left_anti"))
+                touched = self.partitions_of(rows.join(stored, same, "left_anti"))
                 if not touched:
                     return
+                rows = self._within(rows, touched)
             else:
                 # The seed isn't stored yet, so all of it is written along with the rows.
                 touched = None
@@ -170,12 +184,11 @@ class StoredTable:
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that appends have scattered over more than `max_folders`."""
         base = self._current()
-        gathered = {}
-        for name, paths in base.folders.items():
-            if len(paths) > max_folders:
-                folder = uuid.uuid4().hex
-                self.read([name]).hint("rebalance").write.parquet(f"{self.path}/data/{folder}")
-                gathered[name] = [folder]
+        gathered = {
+            name: [self._gather(self.read([name]), max(map(_tier, paths)))]
+            for name, paths in base.folders.items()
+            if len(paths) > max_folders
+        }
         if gathered:
             self._commit(base, self.read([]), base.folders | gathered, batch_id=None)
 
@@ -185,6 +198,22 @@ class StoredTable:
         names = files.child_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in live]
 
+    def _tiered(self, folders: Folders, rows: DataFrame) -> Folders:
+        """Merge full tiers, which keeps commits short and rewrites a row once per tier."""
+        merged = {name: [] for name in folders}
+        for name, paths in folders.items():
+            for tier, members in itertools.groupby(paths, _tier):
+                if len(members := list(members)) >= _FOLDERS_PER_TIER:
+                    content = self._load({name: members}, self.schema or rows.schema)
+                    members = [self._gather(content, tier)]
+                merged[name] += members
+        return merged
+
+    def _gather(self, rows: DataFrame, tier: int) -> str:
+        folder = f"{uuid.uuid4().hex}.{tier + 1}"
+        rows.hint("rebalance").write.parquet(f"{self.path}/data/{folder}")
+        return folder
+
     def _partition_name(self) -> Column:
         return F.lit(_WHOLE_TABLE) if self._partition is None else self._partition.cast("string")
 
@@ -225,6 +254,9 @@ class StoredTable:
         )
         files.create_text(self.spark, self._commit_file(commit.number), json.dumps(asdict(commit)))
         self._known = commit
+        for name, path in list(_exposed.get(self.spark, {}).items()):
+            if path == files.qualified(self.spark, self.path):
+                self.read().createOrReplaceTempView(name)
 
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/commits/{number:010d}.json"
@@ -263,5 +295,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def _tier(path: str) -> int:
+    return int(path.split("/")[0].partition(".")[2] or 0)
+
+
 def _joined(first: Folders, second: Folders) -> Folders:
     return {name: first.get(name, []) + second.get(name, []) for name in sorted(first | second)}

@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewarden.jobs.publishing import DeliveryLog
-from tablewarden.model import CONTROL_SCHEMAS, RESULT_COLUMNS, RESULT_KEY
-from tablewarden.operators.history import TESTCASE, TIME, alerts, judged, leading_failures
+from tablewarden.model import CONTROL_SCHEMAS, KO, RESULT_COLUMNS, RESULT_KEY
+from tablewarden.operators.history import (
+    OUTCOME,
+    TESTCASE,
+    TIME,
+    VALUE,
+    alerts,
+    judged,
+    leading_failures,
+)
 from tablewarden.operators.relational import first_per_key
 from tablewarden.operators.reports import report_entries, winning_results
 from tablewarden.operators.skew import join_lookup
@@ -14,12 +22,18 @@ from tablewarden.session import in_parallel
 from tablewarden.sources.scratch import materialize, materialize_measured
 from tablewarden.sources.sizes import spread
 from tablewarden.sources.stored import StoredTable
+from tablewarden.streaming.changes import REMOVED, ChangeLog
 from tablewarden.streaming.runner import start_stream
 
 _RESULTS = CONTROL_SCHEMAS["result_history"]
 _ALERTS = f"""
     {TESTCASE} string, raised_at timestamp_ntz, raised_value double, cleared_at timestamp_ntz
 """
+_ALERT_KEY = [TESTCASE, "raised_at"]
+_STATE = f"""
+    {TESTCASE} string, latest timestamp_ntz,
+    open_failures array<struct<{TIME}: timestamp_ntz, {VALUE}: double>>
+"""
 
 
 class ReportPublisher:
@@ -74,61 +88,75 @@ class ReportPublisher:
 class FailureAlerts:
     """Alerts for checks that fail `streak` times in a row, in `table`.
 
-    Results that arrive in order continue from the first few failures of their testcase's open
-    incident, so no history is read for them. A late result can add, move or withdraw any alert
-    of its testcase; only then are that testcase's earlier results fetched from a log.
+    A testcase's state is its latest time and the first few failures of its open incident, so
+    results that arrive in order need no history. A late result can add, move or withdraw any alert
+    of its testcase; only then is its bucket of the result log read. A batch writes only for its own
+    testcases.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, streak: int):
+    def __init__(self, spark: SparkSession, folder: str, streak: int, log_buckets: int = 16):
         self.spark = spark
         self._folder = folder
         self._streak = streak
-        self._log = StoredTable(spark, f"{folder}/result_log", f"{_RESULTS}, batch_id bigint")
-        self._latest = StoredTable(
-            spark, f"{folder}/latest_times", f"{TESTCASE} string, latest timestamp_ntz"
-        )
-        self._failures = StoredTable(
-            spark, f"{folder}/failures", f"{_RESULTS}, resolved_at timestamp_ntz, position int"
+        self._log = StoredTable(
+            spark,
+            f"{folder}/result_log",
+            f"{_RESULTS}, batch_id bigint",
+            partition=F.pmod(F.xxhash64(TESTCASE), F.lit(log_buckets)),
         )
-        self.table = StoredTable(spark, f"{folder}/alerts", _ALERTS)
+        self._state = ChangeLog(spark, f"{folder}/testcase_state", [TESTCASE])
+        self._state.declare(_STATE)
+        self.table = ChangeLog(spark, f"{folder}/alerts", _ALERT_KEY)
+        self.table.declare(_ALERTS)
 
     def start(self, results: DataFrame, interval: str | None = None) -> StreamingQuery:
         """`results` are history rows: a batch has at most one per testcase and time."""
         return start_stream(judged(results), self._folder, self._store, interval)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        if self._latest.has_batch(batch_id):
+        """The state changes last, so a batch that is repeated starts from the same one."""
+        if self._state.has_batch(batch_id):
             return
-        (times, measured), _ = in_parallel(
+        (touched, measured), _ = in_parallel(
             self.spark,
-            lambda: materialize_measured(self._times(batch), late=F.count_if("is_late")),
+            lambda: materialize_measured(self._touched(batch), late=F.count_if("is_late")),
             lambda: self._log.append(
                 batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id
             ),
         )
-        if not self._failures.has_batch(batch_id):
-            late = times.where("is_late").select(TESTCASE) if measured["late"] else None
-            self._failures.replace(self._continued(batch, late), batch_id=batch_id)
-        self.table.replace(alerts(self._failures.read(), self._streak))
-        self._latest.replace(times, batch_id=batch_id)
-
-    def _times(self, batch: DataFrame) -> DataFrame:
-        """Per testcase its `latest` result, and whether the batch goes back in time for it."""
+        late = touched.where("is_late").select(TESTCASE) if measured["late"] else None
+        failures = materialize(leading_failures(self._replayed(batch, touched, late), self._streak))
+        self.table.record(self._changes(alerts(failures, self._streak), late), batch_id)
+        incidents = failures.where(F.col("resolved_at").isNull()).groupBy(TESTCASE)
+        incidents = incidents.agg(F.collect_list(F.struct(TIME, VALUE)).alias("open_failures"))
+        states = touched.select(TESTCASE, "latest").join(incidents, TESTCASE, "left")
+        self._state.record(states, batch_id)
+
+    def _touched(self, batch: DataFrame) -> DataFrame:
+        """The batch's testcases with their state, and whether the batch goes back in time."""
         spans = batch.groupBy(TESTCASE).agg(F.min(TIME).alias("first"), F.max(TIME).alias("last"))
-        return spans.join(self._latest.read(), TESTCASE, "full").select(
+        return spans.join(self._state.read(only=spans.select(TESTCASE)), TESTCASE, "left").select(
             TESTCASE,
             F.greatest("latest", "last").alias("latest"),
+            "open_failures",
             (F.col("first") <= F.col("latest")).alias("is_late"),
         )
 
-    def _continued(self, batch: DataFrame, late: DataFrame | None) -> DataFrame:
-        """The leading failures of all incidents, once the batch is taken into account."""
-        known, results = self._failures.read(), batch.select(*RESULT_COLUMNS)
-        if late is not None:
-            logged = join_lookup(self._log.read(), late, [TESTCASE], "left_semi")
-            newest = first_per_key(logged, RESULT_KEY, [F.desc("batch_id")]).drop("batch_id")
-            results = join_lookup(results, late, [TESTCASE], "left_anti").unionByName(newest)
-            known = join_lookup(known, late, [TESTCASE], "left_anti")
-        is_open = F.col("resolved_at").isNull()
-        results = results.unionByName(known.where(is_open).select(*RESULT_COLUMNS))
-        return known.where(~is_open).unionByName(leading_failures(results, self._streak))
+    def _replayed(self, batch: DataFrame, touched: DataFrame, late: DataFrame | None) -> DataFrame:
+        """The new results after the open failures; for a late testcase, all its results."""
+        carried = touched.select(TESTCASE, F.inline("open_failures"), F.lit(KO).alias(OUTCOME))
+        results = batch.select(*RESULT_COLUMNS).unionByName(carried)
+        if late is None:
+            return results
+        logged = self._log.read(self._log.partitions_of(late))
+        logged = join_lookup(logged, late, [TESTCASE], "left_semi")
+        newest = first_per_key(logged, RESULT_KEY, [F.desc("batch_id")]).drop("batch_id")
+        return join_lookup(results, late, [TESTCASE], "left_anti").unionByName(newest)
+
+    def _changes(self, raised: DataFrame, late: DataFrame | None) -> DataFrame:
+        """For late testcases, only the alerts that differ from those stored or are withdrawn."""
+        if late is None:
+            return raised
+        stored = self.table.read(only=late)
+        withdrawn = stored.join(raised, _ALERT_KEY, "left_anti").withColumn(REMOVED, F.lit(True))
+        return raised.subtract(stored).withColumn(REMOVED, F.lit(False)).unionByName(withdrawn)

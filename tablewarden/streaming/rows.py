@@ -17,10 +17,10 @@ from tablewarden.jobs.quarantine import RoutedTable
 from tablewarden.operators.checks import both_ends, is_complete
 from tablewarden.operators.faults import REASONS
 from tablewarden.operators.relational import union_all
-from tablewarden.operators.skew import join_lookup, narrowed_to
-from tablewarden.session import in_parallel
+from tablewarden.operators.skew import join_lookup
 from tablewarden.sources.scratch import materialize
 from tablewarden.sources.stored import StoredTable
+from tablewarden.streaming.changes import REMOVED, ChangeLog, is_time_to_fold
 from tablewarden.streaming.runner import little_state, start_stream, state_on_disk
 
 
@@ -58,14 +58,13 @@ class DuplicateWatch:
     """Keys that have arrived more than once, in `table`.
 
     The state is one row of fixed size per key, in Spark's state store; a hot key's rows are
-    combined before they reach it.
+    combined before they reach it. A batch writes only the keys that it changes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
         self._folder = folder
         self._key = list(key)
-        bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
-        self.table = StoredTable(spark, f"{folder}/duplicates", partition=bucket)
+        self.table = ChangeLog(spark, f"{folder}/duplicates", key)
 
     def start(
         self, rows: DataFrame, load_time: str, amount: str, interval: str | None = None
@@ -84,10 +83,14 @@ class DuplicateWatch:
             .where(F.col("row_count") > 1)
         )
 
-        def store(changed: DataFrame, _: int) -> None:
-            self.table.upsert(changed, self._key)
+        def store(changed: DataFrame, batch_id: int) -> None:
+            if self.table.has_batch(batch_id):
+                # The state store takes in a batch only if that is computed.
+                changed.write.format("noop").mode("append").save()
+            else:
+                self.table.record(changed, batch_id)
 
-        self.table.schema = duplicates.schema
+        self.table.declare(duplicates.schema)
         with state_on_disk(rows.sparkSession):
             return start_stream(duplicates, self._folder, store, interval, "update")
 
@@ -119,16 +122,17 @@ class LateParentWatch:
 
     A stream-to-stream join would need a watermark and would drop late rows. Instead this relies
     on a parent's first load time only ever moving earlier: a child that is served stays served
-    and can be forgotten. What is kept is the parents' arrivals and the children still stranded.
+    and can be forgotten. Spark's state store has each key's first parent and first child, and a log
+    has the children that were stranded when they came. A batch writes only for its own keys.
     """
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta):
         self.spark = spark
         self._folder = folder
-        self._patience = patience
-        self._arrivals = StoredTable(spark, f"{folder}/parent_arrivals")
+        deadline = F.col("child_at") + F.make_dt_interval(secs=F.lit(patience.total_seconds()))
+        self._is_stranded = F.coalesce(F.col("parent_at") > deadline, deadline.isNotNull())
         self._waiting = StoredTable(spark, f"{folder}/stranded_children")
-        self.table = StoredTable(spark, f"{folder}/stranded_keys")
+        self.table = ChangeLog(spark, f"{folder}/stranded_keys", ["value"])
 
     def start(
         self,
@@ -140,50 +144,42 @@ class LateParentWatch:
         interval: str | None = None,
     ) -> StreamingQuery:
         ends = both_ends(children, column, parents, parent_column, [load_time], [load_time])
-        events = ends.withColumnRenamed(load_time, "loaded")
-        self.table.schema = StructType.fromDDL(
-            f"value {dict(events.dtypes)['value']}, stranded_rows bigint, "
-            "first_child_at timestamp_ntz, parent_at timestamp_ntz"
+        first_parent = F.min(F.when(~F.col("is_child"), F.col(load_time)))
+        first_child = F.min(F.when(F.col("is_child"), F.col(load_time)))
+        keys = ends.groupBy("value").agg(
+            first_parent.alias("parent_at"), first_child.alias("child_at")
+        )
+        value = f"value {dict(ends.dtypes)['value']}"
+        self._waiting.schema = StructType.fromDDL(f"{value}, child_at timestamp_ntz, rows bigint")
+        self.table.declare(
+            f"{value}, stranded_rows bigint, first_child_at timestamp_ntz, parent_at timestamp_ntz"
         )
-        return start_stream(events, self._folder, self._store, interval)
+        rows = union_all([keys, ends.where("is_child").withColumnRenamed(load_time, "child_at")])
+        with state_on_disk(self.spark):
+            return start_stream(rows, self._folder, self._store, interval, "update")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._waiting.has_batch(batch_id):
-            parents = batch.where(~F.col("is_child")).withColumnRenamed("loaded", "parent_at")
-            children = batch.where("is_child").select(
-                "value", F.col("loaded").alias("child_at"), F.lit(1).alias("rows")
-            )
-            if self._waiting.version:
-                children = children.unionByName(self._waiting.read().drop("parent_at"))
-            first_children, _ = in_parallel(
-                self.spark,
-                lambda: materialize(_earliest(children, "child_at")),
-                lambda: self._arrivals.append(_earliest(parents, "parent_at"), batch_id),
-            )
-            self._waiting.replace(self._stranded(children, first_children), batch_id=batch_id)
-        self.table.replace(
-            self._waiting.read()
-            .groupBy("value")
-            .agg(
-                F.sum("rows").alias("stranded_rows"),
-                F.min("child_at").alias("first_child_at"),
-                F.min("parent_at").alias("parent_at"),
-            )
+        """A batch has the new children, and the state of every key that a new row belongs to."""
+        batch = materialize(batch)
+        if self.table.has_batch(batch_id):
+            return
+        if is_time_to_fold(batch_id) and not self._waiting.has_batch(batch_id):
+            self._waiting.replace(self._stranded(self._waiting.read(), self.table.read()))
+        keys = batch.where(F.col("is_child").isNull())
+        suspects = keys.where(self._is_stranded)
+        newcomers = self._stranded(batch.where("is_child").drop("parent_at"), suspects)
+        self._waiting.append(
+            newcomers.groupBy("value", "child_at").agg(F.count("*").alias("rows")), batch_id
         )
-
-    def _stranded(self, children: DataFrame, first_children: DataFrame) -> DataFrame:
-        """Only the few keys whose first child waited too long have their children looked at."""
-        patience = F.make_dt_interval(secs=F.lit(self._patience.total_seconds()))
-        is_stranded = F.coalesce(F.col("parent_at") > F.col("child_at") + patience, F.lit(True))
-        arrivals = narrowed_to(self._arrivals.read(), first_children, ["value"])
-        suspects = _earliest(union_all([first_children, arrivals]), "child_at", "parent_at")
-        return (
-            join_lookup(children, suspects.where(is_stranded).drop("child_at"), ["value"])
-            .where(is_stranded)
-            .groupBy("value", "child_at", "parent_at")
-            .agg(F.sum("rows").alias("rows"))
+        stranded = (
+            self._stranded(self._waiting.read(), suspects)
+            .groupBy("value", "parent_at")
+            .agg(F.sum("rows").alias("stranded_rows"), F.min("child_at").alias("first_child_at"))
         )
+        served = self.table.read(only=keys.where(~self._is_stranded).select("value"))
+        changes = union_all([stranded, served.select("value")])
+        self.table.record(changes.withColumn(REMOVED, F.col("stranded_rows").isNull()), batch_id)
 
-
-def _earliest(rows: DataFrame, *times: str) -> DataFrame:
-    return rows.groupBy("value").agg(*(F.min(time).alias(time) for time in times))
+    def _stranded(self, children: DataFrame, keys: DataFrame) -> DataFrame:
+        parents = keys.select("value", "parent_at")
+        return join_lookup(children, parents, ["value"]).where(self._is_stranded)

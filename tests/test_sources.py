@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tablewarden.sources import files, scratch
+from tablewarden.sources import files, scratch, stored
 from tablewarden.sources.inputs import TableFolder
 from tablewarden.sources.introspection import Constraints, declare_tables, list_columns
 from tablewarden.sources.report_files import read_report_files, write_report_files
@@ -59,6 +59,25 @@ def test_batches_are_appended_once_also_after_compacting(spark, table):
     assert len(table.read().inputFiles()) == 2
 
 
+def test_many_appends_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "_FOLDERS_PER_TIER", 3)
+    table = StoredTable(spark, str(tmp_path))
+    for batch_id in range(10):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert rows_of(table.read()) == [(number,) for number in range(10)]
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_name_follows_every_finished_change(spark, table):
+    table.expose("named")
+    assert rows_of(spark.sql("FROM named")) == SEED
+    writer = StoredTable(spark, table.path, SCHEMA)
+    writer.replace(frame(spark, SCHEMA, SEED[:1]))
+    with pytest.raises(Exception, match="broken"):
+        writer.replace(writer.read().withColumn("value", F.raise_error("broken").cast("string")))
+    assert rows_of(spark.sql("FROM named")) == SEED[:1]
+
+
 def test_changes_without_effect_leave_no_commit(spark, table):
     table.create()
     table.upsert(frame(spark, SCHEMA, SEED), ["id", "day"])

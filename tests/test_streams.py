@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from tablewarden.queries import streams
 from tablewarden.queries.retail import tables
-from tablewarden.sources import files
+from tablewarden.sources import files, stored
 from tablewarden.sources.stored import StoredTable
+from tablewarden.streaming import changes
 from tablewarden.streaming.results import FailureAlerts
 from tablewarden.streaming.rows import QuarantineRouter
-from tests.support import arrow_table, rows_of, stated
+from tests.support import arrow_table, data_files, rows_of, stated
 
 STREAMED = {
     streams.stream_publish_results: ["scan_reports"],
@@ -47,6 +48,8 @@ def deliver(source: str, target: str, streamed: list[str], piece: int) -> None:
 def test_pieces_crashes_and_restarts_dont_matter(spark, awkward_dir, tmp_path, monkeypatch, query):
     landing = landing_folder(awkward_dir, tmp_path / "landing", STREAMED[query])
     output = tmp_path / "output"
+    monkeypatch.setattr(changes, "BATCHES_PER_FOLD", 2)
+    monkeypatch.setattr(stored, "_FOLDERS_PER_TIER", PIECES)
     assert query(spark, landing, output).isEmpty()
     create_text, crashed = files.create_text, set()
 
@@ -79,6 +82,23 @@ def test_pieces_crashes_and_restarts_dont_matter(spark, awkward_dir, tmp_path, m
         assert rows_of(routed) == rows_of(tables(spark, awkward_dir)["raw_orders"])
 
 
+@pytest.mark.parametrize(
+    "query",
+    [streams.stream_duplicate_keys, streams.stream_late_parents, streams.stream_failure_alerts],
+)
+def test_one_new_row_writes_only_a_few(spark, small_dir, tmp_path, query):
+    landing, output = tmp_path / "landing", tmp_path / "output"
+    for name in STREAMED[query]:
+        (landing / f"{name}.parquet").mkdir(parents=True)
+        shutil.copyfile(f"{small_dir}/{name}.parquet", landing / f"{name}.parquet/0.parquet")
+    assert query(spark, str(landing), output).count() > 20
+    before, name = data_files(output), STREAMED[query][0]
+    row = pq.read_table(f"{small_dir}/{name}.parquet").drop_null()[:1]
+    pq.write_table(row, landing / f"{name}.parquet/1.parquet")
+    query(spark, str(landing), output)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(output) - before) <= 3
+
+
 def test_state_stores_suit_their_state_and_the_session_keeps_its_settings(
     spark, awkward_dir, tmp_path
 ):
