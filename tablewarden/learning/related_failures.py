@@ -17,22 +17,30 @@ MIN_SIMILARITY = 0.4
 MIN_SHARED_IN_TABLE = 2
 MIN_SHARED_IN_SCHEMA = 4
 
+# Checks of different schemas have many more chances to agree by accident.
+MIN_SIMILARITY_ANYWHERE = 0.8
+MIN_SHARED_ANYWHERE = 6
+
 _TABLE_BANDS = 12
 _SCHEMA_BANDS = 20
+_OVERALL_BANDS = 8
 
 
 def state_changes(history: DataFrame, testcases: DataFrame) -> DataFrame:
     """Per testcase that ever changed outcome, its `changes`: at most two codes per calendar day.
 
     Changes are compared rather than failing days, because any two checks that have long been
-    failing share most of their failing days without being related.
+    failing share most of their failing days without being related. `failing_since` is the day on
+    which an open failure began.
     """
     change = F.unix_date(F.to_date(TIME)) * 2 + F.col("failed").cast("int")
+    last_failure = F.max(F.when(F.col("failed"), F.col(TIME)))
+    since = F.when(last_failure == F.max(TIME), F.to_date(last_failure))
     return (
         with_flips(history)
         .where("flipped")
         .groupBy(F.col(TESTCASE).alias("tst_idf"))
-        .agg(F.sort_array(F.collect_set(change)).alias("changes"))
+        .agg(F.sort_array(F.collect_set(change)).alias("changes"), since.alias("failing_since"))
         .join(testcases.select("tst_idf", squeeze("tst_table_cible").alias("dataset")), "tst_idf")
     )
 
@@ -48,7 +56,8 @@ def failure_groups(history: DataFrame, testcases: DataFrame) -> DataFrame:
     nodes = checks.select(
         F.col("tst_idf").alias("node"), "dataset", F.size("changes").alias("change_count")
     )
-    members = graph.components(nodes, _links(checks)).withColumnsRenamed(
+    links = _similar_histories(checks).union(_common_outages(checks))
+    members = graph.components(nodes, links).withColumnsRenamed(
         {"node": "tst_idf", "component": "group_id"}
     )
     groups = members.groupBy("group_id").agg(
@@ -59,18 +68,28 @@ def failure_groups(history: DataFrame, testcases: DataFrame) -> DataFrame:
     )
 
 
-def _links(checks: DataFrame) -> DataFrame:
-    def min_hash(seed: Column) -> Column:
-        return F.array_min(F.transform("changes", lambda change: F.xxhash64(seed, change)))
+def _common_outages(checks: DataFrame) -> DataFrame:
+    """Links between checks of one table that began to fail on one day and haven't recovered."""
+    outage = ["dataset", "failing_since"]
+    failing = checks.where(F.col("failing_since").isNotNull())
+    leaders = failing.groupBy(*outage).agg(F.min("tst_idf").alias("parent"))
+    return join_lookup(failing, leaders, outage).select(F.col("tst_idf").alias("child"), "parent")
+
+
+def _similar_histories(checks: DataFrame) -> DataFrame:
+    def min_hash(*seed: Column) -> Column:
+        return F.array_min(F.transform("changes", lambda change: F.xxhash64(*seed, change)))
 
-    def bands(count: int) -> Column:
-        return F.sequence(F.lit(1), F.lit(count))
+    def bands(count: int, hashes: int, *scope: str) -> Column:
+        def bucket(band: Column) -> Column:
+            return F.xxhash64(*scope, *(min_hash(band, F.lit(row)) for row in range(hashes)))
+
+        return F.transform(F.sequence(F.lit(1), F.lit(count)), bucket)
 
     buckets = F.concat(
-        F.transform(bands(_TABLE_BANDS), lambda band: F.xxhash64("dataset", min_hash(band))),
-        F.transform(
-            bands(_SCHEMA_BANDS), lambda band: F.xxhash64("schema", min_hash(band), min_hash(-band))
-        ),
+        bands(_TABLE_BANDS, 1, "dataset"),
+        bands(_SCHEMA_BANDS, 2, "schema"),
+        bands(_OVERALL_BANDS, 4),
     )
     placed = (
         checks.where(F.size("changes") >= MIN_SHARED_IN_TABLE)
@@ -84,12 +103,18 @@ def _links(checks: DataFrame) -> DataFrame:
         .where(F.col("size") > 1)
     )
     shared = F.size(F.array_intersect("changes", "leader.changes"))
-    needed = F.when(F.col("dataset") == F.col("leader.dataset"), MIN_SHARED_IN_TABLE).otherwise(
-        MIN_SHARED_IN_SCHEMA
+    similarity = shared / F.size(F.array_union("changes", "leader.changes"))
+
+    def agree(least_shared: int, least_similarity: float = MIN_SIMILARITY) -> Column:
+        return (shared >= least_shared) & (similarity >= least_similarity)
+
+    are_related = (
+        F.when(F.col("dataset") == F.col("leader.dataset"), agree(MIN_SHARED_IN_TABLE))
+        .when(F.col("schema") == schema_of("leader.dataset"), agree(MIN_SHARED_IN_SCHEMA))
+        .otherwise(agree(MIN_SHARED_ANYWHERE, MIN_SIMILARITY_ANYWHERE))
     )
-    similar = shared / F.size(F.array_union("changes", "leader.changes")) >= MIN_SIMILARITY
     return (
         join_lookup(placed, leaders, ["bucket"])
-        .where((shared >= needed) & similar)
+        .where(are_related)
         .select(F.col("tst_idf").alias("child"), F.col("leader.tst_idf").alias("parent"))
     )

@@ -1,38 +1,33 @@
 """Business rules suggested by data that is mostly right.
 
-The table is reduced to fixed-size sketches, from which candidates are drawn. A last pass runs the
-candidates exactly as a scan would, and keeps those that nearly all rows obey.
+The table is reduced to counts of values and sketches, from which candidates are drawn. A last pass
+runs the candidates exactly as a scan would, and keeps those that nearly all rows obey.
 """
 
 import itertools
 import math
 import re
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Hashable, Iterator, Mapping
+from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewarden.functions.outcomes import ratio
+from tablewarden.functions.patterns import sql_text
 from tablewarden.functions.rules import Rule
-from tablewarden.functions.text import quoted
+from tablewarden.functions.text import quoted, strip
 from tablewarden.operators.checks import is_complete
 from tablewarden.operators.relational import as_rows
+from tablewarden.sources.scratch import materialize
 from tablewarden.sources.stored import empty_table
 
-# A column with fewer values than this suggests nothing.
-MIN_VALUES = 50
-
-# A list of allowed values or of patterns has at most this many items, each with this share.
-MAX_ALLOWED_VALUES = 12
-MAX_PATTERNS = 4
-MIN_ITEM_SHARE = 0.02
-
 _TAILS = (0.02, 0.98)
 _TAIL_ACCURACY = 1000
-_TRACKED_ITEMS = 1000
 
 # Runs of these characters become one marker each in a text's shape.
 _CHARACTER_CLASSES = {"9": "[0-9]", "A": r"\p{Lu}", "a": r"\p{Ll}"}
@@ -49,14 +44,46 @@ class _Candidate(NamedTuple):
     sql: str
 
 
-def suggest_rules(table: DataFrame, min_support: float = 0.95) -> DataFrame:
-    """Rules that hold for at least `min_support` of the rows to which they apply.
+@dataclass(frozen=True)
+class Evidence:
+    """What it takes for a rule to be suggested."""
+
+    min_support: float = 0.95
+    """The share of the rows to which it applies that must obey it."""
+    min_values: int = 50
+    """The values that its column must have."""
+    rare_share: float = 0.01
+    """A code or shape with this share of the values is valid, whatever the others have."""
+    min_gap: float = 1.5
+    """How many times commoner the rarest valid code or shape is than the commonest faulty one."""
+
+    def least_valid_count(self, items_by_count: Mapping[int, int], values: int) -> int | None:
+        """How often an item must occur to be valid; None if the items form no closed list.
+
+        The list ends at the first gap in frequency below which only rare items lie. It is closed if
+        it covers nearly all values with few items: at most twice the root of their number.
+        """
+        counts = sorted(items_by_count, reverse=True)
+        items = covered = 0
+        for count, following in zip(counts, [*counts[1:], 1]):
+            items, covered = items + items_by_count[count], covered + count * items_by_count[count]
+            is_rare = following == 1 or following < self.rare_share * values
+            is_gap = is_rare and count >= self.min_gap * following
+            if is_gap and covered >= self.min_support * values:
+                return count if items <= 2 * math.sqrt(values) else None
+        return None
+
+
+def suggest_rules(
+    table: DataFrame, identifiers: Collection[str] = (), evidence: Evidence = Evidence()
+) -> DataFrame:
+    """Rules that nearly all rows obey. `identifiers` keep growing, so they get no list or limit.
 
     `validation_id`, `column_name` and `rule_sql` can go into a manifest as they are;
     `invalid_count` is what the rule's first scan would measure.
     """
     spark = table.sparkSession
-    candidates = list(_candidates(table, min_support))
+    candidates = list(_candidates(table, identifiers, evidence))
     if not candidates:
         return empty_table(spark, T.StructType.fromDDL(SUGGESTION_SCHEMA))
 
@@ -75,10 +102,13 @@ def suggest_rules(table: DataFrame, min_support: float = 0.95) -> DataFrame:
             "support": ratio(checked - invalid, checked),
         }
 
-    return table.agg(as_rows(map(measure, candidates))).where(F.col("support") >= min_support)
+    measured = table.agg(as_rows(map(measure, candidates)))
+    return measured.where(F.col("support") >= evidence.min_support)
 
 
-def _candidates(table: DataFrame, min_support: float) -> Iterator[_Candidate]:
+def _candidates(
+    table: DataFrame, identifiers: Collection[str], evidence: Evidence
+) -> Iterator[_Candidate]:
     """Per column a list of values if one fits, else a pattern or a range; and date orderings."""
 
     def of_type(kind: type) -> list[str]:
@@ -86,46 +116,79 @@ def _candidates(table: DataFrame, min_support: float) -> Iterator[_Candidate]:
 
     col = {name: F.col(quoted(name)) for name in table.columns}
     texts, numbers, dates = of_type(T.StringType), of_type(T.NumericType), of_type(T.DateType)
-    codes = texts + of_type(T.IntegralType)
+    codes = [name for name in texts + of_type(T.IntegralType) if name not in identifiers]
     date_pairs = list(itertools.permutations(dates, 2))
     found = _aggregated(
         table,
         {
             **{("count", name): F.count(col[name]) for name in table.columns},
-            **{("values", name): _frequent(col[name]) for name in codes},
             **{("tails", name): _tails(col[name].cast("double")) for name in numbers},
             **{("tails", name): _tails(F.unix_date(col[name])) for name in dates},
             **{("both", pair): F.count_if(is_complete(pair)) for pair in date_pairs},
             **{("ordered", (a, b)): F.count_if(col[a] <= col[b]) for a, b in date_pairs},
         },
     )
+    sizes = {name: size for name in col if (size := found["count", name]) >= evidence.min_values}
+    code_sizes = {name: size for name, size in sizes.items() if name in codes}
+    allowed, shapes = _lists(table, code_sizes, texts, evidence)
 
-    free_texts = []
-    for name in table.columns:
-        count = found["count", name]
-        if count < MIN_VALUES:
-            continue
-        if values := _covering(found.get(("values", name)), count, MAX_ALLOWED_VALUES, min_support):
+    for name in sizes:
+        if name in allowed:
+            values = allowed[name] if name in texts else map(int, allowed[name])
             listed = ", ".join(map(_literal, sorted(values)))
             yield _Candidate("allowed_values", (name,), f"{{column}} NOT IN ({listed})")
-        elif name in texts:
-            free_texts.append(name)
+        elif name in shapes and not _is_free_text(shapes[name]):
+            pattern = _literal("|".join(map(_shape_pattern, sorted(shapes[name]))))
+            yield _Candidate("pattern", (name,), f"NOT REGEXP_LIKE({{column}}, {pattern})")
+        elif name in identifiers:
+            if name in numbers and found["tails", name][0] >= 0:
+                yield _Candidate("range", (name,), "{column} < 0")
         elif ("tails", name) in found and all(map(math.isfinite, found["tails", name])):
             outside = _outside_dates if name in dates else _outside_numbers
             yield _Candidate("range", (name,), outside(*found["tails", name]))
 
-    # Shapes are the dearest sketch, so they are only taken where no list of values fits.
-    shapes = _aggregated(table, {name: _frequent(_shape(col[name])) for name in free_texts})
-    for name in free_texts:
-        if common := _covering(shapes[name], found["count", name], MAX_PATTERNS, min_support):
-            pattern = _literal("|".join(map(_shape_pattern, sorted(common))))
-            yield _Candidate("pattern", (name,), f"NOT REGEXP_LIKE({{column}}, {pattern})")
-
     for pair in date_pairs:
-        if found["ordered", pair] >= max(MIN_VALUES, found["both", pair]) * min_support:
+        needed = max(evidence.min_values, found["both", pair]) * evidence.min_support
+        if found["ordered", pair] >= needed:
             yield _Candidate("ordering", pair, f"{{column}} > {quoted(pair[1])}")
 
 
+def _lists(
+    table: DataFrame, sizes: Mapping[str, int], texts: Collection[str], evidence: Evidence
+) -> tuple[dict[str, list[str]], dict[str, list[str]]]:
+    """The closed lists of values of columns with these `sizes`, and of shapes of other texts."""
+    if not sizes:
+        return {}, {}
+    cells = as_rows({"name": name, "item": F.col(quoted(name)).cast("string")} for name in sizes)
+    filled = table.select(cells).where(strip("item") != "")
+    values = materialize(filled.groupBy("name", "item").agg(F.count("*").alias("rows")))
+    allowed = _valid_items(values, sizes, evidence)
+    others = values.where(F.col("name").isin([name for name in texts if name not in allowed]))
+    shapes = others.groupBy("name", _shape(F.col("item")).alias("item"))
+    shapes = materialize(shapes.agg(F.sum("rows").alias("rows")))
+    return allowed, _valid_items(shapes, sizes, evidence)
+
+
+def _valid_items(
+    counts: DataFrame, sizes: Mapping[str, int], evidence: Evidence
+) -> dict[str, list[str]]:
+    """Distinct counts, and the items of a closed list, are at most twice the root of the rows."""
+    items_by_count = defaultdict(dict)
+    for name, rows, items in counts.groupBy("name", "rows").count().collect():
+        items_by_count[name][rows] = items
+    is_valid = F.lit(False)
+    for name, histogram in items_by_count.items():
+        if least := evidence.least_valid_count(histogram, sizes[name]):
+            is_valid |= (F.col("name") == name) & (F.col("rows") >= least)
+    return dict(counts.where(is_valid).groupBy("name").agg(F.collect_list("item")).collect())
+
+
+def _is_free_text(shapes: Collection[str]) -> bool:
+    """Whether most shapes differ only in their number of words."""
+    shortened = {re.sub(r"(?<!\S)(\S+)(?: \1)+(?!\S)", r"\1", shape) for shape in shapes}
+    return 2 * len(shortened) < len(shapes)
+
+
 def _aggregated(table: DataFrame, aggregates: Mapping[Hashable, Column]) -> dict:
     """The values of whole-table aggregates, from one pass."""
     if not aggregates:
@@ -138,22 +201,6 @@ def _tails(value: Column) -> Column:
     return F.percentile_approx(value, _TAILS, _TAIL_ACCURACY)
 
 
-def _frequent(value: Column) -> Column:
-    wanted = F.lit(math.ceil(1 / MIN_ITEM_SHARE) + 1)
-    return F.call_function("approx_top_k", value, wanted, F.lit(_TRACKED_ITEMS))
-
-
-def _covering(top: Sequence[Row] | None, count: int, limit: int, min_support: float) -> list:
-    """The common items, if they are few and together account for nearly all values."""
-    common = [
-        (item, rows)
-        for item, rows in top or ()
-        if item is not None and str(item).strip() and rows >= MIN_ITEM_SHARE * count
-    ]
-    covers = sum(rows for _, rows in common) >= min_support * count
-    return [item for item, _ in common] if covers and len(common) <= limit else []
-
-
 def _shape(text: Column) -> Column:
     """A text's runs of digits, capitals and small letters as markers: DESK-0042 becomes A-9."""
     for marker, characters in _CHARACTER_CLASSES.items():
@@ -192,6 +239,4 @@ def _outside_dates(low: int, high: int) -> str:
 
 
 def _literal(value: str | int) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "''") + "'"
-    return str(value)
+    return sql_text(value) if isinstance(value, str) else str(value)

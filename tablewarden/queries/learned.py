@@ -18,6 +18,7 @@ from tablewarden.queries.retail import (
     LINES,
     LOADED_AT,
     OFFERS,
+    REFERRING_COLUMNS,
     TODAY,
     labelled,
     month_before,
@@ -69,9 +70,7 @@ def suggest_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = tables(spark, data_dir)
 
     def suggest(name: str) -> DataFrame:
-        # Keys are a matter for uniqueness and integrity checks; their ranges only ever grow.
-        keys = [column for column in folder[name].columns if column.endswith("key")]
-        return suggest_rules(folder[name].drop(LOADED_AT, *KEYS[name], *keys))
+        return suggest_rules(folder[name], [*KEYS[name], *REFERRING_COLUMNS.get(name, [])])
 
     suggestions = in_parallel(spark, *(functools.partial(suggest, name) for name in KEYS))
     return labelled("table_name", zip(KEYS, suggestions))

@@ -12,6 +12,7 @@ from tablewarden.queries.retail import (
     OFFERS,
     ORDERS,
     REFERENCES,
+    REFERRING_COLUMNS,
     RULES,
     labelled,
     tables,
@@ -32,7 +33,6 @@ AMOUNT_COLUMNS = {
     LINES: ["l_quantity", "l_extendedprice"],
     OFFERS: ["ps_availqty", "ps_supplycost"],
 }
-REFERRING_COLUMNS = {LINES: ["l_orderkey", "l_partkey", "l_suppkey"], ORDERS: ["o_custkey"]}
 PERCENTILES = (1, 25, 50, 75, 99)
 
 

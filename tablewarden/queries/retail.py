@@ -55,6 +55,9 @@ KEYS = {
     OFFERS: ["ps_partkey", "ps_suppkey"],
 }
 
+# Columns that hold the key of another raw table.
+REFERRING_COLUMNS = {LINES: ["l_orderkey", "l_partkey", "l_suppkey"], ORDERS: ["o_custkey"]}
+
 # The tables of the data folder that each project's datasets stand for.
 PROJECT_TABLES = {
     PROJECT: (*KEYS, "nation"),

@@ -163,6 +163,41 @@ def test_suggestions_rediscover_the_standard_rules(spark, small_dir):
     assert found["range_l_quantity"].startswith("{column} <= 0 OR")
     assert found["range_l_discount"].startswith("{column} < 0 OR")
     assert not any("comment" in name for name in found)
+    assert found["allowed_values_c_nationkey"] == f"{{column}} NOT IN {tuple(range(23))}"
+
+
+def test_lists_of_codes_and_shapes_may_be_long_and_hold_uncommon_items(spark):
+    forms = ["AB-{}", "{}/x", "({})", "No. {}", "{}"]
+    states = ["open"] * 5900 + ["shut"] * 3990 + ["held"] * 100 + ["opne"] * 10
+    rows = [(n % 25, forms[n % 5].format(n), state) for n, state in enumerate(states)]
+    suggested = suggest_rules(frame(spark, "code int, label string, state string", rows))
+    found = {row.validation_id: (row.rule_sql, row.invalid_count) for row in suggested.collect()}
+    assert found["allowed_values_code"] == (f"{{column}} NOT IN {tuple(range(25))}", 0)
+    assert found["allowed_values_state"] == ("{column} NOT IN ('held', 'open', 'shut')", 10)
+    assert (found["pattern_label"][0].count("|"), found["pattern_label"][1]) == (4, 0)
+
+
+def groups_of(spark, failing_days: dict[tuple[str, str], set[int]]) -> list[tuple]:
+    history = [
+        (name, day(n), None, "KO" if n in days else "ERROR" if n == 40 else "OK")
+        for (name, _), days in failing_days.items()
+        for n in range(90)
+    ]
+    catalogue = [{"tst_idf": name, "tst_table_cible": table} for name, table in failing_days]
+    groups = related_failures.failure_groups(
+        frame(spark, "result_history", history), frame(spark, "testcases", catalogue)
+    )
+    return rows_of(groups.select("group_id", "group_size", "group_datasets").distinct())
+
+
+def test_live_outages_and_those_across_schemas_are_grouped(spark):
+    failing_days = {
+        **{(f"live{n:02d}", "S.T"): set(range(80, 90)) for n in range(30)},
+        **{(f"wide{n}", f"S{n}.T"): {5, 15, 25, 35} for n in range(5)},
+        ("other_table", "S.U"): set(range(80, 90)),
+    }
+    expected = [("live00", 30, 1), ("other_table", 1, 1), ("wide0", 5, 5)]
+    assert groups_of(spark, failing_days) == expected
 
 
 def test_checks_with_a_common_cause_are_grouped(spark, as_if_huge):
@@ -177,16 +212,7 @@ def test_checks_with_a_common_cause_are_grouped(spark, as_if_huge):
         ("chronic_b", "S.W"): set(range(5, 90)),
         ("steady", "S.T0"): set(),
     }
-    history = [
-        (name, day(n), None, "KO" if n in days else "ERROR" if n == 40 else "OK")
-        for (name, _), days in failing_days.items()
-        for n in range(90)
-    ]
-    catalogue = [{"tst_idf": name, "tst_table_cible": table} for name, table in failing_days]
-    groups = related_failures.failure_groups(
-        frame(spark, "result_history", history), frame(spark, "testcases", catalogue)
-    )
-    assert rows_of(groups.select("group_id", "group_size", "group_datasets").distinct()) == [
+    assert groups_of(spark, failing_days) == [
         ("chronic_a", 1, 1),
         ("chronic_b", 1, 1),
         ("coincidence", 1, 1),
@@ -206,7 +232,9 @@ def test_groups_agree_with_comparing_all_pairs(spark, small_dir):
         shared, either = set(a.changes) & set(b.changes), set(a.changes + b.changes)
         same_schema = a.dataset.split(".")[0] == b.dataset.split(".")[0]
         needed = max(0.4 * len(either), 2 if a.dataset == b.dataset else 4)
-        if same_schema and len(shared) >= needed:
+        same_outage = a.dataset == b.dataset and a.failing_since == b.failing_since is not None
+        near_equal = len(shared) >= max(0.8 * len(either), 6)
+        if same_schema and len(shared) >= needed or same_outage or near_equal:
             partners[a.tst_idf].add(b.tst_idf)
     together = [group[a] == group[b] for a in partners for b in partners[a]]
     assert len(together) > 20 and statistics.mean(together) >= 0.95
