@@ -26,7 +26,8 @@ class DeliveryLog:
         self.unreadable = StoredTable(spark, f"{folder}/unreadable_reports")
 
     def record(self, entries: DataFrame) -> None:
-        """Log those reports behind `report_entries` that aren't logged yet."""
+        """Log the reports behind `report_entries` that are new, or readable for the first time."""
+        self._forget_mended(entries)
 
         def add(table: StoredTable, rows: DataFrame) -> None:
             if table.version:
@@ -42,6 +43,17 @@ class DeliveryLog:
             lambda: add(self.unreadable, broken),
         )
 
+    def _forget_mended(self, entries: DataFrame) -> None:
+        """`unreadable` changes last, so that a run that was interrupted finds them again."""
+        if not self.unreadable.partitions():
+            return
+        logged = self.unreadable.read().select("report_id")
+        mended = logged.intersect(entries.where("readable").select("report_id"))
+        if not mended.isEmpty():
+            for table in (self.accounts, self.unreadable):
+                if table.version:
+                    table.replace(table.read().join(mended, "report_id", "left_anti"))
+
 
 def publish(reports: DataFrame, history: StoredTable, log: DeliveryLog) -> None:
     """Merge the reports' results into the history; the last report received wins.

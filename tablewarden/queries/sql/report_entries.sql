@@ -8,8 +8,10 @@ SELECT report_id, received_at, check_pos,
        coalesce(nullif(entry ->> 'name', ''), entry ->> 'identity', '') AS label,
        coalesce(
            [item ->> 'value' FOR item IN json_extract(entry, '$.resourceAttributes[*]')
-            IF (item ->> 'name') = 'TST_IDF' AND (item ->> 'value') <> ''][1],
-           nullif(entry ->> '$.attributes.TST_IDF', ''),
+            IF (item ->> 'name') = 'TST_IDF' AND (item ->> 'value') <> ''
+               AND json_type(item, '$.value') NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN')][1],
+           CASE WHEN json_type(entry, '$.attributes.TST_IDF') NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN')
+                THEN nullif(entry ->> '$.attributes.TST_IDF', '') END,
            nullif(regexp_extract(entry ->> 'definition', 'TST_IDF:\s*"([^"]+)"', 1), '')
        ) AS res_id_testcase,
        executed_at AS res_date_execution,

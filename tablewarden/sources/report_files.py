@@ -1,5 +1,6 @@
 """Folders with one scan report per file, named `<report_id>.json`."""
 
+import itertools
 import re
 import uuid
 from collections.abc import Iterator
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from tablewarden.functions.text import captured, or_empty
 from tablewarden.functions.times import from_epoch
 from tablewarden.sources import files
+from tablewarden.sources.scratch import scratch_path
 
 _SUFFIX = ".json"
 _BYTES_PER_TASK = 32 * 1024 * 1024
+_NAMES_PER_PAGE = 50_000
 
 
 def write_report_files(reports: DataFrame, folder: str) -> None:
@@ -73,19 +76,28 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _listing(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    """The empty report files, which Spark's file sources pass over, and the size of the others."""
-    system, root = fs.FileSystem.from_uri(_arrow_uri(spark, folder))
-    reports = [
-        info
-        for info in system.get_file_info(fs.FileSelector(root))
-        if info.is_file and info.base_name.endswith(_SUFFIX) and info.base_name[0] not in "._"
-    ]
-    empty = [info for info in reports if info.size == 0]
-    columns = {
-        "file_name": pa.array([info.base_name for info in empty], pa.string()),
-        "modified": pa.array([info.mtime_ns // 1_000_000 for info in empty], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(columns)), sum(info.size for info in reports)
+    """The empty report files, which Spark's file sources pass over, and the size of the others.
+
+    The listing is paged through, and the empty files are written out as they turn up.
+    """
+    system, location = files.locate(spark, folder)
+    statuses, filled_bytes = system.listStatusIterator(location), 0
+
+    def empty_files() -> Iterator[dict]:
+        nonlocal filled_bytes
+        while statuses.hasNext():
+            status = statuses.next()
+            filled_bytes += (size := status.getLen())
+            if size == 0 and status.isFile():
+                name = status.getPath().getName()
+                yield {"file_name": name, "modified": status.getModificationTime()}
+
+    path = scratch_path(spark, "empty-reports")
+    files.make_folder(spark, path)
+    for page in itertools.batched(empty_files(), _NAMES_PER_PAGE):
+        spark.createDataFrame(pa.Table.from_pylist(page)).coalesce(1).write.parquet(path, "append")
+    empty = spark.read.schema("file_name string, modified bigint").parquet(path)
+    return empty.where(F.col("file_name").rlike(rf"(?s)\A[^._].*\{_SUFFIX}\z")), filled_bytes
 
 
 def _report_id(file_name: Column, modified: Column) -> Column:
