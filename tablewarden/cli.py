@@ -9,13 +9,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.functions.names import logical_schema
 from tablewarden.functions.times import as_utc
 from tablewarden.jobs.importing import import_projects
 from tablewarden.jobs.publishing import DeliveryLog, publish
 from tablewarden.jobs.quality_run import LegacyFallbackRefused, QualityRun, Stage
 from tablewarden.model import ERROR, KO, OUTCOMES
-from tablewarden.plans.declared import declared_datasets
+from tablewarden.plans.declared import declared_datasets, project_scope
 from tablewarden.plans.screening import BLOCKING_VERDICTS
 from tablewarden.queries.index import all_queries
 from tablewarden.session import build_session
@@ -57,7 +56,8 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     inputs = TableFolder(spark, arguments.inputs)
     is_own = F.col("project_name") == arguments.project
-    manifest = inputs["manifests"].where(is_own).select(logical_schema("target_schema")).first()
+    manifests = inputs["manifests"]
+    manifest = manifests.where(is_own).select(project_scope(manifests)).first()
     if manifest is None:
         print(f"There is no manifest for project {arguments.project}")
         return CANNOT_RUN
@@ -71,7 +71,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         project=arguments.project,
         run_time=arguments.run_time or _now(),
         store=ControlStore(spark, arguments.store or arguments.inputs, seeds),
-        manifests=inputs["manifests"],
+        manifests=manifests,
         declared_tables=model,
         warehouse=warehouse,
         warehouse_columns=_column_list(inputs, model, warehouse),
@@ -100,6 +100,9 @@ def _sum_up(run: QualityRun, strict: bool) -> int:
         return CANNOT_RUN
     if count := skipped.count():
         print(f"{count} testcases were skipped; see {run.plan.skipped.path}")
+    if run.plan.checks().isEmpty():
+        print("Nothing was checked, because the project has no testcase that can run")
+        return CANNOT_RUN
     counts = dict(run.checked().groupBy("res_resultat").count().collect())
     print(", ".join(f"{counts.get(outcome, 0)} {outcome}" for outcome in OUTCOMES))
     return CHECKS_FAILED if strict and counts.keys() & {KO, ERROR} else DONE

@@ -3,13 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.operators.relational import number_rows
+from tablewarden.functions.text import or_empty
+from tablewarden.operators.relational import number_rows, union_all
+from tablewarden.operators.skew import join_lookup
+from tablewarden.plans.declared import DeclaredModels, project_scope
 from tablewarden.plans.metrics import standard_metrics
+from tablewarden.plans.projects import setting
+from tablewarden.session import in_parallel
 from tablewarden.sources.control import ControlStore
+from tablewarden.sources.delivered_models import KINDS, UNREADABLE, DeliveredModels
 from tablewarden.sources.inputs import TableFolder
-from tablewarden.sources.manifest_files import ManifestFile
+from tablewarden.sources.manifest_files import MODEL_KEYS, ManifestFile, read_manifest_texts
 from tablewarden.sources.model_files import ModelTexts, read_model_files
-from tablewarden.sources.scratch import scratch_scope
+from tablewarden.sources.scratch import materialize, scratch_scope
+from tablewarden.sources.stored import StoredTable
+
+IMPORTED = "imported"
+
+_ACCOUNT = ["folder_id", "project_name", "project_version", "status"]
 
 # How many faults a refusal spells out.
 _FAULTS_SHOWN = 20
@@ -25,27 +36,100 @@ def import_projects(spark: SparkSession, manifest_path: str, folder: str) -> lis
     Other projects stay as they are, and importing the same files again changes nothing. A folder
     without a metric catalogue gets one with a metric for each technical kind of check.
     """
-    manifest, present = ManifestFile(spark, manifest_path), TableFolder(spark, folder)
+    manifest = ManifestFile(spark, manifest_path)
     paths = manifest.model_paths()
-    seeds = {name: present[name] for name in ("manifests", "declared_tables") if name in present}
-    store = ControlStore(spark, folder, seeds)
-    manifests, declared = store.table("manifests"), store.table("declared_tables")
-    is_other = ~F.col("project_name").isin(*paths)
     with scratch_scope(spark):
         models = ModelTexts(read_model_files(spark, paths))
         projects = manifest.projects().join(models.versions(), "project_name", "left")
         _refuse_faults(models, projects)
-        if "metric_catalog" not in present:
-            store.metrics.replace(standard_metrics(spark))
-        others = declared.read().where(is_other)
-        highest = others.agg(F.zeroifnull(F.max("table_no"))).scalar()
-        tables = number_rows(models.tables(), ["project_name", "position"], "serial")
-        tables = tables.withColumn("table_no", highest + F.col("serial")).select(*others.columns)
-        declared.refresh(others.union(tables))
-        manifests.refresh(manifests.read().where(is_other).unionByName(projects))
+        _store_definitions(folder, projects, models.tables())
     return list(paths)
 
 
+def import_deliveries(folders: DataFrame, output: str) -> DataFrame:
+    """Import rows of `folder_id`, `manifest_text` and `model_text`; return an account of each.
+
+    A folder is set aside in `rejected_folders` if its manifest can't be read, if its model lacks a
+    name, a version or a closing brace, or if a later sound folder has the same project. Lines that
+    can't be read are listed in `unreadable_statements` and don't keep a project out. Otherwise this
+    is like `import_projects`.
+    """
+    spark = folders.sparkSession
+    models, manifests = in_parallel(
+        spark, lambda: DeliveredModels(folders), lambda: materialize(read_manifest_texts(folders))
+    )
+    judged = materialize(_with_status(models.summaries().join(manifests, "folder_id")))
+    is_imported = F.col("status") == IMPORTED
+    named = F.filter("models", lambda model: model.project_name == F.col("project_name"))
+    entry = F.coalesce(F.get(named, 0), F.get("models", 0))
+    projects = judged.where(is_imported).withColumns(
+        {name: entry[name] for name in MODEL_KEYS if name != "project_name"}
+    )
+    owners = projects.select("folder_id", "project_name")
+    tables = materialize(join_lookup(models.tables(), owners, ["folder_id"]))
+    rejected = judged.where(~is_imported).select(*_ACCOUNT)
+    unreadable = models.statements().where(F.col("kind") == UNREADABLE)
+    store = ControlStore(spark, output)
+    in_parallel(
+        spark,
+        lambda: _store_definitions(output, projects, tables),
+        lambda: store.table("rejected_folders").refresh(rejected),
+        lambda: store.table("unreadable_statements").refresh(
+            unreadable.select("folder_id", "line_no", "line_text")
+        ),
+    )
+    return union_all([_accounts(projects, store), rejected])
+
+
+def _with_status(folders: DataFrame) -> DataFrame:
+    is_named = F.col("project_name").isNotNull() & F.col("project_version").isNotNull()
+    fault = F.when(F.col("models").isNull(), "bad_manifest").when(
+        ~(is_named & F.col("is_whole")), "bad_model"
+    )
+    sound = folders.where(fault.isNull()).groupBy("project_name")
+    latest = sound.agg(F.max("folder_id").alias("latest"))
+    status = fault.when(F.col("folder_id") < F.col("latest"), "superseded").otherwise(IMPORTED)
+    return join_lookup(folders, latest, ["project_name"], "left").withColumn("status", status)
+
+
+def _accounts(projects: DataFrame, store: ControlStore) -> DataFrame:
+    stored = DeclaredModels(store.table("manifests").read(), store.table("declared_tables").read())
+    scoped = stored.columns.groupBy("project_name").count()
+    return projects.join(scoped, "project_name", "left").select(
+        *_ACCOUNT,
+        "target_schema",
+        "repo_url",
+        "repo_tag",
+        or_empty(project_scope(projects)).alias("scope_schema"),
+        *(setting(name).alias(name) for name in ("source_id", "weight", "low", "high", "freq")),
+        *(f"{kind}_count" for kind in KINDS),
+        F.size(F.flatten("validations.targets")).cast("bigint").alias("target_count"),
+        F.zeroifnull("count").alias("scoped_columns"),
+    )
+
+
+def _store_definitions(folder: str, projects: DataFrame, tables: DataFrame) -> None:
+    """The tables are numbered on from those of other projects, by project and `position`."""
+    spark = projects.sparkSession
+    present = TableFolder(spark, folder)
+    seeds = {name: present[name] for name in ("manifests", "declared_tables") if name in present}
+    store = ControlStore(spark, folder, seeds)
+    if "metric_catalog" not in present:
+        store.metrics.replace(standard_metrics(spark))
+
+    def of_others(table: StoredTable) -> DataFrame:
+        rows, names = table.read(), projects.select("project_name")
+        return join_lookup(rows, names, ["project_name"], "left_anti").select(*rows.columns)
+
+    manifests, declared = store.table("manifests"), store.table("declared_tables")
+    others = of_others(declared)
+    highest = others.agg(F.zeroifnull(F.max("table_no"))).scalar()
+    tables = number_rows(tables, ["project_name", "position"], "serial")
+    tables = tables.withColumn("table_no", highest + F.col("serial"))
+    declared.refresh(others.union(tables.select(*others.columns)))
+    manifests.refresh(of_others(manifests).union(projects.select(*manifests.schema.names)))
+
+
 def _refuse_faults(models: ModelTexts, projects: DataFrame) -> None:
     unversioned = projects.where(F.col("project_version").isNull()).select(
         "project_name", F.lit("there is no Project block with a version")

@@ -43,7 +43,8 @@ CONTROL_SCHEMAS = {
             targets: array<struct<
                 schema_name: string, table_name: string, column_name: string, rule_sql: string,
                 threshold_min: double, threshold_max: double,
-                has_min: boolean, has_max: boolean>>>>
+                has_min: boolean, has_max: boolean>>>>,
+        logical_schema string
     """,
     "declared_tables": """
         table_no bigint, project_name string, schema_name string, table_name string,
@@ -76,4 +77,5 @@ CONTROL_SCHEMAS = {
         res_resultat string
     """,
     "scan_reports": "report_id bigint, received_at timestamp_ntz, body string",
+    "project_files": "folder_id bigint, manifest_text string, model_text string",
 }

@@ -76,21 +76,35 @@ def current_status(history: DataFrame, testcases: DataFrame, today: date) -> Dat
     )
 
 
-def unreported(plan: DataFrame, history: DataFrame) -> DataFrame:
-    """Planned checks without a result from their project's latest scan, if it has had one.
+def unreported(plan: DataFrame, history: DataFrame, owned: DataFrame) -> DataFrame:
+    """Planned checks that their project's scans should have left a newer result for.
 
     A check that is lost on the way to the history neither passes nor fails, so no score shows it.
+    `owned` lists each `project_name` with all its `tst_idf`, old ones too; any result of these is a
+    scan. A rerun takes only planned checks that hadn't passed, so a scan with any other result is a
+    full one. A check that passed is due in full scans, and any other in every scan.
     """
-    last_runs = history.groupBy(F.col(TESTCASE).alias("tst_idf")).agg(
-        F.max(TIME).alias("last_run_at")
+    key = ["project_name", "tst_idf"]
+    described = [*key, "dataset", "kind"]
+    plan = materialize(plan.select(*described, F.lit(True).alias("is_planned")))
+    paired = with_running(history, [TESTCASE], [TIME], previous=previous_row(TIME, OUTCOME))
+    after_pass = F.when(F.col(f"previous.{OUTCOME}") == OK, F.col(TIME))
+    runs = paired.groupBy(F.col(TESTCASE).alias("tst_idf")).agg(
+        F.max(TIME).alias("last_run_at"),
+        F.max(after_pass).alias("last_repeated_at"),
+        _last_time(OK).eqNullSafe(F.max(TIME)).alias("passed"),
     )
-    described = ["project_name", "tst_idf", "dataset", "kind"]
-    checks = materialize(plan.select(*described).join(last_runs, "tst_idf", "left"))
-    scans = checks.groupBy("project_name").agg(F.max("last_run_at").alias("last_scan_at"))
+    checks = materialize(plan.join(owned.select(*key), key, "full").join(runs, "tst_idf", "left"))
+    in_full_scan = F.when(F.col("is_planned"), F.col("last_repeated_at"))
+    scans = checks.groupBy("project_name").agg(
+        F.max("last_run_at").alias("last_scan_at"),
+        F.max(in_full_scan.otherwise(F.col("last_run_at"))).alias("last_full_scan_at"),
+    )
+    due = F.when(F.col("passed"), F.col("last_full_scan_at")).otherwise(F.col("last_scan_at"))
     return (
-        join_lookup(checks, scans, ["project_name"])
-        .where(~F.equal_null("last_run_at", "last_scan_at"))
-        .select(*described, "last_scan_at", "last_run_at")
+        join_lookup(checks.where("is_planned"), scans, ["project_name"])
+        .where(F.coalesce(F.col("last_run_at") < due, due.isNotNull()))
+        .select(*described, due.alias("last_scan_at"), "last_run_at")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.names import dataset_name, logical_schema
-from tablewarden.functions.text import or_empty
+from tablewarden.functions.text import non_empty, or_empty
 from tablewarden.operators.relational import as_rows, first_per_key
 from tablewarden.operators.skew import join_lookup
 from tablewarden.plans.metrics import rule_metric_id
@@ -24,7 +24,13 @@ _TABLE_NAMES = ["schema_name", "table_name"]
 _COLUMN_NAMES = [*_TABLE_NAMES, "column_name"]
 
 
-def declared_references(declared_tables: DataFrame) -> DataFrame:
+def project_scope(manifests: DataFrame) -> Column:
+    """The schema that a project answers for: its `logical_schema`, else its `target_schema`."""
+    logical = non_empty("logical_schema") if "logical_schema" in manifests.columns else F.lit(None)
+    return logical_schema(F.coalesce(logical, "target_schema"))
+
+
+def declared_references(declared_tables: DataFrame, *more: str) -> DataFrame:
     """One row per declared reference, from its `child` dataset to its `parent` dataset."""
     return (
         declared_tables.select("*", F.posexplode("refs").alias("ref_pos", "ref"))
@@ -37,6 +43,7 @@ def declared_references(declared_tables: DataFrame) -> DataFrame:
             _listed("ref.child_cols").alias("child_cols"),
             dataset_name("ref.parent_schema", "ref.parent_table").alias("parent"),
             _listed("ref.parent_cols").alias("parent_cols"),
+            *more,
         )
     )
 
@@ -68,7 +75,7 @@ class DeclaredModels:
     def tables(self) -> DataFrame:
         """The declared tables in scope, with their `dataset`."""
         scopes = self.manifests.select(
-            "project_name", F.concat(logical_schema("target_schema"), F.lit(".")).alias("scope")
+            "project_name", F.concat(project_scope(self.manifests), F.lit(".")).alias("scope")
         )
         return (
             join_lookup(self.declared_tables, scopes, ["project_name"])

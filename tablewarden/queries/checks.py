@@ -1,6 +1,8 @@
 """Single kinds of check over the retail tables, and the evidence behind their failures."""
 
 import functools
+from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +10,15 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.names import tidy_dataset
 from tablewarden.functions.outcomes import judge
+from tablewarden.functions.rules import Rule
 from tablewarden.functions.text import normalize
 from tablewarden.model import LOWER_BOUND, TRACEABILITY, UPPER_BOUND
-from tablewarden.operators import catalog, checks, cross_table, evidence
+from tablewarden.operators import catalog, checks, cross_table, evidence, loads
 from tablewarden.operators.faults import any_fault
 from tablewarden.operators.relational import as_rows, union_all
 from tablewarden.plans.declared import FORWARD, REVERSE
 from tablewarden.plans.metrics import with_kind
+from tablewarden.plans.scanner import try_rules
 from tablewarden.queries.retail import (
     KEYS,
     LINES,
@@ -24,16 +28,34 @@ from tablewarden.queries.retail import (
     PROJECT,
     REFERENCES,
     RULES,
+    TODAY,
     Reference,
     labelled,
     line_faults,
     tables,
+    warehouse,
 )
 from tablewarden.session import in_parallel
 
 SAMPLES_PER_RULE = 100
 TOTAL_TOLERANCE = Decimal("0.01")
 
+# Rules for the order lines that are proposed, but in no manifest yet.
+DRAFT_RULES = (
+    Rule("1", "l_shipdate", '{column} > "L_RECEIPTDATE"'),
+    Rule("2", "l_commitdate", '{column} < t."L_SHIPDATE"'),
+    Rule("3", "l_linestatus", '{column} <> "F"'),
+    Rule("4", "l_comment", """{column} LIKE '%"%"%'"""),
+    Rule("5", "l_shipmode", "NOT RLIKE({column}, '[A-Z]+')"),
+    Rule("6", "l_shipinstruct", "{column} NOT RLIKE ('[A-Z ]{1,25}')"),
+    Rule("7", "l_comment", "NOT REGEXP_LIKE({column}, '([a-z]|[ ;])*')"),
+    Rule(
+        "8",
+        "l_orderkey",
+        'NOT EXISTS (SELECT 1 FROM RETAIL.RAW_ORDERS r WHERE r."O_ORDERKEY" = {column})',
+    ),
+)
+
 
 def completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of nulls in every column of the raw tables."""
@@ -159,3 +181,19 @@ def defects_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     is_defect = any_fault(line_faults(spark))
     ranking = evidence.defect_ranking(tables(spark, data_dir)[LINES], "l_suppkey", is_defect)
     return ranking.withColumnRenamed("row_count", "line_count")
+
+
+def try_draft_rules(
+    spark: SparkSession, data_dir: str, drafts: Sequence[Rule] = DRAFT_RULES
+) -> DataFrame:
+    """What numbered draft rules would find in the order lines. The log has each ERROR's reason."""
+    datasets = warehouse(tables(spark, data_dir), PROJECT)
+    tried = try_rules(spark, datasets, f"{PROJECT}.{LINES}", drafts)
+    return tried.select(F.col("rule_id").cast("int").alias("rule_no"), "invalid_count", "outcome")
+
+
+def load_volume_check(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Each raw table's daily loads, marking missed, partial and doubled ones, and its freshness."""
+    folder = tables(spark, data_dir)
+    volumes = ((name, loads.daily_volumes(folder[name], LOADED_AT, today)) for name in KEYS)
+    return labelled("table_name", volumes)

@@ -8,6 +8,7 @@ from tablewarden.jobs import maintenance
 from tablewarden.operators import catalog, lineage, versions
 from tablewarden.plans import selection
 from tablewarden.plans.declared import DeclaredModels, declared_datasets, declared_references
+from tablewarden.plans.model_audit import model_findings
 from tablewarden.queries.retail import RUN_TIME, TODAY, seeded_store, tables
 from tablewarden.sources.inputs import TableFolder
 
@@ -19,6 +20,11 @@ def control_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.audit(*(folder[name] for name in names))
 
 
+def audit_declared_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing keys, unusable names and broken references in the declared models."""
+    return model_findings(tables(spark, data_dir)["declared_tables"])
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the declared models and the live warehouse disagree."""
     folder = tables(spark, data_dir)

@@ -1,12 +1,17 @@
 """Manifests written in YAML: a list of models, and the defaults and rules that they share."""
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from tablewarden.model import CONTROL_SCHEMAS
 from tablewarden.sources import files
+from tablewarden.sources.shipping import supply_library
 
 try:
     import yaml
@@ -22,6 +27,7 @@ RULES = "business_validations"
 MODEL_KEYS = {
     "project_name": "name",
     "target_schema": "schema",
+    "logical_schema": "logical_schema",
     "repo_url": "url",
     "repo_tag": "tag",
 }
@@ -49,8 +55,14 @@ class ManifestFile:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._content = _sections(spark, path)
-        self._models = self._content.get(MODELS) or []
+        _require_yaml()
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"There is no manifest file {path}")
+        try:
+            self._content = _sections(files.read_text(spark, path))
+        except ValueError as problem:
+            raise ValueError(f"{path} can't be read: {problem}") from problem
+        self._models = _entries(self._content, MODELS)
         names = {model.get("name") for model in self._models if model.get("file_path")} - {None}
         if not names or len(names) < len(self._models):
             raise ValueError(f"{path} must list models, each with its own name and a file_path")
@@ -66,40 +78,107 @@ class ManifestFile:
 
     def projects(self) -> DataFrame:
         """Rows for `manifests`, but for `project_version`, which is a matter for the model."""
-        shared = {
-            "settings": _texts(self._content.get(DEFAULTS) or {}, SETTING_KEYS),
-            "validations": [_rule(rule) for rule in self._content.get(RULES) or []],
-        }
-        rows = [_texts(model, MODEL_KEYS) | shared for model in self._models]
+        rows = [_texts(model, MODEL_KEYS) | _shared(self._content) for model in self._models]
         table = self.spark.createDataFrame(rows, CONTROL_SCHEMAS["manifests"])
         return table.drop("project_version")
 
 
-def _sections(spark: SparkSession, path: str) -> Mapping:
+def read_manifest_texts(folders: DataFrame) -> DataFrame:
+    """Each `folder_id` with the `models`, `settings` and `validations` of its `manifest_text`.
+
+    They are null if the text is null, invalid, or neither a mapping nor an empty document.
+    """
+    _require_yaml()
+    supply_library(folders.sparkSession)
+    fields = StructType.fromDDL(CONTROL_SCHEMAS["manifests"])
+    schema = StructType([folders.schema["folder_id"], fields["settings"], fields["validations"]])
+    schema.add("models", ArrayType(StructType([fields[name] for name in MODEL_KEYS])))
+    layout = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row | _parsed(row["manifest_text"]) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, layout)
+
+    return folders.select("folder_id", "manifest_text").mapInArrow(read, schema)
+
+
+def listed_rules(manifests: DataFrame) -> DataFrame:
+    """From `read_manifest_texts`, a row per rule target. A rule without any has `target_pos` 0."""
+    return (
+        manifests.select("folder_id", F.posexplode("validations").alias("rule_index", "rule"))
+        .select("*", F.posexplode_outer("rule.targets").alias("target_index", "target"))
+        .select(
+            "folder_id",
+            (F.col("rule_index") + 1).alias("rule_pos"),
+            F.zeroifnull(F.col("target_index") + 1).alias("target_pos"),
+            *(f"rule.{name}" for name in RULE_KEYS),
+            "target.*",
+        )
+    )
+
+
+def _require_yaml() -> None:
     if yaml is None:
-        raise ImportError("Reading a manifest file needs PyYAML: install tablewarden[yaml]")
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"There is no manifest file {path}")
+        raise ImportError("Reading a manifest needs PyYAML: install tablewarden[yaml]")
+
+
+def _parsed(text: str | None) -> dict:
     try:
-        content = yaml.safe_load(files.read_text(spark, path))
-    except yaml.YAMLError as problem:
-        raise ValueError(f"{path} isn't valid YAML: {problem}") from problem
-    return content if isinstance(content, Mapping) else {}
+        content = _sections(text)
+        models = [_texts(model, MODEL_KEYS) for model in _entries(content, MODELS)]
+        return {"models": models, **_shared(content)}
+    except (ValueError, OverflowError):
+        return {}
+
+
+def _sections(text: str | None) -> Mapping:
+    if text is None:
+        raise ValueError("it is missing")
+    try:
+        content = yaml.safe_load(text)
+    except (yaml.YAMLError, RecursionError) as problem:
+        raise ValueError(f"it isn't valid YAML: {problem}") from problem
+    if not isinstance(content, Mapping | None):
+        raise ValueError("it is no mapping")
+    return content or {}
+
+
+def _shared(content: Mapping) -> dict:
+    return {
+        "settings": _texts(_mapping(content.get(DEFAULTS)), SETTING_KEYS),
+        "validations": list(map(_rule, _entries(content, RULES))),
+    }
+
+
+def _mapping(value: object) -> Mapping:
+    return value if isinstance(value, Mapping) else {}
+
+
+def _entries(section: Mapping, key: str) -> list[Mapping]:
+    """Anything but a list is an empty one, and an entry that is no mapping is an empty entry."""
+    return list(map(_mapping, section[key])) if isinstance(section.get(key), list) else []
 
 
 def _texts(section: Mapping, keys: Mapping[str, str]) -> dict[str, str]:
-    return {field: str(section[key]) for field, key in keys.items() if section.get(key) is not None}
+    """The plain values as text. Lists and mappings, which aliases can blow up, count as absent."""
+    values = {field: section.get(key) for field, key in keys.items()}
+    return {
+        field: str(value).encode(errors="replace").decode()
+        for field, value in values.items()
+        if not isinstance(value, Mapping | list | None)
+    }
 
 
 def _rule(rule: Mapping) -> dict:
-    return _texts(rule, RULE_KEYS) | {"targets": list(map(_target, rule.get("targets") or []))}
+    return _texts(rule, RULE_KEYS) | {"targets": list(map(_target, _entries(rule, "targets")))}
 
 
 def _target(target: Mapping) -> dict:
-    """A bound that is written but left empty differs from one that isn't written."""
+    """A bound that is written but is no number differs from one that isn't written."""
     row = _texts(target, TARGET_KEYS)
     for end in ("min", "max"):
         key = f"threshold_{end}"
         row[f"has_{end}"] = key in target
-        row[key] = None if target.get(key) is None else float(target[key])
+        row[key] = float(target[key]) if type(target.get(key)) in (int, float) else None
     return row

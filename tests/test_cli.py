@@ -17,8 +17,9 @@ def project(spark, tmp_path):
     """A hand-written project in one folder, and a function that runs it."""
     frame(spark, "id int", [(1,), (1,), (2,)]).write.parquet(str(tmp_path / "items.parquet"))
 
-    def run(*options: str, rule: dict = RULE, name: str = "shop") -> int:
+    def run(*options: str, rule: dict = RULE, name: str = "shop", **manifest: str) -> int:
         owner = {"project_name": "shop", "project_version": "1", "target_schema": "SHOP"}
+        owner |= manifest
         columns = [{"column_name": "ID", "is_pk": True}]
         definitions = {
             "manifests": [{**owner, "validations": [{"validation_id": "sign", "targets": [rule]}]}],
@@ -61,6 +62,11 @@ def test_a_null_bound_stops_the_run(project, capsys):
     assert "null_bound" in capsys.readouterr().out
 
 
+def test_a_run_that_checks_nothing_fails(project, capsys):
+    assert project(logical_schema="ELSEWHERE") == cli.CANNOT_RUN
+    assert "Nothing was checked" in capsys.readouterr().out
+
+
 def test_an_unknown_project_is_refused(project):
     assert project(name="nobody") == cli.CANNOT_RUN
 

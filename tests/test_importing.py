@@ -163,7 +163,8 @@ def test_from_files_to_results(spark, write_project, tmp_path, capsys):
     frame(spark, "owner int, price int", [(1, -5)]).write.parquet(str(tmp_path / "items.parquet"))
     control = str(tmp_path / "control")
     assert cli.main(["import", str(tmp_path / "none.yml"), "--into", control]) == cli.CANNOT_RUN
-    assert cli.main(["import", write_project(model), "--into", control]) == cli.DONE
+    manifest = MANIFEST.replace("shop, schema: SHOP", "shop, schema: LIVE_7, logical_schema: SHOP")
+    assert cli.main(["import", write_project(model, manifest), "--into", control]) == cli.DONE
     assert cli.main(["run", "shop", "--inputs", control, "--tables", str(tmp_path)]) == cli.DONE
     # Three columns lack a comment, and one owner has no items.
     assert "4 OK, 4 KO, 0 NOT_EVALUATED, 0 ERROR" in capsys.readouterr().out
