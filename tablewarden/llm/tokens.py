@@ -3,6 +3,9 @@
 import functools
 import itertools
 import os
+import re
+from array import array
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -27,12 +30,11 @@ ID_TYPE = np.dtype("<u4")
 _SLOTS = 2**21
 _POOL_IDS = 2**23
 
-# Unknown pieces are encoded this many at a time, as one text with a special token between them.
-_PIECES_PER_CALL = 256
-_SEPARATOR = "\x1f"
+# Made-up text with every kind of place where `_cuts` cuts.
+_PROBE = "It's one, (two).\n\nA  b \n c?! 12. d.e:f; é ü\nG.\nh\n"
 
-# Made-up text with every kind of place where `_pieces` cuts.
-_PROBE = "It's one, (two).\n\nA  b \n c?! 12. d.e:f; é ü\n"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -74,9 +76,11 @@ class _Vocabulary:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer, self._separating = (_unpadded(definition) for _ in range(2))
-        self._separating.add_special_tokens([_SEPARATOR])
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._by_pieces = self._splits_at_words()
+        self._spelling = self._plain_spelling()
         # A slot holds a piece's key, and the start and count of its ids in the pool.
         self._slots = np.zeros((_SLOTS, 4), np.uint64)
         self._pool, self._used = np.empty(_POOL_IDS, ID_TYPE), 0
@@ -115,7 +119,8 @@ class _Vocabulary:
         *held, found = self._slots.take(slots, axis=0).T.copy()
         unknown = np.flatnonzero(np.any([a != b for a, b in zip(held, keys.T)], axis=0))
         pieces = as_binary(data, cuts).take(unknown).dictionary_encode()
-        ids, edges = self._encode_pieces(pieces.dictionary.view(pa.large_string()))
+        distinct = pieces.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False)
+        ids, edges = self._encode_each(distinct)
         if self._used + len(ids) > len(self._pool):
             self._pool = np.resize(self._pool, self._used + len(ids))
         self._pool[self._used : self._used + len(ids)] = ids
@@ -125,35 +130,43 @@ class _Vocabulary:
         self._slots[slots[short]] = np.column_stack([keys[short], found[short]])
         return found
 
-    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        texts = pieces.to_numpy(zero_copy_only=False).tolist()
-        lots = [_SEPARATOR.join([*lot, ""]) for lot in itertools.batched(texts, _PIECES_PER_CALL)]
-        encode = functools.partial(self._separating.encode_batch_fast, add_special_tokens=False)
-        ids = np.fromiter(itertools.chain(*(encode([lot])[0].ids for lot in lots)), ID_TYPE)
-        ends = np.flatnonzero(ids == self._separating.token_to_id(_SEPARATOR))
-        if len(ends) != len(texts):
-            return self._encode_each(texts)
-        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(itertools.chain(*ids), ID_TYPE), edges_of(list(map(len, ids)))
+    def _encode_each(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A plain word needs no splitting, and goes straight to the tokenizer's model."""
+        ids, edges, tokenize = array("I"), [0], self._tokenizer.model.tokenize
+        for text in texts:
+            if self._spelling and _PLAIN_WORD.fullmatch(text):
+                ids.fromlist([token.id for token in tokenize(text.translate(self._spelling))])
+            else:
+                [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+                ids.fromlist(encoding.ids)
+            edges.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(edges)
 
     def _splits_at_words(self) -> bool:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-
-        def splits(text: str) -> list[str]:
-            normal = normalizer.normalize_str(text) if normalizer is not None else text
-            return [part for part, _ in splitter.pre_tokenize_str(normal)]
-
         added = self._tokenizer.get_added_tokens_decoder().values()
         return (
-            splitter is not None
-            and not any(t.lstrip or t.rstrip or t.single_word for t in added)
+            self._tokenizer.pre_tokenizer is not None
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
             and all(len(_pieces(token.content)) == 1 for token in added)
-            and splits(_PROBE) == [part for piece in _pieces(_PROBE) for part in splits(piece)]
+            and self._splits(_PROBE) == [*itertools.chain(*map(self._splits, _pieces(_PROBE)))]
         )
 
+    def _plain_spelling(self) -> dict[int, str] | None:
+        """How the model spells the characters of plain words, if it goes one by one."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if not self._by_pieces or any(_PLAIN_WORD.fullmatch(token.content) for token in added):
+            return None
+        spelling = {ord(char): "".join(self._splits(char)) for char in f" {_LATIN_LETTERS}"}
+        words = (space + _LATIN_LETTERS + _LATIN_LETTERS[::-1] for space in ("", " "))
+        holds = all(self._splits(word) == [word.translate(spelling)] for word in words)
+        return spelling if holds else None
+
+    def _splits(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model."""
+        if (normalizer := self._tokenizer.normalizer) is not None:
+            text = normalizer.normalize_str(text)
+        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
 
 @functools.lru_cache(maxsize=1)
 def _loaded(definition: str) -> _Vocabulary:
@@ -162,23 +175,17 @@ def _loaded(definition: str) -> _Vocabulary:
     return _Vocabulary(definition)
 
 
-def _unpadded(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _cuts(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-    """Places in UTF-8 bytes: before the white space after a word, and between letter and stop."""
+    """Places in UTF-8 bytes: after a word, before its stop or comma, and before a line's first."""
     is_cut = np.zeros(len(data) + 1, bool)
     before, here = data[:-1], data[1:]
     is_visible = (before > 0x20) & (before < 0x7F)
     # No two-byte character from U+00C0 on is white space.
     is_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     is_cut[1:-1] = is_visible & ((here == ord(" ")) | (here == ord("\n")))
-    is_cut[1:-1] |= is_letter & ((here == ord(".")) | (here == ord(",")))
+    is_cut[1:-1] |= is_cut[:-2] & (before == ord("\n")) & is_letter[1:]
+    is_cut[1:-1] |= is_letter[:-1] & ((here == ord(".")) | (here == ord(",")))
     is_cut[text_edges] = True
     return np.flatnonzero(is_cut)
 
