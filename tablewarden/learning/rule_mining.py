@@ -137,7 +137,7 @@ def _candidates(
             values = allowed[name] if name in texts else map(int, allowed[name])
             listed = ", ".join(map(_literal, sorted(values)))
             yield _Candidate("allowed_values", (name,), f"{{column}} NOT IN ({listed})")
-        elif name in shapes and not _is_free_text(shapes[name]):
+        elif name in shapes:
             pattern = _literal("|".join(map(_shape_pattern, sorted(shapes[name]))))
             yield _Candidate("pattern", (name,), f"NOT REGEXP_LIKE({{column}}, {pattern})")
         elif name in identifiers:
@@ -155,14 +155,17 @@ def _candidates(
 
 def _lists(
     table: DataFrame, sizes: Mapping[str, int], texts: Collection[str], evidence: Evidence
-) -> tuple[dict[str, list[str]], dict[str, list[str]]]:
+) -> tuple[Mapping[str, Collection[str]], Mapping[str, Collection[str]]]:
     """The closed lists of values of columns with these `sizes`, and of shapes of other texts."""
     if not sizes:
         return {}, {}
     cells = as_rows({"name": name, "item": F.col(quoted(name)).cast("string")} for name in sizes)
     filled = table.select(cells).where(strip("item") != "")
     values = materialize(filled.groupBy("name", "item").agg(F.count("*").alias("rows")))
-    allowed = _valid_items(values, sizes, evidence)
+    allowed = {
+        name: _without_misspellings(counts)
+        for name, counts in _valid_items(values, sizes, evidence).items()
+    }
     others = values.where(F.col("name").isin([name for name in texts if name not in allowed]))
     shapes = others.groupBy("name", _shape(F.col("item")).alias("item"))
     shapes = materialize(shapes.agg(F.sum("rows").alias("rows")))
@@ -171,8 +174,11 @@ def _lists(
 
 def _valid_items(
     counts: DataFrame, sizes: Mapping[str, int], evidence: Evidence
-) -> dict[str, list[str]]:
-    """Distinct counts, and the items of a closed list, are at most twice the root of the rows."""
+) -> dict[str, dict[str, int]]:
+    """The `rows` of each valid `item`, for each `name` whose items form a closed list.
+
+    Distinct counts, and the items of a closed list, are at most twice the root of the rows.
+    """
     items_by_count = defaultdict(dict)
     for name, rows, items in counts.groupBy("name", "rows").count().collect():
         items_by_count[name][rows] = items
@@ -180,13 +186,22 @@ def _valid_items(
     for name, histogram in items_by_count.items():
         if least := evidence.least_valid_count(histogram, sizes[name]):
             is_valid |= (F.col("name") == name) & (F.col("rows") >= least)
-    return dict(counts.where(is_valid).groupBy("name").agg(F.collect_list("item")).collect())
+    valid = defaultdict(dict)
+    for name, item, rows in counts.where(is_valid).collect():
+        valid[name][item] = rows
+    return {name: items for name, items in valid.items() if not _is_free_text(items)}
+
+
+def _without_misspellings(counts: Mapping[str, int]) -> list[str]:
+    """Less the values that differ only in case or padding from one that is ten times as common."""
+    commonest = {value.strip().upper(): counts[value] for value in sorted(counts, key=counts.get)}
+    return [value for value in counts if 10 * counts[value] > commonest[value.strip().upper()]]
 
 
-def _is_free_text(shapes: Collection[str]) -> bool:
-    """Whether most shapes differ only in their number of words."""
-    shortened = {re.sub(r"(?<!\S)(\S+)(?: \1)+(?!\S)", r"\1", shape) for shape in shapes}
-    return 2 * len(shortened) < len(shapes)
+def _is_free_text(items: Collection[str]) -> bool:
+    """Whether most items differ only in how often a word, or the shape of one, is repeated."""
+    shortened = {re.sub(r"(?<!\S)(\S+)(?: \1)+(?!\S)", r"\1", item) for item in items}
+    return 2 * len(shortened) < len(items)
 
 
 def _aggregated(table: DataFrame, aggregates: Mapping[Hashable, Column]) -> dict:
