@@ -63,15 +63,16 @@ def cut_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 3 * 2**20)
 
     Words end at ASCII white space and are compared unchanged, always on the input. The result has
     `doc_id`, `n_words`, `n_removed`, the `removed` spans of words, the `kept` text with its own
-    white space, and the input's columns in the struct `row`. A shard has about `shard_bytes` of
-    text.
+    white space, and the input's columns in the struct `row`, where `text` only tells whether there
+    was one. A shard has about `shard_bytes` of text.
 
     Null, blank and shorter texts lose nothing, nor do repeats within one document. Long texts are
     read whole. A repeated id counts once, and a row without id not at all.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    texts = corpus.texts(docs, F.struct("*").dropFields("text").alias("row"))
+    row = F.struct("*").withField("text", F.col("text").isNotNull())
+    texts = corpus.texts(docs, row.alias("row"))
     size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + 64)).first()[0] or 1
     shards = math.ceil(size / shard_bytes)
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard")
@@ -88,10 +89,15 @@ def cut_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 3 * 2**20)
 def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """The documents with all their columns, and the text that `cut_repeats` leaves.
 
-    A document that loses all its words goes. A null text comes back empty.
+    A document that loses no word is unchanged, and one that loses all goes. For the others, a
+    column `n_chars` is counted again.
     """
     cut = cut_repeats(docs, window).where("n_removed = 0 OR n_removed < n_words")
-    columns = {name: F.col(f"row.{quoted(name)}") for name in docs.columns} | {"text": cut.kept}
+    columns = {name: F.col(f"row.{quoted(name)}") for name in docs.columns}
+    columns["text"] = F.when(columns["text"], cut.kept)
+    if "n_chars" in columns:
+        recounted = F.length(cut.kept).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(cut.n_removed > 0, recounted).otherwise(columns["n_chars"])
     return cut.select(*(value.alias(name) for name, value in columns.items()))
 
 

@@ -35,7 +35,7 @@ def test_overlapping_repeats_of_words_that_contain_each_other(spark, settings):
 def test_cut_documents_keep_their_white_space_and_emptied_ones_go(spark):
     texts = {1: "a b c", 2: "x\ty\na  b c z\nw", 3: "a b\nc", 4: None}
     kept = repeated_phrases.drop_repeats(documents(spark, texts), window=3)
-    assert rows_of(kept) == [(1, "a b c"), (2, "x\ty\nz\nw"), (4, "")]
+    assert rows_of(kept) == [(1, "a b c"), (2, "x\ty\nz\nw"), (4, None)]
 
 
 def test_sample_documents_match_the_sql(spark, tiny_dir):
