@@ -6,7 +6,6 @@ empty one; nulls in other columns stay as they are. An empty table gives an empt
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewarden.llm import decontamination, quality, queries, repeated_phrases, simhash
 from tablewarden.llm.execution import settle
