@@ -5,13 +5,15 @@ joins each node's links with their vectors, introduces those linked nodes to eac
 every node keep the nearest it has met.
 
 Nodes are numbered from 0, and a task works on one block of consecutive nodes. A node has at most
-`degree` links each way, and a block asks for a vector once, so a hub overloads no task.
+`degree` links each way, and a batch of nodes asks for a vector once, so a hub overloads no task.
 """
 
 import functools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,16 @@ from tablewarden.llm.arrays import (
     run_edges,
     unpacked,
 )
-from tablewarden.llm.execution import Columns, map_cogroups, map_groups, settle_measured
+from tablewarden.llm.execution import (
+    Columns,
+    map_batches,
+    map_cogroups,
+    map_groups,
+    settle_measured,
+)
+from tablewarden.operators.relational import union_all
 
+_REQUEST = np.dtype([("asker", "<i8"), ("node", "<i8")])
 _EDGE = np.dtype([("node", "<i8"), ("other", "<i8"), ("distance", "<f4"), ("is_new", "?")])
 
 _GRAPH = (
@@ -37,6 +47,9 @@ _GRAPH = (
 # In one round, a node is introduced to this many of the other links of each node that links to it.
 _INTRODUCTIONS = 4
 
+# Requests for vectors are gathered over this many bytes of links.
+_REQUEST_BYTES = 2**24
+
 # Distances are computed for about this many vector components at a time.
 _SLAB = 2**19
 
@@ -47,6 +60,14 @@ class Layout:
     """The number of nodes."""
     degree: int
     block_size: int
+    dimensions: int
+    component: np.dtype
+
+    @property
+    def member(self) -> np.dtype:
+        """A node as it travels to a block that links to it."""
+        vector = ("vector", self.component, (self.dimensions,))
+        return np.dtype([("node", "<i8"), ("radius", "<f4"), vector])
 
     @property
     def block(self) -> Column:
@@ -85,28 +106,51 @@ def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def _improved(nodes: DataFrame, graph: DataFrame, layout: Layout) -> DataFrame:
-    circles = graph.select(layout.block, "node", "links", "is_new")
-    linked = F.explode(F.array_append("links", F.col("node")))
-    wanted = circles.select("block", linked.alias("node")).distinct()
-    radii = graph.select("node", F.get("distances", layout.degree - 1).alias("radius"))
-    members = wanted.join(nodes.join(radii, "node"), "node")
-    introduce, choose = (functools.partial(step, layout) for step in (_introduce, _choose))
-    offers = map_cogroups(circles, members, ["block"], introduce, "block long, edges binary")
-    held = graph.select(layout.block, "node", "nearest", "distances")
-    schema = "block long, is_reverse boolean, edges binary"
-    chosen = map_cogroups(held, offers, ["block"], choose, schema)
+    """One round: three joins by block, of nodes with the parcels that are addressed to them."""
+
+    def joined(rows: DataFrame, addressed: DataFrame, step: Callable, schema: str) -> DataFrame:
+        function = functools.partial(step, layout)
+        return map_cogroups(rows.select(layout.block, "*"), addressed, ["block"], function, schema)
+
+    circles, held = graph.drop("nearest", "distances"), graph.drop("links", "is_new")
+    request, schema = functools.partial(_request, layout), "block long, requests binary"
+    requests = map_batches(circles.drop("is_new"), request, schema, _REQUEST_BYTES)
+    radii = graph.select("node", F.get("distances", layout.degree - 1).alias("radius")).dropna()
+    members = joined(union_all([nodes, radii]), requests, _answer, "block long, members binary")
+    offers = joined(circles, members, _introduce, "block long, edges binary")
+    chosen = joined(held, offers, _choose, "block long, is_reverse boolean, edges binary")
     return map_groups(chosen, "block", functools.partial(_link, layout), _GRAPH)
 
 
-def _introduce(layout: Layout, circles: pa.Table, members: pa.Table) -> Columns:
+def _request(layout: Layout, circles: pa.RecordBatch) -> Columns:
+    links, sizes = flattened(circles["links"])
+    own = np.asarray(circles["node"])
+    askers = np.concatenate([np.repeat(own, sizes), own]) // layout.block_size
+    wanted = pd.DataFrame({"asker": askers, "node": np.concatenate([links, own])}).drop_duplicates()
+    requests = records(_REQUEST, **wanted)
+    by_block = parcels(requests, requests["node"] // layout.block_size)
+    return {"block": list(by_block), "requests": list(by_block.values())}
+
+
+def _answer(layout: Layout, block: pa.Table, addressed: pa.Table) -> Columns:
+    """Send the vector and the radius of each requested node to the block that asks for it."""
+    nodes, radii = (block.select(["node", name]).drop_null() for name in ("vector", "radius"))
+    nodes = nodes.sort_by("node")
+    own = records(layout.member, node=nodes["node"], radius=np.inf, vector=matrix(nodes["vector"]))
+    own["radius"][np.asarray(radii["node"]) % layout.block_size] = radii["radius"]
+    requests = unpacked(addressed["requests"], _REQUEST)
+    by_block = parcels(own.take(requests["node"] % layout.block_size), requests["asker"])
+    return {"block": list(by_block), "members": list(by_block.values())}
+
+
+def _introduce(layout: Layout, circles: pa.Table, answers: pa.Table) -> Columns:
     """The local join: offer each member of a node's circle the nearest others in it.
 
     Two members that were both there a round ago have met, and an offer beyond a member's radius,
     the distance of its farthest neighbour, would be turned down. Neither is sent.
     """
-    members = members.sort_by("node")
-    ids, vectors = np.asarray(members["node"]), matrix(members["vector"])
-    radii = np.asarray(members["radius"].fill_null(np.inf))
+    members = unpacked(answers["members"], layout.member)
+    ids, radii, vectors = members["node"].copy(), members["radius"].copy(), members["vector"]
     links, sizes = flattened(circles["links"])
     # A circle starts with its own node, and is filled up with it.
     seats = np.repeat(np.asarray(circles["node"])[:, None], sizes.max() + 1, axis=1)
@@ -114,7 +158,8 @@ def _introduce(layout: Layout, circles: pa.Table, members: pa.Table) -> Columns:
     is_taken[:] = np.arange(seats.shape[1]) <= sizes[:, None]
     seats[:, 1:][is_taken[:, 1:]] = links
     is_new[:, 1:][is_taken[:, 1:]] = flattened(circles["is_new"])[0]
-    seats = np.searchsorted(ids, seats)
+    by_id = np.argsort(ids)
+    seats = by_id[np.searchsorted(ids[by_id], seats)]
 
     offers = []
     step = max(1, _SLAB // (seats.shape[1] * max(vectors.shape[1], seats.shape[1])))

@@ -37,7 +37,6 @@ class NeighbourIndex:
     """Each distinct `vector`, numbered as `node` in a random order."""
     graph: DataFrame
     layout: Layout
-    dimensions: int
 
     @classmethod
     def build(
@@ -62,14 +61,15 @@ class NeighbourIndex:
         numbered = corpus.total_before(distinct, ["draw"], F.lit(1), "node").drop("draw")
         nodes, measured = settle_measured(numbered, count=F.count("*"))
         block_size = block_size or max(1, _BLOCK_COMPONENTS // (2 * degree * max(dimensions, 64)))
-        layout = Layout(measured["count"], degree, block_size)
-        return cls(rows, nodes, descend(nodes, layout, tolerance, max_rounds), layout, dimensions)
+        component = np.dtype("<f4" if _is_float(rows, "vector") else "<f8")
+        layout = Layout(measured["count"], degree, block_size, dimensions, component)
+        return cls(rows, nodes, descend(nodes, layout, tolerance, max_rounds), layout)
 
     def search(
         self,
         queries: DataFrame,
         k: int = 10,
-        beam: int = 128,
+        beam: int = 192,
         min_recall: float = 0.95,
         recall_sample: int = 50,
     ) -> DataFrame:
@@ -106,7 +106,7 @@ class NeighbourIndex:
 
         A walker starts at the node of its own vector, if the index has it.
         """
-        rows = _usable(queries).where(F.size("vector") == self.dimensions)
+        rows = _usable(queries).where(F.size("vector") == self.layout.dimensions)
         distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("query"))
         walkers, measured = settle_measured(
             distinct.join(self.nodes, "vector", "left").select(
@@ -188,8 +188,12 @@ class NeighbourIndex:
         )
 
 
+def _is_float(rows: DataFrame, vector: str) -> bool:
+    return rows.schema[vector].dataType.elementType == FloatType()
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
-    is_float = embeddings.schema["embedding"].dataType.elementType == FloatType()
+    is_float = _is_float(embeddings, "embedding")
     rows = corpus.documents(embeddings.select("vec_id", "embedding"), "vec_id", "embedding").select(
         F.col("vec_id").cast("bigint").alias("vec_id"),
         F.col("embedding").cast("array<float>" if is_float else "array<double>").alias("vector"),
