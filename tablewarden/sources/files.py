@@ -1,8 +1,9 @@
 """Small file operations on any file system that the session can reach."""
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -60,6 +61,14 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def parquet_files(rows: DataFrame) -> list[str]:
+    """The Parquet files that hold exactly these rows; none if the rows are computed in any way."""
+    plan = rows._jdf.queryExecution().analyzed()
+    is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    is_plain = is_scan and plan.relation().partitionSchema().isEmpty()
+    return list(map(unquote, rows.inputFiles())) if is_plain else []
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

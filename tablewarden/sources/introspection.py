@@ -1,5 +1,7 @@
 """Control-table rows made from the schemas of Spark tables, for warehouses that list none."""
 
+import functools
+import itertools
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -7,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from tablewarden.model import CONTROL_SCHEMAS, LIVE_CATALOG
+from tablewarden.session import in_parallel
 from tablewarden.sources.inputs import Warehouse
+from tablewarden.sources.scratch import scratch_path
+from tablewarden.sources.stored import StoredTable
+
+# Schemas are fetched side by side and written out this many at a time.
+_DATASETS_PER_PAGE = 500
 
 # Spark shows char and varchar columns as strings and keeps their real type under this key.
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
@@ -24,15 +32,22 @@ class Constraints:
 
 def list_columns(spark: SparkSession, warehouse: Warehouse, datasets: Iterable[str]) -> DataFrame:
     """`warehouse_columns` rows, comments included, for those of the datasets that exist."""
-    rows = []
-    for dataset in map(str.upper, datasets):
-        table = warehouse(dataset)
-        schema, _, name = dataset.partition(".")
+
+    def columns_of(dataset: str) -> list[tuple]:
+        table, (schema, _, name) = warehouse(dataset), dataset.partition(".")
+        rows = []
         for position, column in enumerate([] if table is None else table.schema, 1):
             nullable = "YES" if column.nullable else "NO"
             place = LIVE_CATALOG, schema, name, column.name.upper(), position
             rows.append((*place, _type(column), nullable, column.metadata.get("comment")))
-    return spark.createDataFrame(rows, CONTROL_SCHEMAS["warehouse_columns"])
+        return rows
+
+    path = scratch_path(spark, "columns")
+    listed = StoredTable(spark, path, CONTROL_SCHEMAS["warehouse_columns"])
+    for page in itertools.batched(map(str.upper, datasets), _DATASETS_PER_PAGE):
+        found = in_parallel(spark, *(functools.partial(columns_of, dataset) for dataset in page))
+        listed.append(spark.createDataFrame([*itertools.chain(*found)], listed.schema).coalesce(1))
+    return listed.read()
 
 
 def declare_tables(

@@ -6,6 +6,7 @@ live folders appears. Only the partitions that a change touches are rewritten, n
 deleted, and a table takes one writer at a time.
 """
 
+import functools
 import itertools
 import json
 import uuid
@@ -24,6 +25,9 @@ from tablewarden.sources.scratch import materialize_measured, scratch_scope
 _PARTITION = "_partition"
 _WHOLE_TABLE = "all"
 
+# In place of a folder: the partition's rows among the files of the seed.
+_SEED = "seed"
+
 # So many appended folders are merged into one, so many of those into one again, and so on.
 _FOLDERS_PER_TIER = 32
 
@@ -39,13 +43,16 @@ class _Commit:
     schema: dict | None = None
     folders: Folders = field(default_factory=dict)
     batch_id: int = -1
+    seed_files: list[str] = field(default_factory=list)
+    seed_partition: str | None = None
 
 
 class StoredTable:
     """A table below `path`.
 
     :param schema: the columns; without it they are those of the rows last written.
-    :param seed: rows that the table holds until its first change, which copies them in.
+    :param seed: the rows that the table starts with. Its first change copies them in, except that
+        plain Parquet files are referred to where they are, if `partition` is absent or SQL text.
     :param partition: a never-null expression with a modest number of values, such as a day.
         Partitions are named by these values as text.
     :param rebalance: shuffle by partition before writing, so that a partition gets few files.
@@ -59,7 +66,7 @@ class StoredTable:
         schema: StructType | str | None = None,
         *,
         seed: DataFrame | None = None,
-        partition: Column | None = None,
+        partition: Column | str | None = None,
         rebalance: bool = True,
         sort_by: Sequence[str] = (),
     ):
@@ -67,7 +74,8 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._seed = seed
-        self._partition = partition
+        self._partition_sql = partition if isinstance(partition, str) else None
+        self._partition = F.expr(partition) if self._partition_sql else partition
         self._rebalance = rebalance
         self._sort_by = sort_by
         self._known = _Commit()
@@ -109,8 +117,15 @@ class StoredTable:
 
     def create(self) -> None:
         """Store the seed, or an empty table, unless the table exists."""
-        if self.version == 0:
+        if self.version:
+            return
+        can_refer = self._seed is not None and (self._partition is None or self._partition_sql)
+        if not (can_refer and (seed_files := files.parquet_files(self._seed))):
             self.replace(self.read())
+            return
+        names = self.partitions_of(self._seed) if self._partition_sql else [_WHOLE_TABLE]
+        origin = _Commit(seed_files=seed_files, seed_partition=self._partition_sql)
+        self._commit(origin, self._seed, {name: [_SEED] for name in names}, batch_id=None)
 
     def replace(
         self,
@@ -251,6 +266,8 @@ class StoredTable:
             schema=(self.schema or rows.schema).jsonValue(),
             folders=folders,
             batch_id=base.batch_id if batch_id is None else batch_id,
+            seed_files=base.seed_files if _SEED in itertools.chain(*folders.values()) else [],
+            seed_partition=base.seed_partition,
         )
         files.create_text(self.spark, self._commit_file(commit.number), json.dumps(asdict(commit)))
         self._known = commit
@@ -284,10 +301,15 @@ class StoredTable:
         }
 
     def _load(self, folders: Folders, schema: StructType) -> DataFrame:
-        locations = [f"{self.path}/data/{path}" for paths in folders.values() for path in paths]
-        if not locations:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*locations)
+        parts, reader, commit = [], self.spark.read.schema(schema), self._known
+        if own := [path for path in itertools.chain(*folders.values()) if path != _SEED]:
+            parts.append(reader.parquet(*(f"{self.path}/data/{path}" for path in own)))
+        if seeded := [name for name, paths in folders.items() if _SEED in paths]:
+            seed = reader.parquet(*commit.seed_files)
+            if commit.seed_partition:
+                seed = seed.where(F.expr(commit.seed_partition).cast("string").isin(seeded))
+            parts.append(seed)
+        return functools.reduce(DataFrame.union, parts or [empty_table(self.spark, schema)])
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

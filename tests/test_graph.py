@@ -2,6 +2,7 @@
 
 import functools
 import itertools
+import math
 import random
 
 import pytest
@@ -125,7 +126,9 @@ def test_long_cycles_take_logarithmically_many_passes(spark, written, shape, ord
     back = [(names[-1], names[0])] if shape == "ring" else [edge[::-1] for edge in chain]
     found = dict(graph.cycle_groups(*frames(spark, chain + back)).collect())
     assert found == {"alone": "alone"} | dict.fromkeys(names, "n000")
-    assert len(written) <= (14 if shape == "ring" else 40)
+    doubling_passes = sum("far" in table.columns for table in written)
+    assert doubling_passes <= (math.log2(len(names)) + 2 if shape == "ring" else 0)
+    assert len(written) <= 5 * math.log2(len(names))
 
 
 def test_relatives_in_a_deep_tree_arent_listed_in_pairs(spark, written):

@@ -29,6 +29,17 @@ def test_a_table_is_its_seed_until_it_changes(table, tmp_path):
     assert not data_files(tmp_path)
 
 
+def test_a_parquet_seed_is_referred_to_and_only_changes_are_written(spark, tmp_path):
+    frame(spark, SCHEMA, SEED).write.parquet(delivered := str(tmp_path / "delivered files"))
+    seed, path = spark.read.parquet(delivered), str(tmp_path / "t")
+    table = StoredTable(spark, path, SCHEMA, seed=seed, partition="day")
+    table.create()
+    table.upsert(frame(spark, SCHEMA, [(1, MONDAY, "b")]), ["id", "day"])
+    assert rows_of(StoredTable(spark, path).read()) == [(1, MONDAY, "b"), SEED[1]]
+    assert spark.read.parquet(*map(str, data_files(path))).count() == 1
+    assert files.parquet_files(seed.where("id = 1")) == []
+
+
 def test_an_upsert_rewrites_only_partitions_that_change(spark, table):
     table.create()
     before, tuesday_files = table.read(), table.read([str(TUESDAY)]).inputFiles()
