@@ -25,7 +25,7 @@ from tablewarden.operators.skew import join_lookup
 UNDETERMINED = "und"
 
 _AFFIX_LENGTHS = (1, 2, 3, 4)
-_GRAM_LENGTHS = (2, 3)
+_LONGEST_GRAM = 3
 _BUCKETS = 2**16
 
 # Training sentences are spliced from this many spans, each of up to this many words.
@@ -135,11 +135,14 @@ class _Features:
             length = np.minimum(words.lengths, size)
             whole.append(words.hasher(starts, starts + length, next(salts)))
             whole.append(words.hasher(ends - length, ends, next(salts)))
-        places, limits = np.arange(len(words.chars)), np.repeat(ends, words.lengths)
-        grams = [
-            words.hasher(places, np.minimum(places + size, limits), next(salts))
-            for size in _GRAM_LENGTHS
-        ]
+        # An n-gram is its code points side by side, 21 bits each, with zeros beyond the word's end.
+        chars = words.chars.astype(np.uint64)
+        gram, grams = chars, []
+        for _ in range(1, _LONGEST_GRAM):
+            rest = np.roll(gram, -1)
+            rest[ends - 1] = 0
+            gram = rest << 21 | chars
+            grams.append(mixed(gram, next(salts)))
         self._lengths = words.lengths
         self._whole, self._grams = (
             [(hashes & (_BUCKETS - 1)).view(np.int64) for hashes in kind] for kind in (whole, grams)
