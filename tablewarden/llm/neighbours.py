@@ -4,6 +4,7 @@ The index stays in blocks on the executors and is never gathered. Queries travel
 """
 
 import functools
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -124,13 +125,16 @@ class NeighbourIndex:
     def _walk(self, walkers: DataFrame, waves: int, width: int) -> DataFrame:
         """Follow the links of the `fresh` nodes of each `beam` until none is fresh.
 
-        The first step also tries as many random nodes as the beam holds.
+        The first step also tries as many random nodes as the beam holds. Early steps follow only
+        the nearest few, which tightens the beam's bound before most candidates are measured.
         """
         count = F.lit(max(self.layout.count, 1))
         first = F.pmod(F.xxhash64("query"), count)
         entries = F.transform(F.sequence(first, first + width - 1), lambda node: node % count)
-        while True:
-            opened = walkers.select("query", F.explode("fresh").alias("node"))
+        for step in itertools.count(1):
+            stride = min(width, 4**step)
+            waiting = F.slice("fresh", stride + 1, width)
+            opened = walkers.select("query", F.explode(F.slice("fresh", 1, stride)).alias("node"))
             ahead = opened.join(self.graph, "node").groupBy("query")
             ahead = ahead.agg(F.flatten(F.collect_list("links")).alias("ahead"))
             probes = walkers.join(ahead, "query", "left").select(
@@ -146,9 +150,9 @@ class NeighbourIndex:
             best = F.slice(F.sort_array(F.concat("beam", _or_empty("found"))), 1, width)
             walkers, measured = settle_measured(
                 walkers.join(found, "query", "left")
-                .select("query", "vector", best.alias("beam"), F.col("beam.node").alias("known"))
-                .withColumn("fresh", F.array_except("beam.node", "known"))
-                .drop("known"),
+                .withColumns({"beam": best, "followed": F.array_except("beam.node", waiting)})
+                .withColumn("fresh", F.array_except("beam.node", "followed"))
+                .drop("found", "followed"),
                 fresh=F.sum(F.size("fresh")),
             )
             if not measured["fresh"]:
