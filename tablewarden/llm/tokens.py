@@ -4,6 +4,7 @@ import functools
 import itertools
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterable
 from pathlib import Path
@@ -30,8 +31,18 @@ ID_TYPE = np.dtype("<u4")
 _SLOTS = 2**21
 _POOL_IDS = 2**23
 
+# The kinds of ASCII character that decide where a text is cut into pieces.
+_OTHER, _GAP, _VISIBLE, _SIGN, _LETTER = range(5)
+_KINDS = {
+    **dict.fromkeys(" \n", _GAP),
+    **dict.fromkeys(string.digits + string.punctuation, _VISIBLE),
+    **dict.fromkeys('.,;:!?")#$%&*', _SIGN),
+    **dict.fromkeys(string.ascii_letters, _LETTER),
+}
+_BYTE_KINDS = bytes(_KINDS.get(chr(byte), _OTHER) for byte in range(256))
+
 # Made-up text with every kind of place where `_cuts` cuts.
-_PROBE = "It's one, (two).\n\nA  b \n c?! 12. d.e:f; é ü\nG.\nh\n"
+_PROBE = "It's one, (two).\n\nA  b \n c?! 12. d.e:f; é, ü\nG.\nÉ\n i) j\" k# l$ m% n& o*"
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
@@ -176,16 +187,17 @@ def _loaded(definition: str) -> _Vocabulary:
 
 
 def _cuts(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-    """Places in UTF-8 bytes: after a word, before its stop or comma, and before a line's first."""
+    """Places in UTF-8 bytes: after a word, before its signs, and before the first of a line."""
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    is_letter = kinds == _LETTER
+    # The characters from U+00C0 to U+00FF are letters, but for the signs × and ÷.
+    second = np.flatnonzero(data == 0xC3) + 1
+    second = second[(data[second] | 0x20) != 0xB7]
+    is_letter[second - 1] = is_letter[second] = True
     is_cut = np.zeros(len(data) + 1, bool)
-    before, here = data[:-1], data[1:]
-    is_visible = (before > 0x20) & (before < 0x7F)
-    # No two-byte character from U+00C0 on is white space.
-    is_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    is_cut[1:-1] = is_visible & ((here == ord(" ")) | (here == ord("\n")))
-    is_cut[1:-1] |= is_cut[:-2] & (before == ord("\n")) & is_letter[1:]
-    is_cut[1:-1] |= is_letter[:-1] & ((here == ord(".")) | (here == ord(",")))
+    is_cut[1:-1] = (is_letter | (kinds >= _VISIBLE))[:-1] & (kinds[1:] == _GAP)
+    is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & is_letter[1:]
+    is_cut[1:-1] |= is_letter[:-1] & (kinds[1:] == _SIGN)
     is_cut[text_edges] = True
     return np.flatnonzero(is_cut)
 

@@ -16,7 +16,7 @@ from tests.llm.samples import ODD_TEXTS, column_by_id, documents, ids_in, odd_do
 from tests.support import frame
 
 WORDS = "word_bpe_49k.json"
-AWKWARD_PARTS = [*"aB .,'\n\t7é\xa0 ́\x00\x1fΣ商", "'s", "word", "<|endoftext|>", "x" * 22]
+AWKWARD_PARTS = [*"aB .,$×'\n\t7é\xa0 ́\x00\x1fΣ商", "'s", "word", "<|endoftext|>", "x" * 22]
 
 
 @pytest.mark.parametrize("size", [0, 1, 63, 512, 5000])
