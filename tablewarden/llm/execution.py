@@ -18,7 +18,11 @@ Columns = Mapping[str, Any]
 # The arrays made from this much text stay in a core's cache.
 BATCH_BYTES = 768 * 1024
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is written, its shuffle files are freed at once and Python is sent modest batches.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "10m",
+}
 
 
 def map_partitions(
@@ -79,12 +83,14 @@ def settle(rows: DataFrame) -> DataFrame:
 def settle_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`settle`, along with aggregates that are observed while the rows are written."""
     settings = rows.sparkSession.conf
-    previous = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    previous = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize_measured(rows, **measures)
     finally:
-        settings.set(_RELEASE_SHUFFLES, previous)
+        for name, value in previous.items():
+            settings.set(name, value)
 
 
 def _bounded(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:

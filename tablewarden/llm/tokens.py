@@ -5,6 +5,7 @@ import itertools
 import os
 import re
 import string
+import threading
 from array import array
 from collections.abc import Iterable
 from pathlib import Path
@@ -30,6 +31,7 @@ ID_TYPE = np.dtype("<u4")
 # A Python worker remembers so many pieces of text and so many of their ids, in 96 MiB.
 _SLOTS = 2**21
 _POOL_IDS = 2**23
+_IDLE_SECONDS = 20
 
 # The kinds of ASCII character that decide where a text is cut into pieces.
 _OTHER, _GAP, _VISIBLE, _SIGN, _LETTER = range(5)
@@ -179,11 +181,25 @@ class _Vocabulary:
         return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
-@functools.lru_cache(maxsize=1)
-def _loaded(definition: str) -> _Vocabulary:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Vocabulary(definition)
+class _WorkerCache:
+    """One vocabulary per Python worker, kept from task to task and given up when it lies idle."""
+
+    def __init__(self):
+        self._load = functools.lru_cache(maxsize=1)(_Vocabulary)
+        self._expiry = None
+
+    def __call__(self, definition: str) -> _Vocabulary:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if self._expiry:
+            self._expiry.cancel()
+        self._expiry = threading.Timer(_IDLE_SECONDS, self._load.cache_clear)
+        self._expiry.daemon = True
+        self._expiry.start()
+        return self._load(definition)
+
+
+_loaded = _WorkerCache()
 
 
 def _cuts(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
