@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.names import dataset_name, logical_schema
-from tablewarden.functions.text import non_empty, or_empty
+from tablewarden.functions.text import or_empty
 from tablewarden.operators.relational import as_rows, first_per_key
 from tablewarden.operators.skew import join_lookup
 from tablewarden.plans.metrics import rule_metric_id
-from tablewarden.plans.projects import setting
+from tablewarden.plans.projects import named_logical_schema, setting
 from tablewarden.sources.sizes import spread
 
 FORWARD = "forward"
@@ -26,8 +26,7 @@ _COLUMN_NAMES = [*_TABLE_NAMES, "column_name"]
 
 def project_scope(manifests: DataFrame) -> Column:
     """The schema that a project answers for: its `logical_schema`, else its `target_schema`."""
-    logical = non_empty("logical_schema") if "logical_schema" in manifests.columns else F.lit(None)
-    return logical_schema(F.coalesce(logical, "target_schema"))
+    return logical_schema(F.coalesce(named_logical_schema(manifests), "target_schema"))
 
 
 def declared_references(declared_tables: DataFrame, *more: str) -> DataFrame:

@@ -48,6 +48,12 @@ def testcase_defaults(manifests: DataFrame) -> DataFrame:
     return manifests.select("project_name", *(setting(name).alias(name) for name in SETTINGS))
 
 
+def named_logical_schema(manifests: DataFrame) -> Column:
+    """A manifest's `logical_schema`; null if it is empty or the table has no such column."""
+    has_column = "logical_schema" in manifests.columns
+    return non_empty("logical_schema") if has_column else F.lit(None).cast("string")
+
+
 def with_stored_version(manifests: DataFrame, versions: DataFrame) -> DataFrame:
     """Add `dbv_idf` and `dbv_date_creation` of each project's current version, null if unknown.
 
