@@ -1,12 +1,13 @@
 """Sparse linear algebra and gradient descent for models that are fitted on a bounded sample."""
 
+import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from tablewarden.llm.arrays import as_lists, flattened, owners_of
+from tablewarden.llm.arrays import as_lists, flattened, owners_of, row_sums
 
 SPARSE_COLUMNS = "features array<int>, values array<float>"
 
@@ -33,17 +34,29 @@ class SparseRows:
 
     def columns(self) -> dict[str, pa.Array]:
         """The rows as the `SPARSE_COLUMNS`."""
-        lengths = np.bincount(self.rows, minlength=self.height)
         return {
-            "features": as_lists(self.features, lengths),
-            "values": as_lists(self.values.astype(np.float32), lengths),
+            "features": as_lists(self.features, self._lengths),
+            "values": as_lists(self.values.astype(np.float32), self._lengths),
         }
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.features] * self.values, self.height)
+        products = np.asarray(weights, np.float64).take(self._indices)
+        products *= self.values
+        return row_sums(products, self._lengths)
 
     def transposed_times(self, factors: np.ndarray, width: int) -> np.ndarray:
-        return np.bincount(self.features, factors[self.rows] * self.values, width)
+        products = np.asarray(factors, np.float64).repeat(self._lengths)
+        products *= self.values
+        return np.bincount(self._indices, products, width)
+
+    @functools.cached_property
+    def _lengths(self) -> np.ndarray:
+        return np.bincount(self.rows, minlength=self.height)
+
+    @functools.cached_property
+    def _indices(self) -> np.ndarray:
+        """The features in the type that numpy would otherwise convert them to at every step."""
+        return self.features.astype(np.intp)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
