@@ -6,7 +6,9 @@ on unlabelled text less the prior times that on toxic text. That estimate can on
 by overfitting, and training pushes back whenever it does.
 """
 
+import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm import corpus
 from tablewarden.llm.arrays import edges_of, ranges
-from tablewarden.llm.execution import Columns, map_batches
+from tablewarden.llm.execution import Columns, map_batches, map_partitions
 from tablewarden.llm.linear import SPARSE_COLUMNS, SparseRows, minimise, sigmoid
 from tablewarden.llm.words import Words
 
@@ -27,6 +29,9 @@ _STEM_LENGTHS = (4, 5, 7)
 # A term is a cue if the log-likelihood ratio for its being commoner in toxic texts reaches this.
 _LEAST_EVIDENCE = 4.5
 
+# A task adds up the term counts of this many batches before it hands them to Spark.
+_SUMMED_BATCHES = 16
+
 _WEIGHT_DECAY = 0.01
 _STEPS = 400
 
@@ -115,20 +120,12 @@ def risk_gradient(
 def _cues(
     toxic: DataFrame, unlabelled: DataFrame, toxic_size: int, unlabelled_size: int, limit: int
 ) -> np.ndarray:
-    def count_terms(batch: pa.RecordBatch) -> Columns:
-        words = Words.of_letters(batch["text"])
-        spellings, hashes = _terms(words)
-        numbers, terms = pd.factorize(hashes)
-        present = _occurrences(words, spellings, numbers)
-        is_toxic = np.asarray(batch["is_toxic"])[present.rows]
-        in_toxic, in_unlabelled = (
-            np.bincount(present.features[chosen], minlength=len(terms))
-            for chosen in (is_toxic, ~is_toxic)
-        )
-        return {"term": terms, "toxic": in_toxic, "unlabelled": in_unlabelled}
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for lot in itertools.batched(map(_term_counts, batches), _SUMMED_BATCHES):
+            yield dict(pd.concat(lot).groupby("term", sort=False, as_index=False).sum())
 
     both = toxic.withColumn("is_toxic", F.lit(True)).union(unlabelled.select("*", F.lit(False)))
-    counts = map_batches(both, count_terms, "term long, toxic int, unlabelled int")
+    counts = map_partitions(both, count_terms, "term long, toxic int, unlabelled int")
     seen = F.sum("toxic")
     expected = (F.sum("unlabelled") + 1) * (toxic_size / unlabelled_size)
     evidence = F.when(seen > expected, seen * F.log(seen / expected) - seen + expected)
@@ -142,6 +139,20 @@ def _cues(
     return np.array([cue.term for cue in strongest], np.int64)
 
 
+def _term_counts(batch: pa.RecordBatch) -> pd.DataFrame:
+    """Each `term` with the number of the batch's `toxic` and `unlabelled` texts that have it."""
+    words = Words.of_letters(batch["text"])
+    spellings, hashes = _terms(words)
+    numbers, terms = pd.factorize(hashes)
+    present = _occurrences(words, spellings, numbers)
+    is_toxic = np.asarray(batch["is_toxic"])[present.rows]
+    in_toxic, in_unlabelled = (
+        np.bincount(present.features[chosen], minlength=len(terms))
+        for chosen in (is_toxic, ~is_toxic)
+    )
+    return pd.DataFrame({"term": terms, "toxic": in_toxic, "unlabelled": in_unlabelled})
+
+
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The spelling and the hash of all terms, by spelling."""
     starts, lengths = words.edges[:-1], words.lengths
