@@ -8,6 +8,17 @@ from tablewarden.llm.linear import SparseRows, sigmoid
 from tests.llm.samples import ODD_TEXTS, column_by_id, documents, odd_documents, prose
 
 
+@pytest.mark.parametrize("height, density", [(0, 0), (5, 0), (40, 0.15), (40, 1)])
+def test_sparse_products_equal_dense_ones_even_with_empty_rows(height, density):
+    draw = np.random.default_rng(1)
+    dense = draw.integers(1, 9, (height, 7)) * (draw.random((height, 7)) < density)
+    rows, features = np.nonzero(dense)
+    sparse = SparseRows(height, rows, features.astype(np.int32), dense[rows, features])
+    weights, factors = draw.normal(size=7), draw.normal(size=height)
+    assert sparse.times(weights) == pytest.approx(dense @ weights)
+    assert sparse.transposed_times(factors, 7) == pytest.approx(factors @ dense)
+
+
 def test_the_label_model_recovers_the_accuracies_of_its_labellers():
     draw = np.random.default_rng(1)
     accuracies = np.array([[0.8, 0.3, 0.6, 0.5, 0.7], [0.99, 0.95, 0.92, 0.97, 0.995]])
@@ -73,6 +84,17 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark):
     assert model.score(documents(spark, {})).collect() == []
 
 
+def test_the_toxicity_model_does_not_depend_on_how_texts_are_batched(spark, settings):
+    # "grr" stands in for an insult.
+    texts = {number: prose(number, 30) + " grr" * (number % 5 == 0) for number in range(200)}
+    docs = documents(spark, texts).coalesce(1)
+    whole = toxicity.train(docs.where("doc_id % 5 = 0"), docs, prior=0.2)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    batched = toxicity.train(docs.where("doc_id % 5 = 0"), docs, prior=0.2)
+    assert len(whole.cues) and batched.cues.tolist() == whole.cues.tolist()
+    assert batched.weights == pytest.approx(whole.weights)
+
+
 def test_without_examples_the_score_is_the_prior(spark):
     model = toxicity.train(documents(spark, {}), odd_documents(spark), prior=0.25)
     scores = dict(model.score(documents(spark, {1: "word", 2: None})).collect())
