@@ -1,14 +1,23 @@
 """Groups of checks that fail and recover on the same days, and so probably share a cause."""
 
+import itertools
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.names import schema_of
 from tablewarden.functions.text import squeeze
+from tablewarden.llm.arrays import edges_of, flattened, owners_of, run_edges
+from tablewarden.llm.execution import Columns, map_groups
 from tablewarden.operators import graph
 from tablewarden.operators.history import TESTCASE, TIME, with_flips
+from tablewarden.operators.relational import as_rows
 from tablewarden.operators.skew import join_lookup
-from tablewarden.sources.scratch import materialize
+from tablewarden.sources.scratch import materialize, materialize_measured
 
 # Two checks are related if they share this part of all their changes...
 MIN_SIMILARITY = 0.4
@@ -21,9 +30,9 @@ MIN_SHARED_IN_SCHEMA = 4
 MIN_SIMILARITY_ANYWHERE = 0.8
 MIN_SHARED_ANYWHERE = 6
 
-_TABLE_BANDS = 12
-_SCHEMA_BANDS = 20
-_OVERALL_BANDS = 8
+# A history of up to so many changes meets its partners by pairs of codes, which few others have.
+# Two longer ones would have too many pairs, and meet by single codes.
+_PAIRED_CHANGES = 8
 
 
 def state_changes(history: DataFrame, testcases: DataFrame) -> DataFrame:
@@ -45,18 +54,18 @@ def state_changes(history: DataFrame, testcases: DataFrame) -> DataFrame:
     )
 
 
-def failure_groups(history: DataFrame, testcases: DataFrame) -> DataFrame:
+def failure_groups(history: DataFrame, testcases: DataFrame, tile: int = 1024) -> DataFrame:
     """Every check that ever changed outcome, with its group; the smallest id names the group.
 
-    Checks are never compared all with all. MinHash puts similar checks into common buckets, each
-    is compared exactly with one member of each of its buckets, and chains of confirmed links make
-    the groups. The work is linear, even if a third of all checks fail together.
+    Chains of related checks make the groups, which are those that comparing all pairs would give.
+    Equal histories are merged first, and the others are compared if they share rare changes. A
+    crowd is compared in parts of about `tile` histories, which never affects the result.
     """
     checks = materialize(state_changes(history, testcases))
     nodes = checks.select(
         F.col("tst_idf").alias("node"), "dataset", F.size("changes").alias("change_count")
     )
-    links = _similar_histories(checks).union(_common_outages(checks))
+    links = _similar_histories(checks, tile).union(_common_outages(checks))
     members = graph.components(nodes, links).withColumnsRenamed(
         {"node": "tst_idf", "component": "group_id"}
     )
@@ -76,45 +85,114 @@ def _common_outages(checks: DataFrame) -> DataFrame:
     return join_lookup(failing, leaders, outage).select(F.col("tst_idf").alias("child"), "parent")
 
 
-def _similar_histories(checks: DataFrame) -> DataFrame:
-    def min_hash(*seed: Column) -> Column:
-        return F.array_min(F.transform("changes", lambda change: F.xxhash64(*seed, change)))
-
-    def bands(count: int, hashes: int, *scope: str) -> Column:
-        def bucket(band: Column) -> Column:
-            return F.xxhash64(*scope, *(min_hash(band, F.lit(row)) for row in range(hashes)))
+def _similar_histories(checks: DataFrame, tile: int) -> DataFrame:
+    """Links within a table, within a schema and anywhere. The wider the scope, the more it asks."""
+    scopes = [
+        (F.col("dataset"), MIN_SHARED_IN_TABLE, MIN_SIMILARITY),
+        (schema_of("dataset"), MIN_SHARED_IN_SCHEMA, MIN_SIMILARITY),
+        (F.lit(""), MIN_SHARED_ANYWHERE, MIN_SIMILARITY_ANYWHERE),
+    ]
+    terms = ["scope", "least_shared", "least_similarity"]
+    scoped = materialize(
+        _rarest_first(checks)
+        .select("tst_idf", "changes", as_rows(dict(zip(terms, scope)) for scope in scopes))
+        .where(F.col("scope").isNotNull() & (F.size("changes") >= F.col("least_shared")))
+    )
+    key = [*terms, "changes"]
+    histories = materialize(scoped.groupBy(*key).agg(F.min("tst_idf").alias("node")))
+    equal = join_lookup(scoped, histories, key).select("tst_idf", "node").toDF(*graph.EDGE)
+    return materialize(equal.union(_links(histories, tile)))
 
-        return F.transform(F.sequence(F.lit(1), F.lit(count)), bucket)
 
-    buckets = F.concat(
-        bands(_TABLE_BANDS, 1, "dataset"),
-        bands(_SCHEMA_BANDS, 2, "schema"),
-        bands(_OVERALL_BANDS, 4),
-    )
-    placed = (
-        checks.where(F.size("changes") >= MIN_SHARED_IN_TABLE)
-        .withColumn("schema", schema_of("dataset"))
-        .withColumn("bucket", F.explode(buckets))
-    )
-    member = F.struct(F.xxhash64("bucket", "tst_idf"), "tst_idf", "dataset", "changes")
-    leaders = (
-        placed.groupBy("bucket")
-        .agg(F.min(member).alias("leader"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
+def _rarest_first(checks: DataFrame) -> DataFrame:
+    """The checks with their `changes` in one common order, from the rarest to the commonest."""
+    codes = checks.select("tst_idf", "dataset", F.explode("changes").alias("change"))
+    ordered = F.sort_array(F.collect_set(F.struct("count", "change")))
+    return (
+        join_lookup(codes, codes.groupBy("change").count(), ["change"])
+        .groupBy("tst_idf", "dataset")
+        .agg(ordered["change"].alias("changes"))
     )
-    shared = F.size(F.array_intersect("changes", "leader.changes"))
-    similarity = shared / F.size(F.array_union("changes", "leader.changes"))
 
-    def agree(least_shared: int, least_similarity: float = MIN_SIMILARITY) -> Column:
-        return (shared >= least_shared) & (similarity >= least_similarity)
 
-    are_related = (
-        F.when(F.col("dataset") == F.col("leader.dataset"), agree(MIN_SHARED_IN_TABLE))
-        .when(F.col("schema") == schema_of("leader.dataset"), agree(MIN_SHARED_IN_SCHEMA))
-        .otherwise(agree(MIN_SHARED_ANYWHERE, MIN_SIMILARITY_ANYWHERE))
+def _links(histories: DataFrame, tile: int) -> DataFrame:
+    """Edges that connect the same histories as all related pairs do.
+
+    All members of a bucket are compared. A bucket of more than `tile` is cut into tiles, and each
+    two tiles meet on their own; smaller ones are bundled. Tasks return spanning forests.
+    """
+    entries = histories.withColumn("bucket", F.explode(_buckets())).drop("scope")
+    sizes, measured = materialize_measured(
+        entries.groupBy("bucket").count().where(F.col("count") > 1), entries=F.sum("count")
     )
-    return (
-        join_lookup(placed, leaders, ["bucket"])
-        .where(are_related)
-        .select(F.col("tst_idf").alias("child"), F.col("leader.tst_idf").alias("parent"))
+    bundles = math.ceil((measured["entries"] or 1) / tile)
+    tiles = F.ceil(F.col("count") / tile)
+    own, other = F.pmod(F.xxhash64("node"), tiles), F.col("other")
+    meeting = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+    bundle = F.when(tiles > 1, meeting).otherwise(F.pmod(meeting, F.lit(bundles)))
+    seated = (
+        join_lookup(entries, sizes, ["bucket"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .withColumns({"bundle": bundle, "meeting": meeting})
+        .drop("bucket", "count", "other")
     )
+    return map_groups(seated, "bundle", _spanning_forest, "child string, parent string")
+
+
+def _buckets() -> Column:
+    """A history's buckets, of which it shares at least one with every related history.
+
+    If two histories share n changes, the rarest of those is followed by n - 1 others in both, and
+    the next by n - 2. So the commonest changes of a history need no bucket.
+    """
+    size, similarity = F.size("changes"), F.col("least_similarity")
+    # The margin keeps a rounding error from asking for one change too many.
+    needed = F.greatest("least_shared", F.ceil(size * similarity - 1e-9)).cast("int")
+    spare = size - needed + 1
+    rarest = F.slice("changes", 1, spare)
+
+    def bucket(*codes: Column) -> Column:
+        return F.xxhash64("scope", "least_shared", *codes)
+
+    def pairs(first: Column, place: Column) -> Column:
+        following = F.slice("changes", place + 2, spare - place)
+        return F.transform(following, lambda second: bucket(first, second))
+
+    by_pair = F.when(needed <= _PAIRED_CHANGES, F.flatten(F.transform(rarest, pairs)))
+    by_code = F.when(size > _PAIRED_CHANGES, F.transform(rarest, lambda code: bucket(code)))
+    return F.concat(by_pair.otherwise(F.array()), by_code.otherwise(F.array()))
+
+
+def _spanning_forest(bundle: pa.Table) -> Columns:
+    bundle = bundle.sort_by([("meeting", "ascending"), ("node", "ascending")])
+    least_shared = np.asarray(bundle["least_shared"])
+    least_similarity = np.asarray(bundle["least_similarity"])
+    codes, sizes = flattened(bundle["changes"])
+    starts, roots = edges_of(sizes), np.arange(len(bundle))
+    for a, b in itertools.pairwise(run_edges(np.asarray(bundle["meeting"]))):
+        shared = _shared_counts(codes[starts[a] : starts[b]], sizes[a:b])
+        similarity = shared / (sizes[a:b, None] + sizes[a:b] - shared)
+        related = (shared >= least_shared[a]) & (similarity >= least_similarity[a])
+        for root, members in _reached(related):
+            roots[a + members] = a + root
+    linked = np.flatnonzero(roots != np.arange(len(bundle)))
+    return {"child": bundle["node"].take(linked), "parent": bundle["node"].take(roots[linked])}
+
+
+def _shared_counts(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many codes each two histories share, for histories of these sizes laid end to end."""
+    distinct, columns = np.unique(codes, return_inverse=True)
+    present = np.zeros((len(sizes), len(distinct)), np.float32)
+    present[owners_of(sizes), columns] = 1
+    return present @ present.T
+
+
+def _reached(related: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The first row of each connected group, with the rows that each step from it reaches."""
+    unseen = np.ones(len(related), bool)
+    for root in range(len(related)):
+        members = np.array([root] if unseen[root] else [], int)
+        while len(members):
+            unseen[members] = False
+            yield root, members
+            members = np.flatnonzero(related[members].any(axis=0) & unseen)

@@ -222,6 +222,45 @@ def test_checks_with_a_common_cause_are_grouped(spark, as_if_huge):
     ]
 
 
+def crowded_checks() -> dict[str, tuple[str | None, set[int]]]:
+    """Made-up checks with their table and changes: pairs of equal or similar ones in a crowd."""
+    draw, checks = random.Random(5), {}
+    tables = ["S.HOT"] * 30 + [f"S.T{n}" for n in range(30)] + ["Y.T", "Z.T", None] * 3
+    for n in range(600):
+        changes = draw.sample(range(182), draw.choice([2, 4, 5, 6, 8, 9, 10, 15, 20, 35]))
+        kept = round(len(changes) * draw.choice([0.35, 0.4, 0.8, 1]))
+        checks[f"{n:03d}a"] = (draw.choice(tables), set(changes))
+        checks[f"{n:03d}b"] = (draw.choice(tables), set(changes[:kept]))
+    return checks
+
+
+@pytest.mark.parametrize("options", [{}, {"tile": 4}])
+def test_no_related_pair_is_lost_in_a_crowded_schema(spark, monkeypatch, options):
+    checks = crowded_checks()
+    expected = {name: name for name in checks}
+    for a, b in itertools.combinations(checks, 2):
+        (table, changes), (other_table, others) = checks[a], checks[b]
+        least, share = 6, 0.8
+        if table and other_table and table[0] == other_table[0]:
+            least, share = 2 if table == other_table else 4, 0.4
+        shared = len(changes & others)
+        if shared >= least and shared / len(changes | others) >= share:
+            kept, merged = sorted([expected[a], expected[b]])
+            expected = {name: kept if at == merged else at for name, at in expected.items()}
+
+    schema = "tst_idf string, dataset string, changes array<int>, failing_since date"
+    rows = [(name, table, sorted(changes), None) for name, (table, changes) in checks.items()]
+    monkeypatch.setattr(related_failures, "state_changes", lambda *_: frame(spark, schema, rows))
+    groups = related_failures.failure_groups(None, None, **options)
+    found = dict(groups.select("tst_idf", "group_id").collect())
+    assert len(set(found.values())) == len(set(expected.values()))
+    assert found == expected
+
+
+def test_a_history_without_changes_has_no_groups(spark):
+    assert groups_of(spark, {("steady", "S.T"): set()}) == []
+
+
 def test_groups_agree_with_comparing_all_pairs(spark, small_dir):
     inputs = retail.tables(spark, small_dir)
     checks = related_failures.state_changes(inputs["result_history"], inputs["testcases"]).collect()
@@ -237,6 +276,6 @@ def test_groups_agree_with_comparing_all_pairs(spark, small_dir):
         if same_schema and len(shared) >= needed or same_outage or near_equal:
             partners[a.tst_idf].add(b.tst_idf)
     together = [group[a] == group[b] for a in partners for b in partners[a]]
-    assert len(together) > 20 and statistics.mean(together) >= 0.95
+    assert len(together) > 20 and all(together)
     for check, name in group.items():
         assert check == name or any(group[other] == name for other in partners[check])
