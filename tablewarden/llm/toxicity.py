@@ -49,27 +49,24 @@ class ToxicityModel:
         A text without words, null or not, scores 0. A repeated id is scored once, a row without id
         not at all, and no other column is read.
         """
+        cues, weights = pd.Index(self.cues), self.weights
 
         def scores(batch: pa.RecordBatch) -> Columns:
             words = Words.of_letters(batch["text"])
-            chances = sigmoid(_features(words, self.cues).times(self.weights))
+            chances = sigmoid(_features(words, cues).times(weights))
             return {"doc_id": batch["doc_id"], "score": chances * (words.counts > 0)}
 
         return map_batches(corpus.texts(docs), scores, "doc_id long, score double")
 
 
 def train(
-    toxic: DataFrame,
-    unlabelled: DataFrame,
-    prior: float,
-    sample_size: int = 30_000,
-    max_cues: int = 4096,
+    toxic: DataFrame, unlabelled: DataFrame, prior: float, sample_size: int = 30_000
 ) -> ToxicityModel:
     """Fit a linear classifier. `prior` is the share of toxic texts among the `unlabelled`.
 
-    Terms are counted over all documents of both sets, and the `max_cues` that are most clearly
-    commoner in toxic texts become the features. Their weights are fitted on at most `sample_size`
-    documents of each set. If a set is empty, or the prior is 0 or 1, every score is the prior.
+    Terms are counted over all documents of both sets, and all that are clearly commoner in toxic
+    texts become the features. Their weights are fitted on at most `sample_size` documents of each
+    set. If a set is empty, or the prior is 0 or 1, every score is the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior must lie between 0 and 1")
@@ -78,7 +75,7 @@ def train(
     bias = math.log(max(prior, 1e-12) / max(1 - prior, 1e-12))
     if 0 in sizes or prior in (0, 1):
         return ToxicityModel(np.empty(0, np.int64), np.array([0, bias]))
-    cues = _cues(*sets, *sizes, max_cues)
+    cues = pd.Index(_cues(*sets, *sizes))
 
     def sampled(texts: DataFrame) -> SparseRows:
         def features(batch: pa.RecordBatch) -> Columns:
@@ -96,7 +93,7 @@ def train(
         return risk_gradient(weights, positives, mixture, prior) + decay * weights
 
     start = np.append(np.zeros(len(cues) + 1), bias)
-    return ToxicityModel(cues, minimise(gradient, start, _STEPS, rate=0.1))
+    return ToxicityModel(cues.to_numpy(), minimise(gradient, start, _STEPS, rate=0.1))
 
 
 def risk_gradient(
@@ -118,7 +115,7 @@ def risk_gradient(
 
 
 def _cues(
-    toxic: DataFrame, unlabelled: DataFrame, toxic_size: int, unlabelled_size: int, limit: int
+    toxic: DataFrame, unlabelled: DataFrame, toxic_size: int, unlabelled_size: int
 ) -> np.ndarray:
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for lot in itertools.batched(map(_term_counts, batches), _SUMMED_BATCHES):
@@ -129,14 +126,13 @@ def _cues(
     seen = F.sum("toxic")
     expected = (F.sum("unlabelled") + 1) * (toxic_size / unlabelled_size)
     evidence = F.when(seen > expected, seen * F.log(seen / expected) - seen + expected)
-    strongest = (
+    cues = (
         counts.groupBy("term")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-        .take(limit)
+        .select("term")
     )
-    return np.array([cue.term for cue in strongest], np.int64)
+    return np.sort(cues.toArrow()["term"].to_numpy())
 
 
 def _term_counts(batch: pa.RecordBatch) -> pd.DataFrame:
@@ -169,10 +165,10 @@ def _occurrences(words: Words, spellings: np.ndarray, features: np.ndarray) -> S
     return SparseRows.counting(len(words.counts), np.repeat(words.owners, per_word), found)
 
 
-def _features(words: Words, cues: np.ndarray) -> SparseRows:
+def _features(words: Words, cues: pd.Index) -> SparseRows:
     """Damped counts of the cues, the damped length, and a constant."""
     spellings, hashes = _terms(words)
-    numbers = pd.Index(cues).get_indexer(hashes)
+    numbers = cues.get_indexer(hashes)
     found = _occurrences(words, spellings[numbers >= 0], numbers[numbers >= 0])
     texts = np.arange(found.height)
     rows = np.concatenate([found.rows, texts, texts])

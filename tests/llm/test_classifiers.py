@@ -1,5 +1,7 @@
 """The learned filters, judged on labels they haven't seen."""
 
+import itertools
+
 import numpy as np
 import pytest
 
@@ -84,6 +86,19 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark):
     assert model.score(documents(spark, {})).collect() == []
 
 
+def test_a_rare_insult_counts_beside_thousands_of_commoner_ones(spark):
+    # "grr" and these strings of letters are made up to stand in for insults.
+    common = " ".join(map("".join, itertools.product("bcdfgjkqx", repeat=4)))
+    insults = dict.fromkeys(range(30), common) | dict.fromkeys(range(30, 50), "grr")
+    texts = {number: f"{prose(number, 60)} {insults.get(number, '')}" for number in range(500)}
+    docs = documents(spark, texts).coalesce(1)
+    model = toxicity.train(docs.where("doc_id < 50"), docs, prior=0.1)
+    unseen = documents(spark, {1: f"{prose(900, 60)} grr", 2: prose(900, 60)}).coalesce(1)
+    scores = dict(model.score(unseen).collect())
+    assert scores[2] < 0.3 <= scores[1]
+    assert len(model.cues) > 9**4
+
+
 def test_the_toxicity_model_does_not_depend_on_how_texts_are_batched(spark, settings):
     # "grr" stands in for an insult.
     texts = {number: prose(number, 30) + " grr" * (number % 5 == 0) for number in range(200)}
