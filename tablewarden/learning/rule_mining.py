@@ -61,16 +61,19 @@ class Evidence:
         """How often an item must occur to be valid; None if the items form no closed list.
 
         The list ends at the first gap in frequency below which only rare items lie. It is closed if
-        it covers nearly all values with few items: at most twice the root of their number.
+        it covers nearly all values, however many items that takes. If most values are rare, a step
+        that chance would make, such as from two sightings to one, is no gap.
         """
         counts = sorted(items_by_count, reverse=True)
-        items = covered = 0
+        rare = sum(n * items_by_count[n] for n in counts if n < self.rare_share * values)
+        covered = 0
         for count, following in zip(counts, [*counts[1:], 1]):
-            items, covered = items + items_by_count[count], covered + count * items_by_count[count]
+            covered += count * items_by_count[count]
             is_rare = following == 1 or following < self.rare_share * values
-            is_gap = is_rare and count >= self.min_gap * following
+            noise = math.sqrt(count + following) if 2 * rare > values else 0
+            is_gap = is_rare and count >= self.min_gap * following and count - following > noise
             if is_gap and covered >= self.min_support * values:
-                return count if items <= 2 * math.sqrt(values) else None
+                return count
         return None
 
 
@@ -109,7 +112,7 @@ def suggest_rules(
 def _candidates(
     table: DataFrame, identifiers: Collection[str], evidence: Evidence
 ) -> Iterator[_Candidate]:
-    """Per column a list of values if one fits, else a pattern or a range; and date orderings."""
+    """Per column a pattern or a range, beside a list of values if one fits; and date orderings."""
 
     def of_type(kind: type) -> list[str]:
         return [column.name for column in table.schema if isinstance(column.dataType, kind)]
@@ -137,7 +140,7 @@ def _candidates(
             values = allowed[name] if name in texts else map(int, allowed[name])
             listed = ", ".join(map(_literal, sorted(values)))
             yield _Candidate("allowed_values", (name,), f"{{column}} NOT IN ({listed})")
-        elif name in shapes:
+        if name in shapes:
             pattern = _literal("|".join(map(_shape_pattern, sorted(shapes[name]))))
             yield _Candidate("pattern", (name,), f"NOT REGEXP_LIKE({{column}}, {pattern})")
         elif name in identifiers:
@@ -156,18 +159,23 @@ def _candidates(
 def _lists(
     table: DataFrame, sizes: Mapping[str, int], texts: Collection[str], evidence: Evidence
 ) -> tuple[Mapping[str, Collection[str]], Mapping[str, Collection[str]]]:
-    """The closed lists of values of columns with these `sizes`, and of shapes of other texts."""
+    """The closed lists of values of columns with these `sizes`, and of the shapes of texts."""
     if not sizes:
         return {}, {}
     cells = as_rows({"name": name, "item": F.col(quoted(name)).cast("string")} for name in sizes)
     filled = table.select(cells).where(strip("item") != "")
     values = materialize(filled.groupBy("name", "item").agg(F.count("*").alias("rows")))
+    listed = _valid_items(values, sizes, evidence)
     allowed = {
         name: _without_misspellings(counts)
-        for name, counts in _valid_items(values, sizes, evidence).items()
+        for name, counts in listed.items()
+        if not _is_prose(counts, evidence.rare_share)
     }
-    others = values.where(F.col("name").isin([name for name in texts if name not in allowed]))
-    shapes = others.groupBy("name", _shape(F.col("item")).alias("item"))
+    sound = values.where(F.col("name").isin(list(texts)))
+    for name, items in allowed.items():
+        if misspelt := listed[name].keys() - items:
+            sound = sound.where((F.col("name") != name) | ~F.col("item").isin(misspelt))
+    shapes = sound.groupBy("name", _shape(F.col("item")).alias("item"))
     shapes = materialize(shapes.agg(F.sum("rows").alias("rows")))
     return allowed, _valid_items(shapes, sizes, evidence)
 
@@ -177,7 +185,7 @@ def _valid_items(
 ) -> dict[str, dict[str, int]]:
     """The `rows` of each valid `item`, for each `name` whose items form a closed list.
 
-    Distinct counts, and the items of a closed list, are at most twice the root of the rows.
+    Only the distinct counts and the items of closed lists are collected.
     """
     items_by_count = defaultdict(dict)
     for name, rows, items in counts.groupBy("name", "rows").count().collect():
@@ -198,6 +206,14 @@ def _without_misspellings(counts: Mapping[str, int]) -> list[str]:
     return [value for value in counts if 10 * counts[value] > commonest[value.strip().upper()]]
 
 
+def _is_prose(counts: Mapping[str, int], rare_share: float) -> bool:
+    """Whether most rows hold a rare phrase with words in small letters, as recurring remarks do."""
+    rows = sum(counts.values())
+    rare = (value for value in counts if counts[value] < rare_share * rows)
+    phrases = (value for value in rare if any(map(str.islower, value.split()[1:])))
+    return 2 * sum(map(counts.get, phrases)) > rows
+
+
 def _is_free_text(items: Collection[str]) -> bool:
     """Whether most items differ only in how often a word, or the shape of one, is repeated."""
     shortened = {re.sub(r"(?<!\S)(\S+)(?: \1)+(?!\S)", r"\1", item) for item in items}

@@ -144,6 +144,7 @@ def test_suggested_rules_catch_planted_faults_in_new_rows(spark):
     suggested = suggest_rules(frame(spark, schema, sound(1000, 1) + faulty * 10)).collect()
     assert {row.validation_id: row.invalid_count for row in suggested} == {
         "allowed_values_state": 10,
+        "pattern_state": 10,
         "pattern_code": 10,
         "range_price": 10,
         "range_sent": 10,
@@ -163,6 +164,7 @@ def test_suggestions_rediscover_the_standard_rules(spark, small_dir):
     assert found["range_l_quantity"].startswith("{column} <= 0 OR")
     assert found["range_l_discount"].startswith("{column} < 0 OR")
     assert not any("comment" in name for name in found)
+    assert {"allowed_values_o_clerk", "pattern_o_clerk", "pattern_c_phone"} <= found.keys()
     assert found["allowed_values_c_nationkey"] == f"{{column}} NOT IN {tuple(range(23))}"
 
 
@@ -177,6 +179,28 @@ def test_lists_of_codes_and_shapes_may_be_long_and_hold_uncommon_items(spark):
     assert (found["pattern_label"][0].count("|"), found["pattern_label"][1]) == (4, 0)
 
 
+@pytest.mark.parametrize("rows", [3000, 30_000])
+def test_the_kinds_of_rules_dont_depend_on_the_size_of_the_table(spark, rows):
+    table = spark.range(rows).selectExpr("concat('DESK-', id % 300) AS desk", "id % 200 AS stock")
+    found = {row.validation_id: row for row in suggest_rules(table).collect()}
+    assert set(found) == {
+        "allowed_values_desk",
+        "pattern_desk",
+        "allowed_values_stock",
+        "range_stock",
+    }
+    assert found["allowed_values_desk"].rule_sql.count("DESK-") == 300
+    assert {row.invalid_count for row in found.values() if row.rule_kind != "range"} == {0}
+    assert found["range_stock"].rule_sql.startswith("{column} <= 0 OR")
+
+
+def test_recurring_remarks_and_thinly_seen_numbers_get_no_list(spark):
+    draw = random.Random(4)
+    rows = [(f"parcel {n % 300} came late", draw.randrange(750)) for n in range(3000)]
+    suggested = suggest_rules(frame(spark, "remark string, stock int", rows)).collect()
+    assert {row.validation_id for row in suggested} == {"pattern_remark", "range_stock"}
+
+
 def groups_of(spark, failing_days: dict[tuple[str, str], set[int]]) -> list[tuple]:
     history = [
         (name, day(n), None, "KO" if n in days else "ERROR" if n == 40 else "OK")
