@@ -6,7 +6,7 @@ compared. Everything here is a built-in DataFrame function.
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,32 +23,43 @@ def _offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "#"]
 
 
+def _require_cover(masks: Sequence[str], length: int, substitutions: int) -> None:
+    """Refuse masks that can miss an overlap of this length. Others miss no longer one either."""
+    placements = [
+        {shift + offset for offset in _offsets(mask)}
+        for mask in masks
+        for shift in range(length - len(mask) + 1)
+    ]
+    if not placements:
+        raise ValueError(f"No mask fits into {length} words")
+    for changed in itertools.combinations(range(length), substitutions):
+        if not any(placement.isdisjoint(changed) for placement in placements):
+            raise ValueError(f"These masks miss an overlap of {length} words if {changed} differ")
+
+
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is `window` words in a row, of which at most `substitutions` differ.
 
     Wherever those fall, one of the masks must fit into the window and ignore them all, so that no
-    overlap is missed. Masks that can't promise this are refused.
+    overlap is missed. Masks that can't promise this are refused. `short_substitutions` and
+    `short_masks` do the same for items that are shorter than the window.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("#######", "###.#..###", "##..###.#.#")
+    short_substitutions: int = 1
+    short_masks: tuple[str, ...] = ("######", "##.####", "####.##")
 
     def __post_init__(self):
-        placements = [
-            {shift + offset for offset in _offsets(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in itertools.combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"These masks miss an overlap whose words {changed} differ")
+        _require_cover(self.masks, self.window, self.substitutions)
 
     @property
     def reach(self) -> int:
-        """How far before a seed a window that contains it can begin."""
-        return self.window - min(map(len, self.masks))
+        """How far before a seed a window or a short item that contains it can begin."""
+        spans = [*map(len, self.masks), *(len(mask) + 1 for mask in self.short_masks)]
+        return self.window - min(spans)
 
 
 def contamination(
@@ -91,21 +102,24 @@ def overlaps(
     """Every overlap: `doc_id`, `start` and `length` in words, and the smallest `item_id` with it.
 
     Words are runs of letters and digits, in lower case. An item shorter than the window must occur
-    whole and unchanged, and is ignored if it has fewer than `min_words`, which chance would match.
-    Items without an id count too; items that share a passage are compared once.
+    whole, with at most `short_substitutions` words changed, and is ignored if it has fewer than
+    `min_words`, which chance would match. Items without an id count too; items that share a passage
+    are compared once.
 
     Documents are first screened by their seeds alone. Only those with a hit are split again, and
     only the words around the hits go on to the comparison.
     """
-    if min_words < seeds.window - seeds.reach:
-        raise ValueError("No mask fits into items of so few words")
+    if min_words < seeds.window:
+        _require_cover(seeds.short_masks, min_words, seeds.short_substitutions)
     texts = corpus.texts(docs)
     known = materialize(_benchmark_seeds(benchmark, seeds, min_words))
+    has_short_items = not known.where(F.col("length") < seeds.window).isEmpty()
+    masks = (*seeds.masks, *seeds.short_masks) if has_short_items else seeds.masks
     hashes = F.transform(_words("text"), lambda word: F.xxhash64(word))
     screened = (
         texts.select("doc_id", hashes.alias("hashes"))
         .select("doc_id", "hashes", F.explode(_places("hashes")).alias("place"))
-        .select("doc_id", "place", F.explode(F.array(*_seeds(seeds))).alias("seed"))
+        .select("doc_id", "place", F.explode(F.array(*_seeds(masks))).alias("seed"))
     )
     hits = (
         join_lookup(screened, known.select("seed").distinct(), ["seed"], "left_semi")
@@ -130,9 +144,11 @@ def overlaps(
 def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds, min_words: int) -> DataFrame:
     """Each distinct `seed` with the words `expected` around it and the `length` to compare."""
     size = F.size("words")
+    masks, is_short = (*seeds.masks, *seeds.short_masks), size < seeds.window
+    uses = [~is_short] * len(seeds.masks) + [is_short] * len(seeds.short_masks)
     whole = [
-        F.when(F.col("place") + len(mask) <= size, seed)
-        for mask, seed in zip(seeds.masks, _seeds(seeds))
+        F.when(is_used & (F.col("place") + len(mask) <= size), seed)
+        for mask, is_used, seed in zip(masks, uses, _seeds(masks))
     ]
     return (
         benchmark.select("item_id", _words("text").alias("words"))
@@ -152,7 +168,8 @@ def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds, min_words: int) -
 def _verified_starts(seeds: SpacedSeeds) -> Column:
     """Where in the document the windows around a hit begin that differ in few enough words."""
     length = F.col("length")
-    allowed = F.when(length == seeds.window, seeds.substitutions).otherwise(0)
+    is_short = length < seeds.window
+    allowed = F.when(is_short, seeds.short_substitutions).otherwise(seeds.substitutions)
 
     def holds(shift: Column) -> Column:
         marks = F.substring("marks", shift + 1, length)
@@ -175,9 +192,9 @@ def _places(array: str) -> Column:
     return F.sequence(F.lit(0), F.greatest(F.size(array) - 1, F.lit(0)))
 
 
-def _seeds(seeds: SpacedSeeds) -> Iterator[Column]:
+def _seeds(masks: Sequence[str]) -> Iterator[Column]:
     """For each mask, the seed at `place` of the words' `hashes`."""
-    for number, mask in enumerate(seeds.masks):
+    for number, mask in enumerate(masks):
         chosen = (F.get("hashes", F.col("place") + offset) for offset in _offsets(mask))
         yield F.xxhash64(F.lit(number), *chosen)
 

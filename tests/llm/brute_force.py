@@ -66,7 +66,7 @@ def overlaps(texts: Texts, items: Texts, window: int = 13, changes: int = 2) ->
     found = set()
     for (doc_id, text), item in itertools.product(texts.items(), map(letters, items.values())):
         words, length = letters(text), min(window, len(item))
-        allowed = changes if length == window else 0
+        allowed = changes if length == window else 1
         for a, b in itertools.product(*(range(len(of) - length + 1) for of in (words, item))):
             differing = sum(x != y for x, y in zip(words[a : a + length], item[b:]))
             if length >= 8 and differing <= allowed:

@@ -30,6 +30,28 @@ def test_every_overlap_with_two_changed_words_is_found_and_none_with_three(spark
     assert {doc_id for doc_id, *_ in expected if doc_id < len(changes)} == set(range(78))
 
 
+def test_short_items_are_found_with_one_changed_word_and_not_with_two(spark):
+    # The items and their altered copies are made up for the test.
+    items = {size: [f"w{size}x{place}" for place in range(size)] for size in range(7, 13)}
+    texts, expected = {}, []
+    for size, words in items.items():
+        changes = (itertools.combinations(range(size), count) for count in range(3))
+        for changed, margin in itertools.product(itertools.chain(*changes), ([], ["margin"] * 9)):
+            copy = ["other" if place in changed else word for place, word in enumerate(words)]
+            if size >= 8 and len(changed) <= 1:
+                expected.append((len(texts), len(margin), size, size))
+            texts[len(texts)] = " ".join(margin + copy + margin)
+    benchmark = frame(spark, BENCHMARK, [(size, " ".join(words)) for size, words in items.items()])
+    found = rows_of(decontamination.overlaps(documents(spark, texts), benchmark))
+    assert len(found) == len(expected)
+    assert found == rows_of(expected)
+
+
+def test_a_floor_that_the_short_masks_dont_cover_is_refused(spark):
+    with pytest.raises(ValueError, match="miss an overlap of 7 words"):
+        decontamination.overlaps(documents(spark, {}), frame(spark, BENCHMARK, []), min_words=7)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         decontamination.SpacedSeeds(masks=("#######",))
