@@ -1,6 +1,6 @@
 """Removing passages that an earlier document has too, with sharded Aho-Corasick automata.
 
-1. Windows of words are grouped by their hashes, and each is linked to its first document.
+1. Windows of words are grouped by their hashes, and each is linked to its first occurrence.
 2. Consecutive links become passages, whose words are fetched from that first document.
 3. The corpus is cut into shards. Each compiles the passages that recur in it into automata and
    streams all its documents through them. Only a verbatim match removes a word.
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,7 +135,7 @@ def _send_windows(window: int, buckets: int, batch: pa.RecordBatch) -> Columns:
     places = places[firsts]
     second_hash = SpanHasher(mixed(hashes))(places, places + window)
     windows = parcels(windows.take(firsts), second_hash % buckets)
-    links = _by_document(links, buckets)
+    links = _by_document(links, links["source"], buckets)
     targets = list(windows.keys() | links.keys())
     return {
         "bucket": targets,
@@ -144,23 +145,29 @@ def _send_windows(window: int, buckets: int, batch: pa.RecordBatch) -> Columns:
 
 
 def _link_windows(buckets: int, bucket: pa.Table) -> Columns:
-    _, links = _first_occurrences(unpacked(bucket["windows"], _WINDOW))
-    links = _by_document(np.concatenate([links, unpacked(bucket["links"], _LINK)]), buckets)
+    """Link the batches' first occurrences. Links from and to one of them go to the same bucket."""
+    _, between = _first_occurrences(unpacked(bucket["windows"], _WINDOW))
+    within = unpacked(bucket["links"], _LINK)
+    doc_ids = np.concatenate([between["doc_id"], within["source"]])
+    links = _by_document(np.concatenate([between, within]), doc_ids, buckets)
     return {"bucket": list(links), "links": list(links.values())}
 
 
 def _first_occurrences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each hash's first occurrence, and links to it from all later documents."""
+    """The place of each hash's first occurrence, and links to it from all the others.
+
+    Those in the same document are linked too, since another batch may hold an earlier document.
+    """
     by_hash = np.argsort(windows["hash"])
     sizes = np.diff(run_edges(windows["hash"][by_hash]))
     places = by_hash[np.repeat(sizes > 1, sizes)]
     places = places[np.lexsort([windows[name][places] for name in ("start", "doc_id", "hash")])]
     sizes = sizes[sizes > 1]
     heads = np.repeat(places[edges_of(sizes)[:-1]], sizes)
-    is_later = windows["doc_id"][places] > windows["doc_id"][heads]
+    is_later = places != heads
     later, first = windows[places[is_later]], windows[heads[is_later]]
     is_first = np.ones(len(windows), bool)
-    is_first[places] = places == heads
+    is_first[places] = ~is_later
     return np.flatnonzero(is_first), records(
         _LINK,
         doc_id=later["doc_id"],
@@ -170,13 +177,27 @@ def _first_occurrences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def _by_document(links: np.ndarray, buckets: int) -> dict[int, bytes]:
-    return parcels(links, mixed(links["doc_id"]) % buckets)
+def _by_document(links: np.ndarray, doc_ids: np.ndarray, buckets: int) -> dict[int, bytes]:
+    return parcels(links, mixed(doc_ids) % buckets)
+
+
+def _followed(links: np.ndarray) -> np.ndarray:
+    """The links led on to the corpus's first occurrence, where that is in an earlier document."""
+    origins = pd.MultiIndex.from_arrays([links["doc_id"], links["start"] + links["shift"]])
+    onward = origins.get_indexer(pd.MultiIndex.from_arrays([links["source"], links["start"]]))
+    last = links[np.where(onward < 0, np.arange(len(links)), onward)]
+    return records(
+        _LINK,
+        doc_id=links["doc_id"],
+        shift=links["start"] + links["shift"] - last["start"],
+        source=last["source"],
+        start=last["start"],
+    )[last["source"] < links["doc_id"]]
 
 
 def _chain_links(window: int, bucket: pa.Table) -> Columns:
     """Windows that follow each other in both documents are one passage."""
-    links = unpacked(bucket["links"], _LINK)
+    links = _followed(unpacked(bucket["links"], _LINK))
     links = links[np.lexsort([links[name] for name in reversed(_LINK.names)])]
     steps = links["start"] - np.arange(len(links))
     part = links["start"] // _PASSAGE_WINDOWS

@@ -2,7 +2,7 @@ import random
 
 from tablewarden.llm import queries, repeated_phrases
 from tests.llm import brute_force
-from tests.llm.samples import ODD_TEXTS, documents, odd_documents
+from tests.llm.samples import ODD_TEXTS, documents, odd_documents, prose
 from tests.support import database, rows_of
 
 
@@ -42,3 +42,11 @@ def test_sample_documents_match_the_sql(spark, tiny_dir):
     expected = database(tiny_dir).sql(queries.REPEATED_PASSAGES_SQL).fetchall()
     assert any(0 < removed < words for _, words, removed, _ in expected)
     assert rows_of(queries.repeated_passages(spark, tiny_dir)) == rows_of(expected)
+
+
+def test_a_part_of_a_passage_goes_again_where_it_stands_alone(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    passage, own = prose(1, 30), prose(2, 20)
+    part = " ".join(passage.split()[5:18])
+    texts = {1: passage, 2: f"{passage} x {part} y", 3: f"{own} x {own}"}
+    assert_cut_like_brute_force(repeated_phrases.cut_repeats(documents(spark, texts)), texts, 13)
