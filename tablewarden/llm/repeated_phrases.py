@@ -6,7 +6,8 @@
    streams all its documents through them. Only a verbatim match removes a word.
 
 A shard's automata hold no more than a multiple of its own text, so nothing is broadcast and every
-document passes through one shard, however many passages the corpus has.
+document passes through one shard, however many passages the corpus has. No two passages of a shard
+share a window, so at most one match ends at each word, however many near copies the shard has.
 """
 
 import functools
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
 from tablewarden.functions.text import quoted
 from tablewarden.llm import corpus
@@ -56,6 +58,7 @@ _WORD_BYTES = 64
 # One automaton takes this many bytes of passages, at about 80 bytes of memory each.
 _AUTOMATON_BYTES = 2**20
 
+_RUN = "shard long, source long, start int, end int"
 _CUT = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 
 
@@ -78,9 +81,7 @@ def cut_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 3 * 2**20)
     shards = math.ceil(size / shard_bytes)
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard")
     plain = texts.drop("row")
-    wanted = settle(
-        _recurrences(plain, window, shards).select(shard, "source", "start", "length").distinct()
-    )
+    wanted = settle(_recurrences(plain, window, shards))
     place = ["source", "start", "length"]
     passages = join_lookup(wanted, _fetch(plain, wanted.select(*place).distinct()), place)
     schema = StructType.fromDDL(f"{_CUT}, kept string").add(texts.schema["row"])
@@ -102,17 +103,18 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     return cut.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _recurrences(texts: DataFrame, window: int, buckets: int) -> DataFrame:
-    """For each `doc_id`, passages (`source`, `start`, `length`) that cover all its repeats."""
+def _recurrences(texts: DataFrame, window: int, shards: int) -> DataFrame:
+    """For each `shard`, passages (`source`, `start`, `length`) that cover all its repeats."""
     sent = map_batches(
         texts,
-        functools.partial(_send_windows, window, buckets),
+        functools.partial(_send_windows, window, shards),
         "bucket long, windows binary, links binary",
     )
-    link = functools.partial(_link_windows, buckets)
+    link = functools.partial(_link_windows, shards)
     linked = map_groups(sent, "bucket", link, "bucket long, links binary")
-    chain = functools.partial(_chain_links, window)
-    return map_groups(linked, "bucket", chain, "doc_id long, source long, start int, length int")
+    runs = map_groups(linked, "bucket", functools.partial(_chain_links, shards), _RUN)
+    length = (F.col("end") - F.col("start") + window - 1).alias("length")
+    return map_groups(runs, "shard", _disjoint, _RUN).select("shard", "source", "start", length)
 
 
 def _send_windows(window: int, buckets: int, batch: pa.RecordBatch) -> Columns:
@@ -195,15 +197,37 @@ def _followed(links: np.ndarray) -> np.ndarray:
     )[last["source"] < links["doc_id"]]
 
 
-def _chain_links(window: int, bucket: pa.Table) -> Columns:
-    """Windows that follow each other in both documents are one passage."""
+def _chain_links(shards: int, bucket: pa.Table) -> Columns:
+    """Windows that follow each other in both documents are one run, which a shard needs once."""
     links = _followed(unpacked(bucket["links"], _LINK))
     links = links[np.lexsort([links[name] for name in reversed(_LINK.names)])]
     steps = links["start"] - np.arange(len(links))
     part = links["start"] // _PASSAGE_WINDOWS
     edges = run_edges(links["doc_id"], links["shift"], links["source"], steps, part)
-    heads = {name: links[name][edges[:-1]] for name in ("doc_id", "source", "start")}
-    return {**heads, "length": np.diff(edges) + window - 1}
+    doc_ids, source, start = (links[name][edges[:-1]] for name in ("doc_id", "source", "start"))
+    shard, end = _shards_of(doc_ids, shards), start + np.diff(edges)
+    return _disjoint({"shard": shard, "source": source, "start": start, "end": end})
+
+
+def _shards_of(doc_ids: np.ndarray, shards: int) -> np.ndarray:
+    """What Spark gives for `pmod(xxhash64(doc_id), shards)`."""
+    codes, distinct = pd.factorize(doc_ids)
+    hashes = [xxh64_intdigest(doc_id.tobytes(), seed=42) for doc_id in distinct]
+    return np.array(hashes, np.uint64).view(np.int64)[codes] % shards
+
+
+def _disjoint(runs: Columns | pa.Table) -> Columns:
+    """Runs of a source's windows, cut wherever one of the same shard starts or ends.
+
+    Each piece is given once, and a text that holds a run holds all the pieces that it is made of.
+    """
+    shard, source = (np.tile(runs[name], 2) for name in ("shard", "source"))
+    bounds = np.concatenate([runs["start"], runs["end"]])
+    order = np.lexsort([bounds, source, shard])
+    open_runs = np.where(order < len(order) // 2, 1, -1).cumsum()
+    pieces = np.flatnonzero((open_runs[:-1] > 0) & (np.diff(bounds[order]) > 0))
+    at, until = order[pieces], order[pieces + 1]
+    return {"shard": shard[at], "source": source[at], "start": bounds[at], "end": bounds[until]}
 
 
 def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 from tablewarden.llm import queries, repeated_phrases
 from tests.llm import brute_force
@@ -50,3 +51,18 @@ def test_a_part_of_a_passage_goes_again_where_it_stands_alone(spark, settings):
     part = " ".join(passage.split()[5:18])
     texts = {1: passage, 2: f"{passage} x {part} y", 3: f"{own} x {own}"}
     assert_cut_like_brute_force(repeated_phrases.cut_repeats(documents(spark, texts)), texts, 13)
+
+
+def test_a_shard_gets_each_window_of_a_group_of_near_copies_once(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    words, draw = prose(1, 80).split(), random.Random(2)
+    texts = {0: " ".join(words)}
+    for doc_id in range(1, 400):
+        changed = draw.sample(range(len(words)), 2)
+        texts[doc_id] = " ".join(str(doc_id) if at in changed else w for at, w in enumerate(words))
+    cogroups = Mock(wraps=repeated_phrases.map_cogroups)
+    monkeypatch.setattr(repeated_phrases, "map_cogroups", cogroups)
+    assert_cut_like_brute_force(repeated_phrases.cut_repeats(documents(spark, texts)), texts, 13)
+    passages = [row.passage.split() for row in cogroups.call_args.args[1].collect()]
+    windows = [passage[at : at + 13] for passage in passages for at in range(len(passage) - 12)]
+    assert sorted(windows) == sorted(words[at : at + 13] for at in range(len(words) - 12))
