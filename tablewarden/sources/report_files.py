@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.text import captured, or_empty
@@ -19,6 +19,9 @@ _SUFFIX = ".json"
 _BYTES_PER_TASK = 32 * 1024 * 1024
 _NAMES_PER_PAGE = 50_000
 
+# What opening a file counts for. Spark's 4 MiB would plan a task for every few small reports.
+_OPENING_BYTES = 16 * 1024
+
 
 def write_report_files(reports: DataFrame, folder: str) -> None:
     """Write each report's body unchanged as its own UTF-8 file; a null body as an empty one.
@@ -52,22 +55,20 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not files.is_folder(spark, folder):
         raise FileNotFoundError(f"The scan report folder {folder} doesn't exist")
-    empty, filled_bytes = _listing(spark, folder)
-    # Spark plans a task for every 32 files or fewer, which is far too many for small reports.
-    tasks = max(spark.sparkContext.defaultParallelism, filled_bytes // _BYTES_PER_TASK)
+    empty = _empty_reports(spark, folder).withColumn("body", F.lit(""))
     filled = (
-        spark.read.format("binaryFile")
+        _small_file_reader(spark)
+        .format("binaryFile")
         .option("pathGlobFilter", f"*{_SUFFIX}")
         .load(folder)
         .where(F.col("length") > 0)
-        .coalesce(tasks)
         .select(
             F.substring_index("path", "/", -1).alias("file_name"),
             F.unix_millis("modificationTime").alias("modified"),
             F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
         )
     )
-    return filled.unionByName(empty.withColumn("body", F.lit(""))).select(
+    return empty.unionByName(filled).select(
         _report_id(F.col("file_name"), F.col("modified")).alias("report_id"),
         from_epoch(F.col("modified").cast("decimal(18,0)") / 1000).alias("received_at"),
         "body",
@@ -75,20 +76,32 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _listing(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    """The empty report files, which Spark's file sources pass over, and the size of the others.
+def _small_file_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader whose tasks each get at most `_BYTES_PER_TASK` of files, or one larger file.
+
+    A scan is split by the settings of the session that defined it. This one has a session of its
+    own, so that the caller's other scans stay as they are.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.files.maxPartitionBytes", _BYTES_PER_TASK)
+    session.conf.set("spark.sql.files.openCostInBytes", _OPENING_BYTES)
+    return session.read
+
+
+def _empty_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty report files, which Spark's file sources pass over.
 
     The listing is paged through, and the empty files are written out as they turn up.
     """
     system, location = files.locate(spark, folder)
-    statuses, filled_bytes = system.listStatusIterator(location), 0
+    statuses = system.listStatusIterator(location)
 
     def empty_files() -> Iterator[dict]:
-        nonlocal filled_bytes
         while statuses.hasNext():
             status = statuses.next()
-            filled_bytes += (size := status.getLen())
-            if size == 0 and status.isFile():
+            if status.getLen() == 0 and status.isFile():
                 name = status.getPath().getName()
                 yield {"file_name": name, "modified": status.getModificationTime()}
 
@@ -97,7 +110,7 @@ def _listing(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     for page in itertools.batched(empty_files(), _NAMES_PER_PAGE):
         spark.createDataFrame(pa.Table.from_pylist(page)).coalesce(1).write.parquet(path, "append")
     empty = spark.read.schema("file_name string, modified bigint").parquet(path)
-    return empty.where(F.col("file_name").rlike(rf"(?s)\A[^._].*\{_SUFFIX}\z")), filled_bytes
+    return empty.where(F.col("file_name").rlike(rf"(?s)\A[^._].*\{_SUFFIX}\z"))
 
 
 def _report_id(file_name: Column, modified: Column) -> Column:

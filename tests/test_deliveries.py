@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewarden.functions import report_fields
 from tablewarden.jobs.publishing import DeliveryLog, publish
@@ -150,3 +151,17 @@ def test_empty_report_files_are_listed_in_pages(spark, tmp_path, monkeypatch):
         (tmp_path / name).touch()
     found = report_files.read_report_files(spark, str(tmp_path))
     assert rows_of(found.select("report_id", "body")) == [(1, ""), (2, ""), (3, "")]
+
+
+def test_the_largest_report_files_dont_meet_in_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_files, "_BYTES_PER_TASK", 2**20)
+    sizes = [200_000] * 30 + [100] * 600
+    for report_id, size in enumerate(sizes):
+        (tmp_path / f"{report_id}.json").write_text("{}".ljust(size))
+    settings = spark.conf.getAll
+    found = report_files.read_report_files(spark, str(tmp_path))
+    placed = found.select(F.spark_partition_id().alias("task"), F.length("body").alias("size"))
+    loads = [load for _, load in placed.groupBy("task").sum("size").collect()]
+    assert sum(loads) == sum(sizes) and max(loads) <= 2**20
+    assert len(loads) <= 30 + spark.sparkContext.defaultParallelism
+    assert found.sparkSession is spark and spark.conf.getAll == settings
