Assemble tables while parsing in import_project_files

Symptom: import_project_files shuffled 200 MB to import 15 MB of project files.
Evidence: Parsed lines were written out, which lost their partitioning by folder; regrouping them into tables and attaching references took three shuffles, 89 MB in all.
Fix: Shuffle the model texts once, over tasks that follow their size, and group columns and references by table in that same stage. parse_model_files reads the same copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1783 -> 1651 s, shuffle 2.51 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.56 GB, longest task 58 -> 64 s, peak JVM execution memory of a task 268 -> 112 MB; at 6 GB of input CPU 9084 -> 8132 s, shuffle 18.52 -> 7.01 GB, spill 4.41 -> 0.00 GB, read 4.42 -> 3.92 GB, longest task 180 -> 158 s, peak JVM execution memory of a task 772 -> 169 MB; with hot keys, at 1 GB of input CPU 1727 -> 1644 s, shuffle 2.51 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.56 GB, longest task 53 -> 65 s, peak JVM execution memory of a task 268 -> 112 MB.

@@ -11,6 +11,9 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 # Even the most expensive rows aren't worth a task of their own below this stored size.
 _SMALLEST_TASK_BYTES = 128 * 1024
 
+# A task's share of a table of compressed texts, which take many times that size once parsed.
+_PARSING_TASK_BYTES = 1024 * 1024
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that the rows are computed from."""
@@ -36,3 +39,12 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
         return table
     return table.repartition(tasks, key)
+
+
+def partitioned_by(texts: DataFrame, key: str) -> DataFrame:
+    """Texts shuffled by `key` ahead of parsing, over a number of tasks that follows their size."""
+    if not texts.inputFiles():
+        return texts.repartition(key)
+    cores, size = texts.sparkSession.sparkContext.defaultParallelism, input_bytes(texts)
+    tasks = max(1, min(cores, size // _SMALLEST_TASK_BYTES), size // _PARSING_TASK_BYTES)
+    return texts.repartition(tasks, key)

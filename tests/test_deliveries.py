@@ -11,6 +11,7 @@ from tablewarden.jobs.publishing import DeliveryLog, publish
 from tablewarden.queries import definitions
 from tablewarden.sources import report_files
 from tablewarden.sources.control import ControlStore
+from tablewarden.sources.delivered_models import DeliveredModels
 from tablewarden.sources.inputs import TableFolder
 from tests.support import commits, evaluate, frame, rows_of, write_tables
 
@@ -92,6 +93,32 @@ def test_a_damaged_line_spoils_only_itself(spark, delivered):
     assert rows_of(filled) == rows_of(expected * 2)
 
 
+def test_references_go_to_the_first_table_of_their_childs_name(spark):
+    text = "\n".join(
+        [
+            "Ref: a.early > b.id",
+            "Table b {\n id int [ref: < A.inline, ref: < nowhere.id]\n}",
+            "Table A {\n}",
+            "Table a {\n late int [ref: > b.id]\n}",
+        ]
+    )
+    tables = DeliveredModels(frame(spark, "project_files", [(1, "", text)])).tables()
+    found = [
+        (table.table_name, [c.column_name for c in table.cols], [r.child_cols for r in table.refs])
+        for table in tables.orderBy("position").collect()
+    ]
+    references = [["early"], ["inline"], ["late"]]
+    assert found == [("b", ["id"], []), ("A", [], references), ("a", ["late"], [])]
+
+
+def test_models_without_an_id_or_a_text_and_repeated_ones_are_counted(spark):
+    text = "Table a {\n id int [ref: > b.id]\n}\n"
+    folders = [(None, "", text), (1, "", None), (2, "", ""), (3, "", text), (3, "", text)]
+    summaries = DeliveredModels(frame(spark, "project_files", folders)).summaries()
+    counts = {None: (1, 1, 1, 0), 1: (0, 0, 0, 0), 2: (0, 0, 0, 0), 3: (2, 2, 2, 0)}
+    assert rows_of(summaries) == rows_of((key, None, None, True, *n) for key, n in counts.items())
+
+
 def test_absent_bounds_differ_from_null_ones(spark, delivered):
     rules = definitions.parse_manifest_rules(spark, delivered)
     bounds = ["threshold_min", "threshold_max", "has_min", "has_max"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tablewarden.operators import checks
 from tablewarden.queries import retail
 from tablewarden.queries.index import all_queries
+from tablewarden.sources import delivered_models, sizes
 
 
 @pytest.fixture
@@ -62,3 +63,23 @@ def test_a_report_and_its_entries_are_each_parsed_once(spark, tiny_dir, plan_of)
 def test_rows_never_meet_all_with_all(spark, tiny_dir, plan_of, name):
     plan = plan_of(all_queries()[name](spark, tiny_dir))
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_delivered_models_are_shuffled_once_and_as_whole_texts(inputs, plan_of, monkeypatch):
+    plans, write = [], delivered_models.materialize
+
+    def write_and_note(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return write(rows)
+
+    monkeypatch.setattr(delivered_models, "materialize", write_and_note)
+    tables = delivered_models.DeliveredModels(inputs["project_files"]).tables()
+    plan = "".join([*plans, plan_of(tables)])
+    assert plan.count(") Exchange") == 1 and "Join" not in plan
+    assert plan.index(") Exchange") < plan.index(") Generate")
+
+
+def test_more_text_is_parsed_by_more_tasks(inputs, monkeypatch):
+    texts = inputs["project_files"]
+    monkeypatch.setattr(sizes, "_PARSING_TASK_BYTES", sizes.input_bytes(texts) // 50)
+    assert sizes.partitioned_by(texts, "folder_id").rdd.getNumPartitions() == 50
