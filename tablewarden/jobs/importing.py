Keep nested definitions out of shuffles in import_project_files

Symptom: import_project_files still shuffled 109 MB for 15 MB of project files.
Evidence: Tables were sorted with all their columns and references only to be numbered (34 MB), and rule lists went through the last join only to be counted (6 MB).
Fix: Shuffle keys and counts instead. The existing weighed lookup of a folder's project now also carries the number of its first table, and targets are counted before the join. Table numbers stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1783 -> 1651 s, shuffle 2.51 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.56 GB, longest task 58 -> 64 s, peak JVM execution memory of a task 268 -> 112 MB; at 6 GB of input CPU 9084 -> 8132 s, shuffle 18.52 -> 7.01 GB, spill 4.41 -> 0.00 GB, read 4.42 -> 3.92 GB, longest task 180 -> 158 s, peak JVM execution memory of a task 772 -> 169 MB; with hot keys, at 1 GB of input CPU 1727 -> 1644 s, shuffle 2.51 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.56 GB, longest task 53 -> 65 s, peak JVM execution memory of a task 268 -> 112 MB.

@@ -1,6 +1,6 @@
 """Taking projects' manifest and model files into the definition tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions.text import or_empty
@@ -42,7 +42,7 @@ def import_projects(spark: SparkSession, manifest_path: str, folder: str) -> lis
         models = ModelTexts(read_model_files(spark, paths))
         projects = manifest.projects().join(models.versions(), "project_name", "left")
         _refuse_faults(models, projects)
-        _store_definitions(folder, projects, models.tables())
+        _store_definitions(folder, projects, _numbered(models.tables()))
     return list(paths)
 
 
@@ -66,7 +66,7 @@ def import_deliveries(folders: DataFrame, output: str) -> DataFrame:
         {name: entry[name] for name in MODEL_KEYS if name != "project_name"}
     )
     owners = projects.select("folder_id", "project_name")
-    tables = materialize(join_lookup(models.tables(), owners, ["folder_id"]))
+    tables = materialize(_owned_tables(models.tables(), owners))
     rejected = judged.where(~is_imported).select(*_ACCOUNT)
     unreadable = models.statements().where(F.col("kind") == UNREADABLE)
     store = ControlStore(spark, output)
@@ -92,10 +92,28 @@ def _with_status(folders: DataFrame) -> DataFrame:
     return join_lookup(folders, latest, ["project_name"], "left").withColumn("status", status)
 
 
+def _numbered(tables: DataFrame) -> DataFrame:
+    return number_rows(tables, ["project_name", "position"], "serial")
+
+
+def _owned_tables(tables: DataFrame, owners: DataFrame) -> DataFrame:
+    """The tables of the owners' folders, with their `project_name` and `serial`.
+
+    Only the keys are sorted to number them, which spares the columns and references a shuffle. A
+    folder's tables follow one another, so the number of its first table gives all the others.
+    """
+    keys = tables.select("folder_id", "position").join(owners, "folder_id")
+    firsts = _numbered(keys).where(F.col("position") == 1).drop("position")
+    # A folder id that is imported several times has each of its tables as often.
+    firsts = firsts.withColumn("copies", F.count("*").over(Window.partitionBy("folder_id")))
+    serial = F.col("serial") + (F.col("position") - 1) * F.col("copies")
+    return join_lookup(tables, firsts, ["folder_id"]).withColumn("serial", serial).drop("copies")
+
+
 def _accounts(projects: DataFrame, store: ControlStore) -> DataFrame:
     stored = DeclaredModels(store.table("manifests").read(), store.table("declared_tables").read())
     scoped = stored.columns.groupBy("project_name").count()
-    return projects.join(scoped, "project_name", "left").select(
+    accounts = projects.select(
         *_ACCOUNT,
         "target_schema",
         "repo_url",
@@ -104,12 +122,14 @@ def _accounts(projects: DataFrame, store: ControlStore) -> DataFrame:
         *(setting(name).alias(name) for name in ("source_id", "weight", "low", "high", "freq")),
         *(f"{kind}_count" for kind in KINDS),
         F.size(F.flatten("validations.targets")).cast("bigint").alias("target_count"),
-        F.zeroifnull("count").alias("scoped_columns"),
+    )
+    return accounts.join(scoped, "project_name", "left").select(
+        *accounts.columns, F.zeroifnull("count").alias("scoped_columns")
     )
 
 
 def _store_definitions(folder: str, projects: DataFrame, tables: DataFrame) -> None:
-    """The tables are numbered on from those of other projects, by project and `position`."""
+    """The tables are numbered on from those of other projects, by their `serial`."""
     spark = projects.sparkSession
     present = TableFolder(spark, folder)
     seeds = {name: present[name] for name in ("manifests", "declared_tables") if name in present}
@@ -124,7 +144,6 @@ def _store_definitions(folder: str, projects: DataFrame, tables: DataFrame) -> N
     manifests, declared = store.table("manifests"), store.table("declared_tables")
     others = of_others(declared)
     highest = others.agg(F.zeroifnull(F.max("table_no"))).scalar()
-    tables = number_rows(tables, ["project_name", "position"], "serial")
     tables = tables.withColumn("table_no", highest + F.col("serial"))
     declared.refresh(others.union(tables.select(*others.columns)))
     manifests.refresh(of_others(manifests).union(projects.select(*manifests.schema.names)))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.functions import report_fields
+from tablewarden.jobs import importing
 from tablewarden.jobs.publishing import DeliveryLog, publish
 from tablewarden.queries import definitions
 from tablewarden.sources import report_files
@@ -148,6 +149,26 @@ def test_only_the_last_sound_folder_of_a_project_is_imported(spark, delivered, t
     assert commits(tmp_path) == before
 
 
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_tables_are_numbered_by_project_and_place_in_the_text(spark, tmp_path, request, is_huge):
+    pytest.importorskip("yaml")
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+
+    def folder(folder_id: int | None, project: str, tables: str) -> tuple:
+        head = f'Project p {{\n name: "{project}"\n version: "1"\n}}\n' if project else "\n" * 4
+        return folder_id, "", head + "".join(f"Table {name} {{\n}}\n" for name in tables)
+
+    folders = [folder(1, "z", "old"), folder(2, "z", "ba"), folder(3, "w", "dcd"), (4, "", None)]
+    folders += [folder(5, "x", ""), folder(None, "v", "g")]
+    # A repeated id is imported for each of its rows, unless the Project block is repeated too.
+    folders += [folder(6, "y", "ef"), folder(6, "", "ef"), folder(7, "u", "h"), folder(7, "u", "h")]
+    importing.import_deliveries(frame(spark, "project_files", folders), str(tmp_path))
+    stored = TableFolder(spark, str(tmp_path))["declared_tables"]
+    found = stored.select("table_no", "project_name", "table_name")
+    assert rows_of(found) == rows_of(zip(range(1, 10), "wwwyyyyzz", "dcdeeffba"))
+
+
 def test_only_texts_and_numbers_are_ids(spark):
     entries = [
         json.dumps({"attributes": {"TST_IDF": value}, "definition": 'TST_IDF: "fallback"'})

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tablewarden.jobs import importing
 from tablewarden.operators import checks
 from tablewarden.queries import retail
 from tablewarden.queries.index import all_queries
@@ -29,6 +30,11 @@ def columns_read(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", scan)) for scan in re.findall(r"ReadSchema: (.*)", plan)]
 
 
+def columns_shuffled(plan: str) -> list[set[str]]:
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", exchange)) for exchange in exchanges]
+
+
 def test_all_rules_of_a_table_share_one_narrow_scan(inputs, plan_of):
     plan = plan_of(checks.rule_violations(inputs[retail.ORDERS], retail.RULES[retail.ORDERS]))
     assert columns_read(plan) == [{"o_orderstatus", "o_totalprice", "o_orderpriority"}]
@@ -79,6 +85,22 @@ def test_delivered_models_are_shuffled_once_and_as_whole_texts(inputs, plan_of,
     assert plan.index(") Exchange") < plan.index(") Generate")
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_definitions_arent_shuffled_to_number_or_count_them(inputs, plan_of, monkeypatch, tmp_path):
+    pytest.importorskip("yaml")
+    numbered, number = set(), importing.number_rows
+
+    def number_and_note(rows: DataFrame, *how) -> DataFrame:
+        numbered.update(rows.columns)
+        return number(rows, *how)
+
+    monkeypatch.setattr(importing, "number_rows", number_and_note)
+    plan = plan_of(importing.import_deliveries(inputs["project_files"], str(tmp_path)))
+    assert numbered == {"folder_id", "project_name", "position"}
+    moved = set().union(*columns_shuffled(plan))
+    assert "target_count" in moved and "validations" not in moved
+
+
 def test_more_text_is_parsed_by_more_tasks(inputs, monkeypatch):
     texts = inputs["project_files"]
     monkeypatch.setattr(sizes, "_PARSING_TASK_BYTES", sizes.input_bytes(texts) // 50)
