@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.names import dataset_name
@@ -19,13 +19,16 @@ from tablewarden.model import (
     UPPER_BOUND,
 )
 from tablewarden.operators.relational import first_per_key, union_all
-from tablewarden.operators.skew import join_lookup
+from tablewarden.operators.skew import hot_key_test, join_lookup
 from tablewarden.plans.declared import MATCHED, DeclaredModels
 from tablewarden.plans.metrics import RULE_METRIC_TYPE, default_metrics
 from tablewarden.plans.projects import SETTINGS, setting, with_stored_version
 
 _TABLE = ["project_name", "table_no", "schema_name", "table_name"]
 
+# The checks of fewer declared tables than this aren't worth a task and a file of their own.
+_FEWEST_TABLES_PER_TASK = 100
+
 # The settings that a testcase's id doesn't depend on, with the columns in which they are stored.
 _STORED_SETTINGS = {
     "low": LOWER_BOUND,
@@ -62,7 +65,6 @@ def derived_testcases(
         .join(F.broadcast(default_metrics(metrics)), "kind", "left")
         .withColumns(
             {
-                "tst_table_cible": dataset_name("schema_name", "table_name"),
                 "tst_idf_metrique": F.coalesce("rule_metric", "default_metric"),
                 "low": F.when(is_rule, F.col("rule_low")).otherwise(F.col("low")),
                 "high": F.when(is_rule, F.col("rule_high")).otherwise(F.col("high")),
@@ -70,16 +72,18 @@ def derived_testcases(
         )
         .where(F.col("tst_idf_metrique").isNotNull())
     )
+    dataset = dataset_name("schema_name", "table_name")
     tst_idf = stable_id(
         kind=F.col("kind"),
-        dataset=F.col("tst_table_cible"),
+        dataset=dataset,
         columns=F.coalesce("sorted_key", "tst_champ_cible"),
         metric=F.col("tst_idf_metrique"),
         source_id=F.col("source_id"),
         version_id=F.col("dbv_idf"),
         qualifier=F.coalesce("referenced", "validation_id"),
     )
-    identified = resolved.withColumn("tst_idf", tst_idf)
+    routed = _routed_by_id(resolved, tst_idf, models.declared_tables)
+    identified = routed.withColumns({"tst_table_cible": dataset, "tst_idf": tst_idf})
     return first_per_key(identified, ["tst_idf"], ["table_no", "position"])
 
 
@@ -147,6 +151,21 @@ def catalogue_rows(derived: DataFrame, metrics: DataFrame, today: date) -> DataF
     )
 
 
+def _routed_by_id(checks: DataFrame, tst_idf: Column, declared_tables: DataFrame) -> DataFrame:
+    """Send checks to their ids' partitions without the ids, which as hashes don't compress.
+
+    Later steps on the id need no other shuffle. Small models are left to `first_per_key`, and so
+    are those that declare one table very often, because its shuffle drops repeats beforehand.
+    """
+    tasks = int(checks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tables = declared_tables.withColumn("dataset", dataset_name("schema_name", "table_name"))
+    are_few = tables.count() < tasks * _FEWEST_TABLES_PER_TASK
+    if are_few or hot_key_test(tables, ["project_name", "dataset"]) is not None:
+        return checks
+    # Without a count Spark would merge these lighter partitions, and a task would sort more rows.
+    return checks.repartition(tasks, tst_idf)
+
+
 def _column_checks(columns: DataFrame) -> DataFrame:
     """Every column must be documented, and a required one must be filled in as well."""
     kinds = F.when(F.col("is_required"), F.lit([TRACEABILITY, COMPLETENESS])).otherwise(

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 
 from tablewarden.jobs import importing
 from tablewarden.operators import checks
+from tablewarden.plans import derive
 from tablewarden.queries import retail
 from tablewarden.queries.index import all_queries
+from tablewarden.session import HOT_KEY_ROWS
 from tablewarden.sources import delivered_models, sizes
 
 
@@ -105,3 +107,19 @@ def test_more_text_is_parsed_by_more_tasks(inputs, monkeypatch):
     texts = inputs["project_files"]
     monkeypatch.setattr(sizes, "_PARSING_TASK_BYTES", sizes.input_bytes(texts) // 50)
     assert sizes.partitioned_by(texts, "folder_id").rdd.getNumPartitions() == 50
+
+
+@pytest.mark.parametrize(
+    ("fewest_tables", "hot_rows", "carries_id"),
+    [(0, 100, False), (0, 2, True), (100, 100, True)],
+    ids=["many tables", "a hot table", "few tables"],
+)
+def test_checks_take_one_shuffle_and_get_their_ids_after_it(
+    spark, awkward_dir, plan_of, settings, monkeypatch, fewest_tables, hot_rows, carries_id
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS: hot_rows})
+    monkeypatch.setattr(derive, "_FEWEST_TABLES_PER_TASK", fewest_tables)
+    plan = plan_of(all_queries()["derive_testcases"](spark, awkward_dir))
+    [moved] = [columns for columns in columns_shuffled(plan) if "tst_champ_cible" in columns]
+    assert ("tst_idf" in moved) == carries_id
+    assert bool(re.search(r"Arguments: \[tst_idf#\d+\].* Partial", plan)) == carries_id

@@ -2,9 +2,11 @@
 
 import pytest
 
+from tablewarden.plans import derive
 from tablewarden.queries import statements
 from tablewarden.queries.index import all_queries
-from tests.support import rows_of, stated
+from tests import awkward
+from tests.support import rows_of, stated, write_tables
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in statements.names()]
@@ -42,6 +44,16 @@ def test_on_awkward_tables_as_if_large_with_lookups_that_fit(spark, awkward_dir,
     assert assert_matches(spark, name, awkward_dir) > 0
 
 
+def test_awkward_and_repeated_declarations_by_the_path_for_many_tables(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(derive, "_FEWEST_TABLES_PER_TASK", 0)
+    tables = awkward.tables(seed=7)
+    folder = write_tables(tmp_path, tables | {"declared_tables": tables["declared_tables"] * 2})
+    expected = rows_of(stated("generate_testcases", awkward_dir))
+    assert expected and rows_of(QUERIES["generate_testcases"](spark, folder)) == expected
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches(spark, name, empty_dir)
