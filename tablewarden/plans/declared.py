@@ -67,7 +67,8 @@ class DeclaredModels:
         self, manifests: DataFrame, declared_tables: DataFrame, both_directions: bool = True
     ):
         self.manifests = manifests
-        self.declared_tables = spread(declared_tables, "table_no")
+        # Every use of the tables repeats this shuffle, with all their nested columns.
+        self.declared_tables = spread(declared_tables, "table_no", unless_split=True)
         self.both_directions = both_directions
 
     @cached_property
@@ -117,8 +118,9 @@ class DeclaredModels:
         sides = [_side(FORWARD, "child", F.col("child_cols"), other="parent")]
         if self.both_directions:
             sides.append(_side(REVERSE, "parent", parent_only, other="child"))
+        # References are light to move but fan out into a sort, so they still go to every core.
         ends = (
-            declared_references(self.declared_tables)
+            declared_references(spread(self.declared_tables, "table_no"))
             .select("project_name", "declared_in", "ref_pos", as_rows(sides))
             .withColumn("column_name", F.explode("own_cols"))
             .select("*", F.posexplode("ref_cols").alias("ref_column_pos", "ref_column"))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from tablewarden.jobs import importing
 from tablewarden.operators import checks
 from tablewarden.plans import derive
+from tablewarden.plans.declared import DeclaredModels
 from tablewarden.queries import retail
 from tablewarden.queries.index import all_queries
 from tablewarden.session import HOT_KEY_ROWS
 from tablewarden.sources import delivered_models, sizes
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -123,3 +125,18 @@ def test_checks_take_one_shuffle_and_get_their_ids_after_it(
     [moved] = [columns for columns in columns_shuffled(plan) if "tst_champ_cible" in columns]
     assert ("tst_idf" in moved) == carries_id
     assert bool(re.search(r"Arguments: \[tst_idf#\d+\].* Partial", plan)) == carries_id
+
+
+def test_declared_tables_are_spread_only_if_they_have_too_few_files(
+    spark, awkward_dir, tmp_path, plan_of, monkeypatch
+):
+    folder = retail.tables(spark, awkward_dir)
+    twice = folder["declared_tables"].union(folder["declared_tables"])
+    columns = {}
+    for files in (1, 2):
+        twice.repartition(files).write.parquet(str(tmp_path / str(files)))
+        tables = spark.read.parquet(str(tmp_path / str(files)))
+        monkeypatch.setattr(sizes, "_SMALLEST_TASK_BYTES", sizes.input_bytes(tables) // 2)
+        columns[files] = DeclaredModels(folder["manifests"], tables).columns
+    assert columns_shuffled(plan_of(columns[1])) and not columns_shuffled(plan_of(columns[2]))
+    assert rows_of(columns[1]) == rows_of(columns[2]) != []
