Drop unrelated history before the join in result_merge_changes

Symptom: result_merge_changes shuffled 128 MB for 23 MB of input.
Evidence: All 2,000,076 history rows were shuffled for the join (63 MB), though only 113,541 share an execution time with a waiting report.
Fix: Parse the reports once and filter the history by their execution times before it is shuffled. One hash per time is broadcast, and only within spark.tablewarden.broadcastBytes; beyond that the history is joined whole as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 384 -> 422 s, shuffle 1.05 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.31 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 210 -> 113 MB; at 6 GB of input CPU 1230 -> 1243 s, shuffle 6.39 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.92 GB, longest task 48 -> 57 s, peak JVM execution memory of a task 268 -> 403 MB; with hot keys, at 1 GB of input CPU 398 -> 370 s, shuffle 1.05 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.31 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 210 -> 113 MB.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.jobs.publishing import DeliveryLog, load_folder, publish
+from tablewarden.jobs.publishing import DeliveryLog, load_folder, preview, publish
 from tablewarden.model import RESULT_COLUMNS
 from tablewarden.operators import reports
 from tablewarden.queries.retail import output_folder, seeded_store, tables
@@ -26,8 +26,7 @@ def consolidate_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of `publish_results`: the history rows it would insert or change."""
     folder = tables(spark, data_dir)
-    results = reports.winning_results(_entries(folder))
-    return reports.merge_preview(folder["result_history"], results)
+    return preview(_entries(folder), folder["result_history"])
 
 
 def recover_legacy_results(spark: SparkSession, data_dir: str) -> DataFrame:

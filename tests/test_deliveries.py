@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewarden.functions import report_fields
 from tablewarden.jobs import importing
 from tablewarden.jobs.publishing import DeliveryLog, publish
-from tablewarden.queries import definitions
+from tablewarden.queries import definitions, reports
 from tablewarden.sources import report_files
 from tablewarden.sources.control import ControlStore
 from tablewarden.sources.delivered_models import DeliveredModels
@@ -193,6 +193,21 @@ def test_a_report_that_comes_again_whole_is_no_longer_unreadable(spark, tmp_path
     assert rows_of(log.accounts.read().select("readable", "entry_count")) == [(True, 1)]
 
 
+def test_a_preview_of_a_large_history_keeps_its_odd_rows(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    scan, later = datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 30, 0, 1)
+    checks = [{"attributes": {"TST_IDF": name}, "outcome": "pass"} for name in (*"abc", None)]
+    body = json.dumps({"checks": checks})
+    waiting = [(1, scan, body), (1, scan, body), (2, None, body), (3, later, None), (4, later, "")]
+    history = [("a", scan, 1.0, "KO")] * 2 + [("b", scan, None, "OK"), ("c", later, None, "OK")]
+    history += [(None, scan, 1.0, "KO"), ("a", None, None, "OK")]
+    folder = write_tables(tmp_path, {"scan_reports": waiting, "result_history": history})
+    expected = [("a", scan, "update", 1.0, "KO", None, "OK", 1)] * 2
+    expected += [("c", scan, "insert", None, None, None, "OK", 1)]
+    expected += [(name, None, "insert", None, None, None, "OK", 2) for name in "abc"]
+    assert rows_of(reports.result_merge_changes(spark, folder)) == rows_of(expected)
+
+
 def test_empty_report_files_are_listed_in_pages(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(report_files, "_NAMES_PER_PAGE", 2)
     for name in ("1.json", "2.json", "3.json", "_4.json", "5.txt"):

@@ -11,7 +11,7 @@ from tablewarden.plans import derive
 from tablewarden.plans.declared import DeclaredModels
 from tablewarden.queries import retail
 from tablewarden.queries.index import all_queries
-from tablewarden.session import HOT_KEY_ROWS
+from tablewarden.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tablewarden.sources import delivered_models, sizes
 from tests.support import rows_of
 
@@ -140,3 +140,14 @@ def test_declared_tables_are_spread_only_if_they_have_too_few_files(
         columns[files] = DeclaredModels(folder["manifests"], tables).columns
     assert columns_shuffled(plan_of(columns[1])) and not columns_shuffled(plan_of(columns[2]))
     assert rows_of(columns[1]) == rows_of(columns[2]) != []
+
+
+def test_a_preview_shuffles_only_the_history_of_reported_scans(spark, tiny_dir, plan_of, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(all_queries()["result_merge_changes"](spark, tiny_dir))
+    assert re.search(r"- Exchange \(\d+\)\n.*- Project .*\n.*- BroadcastHashJoin LeftSemi", plan)
+    assert len(columns_shuffled(plan)) == 2 and "from_json" not in plan
+
+
+def test_a_preview_broadcasts_no_times_beyond_the_limit(spark, tiny_dir, plan_of, as_if_huge):
+    assert "Broadcast" not in plan_of(all_queries()["result_merge_changes"](spark, tiny_dir))
