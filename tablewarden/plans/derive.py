@@ -29,6 +29,9 @@ _TABLE = ["project_name", "table_no", "schema_name", "table_name"]
 # The checks of fewer declared tables than this aren't worth a task and a file of their own.
 _FEWEST_TABLES_PER_TASK = 100
 
+# Beyond this share of repeated table declarations, their checks are dropped ahead of the shuffle.
+_MOST_REPEATS = 0.05
+
 # The settings that a testcase's id doesn't depend on, with the columns in which they are stored.
 _STORED_SETTINGS = {
     "low": LOWER_BOUND,
@@ -155,12 +158,14 @@ def _routed_by_id(checks: DataFrame, tst_idf: Column, declared_tables: DataFrame
     """Send checks to their ids' partitions without the ids, which as hashes don't compress.
 
     Later steps on the id need no other shuffle. Small models are left to `first_per_key`, and so
-    are those that declare one table very often, because its shuffle drops repeats beforehand.
+    are those with many repeats or a hot table, because its shuffle drops repeats beforehand.
     """
     tasks = int(checks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = ["project_name", "dataset"]
     tables = declared_tables.withColumn("dataset", dataset_name("schema_name", "table_name"))
-    are_few = tables.count() < tasks * _FEWEST_TABLES_PER_TASK
-    if are_few or hot_key_test(tables, ["project_name", "dataset"]) is not None:
+    count, distinct = tables.select(F.count("*"), F.count_distinct(*key)).first()
+    are_few = count < tasks * _FEWEST_TABLES_PER_TASK
+    if are_few or count - distinct > count * _MOST_REPEATS or hot_key_test(tables, key) is not None:
         return checks
     # Without a count Spark would merge these lighter partitions, and a task would sort more rows.
     return checks.repartition(tasks, tst_idf)

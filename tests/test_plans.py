@@ -112,15 +112,16 @@ def test_more_text_is_parsed_by_more_tasks(inputs, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("fewest_tables", "hot_rows", "carries_id"),
-    [(0, 100, False), (0, 2, True), (100, 100, True)],
-    ids=["many tables", "a hot table", "few tables"],
+    ("fewest_tables", "hot_rows", "repeats", "carries_id"),
+    [(0, 100, 1, False), (0, 2, 1, True), (100, 100, 1, True), (0, 100, 0.05, True)],
+    ids=["many tables", "a hot table", "few tables", "many repeats"],
 )
 def test_checks_take_one_shuffle_and_get_their_ids_after_it(
-    spark, awkward_dir, plan_of, settings, monkeypatch, fewest_tables, hot_rows, carries_id
+    spark, awkward_dir, plan_of, settings, monkeypatch, fewest_tables, hot_rows, repeats, carries_id
 ):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS: hot_rows})
     monkeypatch.setattr(derive, "_FEWEST_TABLES_PER_TASK", fewest_tables)
+    monkeypatch.setattr(derive, "_MOST_REPEATS", repeats)
     plan = plan_of(all_queries()["derive_testcases"](spark, awkward_dir))
     [moved] = [columns for columns in columns_shuffled(plan) if "tst_champ_cible" in columns]
     assert ("tst_idf" in moved) == carries_id

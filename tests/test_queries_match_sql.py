@@ -48,6 +48,7 @@ def test_awkward_and_repeated_declarations_by_the_path_for_many_tables(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(derive, "_FEWEST_TABLES_PER_TASK", 0)
+    monkeypatch.setattr(derive, "_MOST_REPEATS", 1)
     tables = awkward.tables(seed=7)
     folder = write_tables(tmp_path, tables | {"declared_tables": tables["declared_tables"] * 2})
     expected = rows_of(stated("generate_testcases", awkward_dir))
